@@ -1,0 +1,24 @@
+"""Parquet tables with one folder per event day."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class DailyTable:
+    """A table in which a day can be read, or rewritten, without touching the others.
+
+    Beside the columns of ``schema`` it has the text ``event_day``, by which it is divided.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._path, self._schema = spark, path, f"{schema}, event_day string"
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._path)
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace the days that occur in ``rows`` and keep all others.
+
+        Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
+        """
+        writer = rows.hint("rebalance", "event_day").write.partitionBy("event_day")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)

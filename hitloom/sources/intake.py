@@ -1,0 +1,64 @@
+"""How a job takes in the messages of a topic, and what becomes of the invalid ones."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hitloom.operators.messages import decode_messages, ingest, original_envelope, valid_messages
+from hitloom.schema import ENVELOPE_SCHEMA
+from hitloom.sources.scratch import cached
+from hitloom.sources.tables import Table
+
+
+def quarantine_table(spark: SparkSession, path: str) -> Table:
+    """Invalid messages with their ``error``. Envelopes are intact, so they can be replayed."""
+    return Table(spark, path, f"{ENVELOPE_SCHEMA}, error string")
+
+
+class Intake:
+    """The wire format that a job expects, and its policy for messages that don't fit it.
+
+    Such messages are skipped. If ``quarantine`` names a table they are also kept there, and if
+    ``strict`` is set the first of them fails the job instead.
+    """
+
+    def __init__(self, wire_format: str, quarantine: str | None = None, strict: bool = False):
+        if quarantine and strict:
+            raise ValueError("a strict job stops at an invalid message and has no quarantine")
+        self.wire_format, self.quarantine, self.strict = wire_format, quarantine, strict
+        self._table: Table | None = None
+
+    def requests(self, envelopes: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """The valid messages with the request ``fields``. This alone quarantines nothing."""
+        return ingest(envelopes, self.wire_format, fields, self.strict)
+
+    def set_aside(self, envelopes: DataFrame, label: str) -> None:
+        """Quarantine the invalid messages of a batch, once per ``label``."""
+        self._keep_invalid(decode_messages(envelopes, self.wire_format, fields=[]), label)
+
+    @contextmanager
+    def receive(
+        self, envelopes: DataFrame, fields: Sequence[str], label: str, reused: bool = False
+    ) -> Iterator[DataFrame]:
+        """Decode a batch once: quarantine its invalid messages and yield the valid ones.
+
+        Set ``reused`` if the block acts on the messages more than once. They come without their raw
+        key and value.
+        """
+        if not (self.quarantine or reused):
+            yield self.requests(envelopes, fields).drop("msg_key", "msg_value")
+            return
+        invalid = F.col("error").isNotNull()
+        raw_if_invalid = {name: F.when(invalid, F.col(name)) for name in ("msg_key", "msg_value")}
+        decoded = decode_messages(envelopes, self.wire_format, fields).withColumns(raw_if_invalid)
+        with cached(decoded):
+            if self.quarantine:
+                self._keep_invalid(decoded, label)
+            yield valid_messages(decoded, self.strict).drop(*raw_if_invalid)
+
+    def _keep_invalid(self, decoded: DataFrame, label: str) -> None:
+        self._table = self._table or quarantine_table(decoded.sparkSession, self.quarantine)
+        invalid = decoded.where(F.col("error").isNotNull()).select(*original_envelope(), "error")
+        self._table.append(invalid, label)
