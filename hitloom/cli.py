@@ -1,0 +1,284 @@
+"""The command line: ``python -m hitloom COMMAND``, or ``spark-submit hitloom/__main__.py COMMAND``.
+
+A command is a function of the session and of its options. Each further parameter becomes an option
+of the same name, which is required unless the parameter has a default.
+"""
+
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hitloom.functions.epochs import BATCH_SECONDS
+from hitloom.jobs import archive as archiving
+from hitloom.jobs import load
+from hitloom.jobs import upsert as upserting
+from hitloom.jobs.generate import (
+    SALTED_EXPORT_ROWS,
+    Recipe,
+    generate_requests,
+    generate_salted_requests,
+)
+from hitloom.jobs.publish import publish_requests
+from hitloom.operators.messages import WIRE_FORMATS
+from hitloom.plans import PLANS
+from hitloom.schema import REQUEST_SCHEMA
+from hitloom.session import build_session
+from hitloom.sources.csv_files import export_csv
+from hitloom.sources.datasets import TABLE_SCHEMAS, stream_parquet
+from hitloom.sources.intake import Intake
+from hitloom.sources.topics import open_topic, read_topic_stream, read_topic_text
+from hitloom.streaming import counts, first_seen, landing, leaderboards, matching, sessions
+from hitloom.streaming.runner import Schedule, StreamJob
+
+_TOPIC = "kafka://host:port/name, or a Parquet file or folder"
+_OPTIONS = {
+    "agents": {"help": "Parquet table with the column user_agent"},
+    "avro_topic": {"help": _TOPIC},
+    "checkpoint": {"help": "folder for the stream's progress and state"},
+    "data": {"help": "folder with the tables as NAME.parquet"},
+    "end": {"type": datetime.fromisoformat, "help": "first arrival time that is not read"},
+    "every": {"type": int, "help": "seconds between triggers; without it, stop when caught up"},
+    "first_second": {"type": int, "help": "timestamp of the first request, in epoch seconds"},
+    "host": {"help": "host of the generated URLs"},
+    "interval": {"type": int, "help": "length of a batch or window in seconds"},
+    "json_topic": {"help": _TOPIC},
+    "late_output": {"help": "folder for the requests that come too late"},
+    "output": {"help": "folder to write to"},
+    "per_trigger": {"type": int, "help": "most messages (Kafka) or files in one micro-batch"},
+    "plan": {"choices": sorted(PLANS), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "quarantine": {"help": "folder for invalid messages"},
+    "requests": {"help": "Parquet table of requests"},
+    "rows": {"type": int, "help": "number of requests"},
+    "seed": {"type": int, "help": "the same seed gives the same requests"},
+    "show": {"type": int, "help": "number of rows to print if there is no output folder"},
+    "start": {"type": datetime.fromisoformat, "help": "first arrival time to read (ISO 8601, UTC)"},
+    "strict": {"action": "store_true", "help": "fail at the first invalid message"},
+    "target": {"help": _TOPIC},
+    "topic": {"help": _TOPIC},
+    "wire_format": {"choices": WIRE_FORMATS, "help": "how requests are encoded in the topic"},
+    "words": {"help": "Parquet table with the column word"},
+}
+
+_COMMANDS: dict[str, Callable[..., None]] = {}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="hitloom", description="Web-request pipelines on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, function in _COMMANDS.items():
+        summary = inspect.getdoc(function).splitlines()[0].replace("``", "")
+        command = commands.add_parser(name, help=summary, description=summary)
+        for parameter in list(inspect.signature(function).parameters.values())[1:]:
+            required = parameter.default is parameter.empty
+            presence = {"required": True} if required else {"default": parameter.default}
+            flag = "--" + parameter.name.replace("_", "-")
+            command.add_argument(flag, **_OPTIONS[parameter.name], **presence)
+    options = vars(parser.parse_args(arguments))
+    name = options.pop("command")
+    _COMMANDS[name](build_session(f"hitloom {name}"), **options)
+
+
+def _command(function: Callable[..., None]) -> Callable[..., None]:
+    _COMMANDS[function.__name__.replace("_", "-")] = function
+    return function
+
+
+@_command
+def generate(
+    spark,
+    rows,
+    agents,
+    topic,
+    wire_format="json",
+    seed=Recipe.seed,
+    host=Recipe.host,
+    first_second=Recipe.start,
+):
+    """Make plain requests and publish them."""
+    recipe = Recipe(rows, seed, host, first_second)
+    requests = generate_requests(recipe, _read(spark, agents, "agent_pool"))
+    print(publish_requests(requests, open_topic(topic), wire_format))
+
+
+@_command
+def export_salted(
+    spark, agents, words, output, rows=SALTED_EXPORT_ROWS, seed=Recipe.seed, host=Recipe.host
+):
+    """Make requests whose price and latitude depend on the browser, and export them as CSV."""
+    vocabularies = _read(spark, agents, "agent_pool"), _read(spark, words, "search_words")
+    print(export_csv(generate_salted_requests(Recipe(rows, seed, host), *vocabularies), output))
+
+
+@_command
+def export(spark, requests, output):
+    """Export stored requests as CSV."""
+    print(export_csv(_read(spark, requests, "requests"), output))
+
+
+@_command
+def publish(spark, requests, topic, wire_format="json", checkpoint=None, every=None):
+    """Publish stored requests. With a checkpoint, only files that were not published before."""
+    if checkpoint:
+        stream = stream_parquet(spark, requests, REQUEST_SCHEMA)
+        schedule = Schedule(checkpoint, every)
+        landing.start_publishing(stream, open_topic(topic), schedule, wire_format).wait()
+    else:
+        print(publish_requests(_read(spark, requests, "requests"), open_topic(topic), wire_format))
+
+
+@_command
+def dump(spark, topic, start=None, end=None, output=None, show=20):
+    """Read a topic once and show its values as text."""
+    _deliver(read_topic_text(spark, open_topic(topic), start, end), output, show)
+
+
+@_command
+def leaderboard(
+    spark,
+    topic,
+    checkpoint,
+    output=None,
+    wire_format="avro",
+    quarantine=None,
+    strict=False,
+    every=None,
+    per_trigger=None,
+):
+    """Keep the all-time leaderboard of user agents, in a table or on the console."""
+    stream = read_topic_stream(spark, topic, per_trigger)
+    intake, schedule = Intake(wire_format, quarantine, strict), Schedule(checkpoint, every)
+    leaderboards.start_agent_leaderboard(stream, intake, output, schedule).wait()
+
+
+@_command
+def batch_counts(
+    spark,
+    topic,
+    checkpoint,
+    output=None,
+    interval=BATCH_SECONDS,
+    wire_format="avro",
+    quarantine=None,
+    strict=False,
+    every=None,
+    per_trigger=None,
+):
+    """Count user agents afresh in every arrival batch, into a table or on the console."""
+    stream = read_topic_stream(spark, topic, per_trigger)
+    intake, schedule = Intake(wire_format, quarantine, strict), Schedule(checkpoint, every)
+    counts.start_batch_counts(stream, intake, output, schedule, interval).wait()
+
+
+@_command
+def window_counts(
+    spark,
+    topic,
+    checkpoint,
+    output,
+    late_output,
+    interval=BATCH_SECONDS,
+    wire_format="avro",
+    every=None,
+    per_trigger=None,
+):
+    """Count user agents per window of event time, and set late requests aside."""
+    stream, schedule = read_topic_stream(spark, topic, per_trigger), Schedule(checkpoint, every)
+    intake = Intake(wire_format)
+    counts.start_window_counts(stream, intake, output, schedule, late_output, interval).wait()
+
+
+def _consumer(name: str, start: Callable[[DataFrame, Intake, str, Schedule], StreamJob]) -> None:
+    """Add a command for a streaming job that needs no options but the usual ones."""
+
+    def consume(
+        spark,
+        topic,
+        checkpoint,
+        output,
+        wire_format="avro",
+        quarantine=None,
+        strict=False,
+        every=None,
+        per_trigger=None,
+    ):
+        intake, schedule = Intake(wire_format, quarantine, strict), Schedule(checkpoint, every)
+        start(read_topic_stream(spark, topic, per_trigger), intake, output, schedule).wait()
+
+    consume.__doc__ = start.__doc__
+    _COMMANDS[name] = consume
+
+
+_consumer("browser-leaderboard", leaderboards.start_browser_leaderboard)
+_consumer("top-agents", leaderboards.start_top_agents)
+_consumer("ingest", landing.start_ingest)
+_consumer("dedupe", first_seen.start_dedupe)
+_consumer("sessions", sessions.start_sessions)
+
+
+@_command
+def bridge(spark, topic, target, checkpoint, quarantine=None, every=None, per_trigger=None):
+    """Resend a JSON topic as an Avro topic."""
+    stream, schedule = read_topic_stream(spark, topic, per_trigger), Schedule(checkpoint, every)
+    landing.start_bridge(stream, Intake("json", quarantine), open_topic(target), schedule).wait()
+
+
+@_command
+def match(spark, json_topic, avro_topic, checkpoint, output, every=None, per_trigger=None):
+    """Confirm that each JSON message also shows up in Avro."""
+    streams = (read_topic_stream(spark, topic, per_trigger) for topic in (json_topic, avro_topic))
+    matching.start_matching(*streams, output, Schedule(checkpoint, every)).wait()
+
+
+@_command
+def end_to_end(spark, requests, topic, checkpoint, output, wire_format="avro", show=20):
+    """Publish stored requests, consume them in the same format, and rank their agents."""
+    rows = _read(spark, requests, "requests")
+    board = leaderboards.publish_and_rank(rows, open_topic(topic), wire_format, output, checkpoint)
+    _deliver(board.orderBy("rank", "user_agent"), None, show)
+
+
+@_command
+def backfill(spark, topic, output, wire_format="avro", interval=BATCH_SECONDS, show=20):
+    """Load the arrival batches without an invalid message, and list the others."""
+    batches = load.backfill_strictly(open_topic(topic).read(spark), output, wire_format, interval)
+    _deliver(batches.where("status = 'failed'").orderBy("batch_start"), None, show)
+
+
+@_command
+def upsert(spark, topic, output, wire_format="avro", quarantine=None):
+    """Merge a topic into a table with one row per request."""
+    envelopes, intake = open_topic(topic).read(spark), Intake(wire_format, quarantine)
+    upserting.merge_messages(envelopes, intake, output).groupBy("outcome").count().show()
+
+
+@_command
+def archive(spark, requests, output, show=20):
+    """Store requests by event day, without repeats."""
+    manifest = archiving.archive_requests(_read(spark, requests, "requests"), output)
+    _deliver(manifest.orderBy("event_day"), None, show)
+
+
+@_command
+def compact_log(spark, topic, output):
+    """Write the latest message of each key as a new log."""
+    archiving.compact_log(open_topic(topic).read(spark), output)
+
+
+@_command
+def run(spark, plan, data, output=None, show=20):
+    """Run a ready-made plan on a data set."""
+    _deliver(PLANS[plan](spark, data), output, show)
+
+
+def _read(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMAS[kind]).parquet(path)
+
+
+def _deliver(result: DataFrame, output: str | None, show: int) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(show, truncate=False)

@@ -45,38 +45,45 @@ def encode() -> Column:
 
 def decode(rows: DataFrame, payload: Column, fields: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
     """Add ``error`` and ``fields``, read from the bytes in ``payload``."""
-    text = payload.cast("string")
-    seal = F.xxhash64(payload).cast("string")
-    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE)))
-    members = F.substring(trimmed.cast("binary"), 1, F.octet_length(trimmed) - 1).cast("string")
-    sealed = F.concat(members, F.lit(',"_seal":"'), seal, F.lit('"}'))
-    record = F.when(F.is_valid_utf8(text) & trimmed.endswith("}"), _parse(sealed, REQUEST_TYPES))
-
+    text, seal = payload.cast("string"), F.xxhash64(payload).cast("string")
     value = {name: F.col(f"_record.{member}") for name, member in _MEMBER_NAMES.items()}
     incomplete = reduce(or_, (value[name].isNull() for name in REQUIRED_COLUMNS))
     doubtful = F.col("_record._corrupt").isNotNull() | reduce(
         or_, (value[name].rlike(_OTHER_VALUE) for name in TEXT_COLUMNS)
     )
-    variants = F.when(~incomplete & doubtful, _parse(sealed, dict.fromkeys(value, "variant")))
+    as_variants = _parse("_sealed", dict.fromkeys(REQUEST_COLUMNS, "variant"))
+    # Spark generates no code for the argument of from_json, so sealing is a step of its own.
+    parsed = (
+        rows.withColumn("_sealed", evaluated_once(_sealed(text, seal)))
+        .withColumn("_record", _parse("_sealed", REQUEST_TYPES))
+        .withColumn("_variants", F.when(~incomplete & doubtful, as_variants))
+    )
 
+    unreadable = (
+        F.when(payload.isNull(), MISSING)
+        .when(F.length(payload) == 0, EMPTY)
+        .when(~F.is_valid_utf8(text), BAD_UTF8)
+        .otherwise(MALFORMED)
+    )
     error = (
-        F.when(
-            ~F.col("_record._seal").eqNullSafe(seal),
-            F.when(payload.isNull(), MISSING)
-            .when(F.length(payload) == 0, EMPTY)
-            .when(~F.is_valid_utf8(text), BAD_UTF8)
-            .otherwise(MALFORMED),
-        )
+        F.when(~F.col("_record._seal").eqNullSafe(seal), unreadable)
         .when(incomplete, BAD_MEMBER)
         .when(F.col("_variants").isNull(), None)
         .when(F.col("_variants._corrupt").isNotNull(), MALFORMED)
         .when(~_rightly_typed("_variants"), BAD_MEMBER)
     )
-    parsed = rows.withColumn("_record", evaluated_once(record)).withColumn("_variants", variants)
     return with_verdict(parsed, rows.columns, error, {name: value[name] for name in fields})
 
 
-def _parse(sealed: Column, types: dict[str, str]) -> Column:
+def _sealed(text: Column, seal: Column) -> Column:
+    """The text with ``seal`` as a last member; null unless it is UTF-8 and ends with a brace."""
+    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE)))
+    unclosed = F.substring(trimmed.cast("binary"), 1, F.octet_length(trimmed) - 1).cast("string")
+    sealed = F.concat(unclosed, F.lit(',"_seal":"'), seal, F.lit('"}'))
+    return F.when(F.is_valid_utf8(text) & trimmed.endswith("}"), sealed)
+
+
+def _parse(sealed: str, types: dict[str, str]) -> Column:
     members = ", ".join(f"{_MEMBER_NAMES[name]} {kind}" for name, kind in types.items())
     return F.from_json(sealed, f"{members}, _seal string, _corrupt string", _STANDARD_JSON)
 

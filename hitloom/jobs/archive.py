@@ -7,7 +7,7 @@ from hitloom.functions.epochs import event_day
 from hitloom.operators.dedupe import distinct_requests, last_message
 from hitloom.operators.messages import original_envelope, with_message_prefix
 from hitloom.schema import ENVELOPE_COLUMNS, REQUEST_SCHEMA
-from hitloom.sources.daily import DailyTable
+from hitloom.sources.daily_tables import DailyTable
 from hitloom.sources.datasets import write_parquet
 
 
@@ -23,7 +23,7 @@ def archive_requests(requests: DataFrame, path: str) -> DataFrame:
     """
     day = event_day(F.col("timestamp")).alias("event_day")
     archive = archive_table(requests.sparkSession, path)
-    archive.replace_days(distinct_requests(requests).select("*", day))
+    archive.append(distinct_requests(requests).select("*", day))
 
     brought = requests.groupBy(day).agg(F.count("*").alias("rows_in"))
     written = (

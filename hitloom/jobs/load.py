@@ -1,15 +1,18 @@
 """Loading requests into tables, with whatever is unfit kept apart."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.formats import csv
-from hitloom.formats.common import evaluated_once
 from hitloom.functions.epochs import BATCH_SECONDS, floor_to
 from hitloom.operators.joins import broadcast_if_small
-from hitloom.operators.messages import LOG_ORDER, decode_messages, ingest
+from hitloom.operators.messages import LOG_ORDER, decode_any_format, decode_messages, ingest
 from hitloom.schema import (
     CSV_RECORD_SCHEMA,
+    ENVELOPE_COLUMNS,
     LATITUDE_RANGE,
     LONGITUDE_RANGE,
     REQUEST_COLUMNS,
@@ -60,6 +63,23 @@ def backfill_strictly(
     )
 
 
+def recover_misrouted(rejects: DataFrame, output: str) -> Table:
+    """Land the quarantined messages that are sound requests in the other wire format.
+
+    They come from producers that write to the wrong topic. A message that was recovered before is
+    passed over, so the whole quarantine can be given again as it grows.
+    """
+    origin = ["msg_topic", "msg_partition", "msg_offset"]
+    schema = "msg_topic string, msg_partition int, msg_offset bigint, wire_format string"
+    table = Table(rejects.sparkSession, output, f"{schema}, {REQUEST_SCHEMA}")
+    decoded = decode_any_format(rejects.select(*ENVELOPE_COLUMNS))
+    found = decoded.where(F.col("wire_format").isNotNull())
+    if table.exists():
+        found = found.join(table.read(), origin, "left_anti")
+    table.append(found.select(*origin, "wire_format", *REQUEST_COLUMNS))
+    return table
+
+
 def import_csv_records(records: DataFrame, output: str, quarantine: str) -> tuple[Table, Table]:
     """Parse raw CSV records into a request table, and keep the broken ones as they came.
 
@@ -76,10 +96,10 @@ def import_csv_records(records: DataFrame, output: str, quarantine: str) -> tupl
     return imported, rejected
 
 
-def broken_rules() -> Column:
-    """The names of the fields whose value makes no sense; an empty array for a clean request."""
+def validity_rules() -> dict[str, Column]:
+    """For each field that has a meaning to check, whether the row's value makes sense."""
     origin = F.col("origin")
-    rules = {
+    return {
         "uuid": F.col("uuid").rlike(_UUID),
         "origin": origin.startswith("http://") | origin.startswith("https://"),
         "ip": F.col("ip").rlike(_ADDRESS),
@@ -88,19 +108,20 @@ def broken_rules() -> Column:
         "longitude": F.col("longitude").between(*LONGITUDE_RANGE),
         "price": F.col("price") >= 0,
     }
-    verdicts = (F.when(holds, None).otherwise(name) for name, holds in rules.items())
-    return F.array_except(F.array(*verdicts), F.array(F.lit(None).cast("string")))
 
 
 def split_by_validity(requests: DataFrame, output: str, quarantine: str) -> tuple[Table, Table]:
-    """Write the clean requests to one table, and the others with their broken ``rules`` to another.
+    """Write clean requests to one table, and the others with the ``rules`` they break to another.
 
-    Both tables are replaced and returned. Nothing is shuffled, and repeated rows stay.
+    Both tables are replaced and returned. Nothing is shuffled, and repeated rows stay. The input is
+    read twice, which is cheaper than holding all of it.
     """
-    spark = requests.sparkSession
+    spark, rules = requests.sparkSession, validity_rules()
     clean = Table(spark, output, REQUEST_SCHEMA)
     rejected = Table(spark, quarantine, f"{REQUEST_SCHEMA}, rules array<string>")
-    checked = requests.withColumn("rules", evaluated_once(broken_rules()))
-    clean.replace(checked.where(F.size("rules") == 0).drop("rules"))
-    rejected.replace(checked.where(F.size("rules") > 0))
+    keeps_all = reduce(and_, rules.values())
+    broken = F.array(*(F.when(holds, None).otherwise(name) for name, holds in rules.items()))
+    rejects = requests.where(~keeps_all.eqNullSafe(True))
+    clean.replace(requests.where(keeps_all))
+    rejected.replace(rejects.withColumn("rules", F.array_compact(broken)))
     return clean, rejected

@@ -1,14 +1,15 @@
 """Stored agent counts that are brought up to date without counting everything again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.functions.epochs import DAY, event_day, floor_to
 from hitloom.operators.counts import count_by_user_agent, merge_counts
 from hitloom.operators.dedupe import distinct_requests, first_message
+from hitloom.operators.joins import narrowed_to
 from hitloom.operators.messages import ingest
-from hitloom.sources.daily import DailyTable
-from hitloom.sources.scratch import checkpointed
+from hitloom.sources.daily_tables import DailyTable
+from hitloom.sources.scratch import stored
 from hitloom.sources.tables import Table
 
 
@@ -38,9 +39,9 @@ def merge_instalment(batch_counts: DataFrame, path: str, name: str) -> None:
 class DailyAgentCounts:
     """Distinct requests per event day and agent, stored by day.
 
-    ``added`` is the part of ``count`` that came from topics. Those requests are listed in a ledger
-    beside the counts. A refresh first extends the ledger and then rewrites the days that disagree
-    with it, so it can be repeated, also after it was interrupted between the two.
+    ``added`` is the part of ``count`` that came from topics. Those requests are listed in a ledger,
+    and the counts remember how many of its writes they include. A refresh first extends the ledger
+    and then lets the counts catch up, so it can be repeated, also after a failure between the two.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -52,43 +53,41 @@ class DailyAgentCounts:
         return self._counts.read().drop("event_day")
 
     def start(self, requests: DataFrame) -> None:
-        """Count the stored ``requests``."""
-        day_start = floor_to("timestamp", DAY).alias("day_start")
-        counts = count_by_user_agent(distinct_requests(requests, day_start, "user_agent"), "day_start")
-        self._write(counts.withColumn("added", F.lit(0).cast("bigint")))
+        """Count the stored ``requests``. Once that has been done, it does nothing."""
+        dated = distinct_requests(requests, _day_start(), "user_agent")
+        counts = count_by_user_agent(dated, "day_start")
+        self._counts.append(_with_added(counts, F.lit(0).cast("bigint")), "start")
 
     def refresh(self, requests: DataFrame, envelopes: DataFrame, wire_format: str) -> list[str]:
-        """Add a topic's requests that are neither stored nor counted yet; returns the days rewritten.
+        """Add a topic's requests that are neither stored nor counted; returns the days rewritten.
 
         Such a request counts under the day and agent of its first valid message, however late.
         """
+        messages = ingest(envelopes, wire_format, ["uuid", "user_agent", "timestamp"])
+        dated = messages.select("*", _day_start())
+        firsts = stored(first_message(dated, ["uuid"], ["day_start", "user_agent"]))
         known = requests.select("uuid")
         if self._ledger.exists():
             known = known.unionByName(self._ledger.read().select("uuid"))
-        messages = ingest(envelopes, wire_format, ["uuid", "user_agent", "timestamp"])
-        dated = messages.withColumn("day_start", floor_to("timestamp", DAY))
-        firsts = first_message(dated, ["uuid"], ["day_start", "user_agent"])
-        self._ledger.append(firsts.join(known.distinct(), "uuid", "left_anti"))
+        known = narrowed_to(known, firsts, "uuid").distinct()
+        self._ledger.append(firsts.join(known, "uuid", "left_anti"))
+        return self._catch_up()
 
-        ledger = count_by_user_agent(self._ledger.read(), "day_start").withColumns(
-            {"added": F.col("count"), "event_day": event_day(F.col("day_start"))}
-        )
-        stale = self._stale_days(ledger)
-        if stale:
-            started = self._counts.read().withColumns(
-                {"count": F.col("count") - F.col("added"), "added": F.lit(0)}
-            )
-            parts = started.unionByName(ledger).where(F.col("event_day").isin(stale))
-            # The new days are computed in full before the files that they come from are replaced.
-            self._write(checkpointed(merge_counts(parts, "day_start", amounts=["count", "added"])))
-        return stale
-
-    def _stale_days(self, ledger: DataFrame) -> list[str]:
-        """The days that lack some of the ledger's requests: at most one per date up to 2099."""
-        applied = self._counts.read().select("event_day", (-F.col("added")).alias("added"))
-        balance = applied.unionByName(ledger.select("event_day", "added")).groupBy("event_day")
-        lacking = balance.agg(F.sum("added").alias("lacking")).where(F.col("lacking") != 0)
-        return sorted(row.event_day for row in lacking.collect())
-
-    def _write(self, counts: DataFrame) -> None:
-        self._counts.replace_days(counts.withColumn("event_day", event_day(F.col("day_start"))))
+    def _catch_up(self) -> list[str]:
+        pending = self._ledger.read_writes(self._counts.note().get("ledger_writes", 0))
+        gains = _with_added(count_by_user_agent(pending, "day_start"), F.col("count"))
+        # There is at most one day for each date up to 2099, and one for all implausible times.
+        days = sorted(day for (day,) in gains.select("event_day").distinct().collect())
+        if days:
+            parts = self._counts.read().where(F.col("event_day").isin(days)).unionByName(gains)
+            totals = merge_counts(parts, "event_day", "day_start", amounts=["count", "added"])
+            self._counts.append(totals, note={"ledger_writes": len(self._ledger.folders())})
+        return days
+
+
+def _day_start() -> Column:
+    return floor_to("timestamp", DAY).alias("day_start")
+
+
+def _with_added(counts: DataFrame, added: Column) -> DataFrame:
+    return counts.withColumns({"added": added, "event_day": event_day(F.col("day_start"))})

@@ -1,9 +1,12 @@
 """Keeping a table with the latest version of every request."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.operators.dedupe import distinct_requests, last_message
+from hitloom.operators.joins import narrowed_to
 from hitloom.schema import REQUEST_COLUMNS, REQUEST_SCHEMA
 from hitloom.sources.intake import Intake
 from hitloom.sources.tables import KeyedTable
@@ -12,7 +15,7 @@ _CONTENT = [name for name in REQUEST_COLUMNS if name != "uuid"]
 
 
 def request_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One row per uuid. ``change`` tells how the merge named ``merged_by`` brought it about."""
+    """One row per uuid. ``change`` tells how the merge ``merged_by`` brought it about."""
     return KeyedTable(spark, path, f"{REQUEST_SCHEMA}, change string, merged_by string", ["uuid"])
 
 
@@ -21,17 +24,18 @@ def start_request_table(requests: DataFrame, path: str) -> None:
     request_table(requests.sparkSession, path).replace(distinct_requests(requests))
 
 
-def merge_messages(envelopes: DataFrame, intake: Intake, path: str, name: str) -> DataFrame:
+def merge_messages(envelopes: DataFrame, intake: Intake, path: str) -> DataFrame:
     """Insert the new requests of a topic and replace the corrected ones; the last message wins.
 
-    Only rows that change are written, as one commit called ``name``. So the cost of writing follows
-    the changes, an interrupted merge leaves the table as it was, and a repeated one changes
-    nothing. Returns the table with this merge's ``outcome`` for each row.
+    Only rows that change are written, as one commit. So the cost of writing follows the changes, an
+    interrupted merge leaves the table as it was, and a repeated one changes nothing. Returns the
+    table with this merge's ``outcome`` for each row.
     """
-    table = request_table(envelopes.sparkSession, path)
-    stored = table.read().select("uuid", F.struct(*_CONTENT).alias("stored"))
+    table, name = request_table(envelopes.sparkSession, path), uuid.uuid4().hex
     change = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    with intake.receive(envelopes, REQUEST_COLUMNS, name) as messages:
+    with intake.receive(envelopes, REQUEST_COLUMNS, name, reused=True) as messages:
+        touched = narrowed_to(table.read(), messages, "uuid")
+        stored = touched.select("uuid", F.struct(*_CONTENT).alias("stored"))
         compared = last_message(messages, "uuid", _CONTENT).join(stored, "uuid", "left")
         changed = compared.where(~F.struct(*_CONTENT).eqNullSafe(F.col("stored")))
         changes = changed.select(

@@ -23,6 +23,8 @@ UNUSUAL_SCORE = 4.0
 # Traits are compared as logarithms. Where nearly all clients agree, a spread is still taken to be
 # a factor of about 1.4, so that a slight difference doesn't count as infinitely unusual.
 _LEAST_SPREAD = 0.35
+# On that scale, distinct agents and searches may be estimates, which saves two wide shuffles.
+_VARIETY_ERROR = 0.1
 # The median, and the quantile that lies one standard deviation above it in a normal distribution.
 _QUANTILES = [0.5, 0.8413]
 
@@ -42,8 +44,8 @@ def client_traits(requests: DataFrame) -> DataFrame:
     )
     scatter = sum(F.var_pop(F.when(on_the_map(), axis)) for axis in unit_vector())
     habits = rows.groupBy("ip").agg(
-        F.count_distinct("agent").alias("agents"),
-        F.count_distinct("term").alias("searches"),
+        F.approx_count_distinct("agent", _VARIETY_ERROR).alias("agents"),
+        F.approx_count_distinct("term", _VARIETY_ERROR).alias("searches"),
         F.coalesce(F.sqrt(scatter) * EARTH_RADIUS_KM, F.lit(0.0)).alias("roaming_km"),
     )
     rates = (

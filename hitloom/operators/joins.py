@@ -1,4 +1,7 @@
-"""Join helpers."""
+"""Joins that spare a large table its shuffle when the other side is measured to be small.
+
+Adaptive execution finds out the size too, but only after it has shuffled both sides.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +12,29 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute flat ``rows`` once, measure them, and mark them for broadcast if they fit ``limit``.
+    """Compute flat ``rows`` once, and mark them for broadcast if they fit into ``limit`` bytes.
 
-    Adaptive execution would find out the size too, but only after it has shuffled the other side.
-    Beyond the limit the rows come back unmarked, for an ordinary shuffle join.
+    Beyond the limit they come back unmarked, for an ordinary shuffle join.
     """
     rows = checkpointed(rows)
+    return F.broadcast(rows) if _size_in_bytes(rows) <= limit else rows
+
+
+def narrowed_to(
+    table: DataFrame, increment: DataFrame, key: str, limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """Ahead of a join on ``key``, leave out the rows of ``table`` that ``increment`` cannot match.
+
+    The keys' hashes are broadcast if they fit into ``limit`` bytes. Otherwise the table comes back
+    whole, and the join gives the same result. ``increment`` is read twice and should be stored.
+    """
+    hashes = increment.select(F.xxhash64(key).alias("_hash"))
+    if _size_in_bytes(hashes) > limit:
+        return table
+    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
     texts = (F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary"))
     row_bytes = sum((F.coalesce(size, F.lit(0)) for size in texts), F.lit(8 * len(rows.columns)))
-    (size,) = rows.agg(F.sum(row_bytes)).first()
-    return F.broadcast(rows) if (size or 0) <= limit else rows
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0

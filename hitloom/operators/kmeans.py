@@ -2,7 +2,7 @@
 
 Lloyd's iterations are Spark aggregations over all points. From a random start they would need
 dozens of passes, so they start from the best clustering of a coarse grid of the points, whose size
-is fixed by the grid. Two or three passes then suffice. Unlike MLlib's k-means, the result does not
+is fixed by the grid. A few passes then suffice. Unlike MLlib's k-means, the result does not
 depend on how the points are partitioned, no cluster is empty, and settling is checked.
 """
 
@@ -62,12 +62,15 @@ def kmeans(
     and would move at most ``max_moving_share`` of the points to another cluster.
     """
     centres = _starting_centres(points, space, k, seed)
-    if not len(centres):
-        return Clustering(centres, centres)
+    if len(centres) < k:
+        few = points.select(*space.axes).distinct().take(k + 1)
+        if len(few) <= k:
+            centres = space.to_centres(np.array(sorted(few), float).reshape(-1, len(space.axes)))
+            return Clustering(centres, centres)
     centres = space.to_centres(centres)
     for _ in range(_MAX_PASSES):
         means = _cluster_means(points, space.axes, centres)
-        if len(means) < len(centres):
+        if len(means) < k:
             centres = space.to_centres(np.vstack([means, _farthest(points, space.axes, centres)]))
             continue
         updated = space.to_centres(means)
@@ -83,7 +86,7 @@ def kmeans(
 def _nearest(axes: Sequence[str], centres: ArrayLike) -> tuple[Column, Column]:
     """The index of a point's nearest centre, the lowest in a tie, and its squared distance."""
     squares = (
-        " + ".join(f"pow(`{axis}` - {float(at)!r}D, 2)" for axis, at in zip(axes, centre))
+        " + ".join(f"{offset} * {offset}" for offset in map(_offset, axes, centre))
         for centre in centres
     )
     distances = F.expr(f"CAST(array({', '.join(squares)}) AS array<double>)")
@@ -91,6 +94,10 @@ def _nearest(axes: Sequence[str], centres: ArrayLike) -> tuple[Column, Column]:
     return (F.array_position(distances, least) - 1).cast("int"), least
 
 
+def _offset(axis: str, coordinate: float) -> str:
+    return f"(`{axis}` - {float(coordinate)!r}D)"
+
+
 def _cluster_means(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> np.ndarray:
     """The mean of every cluster that is not empty, in the order of ``centres``."""
     cluster, _ = _nearest(axes, centres)
@@ -113,12 +120,10 @@ def _starting_centres(points: DataFrame, space: Space, k: int, seed: int) -> np.
     limit = _CELLS_PER_HALF_AXIS
     cell = [clamp(F.floor(F.col(axis) / space.extent * limit), -limit, limit) for axis in space.axes]
     grid = sorted(points.groupBy(*cell).agg(F.count("*"), *map(F.avg, space.axes)).collect())
-    if len(grid) < k:
-        few = points.select(*space.axes).distinct().orderBy(*space.axes).take(k)
-        return np.array(few, float).reshape(-1, len(space.axes))
-
-    summary = np.array(grid)[:, len(space.axes) :]
+    summary = np.array(grid, float).reshape(-1, 2 * len(cell) + 1)[:, len(cell) :]
     weights, cells = summary[:, 0], summary[:, 1:]
+    if len(cells) <= k:
+        return cells
     random = np.random.default_rng(seed)
     # One start is the split by the coordinates' signs, so the result is never worse than that.
     orthants = _weighted_means(cells, weights, (cells >= 0) @ 2 ** np.arange(cells.shape[1]))

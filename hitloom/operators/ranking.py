@@ -67,7 +67,7 @@ def with_running_total(rows: DataFrame, group: Sequence[str], step: str, amount:
     group's least. Steps are cut into blocks of 65,536. Each block is summed up by itself, and only
     the blocks' totals meet. No column of ``group`` may be null.
     """
-    blocked = rows.withColumn("_block", F.shiftright(step, _BLOCK_BITS))
+    blocked = checkpointed(rows).withColumn("_block", F.shiftright(step, _BLOCK_BITS))
     whole = Window.partitionBy(*group)
     blocks = blocked.groupBy(*group, "_block").agg(
         F.sum(amount).alias("sum"), F.min(step).alias("least")

@@ -14,6 +14,7 @@ from hitloom.plans.shared_sql import (
     JSON_REQUESTS,
     LATEST_FIRST,
     floored,
+    json_requests,
 )
 from hitloom.plans.wiring import Run, hexadecimal, position
 from hitloom.schema import REQUEST_COLUMNS
@@ -66,6 +67,21 @@ GROUP BY batch_start
 """
 
 
+def recover_misrouted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the Avro topic's invalid messages, and rescue those that are JSON requests."""
+    run = Run(spark, "recover")
+    Intake("avro", run.quarantine).set_aside(read_table(spark, data_dir, "avro_topic"), "backlog")
+    return load.recover_misrouted(quarantine_table(spark, run.quarantine).read(), run.output).read()
+
+
+RECOVER_MISROUTED_REQUESTS_SQL = f"""
+SELECT msg_topic, msg_partition, msg_offset, 'json' AS wire_format, {FIELDS}
+FROM {json_requests(AVRO_LOG)} ANTI JOIN {AVRO_REQUESTS} USING (msg_partition, msg_offset)
+JOIN (SELECT topic AS msg_topic, partition AS msg_partition, "offset" AS msg_offset FROM avro_topic)
+    USING (msg_partition, msg_offset)
+"""
+
+
 def import_salted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV records into a table; returns every record, imported or quarantined."""
     run = Run(spark, "import")
@@ -109,7 +125,7 @@ def upsert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, "upsert")
     upsert.start_request_table(read_table(spark, data_dir, "requests"), run.output)
     log = read_table(spark, data_dir, "avro_topic")
-    return upsert.merge_messages(log, Intake("avro", run.quarantine), run.output, "avro_topic")
+    return upsert.merge_messages(log, Intake("avro", run.quarantine), run.output)
 
 
 UPSERT_REQUESTS_SQL = f"""

@@ -25,15 +25,15 @@ def generate_and_publish_requests(spark: SparkSession, data_dir: str) -> DataFra
     return _read_back(spark, topic).drop("msg_value")
 
 
+def generate_salted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make a clean salted data set of the same size as the stored one."""
+    return _salted(spark, data_dir, read_table(spark, data_dir, "salted_requests").count())
+
+
 def salted_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the salted data set from the known agents and words, export it, and read it back."""
-    requests = generate.generate_salted_requests(
-        generate.Recipe(generate.SALTED_EXPORT_ROWS),
-        read_table(spark, data_dir, "agent_pool"),
-        read_table(spark, data_dir, "search_words"),
-    )
     folder = Run(spark, "salted-export").output
-    export_csv(requests, folder)
+    export_csv(_salted(spark, data_dir, generate.SALTED_EXPORT_ROWS), folder)
     return read_csv_export(spark, folder)
 
 
@@ -101,6 +101,11 @@ def salt_latitudes(spark: SparkSession, data_dir: str) -> DataFrame:
     return salted.select("uuid", browser_family(), "latitude", "longitude")
 
 
+def _salted(spark: SparkSession, data_dir: str, rows: int) -> DataFrame:
+    agents, words = (read_table(spark, data_dir, name) for name in ("agent_pool", "search_words"))
+    return generate.generate_salted_requests(generate.Recipe(rows), agents, words)
+
+
 def _read_back(spark: SparkSession, topic: FileTopic) -> DataFrame:
     messages = ingest(topic.read(spark), "json", strict=True)
     as_text = (F.col(name).cast("string") for name in ("msg_key", "msg_value"))

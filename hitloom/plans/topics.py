@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitloom.operators.messages import WIRE_FORMATS
+from hitloom.operators.messages import WIRE_FORMATS, decode_messages
 from hitloom.plans.shared_sql import (
     ANY_REQUESTS,
     AVRO_REQUESTS,
     BOTH_LOGS,
+    FIELDS,
     JSON_LOG,
     JSON_REQUESTS,
     LATEST_FIRST,
@@ -73,6 +74,31 @@ GROUP BY ALL
 """
 
 
+def invalid_message_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each topic's invalid messages by what is wrong, and point to the first of each kind."""
+    decoded = {
+        name: decode_messages(read_table(spark, data_dir, f"{name}_topic"), name, fields=[])
+        for name in WIRE_FORMATS
+    }
+    return topics.invalid_reasons(topics.name_sources(decoded))
+
+
+def resend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often requests are delivered, how many get corrected, and over how long a time."""
+    messages = {name: topic_requests(spark, data_dir, name) for name in WIRE_FORMATS}
+    return topics.resend_profile(topics.name_sources(messages))
+
+
+RESEND_PROFILE_SQL = f"""
+SELECT source, deliveries, count(*) AS requests, count(*) FILTER (versions > 1) AS corrected,
+       max(span) AS longest_seconds
+FROM (SELECT source, count(*) AS deliveries, count(DISTINCT ({FIELDS})) AS versions,
+             max(arrival) - min(arrival) AS span
+      FROM ({JSON_REQUESTS} UNION ALL {AVRO_REQUESTS}) GROUP BY source, uuid)
+GROUP BY source, deliveries
+"""
+
+
 def reconcile_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check request by request that both topics carry the same data."""
     return topics.reconcile(

@@ -35,7 +35,7 @@ def browser_profile(requests: DataFrame) -> DataFrame:
     middles = {"lower": lower_middle, "upper": lambda n: n + 1 - lower_middle(n)}
     return summary.join(order_statistics(rows, ["family"], "price", middles), "family").select(
         *("family", "count", "mean_price"),
-        (F.col("lower") / 2 + F.col("upper") / 2).alias("median_price"),
+        ((F.col("lower") + F.col("upper")) / 2).alias("median_price"),
         *("stddev_price", "mean_latitude", "price_outside", "latitude_outside"),
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hitloom.functions.epochs import BATCH_SECONDS, HOUR, floor_to
 from hitloom.operators.dedupe import last_message
 from hitloom.operators.distributions import order_statistics, percentile_position
-from hitloom.operators.messages import arrival_seconds, decode_any_format
+from hitloom.operators.messages import LOG_ORDER, arrival_seconds, decode_any_format
 from hitloom.operators.ranking import with_running_total
 from hitloom.schema import REQUEST_COLUMNS
 from hitloom.sources.scratch import checkpointed
@@ -107,6 +107,41 @@ def format_audit(logs: DataFrame) -> DataFrame:
     )
 
 
+def invalid_reasons(decoded: DataFrame) -> DataFrame:
+    """Per ``source`` and ``error``: how many decoded messages fail, when, and where the first is."""
+    first = F.min(F.struct(*LOG_ORDER))
+    return (
+        decoded.where(F.col("error").isNotNull())
+        .groupBy("source", "error")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min(arrival_seconds()).alias("first_seen"),
+            F.max(arrival_seconds()).alias("last_seen"),
+            first["msg_partition"].alias("msg_partition"),
+            first["msg_offset"].alias("msg_offset"),
+        )
+    )
+
+
+def resend_profile(messages: DataFrame) -> DataFrame:
+    """Per ``source`` and number of ``deliveries``, the requests that arrived that often.
+
+    ``corrected`` counts those whose deliveries differ. ``longest_seconds`` is the longest time from
+    a first delivery to a last, and so how long a consumer must remember a uuid.
+    """
+    content = F.xxhash64(*REQUEST_COLUMNS)
+    requests = messages.groupBy("source", "uuid").agg(
+        F.count("*").alias("deliveries"),
+        (F.min(content) != F.max(content)).alias("differs"),
+        (F.max(arrival_seconds()) - F.min(arrival_seconds())).alias("seconds"),
+    )
+    return requests.groupBy("source", "deliveries").agg(
+        F.count("*").alias("requests"),
+        F.count_if("differs").alias("corrected"),
+        F.max("seconds").alias("longest_seconds"),
+    )
+
+
 def reconcile(json_messages: DataFrame, avro_messages: DataFrame) -> DataFrame:
     """Compare, uuid by uuid, the last decoded version on the JSON side with that on the Avro side."""
     content = [name for name in REQUEST_COLUMNS if name != "uuid"]

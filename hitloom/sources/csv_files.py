@@ -1,42 +1,44 @@
-"""Folders of headerless CSV files that hold requests."""
+"""Exports of requests as headerless CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.formats import csv
 from hitloom.schema import REQUEST_COLUMNS, REQUEST_SCHEMA
-from hitloom.sources.files import Location
+from hitloom.sources.tables import Table
 
 # Files with quoted line breaks cannot be split among readers, so each is kept to about 150 MB.
-RECORDS_PER_FILE = 1_000_000
+_RECORDS_PER_FILE = 1_000_000
 
 
-def export_csv(requests: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write one record per request, in place of an earlier export in the same folder.
+class _CsvExport(Table):
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, REQUEST_SCHEMA)
 
-    A folder that holds anything else is refused, so that a mistyped path destroys nothing.
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        # Told to close records with CRLF, Spark's CSV writer would also turn every LF inside a field
+        # into CRLF. The text writer leaves them alone; it names its files part-*.txt.
+        writer = rows.select(csv.encode()).write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
+        writer.text(folder, lineSep=csv.RECORD_END)
 
-    The records go through Spark's text writer, which names its files ``part-*.txt``. Told to close
-    records with CRLF, the CSV writer would also turn every LF inside a field into CRLF.
+
+def export_csv(requests: DataFrame, path: str) -> str:
+    """Write one record per request, and return the folder below ``path`` that holds the files.
+
+    The new export takes the place of an earlier one at ``path`` in the moment it is complete.
     """
-    names = Location(requests.sparkSession, path).names()
-    foreign = [name for name in names if not _belongs_to_export(name)]
-    if foreign:
-        raise ValueError(f"{path} holds more than a CSV export, such as {foreign[0]}")
-    records = requests.select(csv.encode().alias("record"))
-    writer = records.write.mode("overwrite").option("maxRecordsPerFile", records_per_file)
-    writer.text(path, lineSep=csv.RECORD_END)
+    export = _CsvExport(requests.sparkSession, path)
+    export.replace(requests)
+    return export.folders()[0]
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """The requests of an export. A record that cannot be read fails the job."""
+    """The requests of the export at ``path``, or of a plain folder of such CSV files.
+
+    A record that cannot be read fails the job.
+    """
     reader = spark.read.schema(REQUEST_SCHEMA).options(**csv.PARSER_OPTIONS)
-    parsed = reader.csv(path, multiLine=True, mode="FAILFAST")
+    parsed = reader.csv(_CsvExport(spark, path).folders() or path, multiLine=True, mode="FAILFAST")
     return parsed.select(
         *(csv.restore_empty_text(name, F.col(name)).alias(name) for name in REQUEST_COLUMNS)
     )
-
-
-def _belongs_to_export(name: str) -> bool:
-    is_part = name.startswith("part-") and name.endswith(".txt")
-    return is_part or name in ("_SUCCESS", "_temporary")

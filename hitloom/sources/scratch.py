@@ -7,10 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitloom.session import is_local
+from hitloom.session import default_settings, is_local
 from hitloom.sources.datasets import write_parquet
 
 _SETTING = "spark.checkpoint.dir"
+_COMPRESS_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -36,7 +37,9 @@ def stored(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block. Lost parts are recomputed."""
-    rows = rows.persist()
+    # They are read back within seconds, and compressing them would triple the cost of keeping them.
+    with default_settings(rows.sparkSession, {_COMPRESS_CACHE: "false"}):
+        rows = rows.persist()
     try:
         yield rows
     finally:

@@ -1,12 +1,12 @@
-"""Parquet output tables that a job can change safely although it may be retried or interrupted.
+"""Output tables that a job can change safely although it may be retried or interrupted.
 
-Every write goes to a folder of its own and counts only once its marker exists::
+Every write goes to a new folder and counts only once its marker exists::
 
     <path>/commit=7/part-*.parquet
     <path>/_commits/0000000007.append.<label>
 
-Readers thus see all of a write or none of it. The label names the work that was written, such as
-a micro-batch, and work that has been written before is not written again.
+Readers thus see all of a write or none of it, and nothing is overwritten. The label names the work
+that was written, such as a micro-batch, and work that was written before is not written again.
 
 A table has one writer at a time. A ``Table`` object sees the commits that existed when it was
 created, and those it has made since.
@@ -48,10 +48,10 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._path, self._schema = spark, path, schema
-        markers = Location(spark, f"{path}/_commits").names()
-        self._commits = [_Commit.from_marker(name) for name in markers]
+        self._markers = Location(spark, f"{path}/_commits")
+        self._commits = [_Commit.from_marker(name) for name in self._markers.names()]
         self._labels = {commit.label for commit in self._commits}
-        self._written_here: list[_Commit] = []
+        self._written_here: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -61,16 +61,22 @@ class Table:
         """Whether the work of that name has been written."""
         return label in self._labels
 
+    def folders(self) -> list[str]:
+        """The folders that hold the table's rows, oldest first. Others are no longer needed."""
+        replaced = (at for at, commit in enumerate(self._commits) if commit.mode == _REPLACE)
+        return [self._folder(commit.number) for commit in self._commits[max(replaced, default=0) :]]
+
     def read(self) -> DataFrame:
-        return self._scan(self._live())
+        return self._scan(self.folders())
 
-    def read_last_write(self) -> DataFrame:
-        """Only the rows that the latest write brought."""
-        return self._scan(self._commits[-1:])
+    def read_writes(self, start: int) -> DataFrame:
+        """The rows in ``folders()[start:]``, as they were written."""
+        return self._scan(self.folders()[start:])
 
     def append(self, rows: DataFrame, label: str | None = None, note: dict | None = None) -> None:
         """Add ``rows``, unless work with this ``label`` has been written before."""
-        self._commit(rows, _APPEND, label, note)
+        if label not in self._labels:
+            self._commit(rows, _APPEND, label, note)
 
     def replace(self, rows: DataFrame, label: str | None = None, note: dict | None = None) -> None:
         """Make ``rows`` the whole table, unless work with this ``label`` has been written before.
@@ -78,55 +84,56 @@ class Table:
         The contents replaced last stay on disk for readers that are still at work. Older ones are
         removed if this object wrote them, so an endless stream of snapshots takes bounded space.
         """
-        oldest_kept = min((commit.number for commit in self._live()), default=0)
+        if label in self._labels:
+            return
+        outdated = self._written_here.difference(self.folders())
         self._commit(rows, _REPLACE, label, note)
-        while self._written_here and self._written_here[0].number < oldest_kept:
-            Location(self._spark, self._folder(self._written_here.pop(0))).remove()
+        for folder in outdated:
+            Location(self._spark, folder).remove()
+        self._written_here -= outdated
 
     def compact(self) -> None:
         """Rewrite the table as one commit, which makes reading it cheap again."""
-        if len(self._live()) > 1:
+        if len(self.folders()) > 1:
             self.replace(self.read(), note=self.note())
 
     def note(self) -> dict:
         """The small dictionary that was saved with the latest write."""
         if not self._commits:
             return {}
-        saved = Location(self._spark, f"{self._folder(self._commits[-1])}/_note.json")
-        return json.loads(saved.read_text()) if saved.is_file() else {}
+        saved = Location(self._spark, f"{self._folder(self._commits[-1].number)}/_note.json")
+        return json.loads(saved.read_text()) if saved.exists() else {}
 
     def _commit(self, rows: DataFrame, mode: str, label: str | None, note: dict | None) -> None:
-        if label is not None and self.has(label):
-            return
         number = self._commits[-1].number + 1 if self._commits else 0
-        commit = _Commit(number, mode, label or uuid.uuid4().hex)
-        if Location(self._spark, f"{self._path}/_commits").count() != len(self._commits):
-            raise RuntimeError(f"another writer has changed the table at {self._path}")
-        # An interrupted attempt may have left files in this folder; without a marker nobody reads it.
-        rows.write.mode("overwrite").parquet(self._folder(commit))
+        # An interrupted write leaves a folder without a marker. It is passed over and never read.
+        while Location(self._spark, self._folder(number)).exists():
+            number += 1
+        commit, folder = _Commit(number, mode, label or uuid.uuid4().hex), self._folder(number)
+        self._write(rows, folder)
         if note:
-            Location(self._spark, f"{self._folder(commit)}/_note.json").create(json.dumps(note))
+            Location(self._spark, f"{folder}/_note.json").create(json.dumps(note))
+        if self._markers.count() != len(self._commits):
+            raise RuntimeError(f"another writer has changed the table at {self._path}")
         Location(self._spark, f"{self._path}/_commits/{commit.marker}").create()
         self._commits.append(commit)
         self._labels.add(commit.label)
-        self._written_here.append(commit)
+        self._written_here.add(folder)
 
-    def _live(self) -> list[_Commit]:
-        replaced = (at for at, commit in enumerate(self._commits) if commit.mode == _REPLACE)
-        return self._commits[max(replaced, default=0) :]
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
 
-    def _scan(self, commits: Sequence[_Commit], numbered: bool = False) -> DataFrame:
-        """The rows of ``commits``; if ``numbered``, with their commit's number in ``commit``."""
+    def _scan(self, folders: Sequence[str], numbered: bool = False) -> DataFrame:
+        """The rows in ``folders``; if ``numbered``, with their commit's number in ``commit``."""
         schema = f"{self._schema}, commit bigint"
-        if commits:
-            reader = self._spark.read.schema(schema).option("basePath", self._path)
-            rows = reader.parquet(*map(self._folder, commits))
+        if folders:
+            rows = self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
         else:
             rows = self._spark.createDataFrame([], schema)
         return rows if numbered else rows.drop("commit")
 
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self._path}/commit={commit.number}"
+    def _folder(self, number: int) -> str:
+        return f"{self._path}/commit={number}"
 
 
 class TotalsTable(Table):
@@ -144,7 +151,7 @@ class TotalsTable(Table):
 
     def read(self) -> DataFrame:
         rows = super().read()
-        return self._merge(rows) if len(self._live()) > 1 else rows
+        return self._merge(rows) if len(self.folders()) > 1 else rows
 
 
 class KeyedTable(Table):
@@ -158,21 +165,21 @@ class KeyedTable(Table):
         self._key = list(key)
 
     def read(self) -> DataFrame:
-        live = self._live()
-        base = self._scan(live[:1])
-        if len(live) <= 1:
+        folders = self.folders()
+        base = self._scan(folders[:1])
+        if len(folders) <= 1:
             return base
-        changes = self._scan(live[1:])
-        if len(live) > 2:
-            newest = F.max_by(F.struct(*base.columns), "commit").alias("row")
-            changes = self._scan(live[1:], numbered=True).groupBy(self._key).agg(newest)
-            changes = changes.select("row.*")
+        changes = self._scan(folders[1:], numbered=len(folders) > 2)
         # Only the changes are grouped. The first commit, which holds the bulk, is just filtered.
-        return changes.unionByName(base.join(changes, self._key, "left_anti"))
+        kept = base.join(changes, self._key, "left_anti")
+        if len(folders) > 2:
+            newest = F.max_by(F.struct(*base.columns), "commit").alias("row")
+            changes = changes.groupBy(self._key).agg(newest).select("row.*")
+        return changes.unionByName(kept)
 
 
 class SettlingTable(Table):
-    """A table of rows that are final and rows that may still change, marked by the column ``open``.
+    """A table of rows that are final and of rows that may still change, which are marked ``open``.
 
     Each append adds its final rows for good and takes the place of all open ones. A stream can
     thus revise its recent results without touching the history.
@@ -182,11 +189,11 @@ class SettlingTable(Table):
         super().__init__(spark, path, f"{schema}, open boolean")
 
     def read(self) -> DataFrame:
-        earlier, latest = self._live()[:-1], self.read_last_write()
+        earlier, latest = self.folders()[:-1], self.read_writes(-1)
         return latest.unionByName(self._scan(earlier).where(~F.col("open"))) if earlier else latest
 
     def read_open(self) -> DataFrame:
-        return self.read_last_write().where(F.col("open"))
+        return self.read_writes(-1).where(F.col("open"))
 
 
 class Console:

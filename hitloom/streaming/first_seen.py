@@ -11,7 +11,7 @@ from hitloom.schema import REQUEST_COLUMNS
 from hitloom.sources.intake import Intake
 from hitloom.sources.tables import Table
 from hitloom.streaming.landing import LANDED_COLUMNS, landed_requests
-from hitloom.streaming.runner import Schedule, StreamJob, write_batches
+from hitloom.streaming.runner import Schedule, StreamJob, with_quarantine, write_batches
 
 # Keys are remembered for ever, so they are kept on disk and checkpointed by their changes only.
 _STATE_ON_DISK = {
@@ -32,7 +32,8 @@ def first_arrivals(messages: DataFrame, key: str, columns: Sequence[str]) -> Dat
     what stays is the keys.
     """
     stamped = messages.withColumn("_trigger", F.current_timestamp())
-    earliest = first_message(stamped.withWatermark("_trigger", "1 hour"), [key, "_trigger"], columns)
+    expiring = stamped.withWatermark("_trigger", "10 minutes")
+    earliest = first_message(expiring, [key, "_trigger"], columns)
     return earliest.drop("_trigger").dropDuplicates([key])
 
 
@@ -41,7 +42,7 @@ def start_dedupe(envelopes: DataFrame, intake: Intake, output: str, schedule: Sc
     rest = [name for name in LANDED_COLUMNS if name != "uuid"]
     firsts = first_arrivals(intake.requests(envelopes, REQUEST_COLUMNS), "uuid", rest)
     table = landed_requests(envelopes.sparkSession, output)
-    return write_batches(firsts, table, schedule, mode="update", settings=_STATE_ON_DISK)
+    return with_quarantine(_append(firsts, table, schedule), envelopes, intake, schedule)
 
 
 def agent_alerts(spark: SparkSession, path: str) -> Table:
@@ -59,4 +60,9 @@ def start_agent_alerts(
     firsts = first_arrivals(dated, "user_agent", ["first_seen", "uuid", "ip"])
     unknown = firsts.join(known, "user_agent", "left_anti")
     table = agent_alerts(envelopes.sparkSession, output)
-    return write_batches(unknown, table, schedule, mode="update", settings=_STATE_ON_DISK)
+    return with_quarantine(_append(unknown, table, schedule), envelopes, intake, schedule)
+
+
+def _append(firsts: DataFrame, table: Table, schedule: Schedule) -> StreamJob:
+    seen = schedule.part("seen")
+    return write_batches(firsts, table, seen, mode="update", settings=_STATE_ON_DISK)

@@ -15,7 +15,13 @@ from hitloom.sources.intake import Intake
 from hitloom.sources.scratch import cached
 from hitloom.sources.tables import Console, Sink, Table
 from hitloom.sources.topics import Topic
-from hitloom.streaming.runner import Schedule, StreamJob, for_each_batch, write_snapshots
+from hitloom.streaming.runner import (
+    Schedule,
+    StreamJob,
+    for_each_batch,
+    with_quarantine,
+    write_snapshots,
+)
 
 TOP_AGENT_COUNTERS = 1_000
 
@@ -76,11 +82,7 @@ def _start_board(
         return order_by_count(with_rank(snapshot).select(*columns), key=columns[0])
 
     board = write_snapshots(counts, sink, schedule.part("counts"), ranked)
-    if not intake.quarantine:
-        return board
-    # A streaming aggregate has no side output, so the quarantine is a query of its own.
-    rejects = for_each_batch(envelopes, intake.set_aside, schedule.part("quarantine"))
-    return StreamJob(*board.queries, *rejects.queries)
+    return with_quarantine(board, envelopes, intake, schedule)
 
 
 def start_top_agents(

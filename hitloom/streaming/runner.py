@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitloom.session import default_settings, is_local
 from hitloom.sources.files import Location
+from hitloom.sources.intake import Intake
 from hitloom.sources.scratch import cached
 from hitloom.sources.tables import Sink
 
@@ -89,6 +90,19 @@ def for_each_batch(
         return StreamJob(writer.option("checkpointLocation", schedule.checkpoint).start())
 
 
+def with_quarantine(
+    job: StreamJob, envelopes: DataFrame, intake: Intake, schedule: Schedule
+) -> StreamJob:
+    """Add the intake's quarantine, if it has one, to a job as a query of its own.
+
+    Stateful queries need this: they have no side output for the messages that they skip.
+    """
+    if not intake.quarantine:
+        return job
+    rejects = for_each_batch(envelopes, intake.set_aside, schedule.part("quarantine"))
+    return StreamJob(*job.queries, *rejects.queries)
+
+
 def write_batches(
     stream: DataFrame,
     sink: Sink,
