@@ -96,7 +96,8 @@ class _Reader:
         start = self._position
         self._position = start + np.where(self.valid, length, 0)
         # Cut at every start and end. The even pieces are the strings, the odd ones lie between.
-        pieces = _slices(self._data, np.column_stack([start, self._position]).ravel())
+        cuts = np.append(np.column_stack([start, self._position]), len(self._data))
+        pieces = _slices(self._data, cuts)
         texts = pieces.take(pa.array(np.arange(0, len(pieces), 2), mask=~(self.valid & present)))
         try:
             return texts.cast(pa.string())

@@ -9,8 +9,8 @@ have the right types. Further members are ignored, and of a repeated name the la
   payload, is put before the payload's final brace. The parser finds the seal only if that brace
   closes the object it began with.
 * It reads any value into a string column, and cannot tell whether a mistyped member was repeated
-  correctly later. The few payloads where either may have happened are parsed a second time as
-  variants, which keep the type that each member was written with.
+  correctly later. The few payloads where either may have happened are parsed a second time,
+  wholly as text and with a *mark* at the start of every string, which shows each member's type.
 """
 
 from collections.abc import Sequence
@@ -34,7 +34,8 @@ _STANDARD_JSON = {
 _WHITE_SPACE = " \t\r\n"
 # What a value other than a string looks like once it has been read into a string column.
 _OTHER_VALUE = r'\A(?:[\[{"]|(?:true|false|-?[0-9]++\.?[0-9]*+(?:[eE][-+]?[0-9]++)?)\z)'
-_VARIANT_TYPES = {"string": "STRING|VOID", "bigint": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE"}
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_MARK = "s"
 
 
 def encode() -> Column:
@@ -51,12 +52,13 @@ def decode(rows: DataFrame, payload: Column, fields: Sequence[str] = REQUEST_COL
     doubtful = F.col("_record._corrupt").isNotNull() | reduce(
         or_, (value[name].rlike(_OTHER_VALUE) for name in TEXT_COLUMNS)
     )
-    as_variants = _parse("_sealed", dict.fromkeys(REQUEST_COLUMNS, "variant"))
+    marked = F.regexp_replace("_sealed", _STRING, f'"{_MARK}$1"')
+    as_texts = _parse(marked, dict.fromkeys(REQUEST_COLUMNS, "string"), _MARK)
     # Spark generates no code for the argument of from_json, so sealing is a step of its own.
     parsed = (
         rows.withColumn("_sealed", evaluated_once(_sealed(text, seal)))
         .withColumn("_record", _parse("_sealed", REQUEST_TYPES))
-        .withColumn("_variants", F.when(~incomplete & doubtful, as_variants))
+        .withColumn("_texts", F.when(~incomplete & doubtful, as_texts))
     )
 
     unreadable = (
@@ -68,9 +70,9 @@ def decode(rows: DataFrame, payload: Column, fields: Sequence[str] = REQUEST_COL
     error = (
         F.when(~F.col("_record._seal").eqNullSafe(seal), unreadable)
         .when(incomplete, BAD_MEMBER)
-        .when(F.col("_variants").isNull(), None)
-        .when(F.col("_variants._corrupt").isNotNull(), MALFORMED)
-        .when(~_rightly_typed("_variants"), BAD_MEMBER)
+        .when(F.col("_texts").isNull(), None)
+        .when(F.col("_texts._corrupt").isNotNull(), MALFORMED)
+        .when(~_rightly_typed("_texts"), BAD_MEMBER)
     )
     return with_verdict(parsed, rows.columns, error, {name: value[name] for name in fields})
 
@@ -83,14 +85,17 @@ def _sealed(text: Column, seal: Column) -> Column:
     return F.when(F.is_valid_utf8(text) & trimmed.endswith("}"), sealed)
 
 
-def _parse(sealed: str, types: dict[str, str]) -> Column:
-    members = ", ".join(f"{_MEMBER_NAMES[name]} {kind}" for name, kind in types.items())
-    return F.from_json(sealed, f"{members}, _seal string, _corrupt string", _STANDARD_JSON)
+def _parse(sealed: Column | str, types: dict[str, str], mark: str = "") -> Column:
+    members = ", ".join(f"{mark}{_MEMBER_NAMES[name]} {kind}" for name, kind in types.items())
+    return F.from_json(sealed, f"{members}, {mark}_seal string, _corrupt string", _STANDARD_JSON)
 
 
-def _rightly_typed(variants: str) -> Column:
-    def has_type(name: str) -> Column:
-        found = F.coalesce(F.schema_of_variant(f"{variants}.{_MEMBER_NAMES[name]}"), F.lit("VOID"))
-        return found.rlike(f"^(?:{_VARIANT_TYPES[REQUEST_TYPES[name]]})")
+def _rightly_typed(texts: str) -> Column:
+    def has_type(name: str, kind: str) -> Column:
+        text = F.col(f"{texts}.{_MARK}{_MEMBER_NAMES[name]}")
+        if kind == "string":
+            return text.isNull() | text.startswith(_MARK)
+        # A number beyond the range of doubles is read as "Infinity", with the quotes.
+        return F.btrim(text, F.lit('"')).try_cast(kind).isNotNull()
 
-    return reduce(and_, map(has_type, REQUEST_COLUMNS))
+    return reduce(and_, (has_type(name, kind) for name, kind in REQUEST_TYPES.items()))
