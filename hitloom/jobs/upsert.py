@@ -33,7 +33,7 @@ def merge_messages(envelopes: DataFrame, intake: Intake, path: str) -> DataFrame
     """
     table, name = request_table(envelopes.sparkSession, path), uuid.uuid4().hex
     change = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    with intake.receive(envelopes, REQUEST_COLUMNS, name, reused=True) as messages:
+    with intake.receive(envelopes, REQUEST_COLUMNS, reused=True) as messages:
         touched = narrowed_to(table.read(), messages, "uuid")
         stored = touched.select("uuid", F.struct(*_CONTENT).alias("stored"))
         compared = last_message(messages, "uuid", _CONTENT).join(stored, "uuid", "left")

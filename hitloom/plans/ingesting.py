@@ -70,7 +70,7 @@ GROUP BY batch_start
 def recover_misrouted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the Avro topic's invalid messages, and rescue those that are JSON requests."""
     run = Run(spark, "recover")
-    Intake("avro", run.quarantine).set_aside(read_table(spark, data_dir, "avro_topic"), "backlog")
+    Intake("avro", run.quarantine).set_aside(read_table(spark, data_dir, "avro_topic"))
     return load.recover_misrouted(quarantine_table(spark, run.quarantine).read(), run.output).read()
 
 

@@ -7,7 +7,7 @@ class Location:
     """A file or folder, which need not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.path = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 

@@ -22,6 +22,9 @@ class Intake:
 
     Such messages are skipped. If ``quarantine`` names a table they are also kept there, and if
     ``strict`` is set the first of them fails the job instead.
+
+    A message is quarantined once. Streams ensure that with the ``label`` of the micro-batch. Where
+    there is no label, messages whose position is in the quarantine already are passed over.
     """
 
     def __init__(self, wire_format: str, quarantine: str | None = None, strict: bool = False):
@@ -34,18 +37,22 @@ class Intake:
         """The valid messages with the request ``fields``. This alone quarantines nothing."""
         return ingest(envelopes, self.wire_format, fields, self.strict)
 
-    def set_aside(self, envelopes: DataFrame, label: str) -> None:
-        """Quarantine the invalid messages of a batch, once per ``label``."""
+    def set_aside(self, envelopes: DataFrame, label: str | None = None) -> None:
+        """Quarantine the invalid messages of a batch."""
         self._keep_invalid(decode_messages(envelopes, self.wire_format, fields=[]), label)
 
     @contextmanager
     def receive(
-        self, envelopes: DataFrame, fields: Sequence[str], label: str, reused: bool = False
+        self,
+        envelopes: DataFrame,
+        fields: Sequence[str],
+        label: str | None = None,
+        reused: bool = False,
     ) -> Iterator[DataFrame]:
         """Decode a batch once: quarantine its invalid messages and yield the valid ones.
 
-        Set ``reused`` if the block acts on the messages more than once. They come without their raw
-        key and value.
+        They come without their raw key and value. Set ``reused`` if the block acts on them more
+        than once.
         """
         if not (self.quarantine or reused):
             yield self.requests(envelopes, fields).drop("msg_key", "msg_value")
@@ -58,7 +65,10 @@ class Intake:
                 self._keep_invalid(decoded, label)
             yield valid_messages(decoded, self.strict).drop(*raw_if_invalid)
 
-    def _keep_invalid(self, decoded: DataFrame, label: str) -> None:
+    def _keep_invalid(self, decoded: DataFrame, label: str | None) -> None:
         self._table = self._table or quarantine_table(decoded.sparkSession, self.quarantine)
         invalid = decoded.where(F.col("error").isNotNull()).select(*original_envelope(), "error")
+        if label is None and self._table.exists():
+            position = ["topic", "partition", "offset"]
+            invalid = invalid.join(self._table.read(), position, "left_anti")
         self._table.append(invalid, label)

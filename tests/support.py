@@ -1,15 +1,19 @@
 """Building small inputs and comparing results. All requests and addresses here are made up."""
 
+import io
 import math
 import os
 from collections import namedtuple
+from contextlib import redirect_stdout
 from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from hitloom.sources.datasets import TABLE_SCHEMAS
+from hitloom.sources.files import Location
 
 # 14 March 2024, 00:00:00 UTC.
 MIDNIGHT = 1_710_374_400
@@ -71,9 +75,10 @@ def deliver(folder, rows, schema=ENVELOPES):
     """Add one file to a folder that a stream reads. It is newer than those before it."""
     folder.mkdir(exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"{number}.parquet"
-    pq.write_table(arrow_table(rows, schema), path)
-    os.utime(path, (MIDNIGHT + number, MIDNIGHT + number))
+    hidden = folder / "_unfinished"
+    pq.write_table(arrow_table(rows, schema), hidden)
+    os.utime(hidden, (MIDNIGHT + number, MIDNIGHT + number))
+    hidden.rename(folder / f"{number}.parquet")
 
 
 def write_dataset(folder, **tables):
@@ -96,10 +101,32 @@ def run_sql(data_dir, statement):
         return result.columns, result.fetchall()
 
 
+class Crash(Exception):
+    """A failure that a test brings about."""
+
+
+def crash_before_marker(table_path):
+    """Inside this context, writes to one table fail between their files and their marker."""
+    create = Location.create
+
+    def create_or_crash(location, text=""):
+        if location.path.startswith(f"{table_path}/_commits/"):
+            raise Crash
+        create(location, text)
+
+    return patch.object(Location, "create", create_or_crash)
+
+
 def rows_of(result):
     return [tuple(row) for row in result.collect()]
 
 
+def physical_plan(result):
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(result, expected):
     """Compare a frame with rows in any order, allowing doubles a little rounding error."""
 
