@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.functions.epochs import BATCH_SECONDS
+from hitloom.intake import Intake
 from hitloom.jobs import archive as archiving
 from hitloom.jobs import load
 from hitloom.jobs import upsert as upserting
@@ -28,7 +29,6 @@ from hitloom.schema import REQUEST_SCHEMA
 from hitloom.session import build_session
 from hitloom.sources.csv_files import export_csv
 from hitloom.sources.datasets import TABLE_SCHEMAS, stream_parquet
-from hitloom.sources.intake import Intake
 from hitloom.sources.topics import open_topic, read_topic_stream, read_topic_text
 from hitloom.streaming import counts, first_seen, landing, leaderboards, matching, sessions
 from hitloom.streaming.runner import Schedule, StreamJob

@@ -17,18 +17,22 @@ UNDATED = "undated"
 
 def floor_to(seconds: Column | str, width: int) -> Column:
     """The greatest multiple of ``width`` that is not above ``seconds``, also for negatives."""
-    if width <= 0:
-        raise ValueError(f"a bucket needs a positive width, not {width}")
     seconds = F.col(seconds) if isinstance(seconds, str) else seconds
-    return seconds - F.pmod(seconds, F.lit(width))
+    return seconds - F.pmod(seconds, _positive(width))
 
 
 def bucket_number(value: Column, width: int) -> Column:
     """``value`` divided by ``width`` and rounded down, exactly and for every 64-bit integer."""
-    return F.call_function("div", value, F.lit(width)) - (value % width < 0).cast("int")
+    return F.call_function("div", value, _positive(width)) - (value % width < 0).cast("int")
 
 
 def event_day(seconds: Column) -> Column:
     """The UTC date as ``YYYY-MM-DD``. Implausible times share the one label ``undated``."""
     date = F.date_from_unix_date(F.floor(seconds / DAY).cast("int"))
     return F.when(seconds.between(*TIMESTAMP_RANGE), date.cast("string")).otherwise(UNDATED)
+
+
+def _positive(width: int) -> Column:
+    if width <= 0:
+        raise ValueError(f"a bucket needs a positive width, not {width}")
+    return F.lit(width)

@@ -29,7 +29,7 @@ _ROWS_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class Recipe:
-    """What to generate: ``rows`` requests to ``host``, ``per_second`` a second from ``start`` on."""
+    """What to make: ``rows`` requests to ``host``, ``per_second`` a second from ``start`` on."""
 
     rows: int
     seed: int = DEFAULT_SEED

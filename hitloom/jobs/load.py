@@ -37,8 +37,9 @@ def backfill_strictly(
 ) -> DataFrame:
     """Load the arrival batches in which every message is valid, and nothing of the others.
 
-    The load takes the place of an earlier one. Returns one row per batch, with the number of its
-    rows found in the table and, if it failed, the position of its first invalid message.
+    A first pass checks all messages and a second reads the clean batches, so no message is shuffled
+    or held. The load takes the place of an earlier one. Returns one row per batch, with the number
+    of its rows found in the table and, if it failed, the position of its first invalid message.
     """
     batched = envelopes.withColumn("batch_start", floor_to(F.unix_seconds("timestamp"), seconds))
     bad_position = F.when(F.col("error").isNotNull(), F.struct(*LOG_ORDER))

@@ -5,10 +5,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitloom.intake import Intake
 from hitloom.operators.dedupe import distinct_requests, last_message
 from hitloom.operators.joins import narrowed_to
 from hitloom.schema import REQUEST_COLUMNS, REQUEST_SCHEMA
-from hitloom.sources.intake import Intake
 from hitloom.sources.tables import KeyedTable
 
 _CONTENT = [name for name in REQUEST_COLUMNS if name != "uuid"]

@@ -81,9 +81,11 @@ def train_and_evaluate(requests: DataFrame, output: str) -> DataFrame:
 
     scored = model.predict(held_out).select("uuid", "family", "predicted", "confidence")
     predictions = write_parquet(scored, f"{output}/predictions")
-    confusion = write_parquet(predictions.groupBy("family", "predicted").count(), f"{output}/confusion")
+    confusion = predictions.groupBy("family", "predicted").count()
+    confusion = write_parquet(confusion, f"{output}/confusion")
     right = F.sum(F.when(F.col("family") == F.col("predicted"), F.col("count")).otherwise(0))
-    accuracy = confusion.agg(F.sum("count").alias("count"), (right / F.sum("count")).alias("accuracy"))
+    tested = F.sum("count")
+    accuracy = confusion.agg(tested.alias("count"), (right / tested).alias("accuracy"))
     write_parquet(accuracy, f"{output}/accuracy")
     return predictions
 

@@ -25,11 +25,13 @@ def traffic_centres(requests: DataFrame, centres: int = 8, seed: int = 0) -> Dat
     sphere = Space(points.columns, extent=1.0, to_centres=_onto_sphere_eastwards)
     found = kmeans(points, sphere, centres, seed, max_shift=_SETTLED_KM / EARTH_RADIUS_KM)
 
-    sizes = with_nearest_centre(points, sphere.axes, found.centres).groupBy("cluster").agg(
+    placed = with_nearest_centre(points, sphere.axes, found.centres)
+    sizes = placed.groupBy("cluster").agg(
         F.count("*").alias("count"), F.avg(chord_to_km(F.col("distance"))).alias("mean_km")
     )
     latitude, longitude = (
-        F.get(F.lit(degrees.round(_DEGREE_DECIMALS)), "cluster") for degrees in _degrees(found.centres)
+        F.get(F.lit(degrees.round(_DEGREE_DECIMALS)), "cluster")
+        for degrees in _degrees(found.centres)
     )
     return sizes.select(
         (F.col("cluster") + 1).alias("centre"),

@@ -16,6 +16,7 @@ from hitloom.sources.scratch import stored
 _FIELDS = ("price", "latitude")
 # Standardized values rarely lie more than five deviations from their mean.
 _SPACE = Space(("standard_price", "standard_latitude"), extent=5.0)
+_SETTLED_SHARE = 0.002
 
 
 @dataclass(frozen=True)
@@ -34,13 +35,15 @@ class SegmentModel(SavedAsJson):
         """Cluster ``requests``, which are read several times and should be stored."""
         moments = requests.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in _FIELDS))
         scaling = dict(zip(_FIELDS, moments.first()))
-        found = kmeans(_standardize(requests, scaling), _SPACE, segments, seed, max_moving_share=0.002)
+        points = _standardize(requests, scaling)
+        found = kmeans(points, _SPACE, segments, seed, max_moving_share=_SETTLED_SHARE)
         by_price = np.lexsort(found.means.T[::-1])
         return cls(scaling, found.centres[by_price].tolist(), found.means[by_price].tolist())
 
     def assign(self, requests: DataFrame) -> DataFrame:
         """Add ``segment``, counted from 1."""
-        placed = with_nearest_centre(_standardize(requests, self.scaling), _SPACE.axes, self.centres)
+        points = _standardize(requests, self.scaling)
+        placed = with_nearest_centre(points, _SPACE.axes, self.centres)
         return placed.select(*requests.columns, (F.col("cluster") + 1).alias("segment"))
 
 

@@ -14,7 +14,7 @@ from hitloom.functions.geo import EARTH_RADIUS_KM, on_the_map, unit_vector
 from hitloom.functions.urls import search_term
 from hitloom.models.saving import SavedAsJson
 from hitloom.operators.dedupe import distinct_requests
-from hitloom.reports.clients import loads_per_second
+from hitloom.operators.rates import loads_per_second
 from hitloom.sources.scratch import stored
 
 TRAITS = ("requests", "peak_load", "busiest_second", "agents", "searches", "roaming_km")
@@ -82,7 +82,7 @@ class ClientBaseline(SavedAsJson):
         Only excess counts. Being quieter than others is no sign of automation.
         """
         excess = {
-            trait: F.greatest((F.log1p(trait) - self.medians[trait]) / self.spreads[trait], F.lit(0.0))
+            trait: F.greatest(F.log1p(trait) - self.medians[trait], F.lit(0)) / self.spreads[trait]
             for trait in TRAITS
         }
         score = F.sqrt(sum(amount**2 for amount in excess.values()))
@@ -96,7 +96,7 @@ class ClientBaseline(SavedAsJson):
 
 
 def score_clients(requests: DataFrame, output: str) -> DataFrame:
-    """Learn a baseline from all clients, save it as ``model.json`` in ``output``, and score them."""
+    """Learn a baseline from all clients and score them. ``output`` receives ``model.json``."""
     traits = stored(client_traits(requests))
     baseline = ClientBaseline.fit(traits)
     baseline.save(requests.sparkSession, f"{output}/model.json")

@@ -28,7 +28,9 @@ def windowed_counts(requests: DataFrame, seconds: int = BATCH_SECONDS) -> DataFr
     return count_by_user_agent(requests, floor_to("timestamp", seconds).alias("window_start"))
 
 
-def merge_counts(partial: DataFrame, *within: str, amounts: Sequence[str] = ("count",)) -> DataFrame:
+def merge_counts(
+    partial: DataFrame, *within: str, amounts: Sequence[str] = ("count",)
+) -> DataFrame:
     """Add up partial counts per agent, separately for each value of ``within``."""
     sums = (F.sum(amount).alias(amount) for amount in amounts)
     return partial.groupBy(*within, "user_agent").agg(*sums)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom.operators.joins import broadcast_if_small
+from hitloom.sources.scratch import checkpointed
 
 _MAX_RANGES = 2**16
 
@@ -47,7 +48,7 @@ def order_statistics(
         F.array(*wanted.values()),
         lambda at: at.between(F.col("before") + 1, F.col("before") + F.col("size")),
     )
-    chosen = broadcast_if_small(histogram.where(holds_one).drop("size"))
+    chosen = broadcast_if_small(checkpointed(histogram.where(holds_one).drop("size")))
 
     values = ranged.join(chosen, [*group, "range"]).groupBy(*chosen.columns, value).agg(size)
     in_range = Window.partitionBy(*group, "range").orderBy(value)
@@ -80,11 +81,12 @@ def greatest_gap(rows: DataFrame, group: Sequence[str], value: str, is_left: Col
     known = F.max(gap(F.col("left"), F.col("right"))).over(Window.partitionBy(*group))
     possible = F.greatest(gap(F.col("left"), 0), gap(0, F.col("right")))
     promising = histogram.withColumn("known", known).where(possible >= F.col("known"))
-    chosen = broadcast_if_small(promising.drop("left", "right", "known"))
+    chosen = broadcast_if_small(checkpointed(promising.drop("left", "right", "known")))
 
     values = ranged.join(chosen, [*group, "range"]).groupBy(*chosen.columns, value).agg(*sizes)
     in_range = Window.partitionBy(*group, "range").orderBy(value)
-    gaps = values.withColumn("gap", gap(F.sum("left").over(in_range), F.sum("right").over(in_range)))
+    passed = F.sum("left").over(in_range), F.sum("right").over(in_range)
+    gaps = values.withColumn("gap", gap(*passed))
     return gaps.groupBy(*group, "left_n", "right_n").agg(F.max("gap").alias("distance"))
 
 

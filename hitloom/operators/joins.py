@@ -1,22 +1,26 @@
-"""Joins that spare a large table its shuffle when the other side is measured to be small.
+"""Joins that are planned from measured sizes.
 
-Adaptive execution finds out the size too, but only after it has shuffled both sides.
+Adaptive execution learns the size of a side only after it has shuffled both, and it splits a hot
+key by the bytes that go in, not by the pairs that come out. The inputs that are measured here are
+read more than once, so they should be cached, checkpointed or stored.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.sources.scratch import checkpointed
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
+TILE_ROWS = 2_000
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute flat ``rows`` once, and mark them for broadcast if they fit into ``limit`` bytes.
+    """Mark flat ``rows`` for broadcast if they fit into ``limit`` bytes.
 
     Beyond the limit they come back unmarked, for an ordinary shuffle join.
     """
-    rows = checkpointed(rows)
     return F.broadcast(rows) if _size_in_bytes(rows) <= limit else rows
 
 
@@ -26,7 +30,7 @@ def narrowed_to(
     """Ahead of a join on ``key``, leave out the rows of ``table`` that ``increment`` cannot match.
 
     The keys' hashes are broadcast if they fit into ``limit`` bytes. Otherwise the table comes back
-    whole, and the join gives the same result. ``increment`` is read twice and should be stored.
+    whole, and the join gives the same result.
     """
     hashes = increment.select(F.xxhash64(key).alias("_hash"))
     if _size_in_bytes(hashes) > limit:
@@ -34,6 +38,36 @@ def narrowed_to(
     return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = TILE_ROWS
+) -> DataFrame:
+    """An inner join in which the pairs of a hot key are spread over many tasks.
+
+    Each side of such a key is salted into parts of about ``tile`` rows, and every part meets every
+    part of the other side in a *tile* of its own. Each pair lies in exactly one tile.
+    """
+    is_left = F.col("_is_left")
+    sides = left.select(*keys, F.lit(True).alias("_is_left"))
+    sides = sides.union(right.select(*keys, F.lit(False)))
+    parts = sides.groupBy(*keys).agg(
+        F.ceil(F.count_if(is_left) / tile).alias("_left"),
+        F.ceil(F.count_if(~is_left) / tile).alias("_right"),
+    )
+    hot = parts.where(F.greatest("_left", "_right") > 1)
+    if hot.isEmpty():
+        return left.join(right, list(keys))
+    hot = broadcast_if_small(checkpointed(hot))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_part = F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1)))
+        other_parts = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+        matchable = rows.join(hot, list(keys), "left").where(~F.col(other).eqNullSafe(0))
+        return matchable.select(*rows.columns, own_part.alias(own), other_parts.alias(other))
+
+    left, right = tiled(left, "_left", "_right"), tiled(right, "_right", "_left")
+    return left.join(right, [*keys, "_left", "_right"]).drop("_left", "_right")
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     texts = (F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary"))
     row_bytes = sum((F.coalesce(size, F.lit(0)) for size in texts), F.lit(8 * len(rows.columns)))

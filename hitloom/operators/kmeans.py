@@ -118,7 +118,8 @@ def _farthest(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> np
 
 def _starting_centres(points: DataFrame, space: Space, k: int, seed: int) -> np.ndarray:
     limit = _CELLS_PER_HALF_AXIS
-    cell = [clamp(F.floor(F.col(axis) / space.extent * limit), -limit, limit) for axis in space.axes]
+    steps = (F.floor(F.col(axis) / space.extent * limit) for axis in space.axes)
+    cell = [clamp(step, -limit, limit) for step in steps]
     grid = sorted(points.groupBy(*cell).agg(F.count("*"), *map(F.avg, space.axes)).collect())
     summary = np.array(grid, float).reshape(-1, 2 * len(cell) + 1)[:, len(cell) :]
     weights, cells = summary[:, 0], summary[:, 1:]

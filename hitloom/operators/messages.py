@@ -54,7 +54,7 @@ def to_messages(requests: DataFrame, wire_format: str, *kept: Column | str) -> D
 def decode_messages(
     envelopes: DataFrame, wire_format: str, fields: Sequence[str] = REQUEST_COLUMNS
 ) -> DataFrame:
-    """Every message with its envelope, its ``error`` if it is invalid, and the request ``fields``."""
+    """Every message with its envelope, and either its ``error`` or the request ``fields``."""
     return _codec(wire_format).decode(with_message_prefix(envelopes), F.col("msg_value"), fields)
 
 

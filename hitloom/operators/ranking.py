@@ -14,7 +14,7 @@ from hitloom.sources.scratch import checkpointed
 
 # Spark's increasing ids hold the partition above these bits, and the row number within them.
 _ROW_BITS = 33
-_BLOCK_BITS = 16
+_BLOCK_BITS = 12
 
 
 def with_rank(counts: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def with_running_total(rows: DataFrame, group: Sequence[str], step: str, amount:
     """Add the sum of ``amount`` up to each row (``running``) and over its group (``total``).
 
     ``step`` is an integer that orders a group and occurs once in it; ``first_step`` is the
-    group's least. Steps are cut into blocks of 65,536. Each block is summed up by itself, and only
+    group's least. Steps are cut into blocks of 4,096. Each block is summed up by itself, and only
     the blocks' totals meet. No column of ``group`` may be null.
     """
     blocked = checkpointed(rows).withColumn("_block", F.shiftright(step, _BLOCK_BITS))

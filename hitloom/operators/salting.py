@@ -18,7 +18,7 @@ def normalize_browser(requests: DataFrame) -> DataFrame:
 
 
 def with_salted_price(requests: DataFrame, seed: int) -> DataFrame:
-    """Redraw ``price``: the family's lowest, plus a real in [0, 1) times an integer below its scale.
+    """Redraw ``price``: the family's lowest, plus a fraction of an integer below its scale.
 
     The product is skewed to the right, and the families' ranges overlap on purpose.
     """

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitloom.intake import Intake
 from hitloom.jobs import summaries
 from hitloom.operators.counts import counts_per_arrival_batch, windowed_counts
 from hitloom.operators.messages import WIRE_FORMATS
@@ -18,7 +19,6 @@ from hitloom.plans.shared_sql import (
 from hitloom.plans.wiring import Run, topic_requests
 from hitloom.reports import agents
 from hitloom.sources.datasets import read_table, stream_table, write_parquet
-from hitloom.sources.intake import Intake
 from hitloom.sources.topics import FileTopic
 from hitloom.streaming import counts, first_seen, leaderboards
 
@@ -58,7 +58,9 @@ def publish_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     def end_to_end(wire_format: str) -> DataFrame:
         run = Run(spark, "end-to-end")
         topic = FileTopic(f"{run.folder}/requests-{wire_format}")
-        board = leaderboards.publish_and_rank(requests, topic, wire_format, run.output, run.schedule.checkpoint)
+        board = leaderboards.publish_and_rank(
+            requests, topic, wire_format, run.output, run.schedule.checkpoint
+        )
         return board.select(F.lit(wire_format).alias("wire_format"), "*")
 
     return reduce(DataFrame.unionByName, map(end_to_end, WIRE_FORMATS))
@@ -176,7 +178,8 @@ WITH hourly AS (SELECT {floored("arrival", 3600)} AS hour, user_agent, count(*)
                           ORDER BY sum(messages) DESC, user_agent NULLS FIRST)::INT AS position
                FROM hours JOIN hourly ON hour <= hour_start
                GROUP BY hour_start, hour_before, user_agent QUALIFY position <= 20)
-SELECT now.hour_start, now.position, now.user_agent, now.count, earlier.position AS previous_position
+SELECT now.hour_start, now.position, now.user_agent, now.count,
+       earlier.position AS previous_position
 FROM heads AS now LEFT JOIN heads AS earlier
   ON earlier.hour_start = now.hour_before AND earlier.user_agent IS NOT DISTINCT FROM now.user_agent
 """
@@ -201,7 +204,8 @@ QUALIFY position <= 3 AND user_agent IS NOT NULL
 def new_agents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the agents that are missing from the pool, as they first appear on the Avro stream."""
     run = Run(spark, "new-agents")
-    stream, known = stream_table(spark, data_dir, "avro_topic"), read_table(spark, data_dir, "agent_pool")
+    stream = stream_table(spark, data_dir, "avro_topic")
+    known = read_table(spark, data_dir, "agent_pool")
     first_seen.start_agent_alerts(stream, Intake("avro"), run.output, run.schedule, known).wait()
     return first_seen.agent_alerts(spark, run.output).read()
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitloom.intake import Intake
 from hitloom.models.unusual_clients import score_clients
 from hitloom.plans.shared_sql import AVRO_REQUESTS, floored
 from hitloom.plans.wiring import Run
 from hitloom.reports import clients
 from hitloom.sources.datasets import read_table, stream_table
-from hitloom.sources.intake import Intake
 from hitloom.streaming.sessions import session_table, start_sessions
 
 
@@ -46,7 +46,7 @@ GROUP BY ip, session_no
 
 
 def client_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep client visits up to date on the Avro stream, letting late requests extend or join them."""
+    """Keep visits up to date on the Avro stream, letting late requests extend or join them."""
     run = Run(spark, "sessions")
     stream = stream_table(spark, data_dir, "avro_topic")
     start_sessions(stream, Intake("avro"), run.output, run.schedule).wait()

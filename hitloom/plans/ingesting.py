@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitloom.intake import Intake, quarantine_table
 from hitloom.jobs import archive, load, upsert
 from hitloom.plans.shared_sql import (
     AVRO_LOG,
@@ -19,7 +20,6 @@ from hitloom.plans.shared_sql import (
 from hitloom.plans.wiring import Run, hexadecimal, position
 from hitloom.schema import REQUEST_COLUMNS
 from hitloom.sources.datasets import read_table, stream_table
-from hitloom.sources.intake import Intake, quarantine_table
 from hitloom.sources.topics import FileTopic
 from hitloom.streaming.first_seen import start_dedupe
 from hitloom.streaming.landing import landed_requests, start_bridge, start_ingest

@@ -21,7 +21,7 @@ _FIELD_VALUES = f"""(
 
 
 def salted_browser_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile price and latitude per family, and count the requests outside their family's bands."""
+    """Profile price and latitude per family, and count the requests outside its bands."""
     return prices.browser_profile(read_table(spark, data_dir, "salted_requests"))
 
 
@@ -120,7 +120,8 @@ def browser_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, "scoring")
     model = f"{run.folder}/model"
     browser.BrowserModel.fit(examples(read_table(spark, data_dir, "salted_requests"))).save(model)
-    start_scoring(stream_table(spark, data_dir, "salted_csv"), model, run.output, run.schedule).wait()
+    records = stream_table(spark, data_dir, "salted_csv")
+    start_scoring(records, model, run.output, run.schedule).wait()
     return scored_records(spark, run.output).read()
 
 

@@ -90,7 +90,8 @@ SELECT * REPLACE (coalesce({BROWSER}, user_agent) AS user_agent) FROM requests
 
 def salt_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redraw each stored request's price from its browser's distribution."""
-    salted = salting.with_salted_price(read_table(spark, data_dir, "requests"), generate.DEFAULT_SEED)
+    requests = read_table(spark, data_dir, "requests")
+    salted = salting.with_salted_price(requests, generate.DEFAULT_SEED)
     return salted.select("uuid", browser_family(), "price")
 
 

@@ -44,14 +44,15 @@ def _take_long(rows: str, wanted: str = "true") -> str:
         FROM (
             SELECT *, list_sum([(('0x' || digits[2 * i + 1:2 * i + 2])::INT % 128)::HUGEINT << 7 * i
                                 FOR i IN range(length(digits) // 2)]) AS zigzag
-            FROM (SELECT *, if({wanted}, regexp_extract(rest, '^([89A-F].){{0,9}}[0-7].'), '00') AS digits
+            FROM (SELECT *, if({wanted}, regexp_extract(rest, '^([89A-F].){{0,9}}[0-7].'), '00')
+                            AS digits
                   FROM {rows})))"""
 
 
 def _take_text(rows: str, name: str, wanted: str = "true") -> str:
     """Move a length-prefixed text from the front of ``rest``, which is null after a failure."""
     return f"""(
-        SELECT * EXCLUDE (size, found) REPLACE (if(found IS NOT NULL, rest[size + 1:], NULL) AS rest),
+        SELECT * EXCLUDE (size, found) REPLACE (if(found IS NULL, NULL, rest[size + 1:]) AS rest),
                if({wanted}, found, NULL) AS {name}
         FROM (SELECT *, if(2 * number BETWEEN 0 AND length(rest), 2 * number, NULL)::INT AS size,
                      try(decode(unhex(rest[:size]))) AS found
@@ -63,15 +64,17 @@ def avro_requests(log: str) -> str:
     rows = f"(SELECT *, hex(value) AS rest, NULL AS number FROM {log})"
     for name in ("uuid", "origin", "ip"):
         rows = _take_text(rows, name)
-    rows = _take_text(f"(SELECT *, number AS branch FROM {_take_long(rows)})", "user_agent", "branch = 1")
+    rows = f"(SELECT *, number AS branch FROM {_take_long(rows)})"
+    rows = _take_text(rows, "user_agent", "branch = 1")
     return f"""(
         WITH parsed AS MATERIALIZED {_take_long(rows)}
         SELECT source, key, value, msg_partition, msg_offset, micros, arrival,
                uuid, origin, ip, user_agent, number::BIGINT AS timestamp,
                doubles[3] AS latitude, doubles[2] AS longitude, doubles[1] AS price
         FROM (
-            SELECT *, array_to_string(list_reverse(regexp_extract_all(rest, '..')), '') AS backwards,
-                   [unhex(bits)::BIT::DOUBLE FOR bits IN regexp_extract_all(backwards, '.{{16}}')] AS doubles
+            SELECT *, array_to_string(list_reverse(regexp_extract_all(rest, '..')), '') AS flipped,
+                   [unhex(bits)::BIT::DOUBLE
+                    FOR bits IN regexp_extract_all(flipped, '.{{16}}')] AS doubles
             FROM parsed WHERE branch IN (0, 1) AND length(rest) = 48 AND number IS NOT NULL))"""
 
 
@@ -81,7 +84,8 @@ def json_requests(log: str) -> str:
         WITH parsed AS MATERIALIZED (SELECT *, try(decode(value)::JSON) AS body FROM {log})
         SELECT source, key, value, msg_partition, msg_offset, micros, arrival,
                body->>'uuid' AS uuid, body->>'origin' AS origin, body->>'ip' AS ip,
-               body->>'userAgent' AS user_agent, try_cast(body->>'timestamp' AS BIGINT) AS timestamp,
+               body->>'userAgent' AS user_agent,
+               try_cast(body->>'timestamp' AS BIGINT) AS timestamp,
                try_cast(body->>'latitude' AS DOUBLE) AS latitude,
                try_cast(body->>'longitude' AS DOUBLE) AS longitude,
                try_cast(body->>'price' AS DOUBLE) AS price
@@ -99,7 +103,7 @@ AVRO_REQUESTS, JSON_REQUESTS = avro_requests(AVRO_LOG), json_requests(JSON_LOG)
 ANY_REQUESTS = f"""(
     SELECT * FROM (SELECT *, 'json' AS kind FROM {json_requests(BOTH_LOGS)}
                    UNION ALL SELECT *, 'avro' FROM {avro_requests(BOTH_LOGS)})
-    QUALIFY row_number() OVER (PARTITION BY source, msg_partition, msg_offset ORDER BY kind DESC) = 1)"""
+    QUALIFY kind = max(kind) OVER (PARTITION BY source, msg_partition, msg_offset))"""
 
 CSV_REQUESTS = r"""(
     SELECT record_id, f[1] AS uuid, f[2] AS origin, f[3] AS ip, nullif(f[4], '') AS user_agent,
@@ -112,4 +116,5 @@ CSV_REQUESTS = r"""(
     WHERE length(raw) = 8 AND array_to_string(raw, ',') = csv_text
       AND regexp_full_match(array_to_string(f[5:], ','),
                             '[-+]?\d+(,[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?){3}')
-      AND timestamp IS NOT NULL AND isfinite(latitude) AND isfinite(longitude) AND isfinite(price))"""
+      AND timestamp IS NOT NULL
+      AND isfinite(latitude) AND isfinite(longitude) AND isfinite(price))"""

@@ -115,7 +115,8 @@ SELECT uuid, json_messages, avro_messages,
        CASE WHEN avro_messages = 0 THEN 'json_only' WHEN json_messages = 0 THEN 'avro_only'
             WHEN unequal = '' THEN 'equal' ELSE 'different' END AS status,
        if(status = 'different', unequal, NULL) AS differing
-FROM (SELECT uuid, coalesce(j.messages, 0) AS json_messages, coalesce(a.messages, 0) AS avro_messages,
+FROM (SELECT uuid, coalesce(j.messages, 0) AS json_messages,
+             coalesce(a.messages, 0) AS avro_messages,
              concat_ws(',', if(j.origin <> a.origin, 'origin', NULL), if(j.ip <> a.ip, 'ip', NULL),
                        if(j.user_agent IS DISTINCT FROM a.user_agent, 'user_agent', NULL),
                        if(j.timestamp <> a.timestamp, 'timestamp', NULL),

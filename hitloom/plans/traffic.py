@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitloom.intake import Intake
 from hitloom.models.centres import traffic_centres
 from hitloom.plans.shared_sql import BROWSER, FAMILY, JSON_REQUESTS, ON_THE_MAP, floored
 from hitloom.plans.wiring import Run
 from hitloom.reports import browsers, geography, searches
 from hitloom.sources.datasets import read_table, stream_table
-from hitloom.sources.intake import Intake
 from hitloom.streaming import counts, leaderboards
 
 
@@ -64,7 +64,8 @@ def browser_version_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BROWSER_VERSION_SHARE_SQL = f"""
-SELECT day_start, family, nullif(regexp_extract(user_agent, family || '/([0-9]+)', 1), '') AS version,
+SELECT day_start, family,
+       nullif(regexp_extract(user_agent, family || '/([0-9]+)', 1), '') AS version,
        count(*) AS count, count(*) / sum(count(*)) OVER (PARTITION BY day_start, family) AS share
 FROM (SELECT *, {floored("timestamp", 86400)} AS day_start, {FAMILY} AS family FROM requests)
 WHERE family <> 'other' GROUP BY day_start, family, version
@@ -114,7 +115,8 @@ WITH RECURSIVE
         SELECT reached.cell_lat, reached.cell_lon, reached.count, busy.*
         FROM reached JOIN busy ON busy.cell_lat BETWEEN lat - 1 AND lat + 1
                               AND busy.cell_lon BETWEEN lon - 1 AND lon + 1)
-SELECT cell_lat, cell_lon, count, min(lat) AS region_lat, first(lon ORDER BY lat, lon) AS region_lon,
+SELECT cell_lat, cell_lon, count,
+       min(lat) AS region_lat, first(lon ORDER BY lat, lon) AS region_lon,
        count(*) AS region_cells, sum(n)::BIGINT AS region_count
 FROM reached GROUP BY cell_lat, cell_lon, count
 """

@@ -8,7 +8,9 @@ from hitloom.operators.components import connected_components
 from hitloom.operators.dedupe import distinct_requests
 from hitloom.operators.joins import broadcast_if_small
 from hitloom.operators.ranking import top_per_group
+from hitloom.operators.rates import loads_per_second
 from hitloom.operators.sessions import PAUSE_SECONDS, merge_spans, to_spans
+from hitloom.sources.scratch import checkpointed
 
 RATE_LIMIT = 20
 RARE_AGENT_IPS = 5
@@ -79,27 +81,6 @@ def peak_rates(
     )
 
 
-def loads_per_second(requests: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Per ``ip`` and ``timestamp``: its ``count`` of rows, and the ``load`` of the last ``seconds``.
-
-    The window runs over one client's day of per-second counts, plus the end of the day before, so
-    its size has a bound that no traffic can exceed.
-    """
-    if not 0 < seconds <= DAY:
-        raise ValueError(f"the stretch must last from 1 to {DAY} seconds, not {seconds}")
-    day, second = bucket_number(F.col("timestamp"), DAY), F.pmod("timestamp", F.lit(DAY))
-    days_reached = F.when(second > DAY - seconds, F.lit([0, 1])).otherwise(F.lit([0]))
-    counts = requests.groupBy("ip", "timestamp").count().withColumn("ahead", F.explode(days_reached))
-    placed = counts.withColumns({"day": day + F.col("ahead"), "at": second - F.col("ahead") * DAY})
-
-    # A difference of two running sums takes one step per row, where a sliding sum takes hundreds.
-    in_order = Window.partitionBy("ip", "day").orderBy("at")
-    up_to_now = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, 0))
-    expired = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, -seconds))
-    loads = placed.withColumn("load", up_to_now - F.coalesce(expired, F.lit(0)))
-    return loads.where(F.col("ahead") == 0).select("ip", "timestamp", "count", "load")
-
-
 def linked_groups(requests: DataFrame, max_ips: int = RARE_AGENT_IPS) -> DataFrame:
     """Group addresses that are tied, directly or through others, by agents seen at few addresses.
 
@@ -120,7 +101,7 @@ def linked_groups(requests: DataFrame, max_ips: int = RARE_AGENT_IPS) -> DataFra
 
     members = connected_components(links).withColumnRenamed("node", "ip")
     groups = members.groupBy("label").agg(F.min("ip").alias("least"), F.count("*").alias("size"))
-    linked = members.join(broadcast_if_small(groups), "label")
+    linked = members.join(broadcast_if_small(checkpointed(groups)), "label")
     everyone = addressed.select("ip").distinct()
     return everyone.join(linked, "ip", "left").select(
         "ip",

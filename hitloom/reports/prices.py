@@ -41,7 +41,7 @@ def browser_profile(requests: DataFrame) -> DataFrame:
 
 
 def price_histogram(requests: DataFrame, width: float = 10) -> DataFrame:
-    """Per family and price ``bucket``: its rows, and the share of the family up to and with them."""
+    """Per family and price ``bucket``: its rows, and the family's share in it and below it."""
     bucket = F.floor(F.col("price") / width).alias("bucket")
     counts = requests.groupBy(browser_family(), bucket).count()
     return with_running_total(counts, ["family"], "bucket", "count").select(
@@ -55,7 +55,9 @@ def price_outliers(requests: DataFrame) -> DataFrame:
     positions = {"q1": percentile_position(25), "q3": percentile_position(75)}
     reach = _FENCE_WIDTH * (F.col("q3") - F.col("q1"))
     fences = order_statistics(rows, ["family"], "price", positions).select(
-        "family", (F.col("q1") - reach).alias("low_fence"), (F.col("q3") + reach).alias("high_fence")
+        "family",
+        (F.col("q1") - reach).alias("low_fence"),
+        (F.col("q3") + reach).alias("high_fence"),
     )
     low, high = F.col("price") < F.col("low_fence"), F.col("price") > F.col("high_fence")
     side = F.when(low, "low").otherwise("high").alias("side")
@@ -109,7 +111,7 @@ def effect_sizes(datasets: Mapping[str, DataFrame]) -> DataFrame:
         n.alias("count"),
         k.cast("int").alias("families"),
         F.try_divide(between, between + within).alias("eta_squared"),
-        F.try_divide(F.try_divide(between, k - 1), F.try_divide(within, n - k)).alias("f_statistic"),
+        F.try_divide(between * (n - k), within * (k - 1)).alias("f_statistic"),
     )
 
 

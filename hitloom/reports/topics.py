@@ -108,7 +108,7 @@ def format_audit(logs: DataFrame) -> DataFrame:
 
 
 def invalid_reasons(decoded: DataFrame) -> DataFrame:
-    """Per ``source`` and ``error``: how many decoded messages fail, when, and where the first is."""
+    """Per ``source`` and ``error``: how many messages fail, when, and where the first one is."""
     first = F.min(F.struct(*LOG_ORDER))
     return (
         decoded.where(F.col("error").isNotNull())
@@ -143,7 +143,7 @@ def resend_profile(messages: DataFrame) -> DataFrame:
 
 
 def reconcile(json_messages: DataFrame, avro_messages: DataFrame) -> DataFrame:
-    """Compare, uuid by uuid, the last decoded version on the JSON side with that on the Avro side."""
+    """Compare, uuid by uuid, the last version on the JSON side with that on the Avro side."""
     content = [name for name in REQUEST_COLUMNS if name != "uuid"]
 
     def versions(messages: DataFrame, side: str) -> DataFrame:

@@ -9,7 +9,7 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression makes building a plan slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -16,8 +16,8 @@ class _CsvExport(Table):
         super().__init__(spark, path, REQUEST_SCHEMA)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        # Told to close records with CRLF, Spark's CSV writer would also turn every LF inside a field
-        # into CRLF. The text writer leaves them alone; it names its files part-*.txt.
+        # Told to close records with CRLF, Spark's CSV writer would also turn every LF inside a
+        # field into CRLF. The text writer leaves them alone; it names its files part-*.txt.
         writer = rows.select(csv.encode()).write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
         writer.text(folder, lineSep=csv.RECORD_END)
 

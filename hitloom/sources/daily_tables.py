@@ -9,8 +9,8 @@ from hitloom.sources.tables import Table
 class DailyTable(Table):
     """A table in which a day can be read, or rewritten, without touching the others.
 
-    Beside the columns of ``schema`` it has the text ``event_day``, by which it is divided. An append
-    takes the place of the days that it brings and keeps all others.
+    Beside the columns of ``schema`` it has the text ``event_day``, by which it is divided. An
+    append takes the place of the days that it brings and keeps all others.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):

@@ -37,7 +37,7 @@ def stored(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block. Lost parts are recomputed."""
-    # They are read back within seconds, and compressing them would triple the cost of keeping them.
+    # They are read back within seconds, so compressing them would cost more than it saves.
     with default_settings(rows.sparkSession, {_COMPRESS_CACHE: "false"}):
         rows = rows.persist()
     try:

@@ -4,9 +4,9 @@ Both kinds are read as frames with the same seven *envelope* columns, so no job
 is given.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +23,15 @@ _ROWS_PER_TASK = 2**33
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka cluster. The session needs the ``spark-sql-kafka-0-10`` package."""
+    """A topic on a Kafka cluster. The session needs the ``spark-sql-kafka-0-10`` package.
+
+    ``options`` go to the connector as they are, for example ``kafka.security.protocol``.
+    """
 
     brokers: str
     name: str
     messages_per_trigger: int | None = None
+    options: dict[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, start: datetime | None = None) -> DataFrame:
         """The retained messages. Those that arrived before ``start`` may be left out."""
@@ -46,7 +50,7 @@ class KafkaTopic:
 
     def send(self, messages: DataFrame) -> None:
         """Append ``key`` and ``value``. The brokers assign positions."""
-        options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
+        options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
         messages.select("key", "value").write.format("kafka").options(**options).save()
 
     def _source_options(self) -> dict[str, str]:
@@ -54,6 +58,9 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            # Without this, a partition that holds a third of the topic is read by one task.
+            "maxRecordsPerPartition": "1000000",
+            **self.options,
         }
 
 
@@ -108,7 +115,7 @@ Topic = KafkaTopic | FileTopic
 
 
 def open_topic(address: str, per_trigger: int | None = None) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else at a path.
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value]``, or else at a path.
 
     ``per_trigger`` bounds a micro-batch, in messages for Kafka and in files for a path.
     """
@@ -118,7 +125,7 @@ def open_topic(address: str, per_trigger: int | None = None) -> Topic:
     name = parts.path.strip("/")
     if not parts.netloc or not name:
         raise ValueError(f"expected kafka://host:port/name, not {address!r}")
-    return KafkaTopic(parts.netloc, name, per_trigger)
+    return KafkaTopic(parts.netloc, name, per_trigger, dict(parse_qsl(parts.query)))
 
 
 def read_topic_stream(

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from hitloom.functions.browsers import browser_family
 from hitloom.functions.epochs import BATCH_SECONDS, floor_to
+from hitloom.intake import Intake
 from hitloom.operators.counts import counts_per_arrival_batch, merge_counts
 from hitloom.operators.messages import arrival_seconds
 from hitloom.schema import REQUEST_COLUMNS
-from hitloom.sources.intake import Intake
 from hitloom.sources.tables import Console, KeyedTable, TotalsTable
 from hitloom.streaming.landing import LANDED_COLUMNS, landed_requests
 from hitloom.streaming.runner import Schedule, StreamJob, for_each_batch, write_batches

@@ -1,14 +1,14 @@
-"""Streams that pass on each key once: requests without their resends, and agents when they are new."""
+"""Streams that pass on each key once: requests without resends, and agents when they are new."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitloom.intake import Intake
 from hitloom.operators.dedupe import first_message
 from hitloom.operators.messages import arrival_seconds
 from hitloom.schema import REQUEST_COLUMNS
-from hitloom.sources.intake import Intake
 from hitloom.sources.tables import Table
 from hitloom.streaming.landing import LANDED_COLUMNS, landed_requests
 from hitloom.streaming.runner import Schedule, StreamJob, with_quarantine, write_batches
@@ -37,7 +37,9 @@ def first_arrivals(messages: DataFrame, key: str, columns: Sequence[str]) -> Dat
     return earliest.drop("_trigger").dropDuplicates([key])
 
 
-def start_dedupe(envelopes: DataFrame, intake: Intake, output: str, schedule: Schedule) -> StreamJob:
+def start_dedupe(
+    envelopes: DataFrame, intake: Intake, output: str, schedule: Schedule
+) -> StreamJob:
     """Land each uuid once, from its first valid message, however much later it is resent."""
     rest = [name for name in LANDED_COLUMNS if name != "uuid"]
     firsts = first_arrivals(intake.requests(envelopes, REQUEST_COLUMNS), "uuid", rest)
@@ -53,7 +55,7 @@ def agent_alerts(spark: SparkSession, path: str) -> Table:
 def start_agent_alerts(
     envelopes: DataFrame, intake: Intake, output: str, schedule: Schedule, known: DataFrame
 ) -> StreamJob:
-    """Raise one alert for each agent that is not among ``known.user_agent``, when it first appears."""
+    """Raise one alert for each agent that is not among ``known.user_agent``, at first sight."""
     messages = intake.requests(envelopes, ["user_agent", "uuid", "ip"])
     named = messages.where(F.col("user_agent").isNotNull())
     dated = named.withColumn("first_seen", arrival_seconds())

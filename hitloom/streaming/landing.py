@@ -1,11 +1,11 @@
-"""Moving requests between streams, topics and tables. None of these jobs shuffles or keeps state."""
+"""Moving requests between streams, topics and tables, without a shuffle and without state."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitloom.intake import Intake
 from hitloom.operators.messages import to_messages
 from hitloom.schema import REQUEST_COLUMNS, REQUEST_SCHEMA
-from hitloom.sources.intake import Intake
 from hitloom.sources.tables import Table
 from hitloom.sources.topics import Topic
 from hitloom.streaming.runner import Schedule, StreamJob, for_each_batch
@@ -18,7 +18,9 @@ def landed_requests(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, f"{REQUEST_SCHEMA}, msg_partition int, msg_offset bigint")
 
 
-def start_ingest(envelopes: DataFrame, intake: Intake, output: str, schedule: Schedule) -> StreamJob:
+def start_ingest(
+    envelopes: DataFrame, intake: Intake, output: str, schedule: Schedule
+) -> StreamJob:
     """Append the request of every valid message to a table, exactly once per message."""
     table = landed_requests(envelopes.sparkSession, output)
 
@@ -41,7 +43,11 @@ def start_publishing(
 
 
 def start_bridge(
-    envelopes: DataFrame, intake: Intake, topic: Topic, schedule: Schedule, wire_format: str = "avro"
+    envelopes: DataFrame,
+    intake: Intake,
+    topic: Topic,
+    schedule: Schedule,
+    wire_format: str = "avro",
 ) -> StreamJob:
     """Resend every valid message in ``wire_format``, keyed by its request's uuid, at least once.
 

@@ -7,11 +7,16 @@ trigger. Where the keys are too many for that, ``start_top_agents`` keeps the he
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hitloom.intake import Intake
 from hitloom.jobs.publish import publish_requests
-from hitloom.operators.counts import busiest_first, count_by_user_agent, merge_counts, order_by_count
+from hitloom.operators.counts import (
+    busiest_first,
+    count_by_user_agent,
+    merge_counts,
+    order_by_count,
+)
 from hitloom.operators.ranking import with_rank
 from hitloom.operators.salting import normalize_browser
-from hitloom.sources.intake import Intake
 from hitloom.sources.scratch import cached
 from hitloom.sources.tables import Console, Sink, Table
 from hitloom.sources.topics import Topic
@@ -106,7 +111,7 @@ def start_top_agents(
             cached(count_by_user_agent(requests)) as counts,
         ):
             total = summary.note().get("total", 0) + (counts.agg(F.sum("count")).first()[0] or 0)
-            merged = merge_counts(counts.unionByName(summary.read())) if summary.exists() else counts
+            merged = merge_counts(counts.union(summary.read())) if summary.exists() else counts
             kept = merged.orderBy(*busiest_first()).limit(counters)
             all_kept = Window.partitionBy()
             is_full = F.count("*").over(all_kept) == counters

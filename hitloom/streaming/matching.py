@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.functions.epochs import BATCH_SECONDS, bucket_number
+from hitloom.operators.joins import tiled_join
 from hitloom.operators.messages import ingest
 from hitloom.sources.scratch import cached
 from hitloom.sources.tables import SettlingTable
@@ -23,7 +24,7 @@ _BEFORE_ALL_TIME = -(2**62)
 
 
 def match_table(spark: SparkSession, path: str) -> SettlingTable:
-    """Matching pairs, and JSON messages without a partner, which are ``open`` while one may come."""
+    """Matching pairs, and JSON messages without a partner, ``open`` while one may still come."""
     schema = (
         "json_partition int, json_offset bigint, avro_partition int, avro_offset bigint, "
         "uuid string, lag_micros bigint"
@@ -52,13 +53,15 @@ def start_matching(
         "side string, uuid string, partition int, offset bigint, micros bigint",
     )
 
+    def horizon_at(progress: dict[str, int]) -> int:
+        return min(progress.values()) - disorder * _MICROS
+
     def advance(batch: DataFrame, label: str) -> None:
         with cached(batch):
             spans = batch.groupBy("side").agg(F.min("micros"), F.max("micros")).collect()
             before = dict.fromkeys(_SIDES, _BEFORE_ALL_TIME) | seen.note()
             progress = before | {side: max(last, before[side]) for side, _, last in spans}
-            old_horizon, horizon = (min(at.values()) - disorder * _MICROS for at in (before, progress))
-            in_order = all(first >= old_horizon for _, first, _ in spans)
+            in_order = all(first >= horizon_at(before) for _, first, _ in spans)
 
             pool = batch.withColumn("fresh", F.lit(True))
             if seen.exists():
@@ -66,10 +69,10 @@ def start_matching(
                 pool = pool.unionByName(carried.withColumn("fresh", F.lit(not in_order)))
             write = SettlingTable.append if in_order else SettlingTable.replace
             # Matches go first: until the arrivals are written too, a retry finds the same pool.
-            write(matches, _match(pool, reach, horizon), label)
+            write(matches, _match(pool, reach, horizon_at(progress)), label)
             # Avro messages stay for as long as a partner of theirs does, to show that it has one.
             kept_for = F.when(F.col("side") == "json", reach).otherwise(2 * reach)
-            is_open = F.col("micros") + kept_for >= horizon
+            is_open = F.col("micros") + kept_for >= horizon_at(progress)
             write(seen, pool.drop("fresh").withColumn("open", is_open), label, progress)
 
     arrivals = _arrivals(json_envelopes, "json").unionByName(_arrivals(avro_envelopes, "avro"))
@@ -98,13 +101,15 @@ def _match(pool: DataFrame, reach: int, horizon: int) -> DataFrame:
         own = (F.col(c).alias(f"{name}_{c}") for c in ("partition", "offset", "micros", "fresh"))
         return pool.where(F.col("side") == name).select("uuid", *own)
 
-    sent, begin, end = F.col("json_micros"), F.col("avro_micros") - reach, F.col("avro_micros") + reach
+    sent = F.col("json_micros")
+    begin, end = F.col("avro_micros") - reach, F.col("avro_micros") + reach
     first_slot, last_slot = bucket_number(begin, width), bucket_number(end, width)
     json = side("json").withColumn("slot", bucket_number(sent, width))
     avro = side("avro").withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
 
     is_new_pair = sent.between(begin, end) & (F.col("json_fresh") | F.col("avro_fresh"))
-    pairs = json.join(avro, ["uuid", "slot"]).where(is_new_pair).select(
+    neighbours = tiled_join(json, avro, ["uuid", "slot"])
+    pairs = neighbours.where(is_new_pair).select(
         *("json_partition", "json_offset", "avro_partition", "avro_offset", "uuid"),
         (F.col("avro_micros") - sent).alias("lag_micros"),
         F.lit(False).alias("open"),

@@ -6,9 +6,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hitloom.intake import Intake
 from hitloom.session import default_settings, is_local
 from hitloom.sources.files import Location
-from hitloom.sources.intake import Intake
 from hitloom.sources.scratch import cached
 from hitloom.sources.tables import Sink
 
@@ -19,7 +19,8 @@ _SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # checkpoint writer creates or renames. A local rename is atomic and local files have checksums.
 _LOCAL_CHECKPOINT_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
@@ -76,7 +77,7 @@ def for_each_batch(
         settings.update(_LOCAL_CHECKPOINT_SETTINGS)
 
     def labelled(batch: DataFrame, number: int) -> None:
-        # The id belongs to the checkpoint: it survives restarts, and a new checkpoint has a new one.
+        # The id survives restarts, and differs from that of any other checkpoint.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{query_id}-{number}")
 

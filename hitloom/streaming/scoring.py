@@ -15,7 +15,9 @@ def scored_records(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, "record_id bigint, family string, predicted string, mismatch boolean")
 
 
-def start_scoring(records: DataFrame, model_path: str, output: str, schedule: Schedule) -> StreamJob:
+def start_scoring(
+    records: DataFrame, model_path: str, output: str, schedule: Schedule
+) -> StreamJob:
     """Score every valid CSV record once, and flag those that don't behave like their browser."""
     requests = csv.decode(records, F.col("csv_text")).where(F.col("error").isNull())
     predictions = BrowserModel.load(model_path).predict(requests.select("*", browser_family()))

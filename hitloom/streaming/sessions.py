@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.functions.epochs import DAY, HOUR
+from hitloom.intake import Intake
 from hitloom.operators.messages import arrival_seconds
 from hitloom.operators.sessions import PAUSE_SECONDS, merge_spans, to_spans
-from hitloom.sources.intake import Intake
 from hitloom.sources.scratch import cached
 from hitloom.sources.tables import SettlingTable
 from hitloom.streaming.runner import Schedule, StreamJob, for_each_batch

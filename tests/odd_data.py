@@ -7,16 +7,16 @@ from tests.support import MIDNIGHT, Request, message
 
 AGENTS = [
     *(None, "", " ", "null", "other", "Chrome", "chrome", "Chrome/069.1", "Chrome/x Chrome/7"),
-    *("Firefox/61 Chrome/70 Opera/12", "Firefox/next", "Firefox/60", "Opera ", "x\nChrome"),
+    *("Firefox/61 Chrome/70 Opera/12", "Firefox/next", "Firefox/60", "Opera\u2029", "x\nChrome"),
     *("Opera/10\r\nHop", "Chrome/68\x85", 'Kiosk "north", bay', "back\\slash\\", "nul\x00\"l"),
-    *("café", "café", "Ｃhrome", "\U0001f40c snail", "long " * 1_300),
+    *("café", "cafe\u0301", "\uff23hrome", "\U0001f40c snail", "long " * 1_300),
 ]
 ORIGINS = [
     *("http://shop.example/?q=1", "https://shop.example/?q=a+b", "http://s/?x=1&q=a%20b&q=2#f"),
     *("", " http://padded ", "ftp://s/?q=%zz", "HTTP://s/?q="),
 ]
 ADDRESSES = ["", "::1", "fe80::AB", "1:2", "256.1.1.1", "001.02.3.255", "1.2.3.4\n", "unknown"]
-STRAY_TIMES = [-1801, -1800, -301, -1, 0, 1, 299, 300, 4_102_444_799, 4_102_444_800, 2**62, -(2**62)]
+STRAY_TIMES = [-1801, -1800, -301, -1, 0, 1, 299, 300, 4102444799, 4102444800, 2**62, -(2**62)]
 # Differences between these lie on and beside every threshold of the jobs.
 STEPS = [0, 1, 299, 300, 301, 600, 899, 900, 1799, 1800, 3599, 3600, 86_399, 86_400, 86_401]
 LATITUDES = [-89.0, 89.0, 89.5, -0.0, 0.0, -0.1, 0.3, 0.55, 999.0]
@@ -69,7 +69,8 @@ def odd_log(requests, encode, seed):
 
 def odd_tables():
     requests, unstored = odd_requests(600, seed=1), odd_requests(100, seed=2)
-    broken = ["", ",".join(Request._fields), 'a,"b,c,d,1,1,1,1', "a,b,c,d,1,1,1, 1", "a,b,c,d,1,1,1"]
+    header = ",".join(Request._fields)
+    broken = ["", header, 'a,"b,c,d,1,1,1,1', "a,b,c,d,1,1,1, 1", "a,b,c,d,1,1,1"]
     records = [*map(to_csv, odd_requests(200, seed=3)), *broken]
     return {
         "requests": requests,

@@ -6,7 +6,6 @@ import math
 import random
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -149,8 +148,9 @@ def test_json_checks_the_type_of_the_last_member_of_each_name(spark):
     values = [
         *("null", "true", "7", "-0.0", "7.0", "1e3", "1E-400", "1e999", "9223372036854775807"),
         *("9223372036854775808", "-9223372036854775808", "1" * 45, "0.1234567890123456789012345"),
-        *('""', '"7"', '"true"', '"NaN"', '"{}"', '"\\""', '"\\u00e9\\ud83d\\udc0c\\/"', "[]", "[7]"),
-        *('{"a":1,"a":2}', '{"price":"x"}', "NaN", "Infinity", "07", "+7", ".5", "5.", "'x'", '"\t"'),
+        *('""', '"7"', '"true"', '"NaN"', '"{}"', '"\\""', '"\\u00e9\\ud83d\\udc0c\\/"'),
+        *("[]", "[7]", '{"a":1,"a":2}', '{"price":"x"}'),
+        *("NaN", "Infinity", "07", "+7", ".5", "5.", "'x'", '"\t"'),
     ]
     payloads = []
     for name, value in itertools.product(names, values):
@@ -184,7 +184,7 @@ def test_csv_export_has_exact_records(spark, tmp_path):
 
 
 def test_csv_export_keeps_every_short_text_of_awkward_characters(spark, tmp_path):
-    texts = map("".join, itertools.product(["﻿", "", *'a ",\n\r\\#\x00\t\x85'], repeat=3))
+    texts = map("".join, itertools.product(["\ufeff", "", *'a ",\n\r\\#\x00\t\x85'], repeat=3))
     requests = [Request(t, t, t, t or None, at, price=math.pi / 1e9) for at, t in enumerate(texts)]
     folder = export_csv(requests_frame(spark, requests), str(tmp_path))
     assert set(rows_of(read_csv_export(spark, str(tmp_path)))) == set(requests)

@@ -29,7 +29,7 @@ def test_browsers_are_recognized_by_precedence_and_on_one_line_only(spark):
         "Firefox/3 Chrome/x NightChrome/04.1": ("Chrome", "04"),
         "Gecko\tFirefox/54.0": ("Firefox", "54"),
     }
-    others = [None, "", "chrome", "MSIE 9.0", *(f"Chrome{end}" for end in "\n\r\x85  ")]
+    others = [None, "", "chrome", "MSIE 9.0", *(f"Chrome{end}" for end in "\n\r\x85\u2028\u2029")]
     agents = frame(spark, user_agent=[*recognized, *others])
     families = agents.select("*", browser_family())
 
@@ -84,6 +84,7 @@ def test_draws_are_uniform_and_independent(spark):
 
 
 def test_drawn_uuids_are_distinct_and_of_version_4(spark):
-    drawn = [text for (text,) in spark.range(5_000).select(Draws(1, F.col("id")).uuid4("u")).collect()]
+    rows = spark.range(5_000).select(Draws(1, F.col("id")).uuid4("uuid"))
+    drawn = [text for (text,) in rows.collect()]
     assert len(set(drawn)) == len(drawn)
     assert all(str(uuid.UUID(text, version=4)) == text for text in drawn)

@@ -2,9 +2,9 @@
 
 import pytest
 
+from hitloom.intake import Intake, quarantine_table
 from hitloom.jobs import archive, load, summaries, upsert
 from hitloom.jobs.publish import lost_requests, republish_lost
-from hitloom.sources.intake import Intake, quarantine_table
 from hitloom.sources.topics import FileTopic
 from tests.odd_data import odd_log, odd_requests
 from tests.plain_codecs import to_avro, to_json

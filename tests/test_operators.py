@@ -12,7 +12,7 @@ from hitloom.operators.components import connected_components
 from hitloom.operators.counts import busiest_first
 from hitloom.operators.dedupe import distinct_requests
 from hitloom.operators.distributions import greatest_gap, order_statistics, percentile_position
-from hitloom.operators.joins import broadcast_if_small, narrowed_to
+from hitloom.operators.joins import broadcast_if_small, narrowed_to, tiled_join
 from hitloom.operators.ranking import number_rows, with_rank, with_running_total
 from hitloom.operators.sessions import merge_spans, to_spans
 from hitloom.reports import clients, prices, topics
@@ -43,7 +43,7 @@ def test_ties_share_a_rank(spark):
 
 
 def test_rows_are_numbered_across_ranges_in_byte_order(spark):
-    agents = [None, "", "Ｃ", "\U0001f40c", *(f"agent {at}" for at in range(3_000))]
+    agents = [None, "", "\uff23", "\U0001f40c", *(f"agent {at}" for at in range(3_000))]
     counts = [1, 1, 1, 1, *random.Random(0).choices([1, 1, 1, 2, 9], k=3_000)]
     expected = sorted(zip(agents, counts), key=lambda r: (-r[1], r[0] is not None, r[0] or ""))
     found = number_rows(frame(spark, user_agent=agents, count=counts), busiest_first(), "position")
@@ -155,7 +155,21 @@ def test_a_side_is_broadcast_only_within_its_limit(spark, limit, fits):
     assert ("BroadcastHashJoin" in plan) == fits
 
 
-def test_loads_reach_across_midnight(spark):
+def test_a_tiled_join_gives_every_pair_once_and_spreads_a_hot_key(spark):
+    def side(name, **sizes):
+        keys = [key for key, size in sizes.items() for _ in range(size)]
+        return frame(spark, key=keys, **{name: range(len(keys))})
+
+    left = side("a", both=120, left=50, right=1, cool=3, only_left=40)
+    right = side("b", both=90, left=2, right=60, cool=3, only_right=40)
+    tiled = tiled_join(left, right, ["key"], tile=10)
+    assert_same_rows(tiled, rows_of(left.join(right, "key")))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sizes = [size for _, size in tiled.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.5 * sum(sizes)
+
+
+def test_loads_reach_across_the_start_of_a_block(spark):
     times = [MIDNIGHT - 300, MIDNIGHT - 299, MIDNIGHT - 1, MIDNIGHT, MIDNIGHT, MIDNIGHT + 299]
     requests = [Request(str(at), timestamp=time) for at, time in enumerate(times)]
     found = clients.peak_rates(requests_frame(spark, requests * 2), limit=3)

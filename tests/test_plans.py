@@ -82,7 +82,9 @@ def test_reasons_account_for_every_invalid_message(spark, data_dir):
         invalid = [m for m in stored_rows(data_dir, f"{source}_topic") if not decode(m["value"])]
         own = {row.error: row for row in reasons if row.source == source}
         assert sum(row.messages for row in own.values()) == len(invalid)
-        empty = [(m["timestamp"], m["partition"], m["offset"]) for m in invalid if m["value"] == b""]
+        empty = [
+            (m["timestamp"], m["partition"], m["offset"]) for m in invalid if m["value"] == b""
+        ]
         seconds = [int(edge(empty)[0].timestamp()) for edge in (min, max)]
         assert own["empty"][2:] == (len(empty), *seconds, *min(empty)[1:])
 

@@ -105,20 +105,23 @@ def test_addresses_name_either_kind_of_topic():
 
 def test_kafka_is_given_the_right_options():
     """No broker takes part; this checks only what the connector is asked for."""
-    topic, session, messages = KafkaTopic("a:9092", "clicks", 500), MagicMock(), MagicMock()
+    topic = open_topic("kafka://a:9092/clicks?kafka.security.protocol=SSL", 500)
+    connection = {"kafka.bootstrap.servers": "a:9092", "kafka.security.protocol": "SSL"}
+    session, messages = MagicMock(), MagicMock()
 
     topic.stream(session)
     assert session.readStream.format().options.call_args.kwargs == {
-        "kafka.bootstrap.servers": "a:9092",
+        **connection,
         "subscribe": "clicks",
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "1000000",
         "maxOffsetsPerTrigger": "500",
     }
     topic.read(session, datetime.fromtimestamp(7, timezone.utc))
     assert session.read.format().options.call_args.kwargs["startingTimestamp"] == "7000"
     topic.send(messages)
     sink = messages.select().write.format().options.call_args.kwargs
-    assert sink == {"kafka.bootstrap.servers": "a:9092", "topic": "clicks"}
+    assert sink == {**connection, "topic": "clicks"}
 
 
 def test_scratch_space_is_the_shared_folder(spark):

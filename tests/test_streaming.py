@@ -8,10 +8,10 @@ from itertools import pairwise
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hitloom.intake import Intake, quarantine_table
 from hitloom.plans import agents, clients, ingesting, topics, traffic
 from hitloom.schema import REQUEST_SCHEMA
 from hitloom.sources.datasets import read_table, stream_parquet
-from hitloom.sources.intake import Intake, quarantine_table
 from hitloom.sources.topics import FileTopic, read_topic_stream
 from hitloom.streaming import counts, first_seen, landing, leaderboards, matching, sessions
 from hitloom.streaming.runner import Schedule
