@@ -1,284 +1,308 @@
-"""The command line: ``python -m hitloom COMMAND``, or ``spark-submit hitloom/__main__.py COMMAND``.
+"""The command line, for ``python -m hitloom`` and ``spark-submit hitloom/__main__.py``."""
 
-A command is a function of the session and of its options. Each further parameter becomes an option
-of the same name, which is required unless the parameter has a default.
-"""
-
-import argparse
-import inspect
+import re
+import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.functions.epochs import BATCH_SECONDS
-from hitloom.intake import Intake
-from hitloom.jobs import archive as archiving
-from hitloom.jobs import load
-from hitloom.jobs import upsert as upserting
-from hitloom.jobs.generate import (
-    SALTED_EXPORT_ROWS,
-    Recipe,
-    generate_requests,
-    generate_salted_requests,
-)
+from hitloom.intake import Intake, quarantine_table
+from hitloom.jobs import archive, generate, load, upsert
 from hitloom.jobs.publish import publish_requests
 from hitloom.operators.messages import WIRE_FORMATS
 from hitloom.plans import PLANS
 from hitloom.schema import REQUEST_SCHEMA
 from hitloom.session import build_session
 from hitloom.sources.csv_files import export_csv
-from hitloom.sources.datasets import TABLE_SCHEMAS, stream_parquet
-from hitloom.sources.topics import open_topic, read_topic_stream, read_topic_text
+from hitloom.sources.datasets import read_checked, stream_parquet
+from hitloom.sources.topics import Topic, open_topic, read_topic_stream, read_topic_text
 from hitloom.streaming import counts, first_seen, landing, leaderboards, matching, sessions
 from hitloom.streaming.runner import Schedule, StreamJob
 
-_TOPIC = "kafka://host:port/name, or a Parquet file or folder"
-_OPTIONS = {
-    "agents": {"help": "Parquet table with the column user_agent"},
-    "avro_topic": {"help": _TOPIC},
-    "checkpoint": {"help": "folder for the stream's progress and state"},
-    "data": {"help": "folder with the tables as NAME.parquet"},
-    "end": {"type": datetime.fromisoformat, "help": "first arrival time that is not read"},
-    "every": {"type": int, "help": "seconds between triggers; without it, stop when caught up"},
-    "first_second": {"type": int, "help": "timestamp of the first request, in epoch seconds"},
-    "host": {"help": "host of the generated URLs"},
-    "interval": {"type": int, "help": "length of a batch or window in seconds"},
-    "json_topic": {"help": _TOPIC},
-    "late_output": {"help": "folder for the requests that come too late"},
-    "output": {"help": "folder to write to"},
-    "per_trigger": {"type": int, "help": "most messages (Kafka) or files in one micro-batch"},
-    "plan": {"choices": sorted(PLANS), "metavar": "NAME", "help": "one of: %(choices)s"},
-    "quarantine": {"help": "folder for invalid messages"},
-    "requests": {"help": "Parquet table of requests"},
-    "rows": {"type": int, "help": "number of requests"},
-    "seed": {"type": int, "help": "the same seed gives the same requests"},
-    "show": {"type": int, "help": "number of rows to print if there is no output folder"},
-    "start": {"type": datetime.fromisoformat, "help": "first arrival time to read (ISO 8601, UTC)"},
-    "strict": {"action": "store_true", "help": "fail at the first invalid message"},
-    "target": {"help": _TOPIC},
-    "topic": {"help": _TOPIC},
-    "wire_format": {"choices": WIRE_FORMATS, "help": "how requests are encoded in the topic"},
-    "words": {"help": "Parquet table with the column word"},
-}
-
-_COMMANDS: dict[str, Callable[..., None]] = {}
+_Option = tuple[str, dict]
+_Handler = Callable[[SparkSession, Namespace], None]
+_COMMANDS: dict[str, tuple[_Handler, Sequence[_Option]]] = {}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="hitloom", description="Web-request pipelines on Spark.")
+    parser = ArgumentParser(prog="hitloom", description="Web-request pipelines on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in _COMMANDS.items():
-        summary = inspect.getdoc(function).splitlines()[0].replace("``", "")
-        command = commands.add_parser(name, help=summary, description=summary)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            required = parameter.default is parameter.empty
-            presence = {"required": True} if required else {"default": parameter.default}
-            flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, **_OPTIONS[parameter.name], **presence)
-    options = vars(parser.parse_args(arguments))
-    name = options.pop("command")
-    _COMMANDS[name](build_session(f"hitloom {name}"), **options)
-
-
-def _command(function: Callable[..., None]) -> Callable[..., None]:
-    _COMMANDS[function.__name__.replace("_", "-")] = function
-    return function
-
-
-@_command
-def generate(
-    spark,
-    rows,
-    agents,
-    topic,
-    wire_format="json",
-    seed=Recipe.seed,
-    host=Recipe.host,
-    first_second=Recipe.start,
-):
-    """Make plain requests and publish them."""
-    recipe = Recipe(rows, seed, host, first_second)
-    requests = generate_requests(recipe, _read(spark, agents, "agent_pool"))
-    print(publish_requests(requests, open_topic(topic), wire_format))
+    for name, (handler, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler)
+        for flag, settings in options:
+            command.add_argument(flag, **settings)
+    args = parser.parse_args(arguments)
+    try:
+        args.handler(build_session(f"hitloom {args.command}"), args)
+    except (PySparkException, ValueError) as error:
+        # Spark has logged the stack traces by now. The innermost of its errors is the cause.
+        causes = re.findall(r"\[[A-Z_.]{4,}\] .*", str(error)) or [str(error)]
+        parser.exit(1, f"hitloom: error: {causes[-1]}\n")
+
+
+def _command(name: str, *options: _Option) -> Callable[[_Handler], _Handler]:
+    def register(handler: _Handler) -> _Handler:
+        _COMMANDS[name] = handler, options
+        return handler
+
+    return register
+
+
+def _option(flag: str, text: str, **settings) -> _Option:
+    """An option, which is required unless it has a default."""
+    if settings.get("default"):
+        text += " (default: %(default)s)"
+    return flag, {"help": text, "required": "default" not in settings, **settings}
+
+
+_ADDRESS = "kafka://host:port/name, or a Parquet file or folder"
+_TOPIC = _option("--topic", _ADDRESS)
+_REQUESTS = _option("--requests", "Parquet table of requests")
+_OUTPUT = _option("--output", "folder to write to")
+_OUTPUT_OR_PRINT = _option("--output", "folder to write to; without it, print", default=None)
+_SHOW = _option("--show", "number of rows to print", type=int, default=20)
+_INTERVAL = _option("--interval", "seconds per batch or window", type=int, default=BATCH_SECONDS)
+_AVRO = _option("--wire-format", "encoding of the topic", choices=WIRE_FORMATS, default="avro")
+_JSON = _option("--wire-format", "encoding of the topic", choices=WIRE_FORMATS, default="json")
+_CHECKPOINT = _option("--checkpoint", "folder for the stream's progress and state")
+_EVERY = _option("--every", "keep running, with a trigger every N seconds", type=int, default=None)
+_PACE = _option("--per-trigger", "most messages (Kafka) or files per batch", type=int, default=None)
+_GENERATOR = (
+    _option("--agents", "Parquet table with the column user_agent"),
+    _option("--seed", "the same seed gives the same rows", type=int, default=generate.Recipe.seed),
+    _option("--host", "host of the generated URLs", default=generate.Recipe.host),
+)
+_CONSUMER = (
+    _TOPIC,
+    _CHECKPOINT,
+    _EVERY,
+    _PACE,
+    _option("--quarantine", "folder for invalid messages; else CHECKPOINT/invalid", default=None),
+    _option("--strict", "fail at an invalid message instead", action="store_true", default=False),
+)
 
 
-@_command
-def export_salted(
-    spark, agents, words, output, rows=SALTED_EXPORT_ROWS, seed=Recipe.seed, host=Recipe.host
-):
+@_command(
+    "generate",
+    _option("--rows", "number of requests", type=int),
+    *_GENERATOR,
+    _option("--start", "first timestamp in epoch seconds", type=int, default=generate.Recipe.start),
+    _TOPIC,
+    _JSON,
+)
+def _generate(spark: SparkSession, args: Namespace) -> None:
+    """Make plain requests and publish them."""
+    recipe = generate.Recipe(args.rows, args.seed, args.host, args.start)
+    agents = read_checked(spark, args.agents, "user_agent string")
+    requests = generate.generate_requests(recipe, agents)
+    print(publish_requests(requests, open_topic(args.topic), args.wire_format))
+
+
+@_command(
+    "export-salted",
+    _option("--rows", "number of requests", type=int, default=generate.SALTED_EXPORT_ROWS),
+    *_GENERATOR,
+    _option("--words", "Parquet table with the column word"),
+    _OUTPUT,
+)
+def _export_salted(spark: SparkSession, args: Namespace) -> None:
     """Make requests whose price and latitude depend on the browser, and export them as CSV."""
-    vocabularies = _read(spark, agents, "agent_pool"), _read(spark, words, "search_words")
-    print(export_csv(generate_salted_requests(Recipe(rows, seed, host), *vocabularies), output))
+    recipe = generate.Recipe(args.rows, args.seed, args.host)
+    agents = read_checked(spark, args.agents, "user_agent string")
+    words = read_checked(spark, args.words, "word string")
+    print(export_csv(generate.generate_salted_requests(recipe, agents, words), args.output))
 
 
-@_command
-def export(spark, requests, output):
+@_command("export", _REQUESTS, _OUTPUT)
+def _export(spark: SparkSession, args: Namespace) -> None:
     """Export stored requests as CSV."""
-    print(export_csv(_read(spark, requests, "requests"), output))
+    print(export_csv(read_checked(spark, args.requests, REQUEST_SCHEMA), args.output))
 
 
-@_command
-def publish(spark, requests, topic, wire_format="json", checkpoint=None, every=None):
-    """Publish stored requests. With a checkpoint, only files that were not published before."""
-    if checkpoint:
-        stream = stream_parquet(spark, requests, REQUEST_SCHEMA)
-        schedule = Schedule(checkpoint, every)
-        landing.start_publishing(stream, open_topic(topic), schedule, wire_format).wait()
+@_command(
+    "publish",
+    _REQUESTS,
+    _TOPIC,
+    _JSON,
+    _option("--checkpoint", "remember here which files were published, to skip them", default=None),
+    _EVERY,
+)
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish stored requests."""
+    topic = open_topic(args.topic)
+    if args.checkpoint:
+        stream = stream_parquet(spark, args.requests, REQUEST_SCHEMA)
+        schedule = Schedule(args.checkpoint, args.every)
+        landing.start_publishing(stream, topic, schedule, args.wire_format).wait()
     else:
-        print(publish_requests(_read(spark, requests, "requests"), open_topic(topic), wire_format))
+        requests = read_checked(spark, args.requests, REQUEST_SCHEMA)
+        print(publish_requests(requests, topic, args.wire_format))
 
 
-@_command
-def dump(spark, topic, start=None, end=None, output=None, show=20):
+@_command(
+    "dump",
+    _TOPIC,
+    _option("--start", "first arrival time (ISO, UTC)", type=datetime.fromisoformat, default=None),
+    _option("--end", "first arrival time left out", type=datetime.fromisoformat, default=None),
+    _OUTPUT_OR_PRINT,
+    _SHOW,
+)
+def _dump(spark: SparkSession, args: Namespace) -> None:
     """Read a topic once and show its values as text."""
-    _deliver(read_topic_text(spark, open_topic(topic), start, end), output, show)
-
-
-@_command
-def leaderboard(
-    spark,
-    topic,
-    checkpoint,
-    output=None,
-    wire_format="avro",
-    quarantine=None,
-    strict=False,
-    every=None,
-    per_trigger=None,
-):
-    """Keep the all-time leaderboard of user agents, in a table or on the console."""
-    stream = read_topic_stream(spark, topic, per_trigger)
-    intake, schedule = Intake(wire_format, quarantine, strict), Schedule(checkpoint, every)
-    leaderboards.start_agent_leaderboard(stream, intake, output, schedule).wait()
-
-
-@_command
-def batch_counts(
-    spark,
-    topic,
-    checkpoint,
-    output=None,
-    interval=BATCH_SECONDS,
-    wire_format="avro",
-    quarantine=None,
-    strict=False,
-    every=None,
-    per_trigger=None,
-):
-    """Count user agents afresh in every arrival batch, into a table or on the console."""
-    stream = read_topic_stream(spark, topic, per_trigger)
-    intake, schedule = Intake(wire_format, quarantine, strict), Schedule(checkpoint, every)
-    counts.start_batch_counts(stream, intake, output, schedule, interval).wait()
-
-
-@_command
-def window_counts(
-    spark,
-    topic,
-    checkpoint,
-    output,
-    late_output,
-    interval=BATCH_SECONDS,
-    wire_format="avro",
-    every=None,
-    per_trigger=None,
-):
+    _deliver(read_topic_text(spark, open_topic(args.topic), args.start, args.end), args)
+
+
+@_command("leaderboard", *_CONSUMER, _AVRO, _OUTPUT_OR_PRINT)
+def _leaderboard(spark: SparkSession, args: Namespace) -> None:
+    """Keep the all-time leaderboard of user agents."""
+    _consume(spark, args, leaderboards.start_agent_leaderboard, args.output)
+
+
+@_command("browser-leaderboard", *_CONSUMER, _AVRO, _OUTPUT_OR_PRINT)
+def _browser_leaderboard(spark: SparkSession, args: Namespace) -> None:
+    """Keep the all-time leaderboard of browsers."""
+    _consume(spark, args, leaderboards.start_browser_leaderboard, args.output)
+
+
+@_command("top-agents", *_CONSUMER, _AVRO, _OUTPUT)
+def _top_agents(spark: SparkSession, args: Namespace) -> None:
+    """Track the most frequent user agents with state of a fixed size."""
+    _consume(spark, args, leaderboards.start_top_agents, args.output)
+
+
+@_command("batch-counts", *_CONSUMER, _AVRO, _OUTPUT_OR_PRINT, _INTERVAL)
+def _batch_counts(spark: SparkSession, args: Namespace) -> None:
+    """Count user agents afresh in every arrival batch."""
+    _consume(spark, args, counts.start_batch_counts, args.output, args.interval)
+
+
+@_command(
+    "window-counts",
+    *_CONSUMER,
+    _AVRO,
+    _OUTPUT,
+    _option("--late-output", "folder for the requests that come too late"),
+    _INTERVAL,
+)
+def _window_counts(spark: SparkSession, args: Namespace) -> None:
     """Count user agents per window of event time, and set late requests aside."""
-    stream, schedule = read_topic_stream(spark, topic, per_trigger), Schedule(checkpoint, every)
-    intake = Intake(wire_format)
-    counts.start_window_counts(stream, intake, output, schedule, late_output, interval).wait()
+    _consume(spark, args, counts.start_window_counts, args.output, args.late_output, args.interval)
 
 
-def _consumer(name: str, start: Callable[[DataFrame, Intake, str, Schedule], StreamJob]) -> None:
-    """Add a command for a streaming job that needs no options but the usual ones."""
+@_command("ingest", *_CONSUMER, _AVRO, _OUTPUT)
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Land the request of every valid message in a table."""
+    _consume(spark, args, landing.start_ingest, args.output)
 
-    def consume(
-        spark,
-        topic,
-        checkpoint,
-        output,
-        wire_format="avro",
-        quarantine=None,
-        strict=False,
-        every=None,
-        per_trigger=None,
-    ):
-        intake, schedule = Intake(wire_format, quarantine, strict), Schedule(checkpoint, every)
-        start(read_topic_stream(spark, topic, per_trigger), intake, output, schedule).wait()
 
-    consume.__doc__ = start.__doc__
-    _COMMANDS[name] = consume
+@_command("dedupe", *_CONSUMER, _AVRO, _OUTPUT)
+def _dedupe(spark: SparkSession, args: Namespace) -> None:
+    """Land each request once, however often it is resent."""
+    _consume(spark, args, first_seen.start_dedupe, args.output)
 
 
-_consumer("browser-leaderboard", leaderboards.start_browser_leaderboard)
-_consumer("top-agents", leaderboards.start_top_agents)
-_consumer("ingest", landing.start_ingest)
-_consumer("dedupe", first_seen.start_dedupe)
-_consumer("sessions", sessions.start_sessions)
+@_command("sessions", *_CONSUMER, _AVRO, _OUTPUT)
+def _sessions(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of client visits up to date."""
+    _consume(spark, args, sessions.start_sessions, args.output)
 
 
-@_command
-def bridge(spark, topic, target, checkpoint, quarantine=None, every=None, per_trigger=None):
-    """Resend a JSON topic as an Avro topic."""
-    stream, schedule = read_topic_stream(spark, topic, per_trigger), Schedule(checkpoint, every)
-    landing.start_bridge(stream, Intake("json", quarantine), open_topic(target), schedule).wait()
+@_command("bridge", *_CONSUMER, _JSON, _option("--target", _ADDRESS))
+def _bridge(spark: SparkSession, args: Namespace) -> None:
+    """Resend a topic's requests to an Avro topic."""
+    _consume(spark, args, landing.start_bridge, open_topic(args.target))
 
 
-@_command
-def match(spark, json_topic, avro_topic, checkpoint, output, every=None, per_trigger=None):
+@_command(
+    "match",
+    _option("--json-topic", _ADDRESS),
+    _option("--avro-topic", _ADDRESS),
+    _CHECKPOINT,
+    _EVERY,
+    _PACE,
+    _OUTPUT,
+)
+def _match(spark: SparkSession, args: Namespace) -> None:
     """Confirm that each JSON message also shows up in Avro."""
-    streams = (read_topic_stream(spark, topic, per_trigger) for topic in (json_topic, avro_topic))
-    matching.start_matching(*streams, output, Schedule(checkpoint, every)).wait()
+    json = read_topic_stream(spark, args.json_topic, args.per_trigger)
+    avro = read_topic_stream(spark, args.avro_topic, args.per_trigger)
+    matching.start_matching(json, avro, args.output, Schedule(args.checkpoint, args.every)).wait()
 
 
-@_command
-def end_to_end(spark, requests, topic, checkpoint, output, wire_format="avro", show=20):
+@_command("end-to-end", _REQUESTS, _TOPIC, _AVRO, _CHECKPOINT, _OUTPUT, _SHOW)
+def _end_to_end(spark: SparkSession, args: Namespace) -> None:
     """Publish stored requests, consume them in the same format, and rank their agents."""
-    rows = _read(spark, requests, "requests")
-    board = leaderboards.publish_and_rank(rows, open_topic(topic), wire_format, output, checkpoint)
-    _deliver(board.orderBy("rank", "user_agent"), None, show)
+    requests, topic = read_checked(spark, args.requests, REQUEST_SCHEMA), open_topic(args.topic)
+    board = leaderboards.publish_and_rank(
+        requests, topic, args.wire_format, args.output, args.checkpoint
+    )
+    board.orderBy("rank", "user_agent").show(args.show, truncate=False)
 
 
-@_command
-def backfill(spark, topic, output, wire_format="avro", interval=BATCH_SECONDS, show=20):
+@_command("backfill", _TOPIC, _AVRO, _OUTPUT, _INTERVAL, _SHOW)
+def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the arrival batches without an invalid message, and list the others."""
-    batches = load.backfill_strictly(open_topic(topic).read(spark), output, wire_format, interval)
-    _deliver(batches.where("status = 'failed'").orderBy("batch_start"), None, show)
+    log = open_topic(args.topic).read(spark)
+    batches = load.backfill_strictly(log, args.output, args.wire_format, args.interval)
+    batches.where("status = 'failed'").orderBy("batch_start").show(args.show)
 
 
-@_command
-def upsert(spark, topic, output, wire_format="avro", quarantine=None):
+@_command("upsert", _TOPIC, _AVRO, _OUTPUT, _option("--quarantine", "folder for invalid messages"))
+def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge a topic into a table with one row per request."""
-    envelopes, intake = open_topic(topic).read(spark), Intake(wire_format, quarantine)
-    upserting.merge_messages(envelopes, intake, output).groupBy("outcome").count().show()
+    log, intake = open_topic(args.topic).read(spark), Intake(args.wire_format, args.quarantine)
+    upsert.merge_messages(log, intake, args.output).groupBy("outcome").count().show()
 
 
-@_command
-def archive(spark, requests, output, show=20):
+@_command("archive", _REQUESTS, _OUTPUT, _SHOW)
+def _archive(spark: SparkSession, args: Namespace) -> None:
     """Store requests by event day, without repeats."""
-    manifest = archiving.archive_requests(_read(spark, requests, "requests"), output)
-    _deliver(manifest.orderBy("event_day"), None, show)
+    requests = read_checked(spark, args.requests, REQUEST_SCHEMA)
+    archive.archive_requests(requests, args.output).orderBy("event_day").show(args.show)
 
 
-@_command
-def compact_log(spark, topic, output):
+@_command("compact-log", _TOPIC, _OUTPUT)
+def _compact_log(spark: SparkSession, args: Namespace) -> None:
     """Write the latest message of each key as a new log."""
-    archiving.compact_log(open_topic(topic).read(spark), output)
+    archive.compact_log(open_topic(args.topic).read(spark), args.output)
 
 
-@_command
-def run(spark, plan, data, output=None, show=20):
+@_command(
+    "run",
+    _option("--plan", "one of: %(choices)s", choices=sorted(PLANS), metavar="NAME"),
+    _option("--data", "folder with the tables as NAME.parquet"),
+    _OUTPUT_OR_PRINT,
+    _SHOW,
+)
+def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made plan on a data set."""
-    _deliver(PLANS[plan](spark, data), output, show)
-
-
-def _read(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[kind]).parquet(path)
-
-
-def _deliver(result: DataFrame, output: str | None, show: int) -> None:
-    if output:
-        result.write.parquet(output)
+    _deliver(PLANS[args.plan](spark, args.data), args)
+
+
+def _consume(
+    spark: SparkSession,
+    args: Namespace,
+    start: Callable[..., StreamJob],
+    output: Topic | str | None,
+    *more: int | str,
+) -> None:
+    """Run a streaming job on a topic. No invalid message is passed over in silence."""
+    quarantine = args.quarantine or (None if args.strict else f"{args.checkpoint}/invalid")
+    intake = Intake(args.wire_format, quarantine, args.strict)
+    stream = read_topic_stream(spark, args.topic, args.per_trigger)
+    start(stream, intake, output, Schedule(args.checkpoint, args.every), *more).wait()
+    if quarantine and (rejects := quarantine_table(spark, quarantine).read().count()):
+        notice = f"{rejects} messages are not valid {args.wire_format}; they are in {quarantine}"
+        print(notice, file=sys.stderr)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
     else:
-        result.show(show, truncate=False)
+        result.show(args.show, truncate=False)

@@ -35,6 +35,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
+def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table of unknown origin. Spark alone would fill a column that it lacks with nulls."""
+    rows = spark.read.schema(schema).parquet(path)
+    present = {name.lower() for name in spark.read.parquet(path).columns}
+    if lacking := [name for name in rows.columns if name not in present]:
+        raise ValueError(f"{path} lacks the columns {', '.join(lacking)}")
+    return rows
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -23,7 +23,7 @@ def hitloom(spark, tmp_path, capsys, monkeypatch):
 
     def run(line):
         main(line.replace("@", f"{tmp_path}/").split())
-        return capsys.readouterr().out
+        return "".join(capsys.readouterr())
 
     return run
 
@@ -44,6 +44,19 @@ def test_from_the_producer_over_the_bridge_to_the_consumers(spark, tmp_path, hit
     assert match_table(spark, f"{tmp_path}/pairs").read().where("lag_micros = 0").count() == 40
 
 
+def test_mistakes_are_reported(hitloom, capsys):
+    hitloom("publish --requests @requests.parquet --topic @json")
+    assert "2 messages are not valid avro" in hitloom("leaderboard --topic @json --checkpoint @c1")
+    mistakes = {
+        "leaderboard --topic @json --checkpoint @c2 --strict": "invalid message (negative_length)",
+        "export --requests @agent_pool.parquet --output @csv": "lacks the columns uuid",
+    }
+    for line, complaint in mistakes.items():
+        with pytest.raises(SystemExit, match="1"):
+            hitloom(line)
+        assert complaint in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_exports(spark, hitloom):
     inputs = "--agents @agent_pool.parquet --words @search_words.parquet"
     folder = hitloom(f"export-salted {inputs} --rows 25 --output @salted").strip()
@@ -60,7 +73,7 @@ def test_jobs_on_stored_requests(spark, tmp_path, hitloom):
     assert spark.read.parquet(f"{tmp_path}/t").count() == 4
     hitloom("compact-log --topic @t --output @compacted")
     assert spark.read.parquet(f"{tmp_path}/compacted").count() == 2
-    assert "inserted" in hitloom("upsert --topic @t --output @latest")
+    assert "inserted" in hitloom("upsert --topic @t --output @latest --quarantine @bad")
     assert "failed" not in hitloom("backfill --topic @t --output @loaded")
     assert "2024-03-14" in hitloom(f"archive {stored} --output @archive")
     assert LONG_AGENT in hitloom("run --plan agent_leaderboard --data @")
