@@ -169,10 +169,12 @@ def _browser_leaderboard(spark: SparkSession, args: Namespace) -> None:
     _consume(spark, args, leaderboards.start_browser_leaderboard, args.output)
 
 
-@_command("top-agents", *_CONSUMER, _AVRO, _OUTPUT)
+@_command("top-agents", *_CONSUMER, _AVRO, _OUTPUT, _SHOW)
 def _top_agents(spark: SparkSession, args: Namespace) -> None:
     """Track the most frequent user agents with state of a fixed size."""
     _consume(spark, args, leaderboards.start_top_agents, args.output)
+    top = leaderboards.read_top_agents(spark, args.output)
+    top.orderBy("estimate", ascending=False).show(args.show, truncate=False)
 
 
 @_command("batch-counts", *_CONSUMER, _AVRO, _OUTPUT_OR_PRINT, _INTERVAL)

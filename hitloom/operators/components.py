@@ -9,7 +9,7 @@ component analysis", 2020). Once the remaining edges are counted to be few, one
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.sources.scratch import stored
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW_EDGE
     edges = stored(edges.select("a", "b"))
     while edges.count() > finish_below:
         move = stored(_move_to_least_hash(edges, salt=len(moves)))
-        edges = stored(_contract(edges, move))
+        edges = stored(_move_edges(edges, move))
         moves.append(move)
 
     labels = stored(_finish(edges))
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW_EDGE
 
 
 def _move_to_least_hash(edges: DataFrame, salt: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(salt), node)
 
     better_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
@@ -47,7 +47,7 @@ def _move_to_least_hash(edges: DataFrame, salt: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("label", priority("label")).alias("label"))
 
 
-def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
+def _move_edges(edges: DataFrame, move: DataFrame) -> DataFrame:
     """Move both ends of every edge. Both joins are plain, so adaptive execution can split a hub."""
     moved = edges.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")

@@ -15,6 +15,9 @@ from hitloom.sources.scratch import checkpointed
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 TILE_ROWS = 2_000
 
+# What a row costs in a hash table beyond its fields.
+_ROW_OVERHEAD_BYTES = 32
+
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark flat ``rows`` for broadcast if they fit into ``limit`` bytes.
@@ -70,5 +73,6 @@ def tiled_join(
 
 def _size_in_bytes(rows: DataFrame) -> int:
     texts = (F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary"))
-    row_bytes = sum((F.coalesce(size, F.lit(0)) for size in texts), F.lit(8 * len(rows.columns)))
+    fixed = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
+    row_bytes = sum((F.coalesce(size, F.lit(0)) for size in texts), fixed)
     return rows.agg(F.sum(row_bytes)).first()[0] or 0

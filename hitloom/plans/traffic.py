@@ -75,7 +75,7 @@ WHERE family <> 'other' GROUP BY day_start, family, version
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the clients per day and family, and estimate all wider spans from them."""
     sketches = browsers.sketch_table(spark, Run(spark, "client-sketches").output)
-    sketches.append(browsers.client_sketches(read_table(spark, data_dir, "requests")))
+    browsers.add_client_sketches(read_table(spark, data_dir, "requests"), sketches)
     return browsers.estimate_clients(sketches.read())
 
 

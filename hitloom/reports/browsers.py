@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from hitloom.functions.browsers import OTHER, browser_family, major_version
 from hitloom.functions.epochs import DAY, floor_to
 from hitloom.operators.counts import count_by_user_agent
+from hitloom.session import default_settings
 from hitloom.sources.tables import Table
 
 # A sketch has 2**14 registers: about 8 KB, and a standard error of 0.8%.
 _SKETCH_PRECISION = 14
+# Wrong clocks make for many days, and from its 128th group on a task would sort all its rows.
+_MORE_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192"}
 
 
 def traffic_rollup(requests: DataFrame) -> DataFrame:
@@ -52,16 +55,18 @@ def version_share(requests: DataFrame) -> DataFrame:
     )
 
 
-def client_sketches(requests: DataFrame) -> DataFrame:
+def sketch_table(spark: SparkSession, path: str) -> Table:
     """Per day and family: the ``count`` of requests and a mergeable ``sketch`` of their clients."""
-    # The sketch would ignore an empty text, so it is given the address's hash.
-    sketch = F.hll_sketch_agg(F.xxhash64("ip"), _SKETCH_PRECISION).alias("sketch")
-    return requests.groupBy(_day_start(), browser_family()).agg(F.count("*").alias("count"), sketch)
+    return Table(spark, path, "day_start bigint, family string, count bigint, sketch binary")
 
 
-def sketch_table(spark: SparkSession, path: str) -> Table:
-    """Stored client sketches. Those of further requests can simply be appended."""
-    return Table(spark, path, "day_start bigint, family string, count bigint, sketch binary")
+def add_client_sketches(requests: DataFrame, sketches: Table, label: str | None = None) -> None:
+    """Summarize further ``requests`` into a sketch table, once per ``label``."""
+    # The sketch would ignore an empty text, so it is given the address's hash.
+    sketch = F.hll_sketch_agg(F.xxhash64("ip"), _SKETCH_PRECISION).alias("sketch")
+    groups = requests.groupBy(_day_start(), browser_family())
+    with default_settings(requests.sparkSession, _MORE_SKETCHES_IN_MEMORY):
+        sketches.append(groups.agg(F.count("*").alias("count"), sketch), label)
 
 
 def estimate_clients(sketches: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Both kinds are read as frames with the same seven *envelope* columns, so no job
 is given.
 """
 
+import math
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from urllib.parse import parse_qsl, urlsplit
@@ -33,13 +34,18 @@ class KafkaTopic:
     messages_per_trigger: int | None = None
     options: dict[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, start: datetime | None = None) -> DataFrame:
-        """The retained messages. Those that arrived before ``start`` may be left out."""
+    def read(
+        self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
+        """The retained messages that arrived from ``start`` up to but excluding ``end``."""
         options = self._source_options()
         if start:
-            options["startingTimestamp"] = str(int(start.timestamp() * 1000))
+            options["startingTimestamp"] = str(math.floor(start.timestamp() * 1000))
             options["startingOffsetsByTimestampStrategy"] = "latest"
-        return spark.read.format("kafka").options(**options).load().toDF(*ENVELOPE_COLUMNS)
+        if end:
+            options["endingTimestamp"] = str(math.ceil(end.timestamp() * 1000))
+        messages = spark.read.format("kafka").options(**options).load().toDF(*ENVELOPE_COLUMNS)
+        return _arrived_between(messages, start, end)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest on, as they arrive."""
@@ -75,10 +81,11 @@ class FileTopic:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2].removesuffix(".parquet")
 
-    def read(self, spark: SparkSession, start: datetime | None = None) -> DataFrame:
-        """The retained messages. Those that arrived before ``start`` may be left out."""
-        messages = spark.read.schema(ENVELOPE_SCHEMA).parquet(self.path)
-        return messages.where(F.col("timestamp") >= start) if start else messages
+    def read(
+        self, spark: SparkSession, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
+        """The retained messages that arrived from ``start`` up to but excluding ``end``."""
+        return _arrived_between(spark.read.schema(ENVELOPE_SCHEMA).parquet(self.path), start, end)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest on, as their files appear."""
@@ -147,15 +154,18 @@ def read_topic_text(
         bound.replace(tzinfo=bound.tzinfo or timezone.utc) if bound else None
         for bound in (start, end)
     )
-    messages = topic.read(spark, start)
-    if start:
-        messages = messages.where(F.col("timestamp") >= start)
-    if end:
-        messages = messages.where(F.col("timestamp") < end)
     text = F.col("value").cast("string")
-    return messages.select(
+    return topic.read(spark, start, end).select(
         F.col("partition").alias("msg_partition"),
         F.col("offset").alias("msg_offset"),
         F.make_valid_utf8(text).alias("text"),
         F.is_valid_utf8(text).alias("well_formed"),
     )
+
+
+def _arrived_between(log: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    if start:
+        log = log.where(F.col("timestamp") >= start)
+    if end:
+        log = log.where(F.col("timestamp") < end)
+    return log

@@ -13,15 +13,6 @@ from hitloom.sources.tables import Table
 from hitloom.streaming.landing import LANDED_COLUMNS, landed_requests
 from hitloom.streaming.runner import Schedule, StreamJob, with_quarantine, write_batches
 
-# Keys are remembered for ever, so they are kept on disk and checkpointed by their changes only.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def first_arrivals(messages: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The ``columns`` of each key's first message in log order, as a stream for update mode.
@@ -44,7 +35,8 @@ def start_dedupe(
     rest = [name for name in LANDED_COLUMNS if name != "uuid"]
     firsts = first_arrivals(intake.requests(envelopes, REQUEST_COLUMNS), "uuid", rest)
     table = landed_requests(envelopes.sparkSession, output)
-    return with_quarantine(_append(firsts, table, schedule), envelopes, intake, schedule)
+    job = write_batches(firsts, table, schedule.part("seen"), mode="update")
+    return with_quarantine(job, envelopes, intake, schedule)
 
 
 def agent_alerts(spark: SparkSession, path: str) -> Table:
@@ -62,9 +54,5 @@ def start_agent_alerts(
     firsts = first_arrivals(dated, "user_agent", ["first_seen", "uuid", "ip"])
     unknown = firsts.join(known, "user_agent", "left_anti")
     table = agent_alerts(envelopes.sparkSession, output)
-    return with_quarantine(_append(unknown, table, schedule), envelopes, intake, schedule)
-
-
-def _append(firsts: DataFrame, table: Table, schedule: Schedule) -> StreamJob:
-    seen = schedule.part("seen")
-    return write_batches(firsts, table, seen, mode="update", settings=_STATE_ON_DISK)
+    job = write_batches(unknown, table, schedule.part("seen"), mode="update")
+    return with_quarantine(job, envelopes, intake, schedule)

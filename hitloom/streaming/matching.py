@@ -20,6 +20,7 @@ from hitloom.streaming.runner import Schedule, StreamJob, for_each_batch
 
 _MICROS = 1_000_000
 _SIDES = ("json", "avro")
+_JOIN_KEY = ["uuid", "slot"]
 _BEFORE_ALL_TIME = -(2**62)
 
 
@@ -68,8 +69,10 @@ def start_matching(
                 carried = (seen.read_open() if in_order else seen.read()).drop("open")
                 pool = pool.unionByName(carried.withColumn("fresh", F.lit(not in_order)))
             write = SettlingTable.append if in_order else SettlingTable.replace
+            json, avro = _in_slots(pool, reach)
             # Matches go first: until the arrivals are written too, a retry finds the same pool.
-            write(matches, _match(pool, reach, horizon_at(progress)), label)
+            with cached(json):
+                write(matches, _match(json, avro, reach, horizon_at(progress)), label)
             # Avro messages stay for as long as a partner of theirs does, to show that it has one.
             kept_for = F.when(F.col("side") == "json", reach).otherwise(2 * reach)
             is_open = F.col("micros") + kept_for >= horizon_at(progress)
@@ -89,11 +92,11 @@ def _arrivals(envelopes: DataFrame, wire_format: str) -> DataFrame:
     )
 
 
-def _match(pool: DataFrame, reach: int, horizon: int) -> DataFrame:
-    """The pairs with a fresh member, and the JSON messages without any partner in the pool.
+def _in_slots(pool: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
+    """The JSON messages, each in its time ``slot``, and the Avro ones in every slot they reach.
 
-    The join is on uuid and a time slot as wide as an Avro message's reach to both sides, so the
-    resends of one uuid are spread over time and meet only their neighbours.
+    Joining on uuid and slot spreads the resends of one uuid over time, so that they meet only their
+    neighbours. ``has_partner`` tells, without forming any pair, if a JSON message has one at all.
     """
     width = 2 * reach + 1
 
@@ -107,23 +110,29 @@ def _match(pool: DataFrame, reach: int, horizon: int) -> DataFrame:
     json = side("json").withColumn("slot", bucket_number(sent, width))
     avro = side("avro").withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
 
-    is_new_pair = sent.between(begin, end) & (F.col("json_fresh") | F.col("avro_fresh"))
-    neighbours = tiled_join(json, avro, ["uuid", "slot"])
+    # An Avro message covers the end of its first slot and the start of its last, so two numbers
+    # tell what all of a slot's messages cover together.
+    covered = avro.groupBy(_JOIN_KEY).agg(
+        F.min(F.when(F.col("slot") == first_slot, begin)).alias("covered_from"),
+        F.max(F.when(F.col("slot") == last_slot, end)).alias("covered_until"),
+    )
+    is_covered = (sent >= F.col("covered_from")) | (sent <= F.col("covered_until"))
+    has_partner = is_covered.eqNullSafe(True).alias("has_partner")
+    return json.join(covered, _JOIN_KEY, "left").select(*json.columns, has_partner), avro
+
+
+def _match(json: DataFrame, avro: DataFrame, reach: int, horizon: int) -> DataFrame:
+    """The pairs with a fresh member, and the JSON messages without any partner."""
+    lag = F.col("avro_micros") - F.col("json_micros")
+    is_new_pair = lag.between(-reach, reach) & (F.col("json_fresh") | F.col("avro_fresh"))
+    neighbours = tiled_join(json.where(F.col("has_partner")), avro, _JOIN_KEY)
     pairs = neighbours.where(is_new_pair).select(
         *("json_partition", "json_offset", "avro_partition", "avro_offset", "uuid"),
-        (F.col("avro_micros") - sent).alias("lag_micros"),
+        lag.alias("lag_micros"),
         F.lit(False).alias("open"),
     )
-
-    # A reach covers the end of its first slot and the start of its last, so two numbers per slot
-    # tell what is covered. Unlike an outer join, this stays small under a flood of Avro resends.
-    covered = avro.groupBy("uuid", "slot").agg(
-        F.min(F.when(F.col("slot") == first_slot, begin)).alias("covered_from"),
-        F.max(F.when(F.col("slot") == last_slot, end)).alias("covered_until"),
-    )
-    has_partner = (sent >= F.col("covered_from")) | (sent <= F.col("covered_until"))
-    alone = json.join(covered, ["uuid", "slot"], "left").where(~has_partner.eqNullSafe(True))
-    unmatched = alone.select(
-        "json_partition", "json_offset", "uuid", (sent + reach >= horizon).alias("open")
+    may_find_one = F.col("json_micros") + reach >= horizon
+    unmatched = json.where(~F.col("has_partner")).select(
+        "json_partition", "json_offset", "uuid", may_find_one.alias("open")
     )
     return pairs.unionByName(unmatched, allowMissingColumns=True)

@@ -1,6 +1,7 @@
 """Starting streams, and writing their micro-batches exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,16 @@ from hitloom.sources.files import Location
 from hitloom.sources.scratch import cached
 from hitloom.sources.tables import Sink
 
-# No job here emits anything in a batch without input.
-_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_SETTINGS = {
+    # No job here emits anything in a batch without input.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # State grows with the number of keys, so it is kept on disk and saved by its changes only.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 # Without its native library, Hadoop starts processes for every local file that the default
 # checkpoint writer creates or renames. A local rename is atomic and local files have checksums.
@@ -50,8 +59,9 @@ class StreamJob:
     def wait(self) -> None:
         """Block until the job ends. If one query fails, stop the others and raise its error."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
 
@@ -65,21 +75,19 @@ def for_each_batch(
     handle: Callable[[DataFrame, str], None],
     schedule: Schedule,
     mode: str = "append",
-    settings: Mapping[str, str] | None = None,
 ) -> StreamJob:
     """Call ``handle(batch, label)`` for every micro-batch. A retried batch has the same label."""
-    spark = stream.sparkSession
-    settings = {**_SETTINGS, **(settings or {})}
+    spark, settings = stream.sparkSession, dict(_SETTINGS)
     if is_local(spark):
         # State is never coalesced, so the default of 200 partitions would swamp one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     if Location(spark, schedule.checkpoint).is_local():
         settings.update(_LOCAL_CHECKPOINT_SETTINGS)
+    started: Future[StreamingQuery] = Future()
 
     def labelled(batch: DataFrame, number: int) -> None:
-        # The id survives restarts, and differs from that of any other checkpoint.
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{number}")
+        # The query's id survives restarts, and differs from that of any other checkpoint.
+        handle(batch, f"{started.result().id}-{number}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(labelled)
     if schedule.every is None:
@@ -88,7 +96,8 @@ def for_each_batch(
         writer = writer.trigger(processingTime=f"{schedule.every} seconds")
     # A query takes its own copy of the settings when it starts.
     with default_settings(spark, settings):
-        return StreamJob(writer.option("checkpointLocation", schedule.checkpoint).start())
+        started.set_result(writer.option("checkpointLocation", schedule.checkpoint).start())
+    return StreamJob(started.result())
 
 
 def with_quarantine(
@@ -110,7 +119,6 @@ def write_batches(
     schedule: Schedule,
     finish: Callable[[DataFrame], DataFrame] | None = None,
     mode: str = "append",
-    settings: Mapping[str, str] | None = None,
 ) -> StreamJob:
     """Write every micro-batch to ``sink`` once, after passing it through ``finish``.
 
@@ -129,7 +137,7 @@ def write_batches(
         else:
             write(batch, label)
 
-    return for_each_batch(stream, handle, schedule, mode, settings)
+    return for_each_batch(stream, handle, schedule, mode)
 
 
 def write_snapshots(

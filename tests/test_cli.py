@@ -34,6 +34,7 @@ def test_from_the_producer_over_the_bridge_to_the_consumers(spark, tmp_path, hit
     hitloom("bridge --topic @json --target @avro --checkpoint @c1")
 
     assert LONG_AGENT in hitloom("leaderboard --topic @avro --checkpoint @c2 --strict")
+    assert LONG_AGENT in hitloom("top-agents --topic @avro --checkpoint @c7 --output @top")
     hitloom("batch-counts --topic @avro --checkpoint @c3 --output @counts --interval 60")
     assert batch_counts(spark, f"{tmp_path}/counts").read().agg({"count": "sum"}).first()[0] == 40
     hitloom("ingest --topic @json --wire-format json --checkpoint @c4 --output @landed")

@@ -146,7 +146,7 @@ def test_sessions_do_not_depend_on_how_requests_were_folded(spark, pause):
     assert_same_rows(merged.drop("session_no"), plain_sessions(visits, pause))
 
 
-@pytest.mark.parametrize(("limit", "fits"), [(39, False), (40, True)])
+@pytest.mark.parametrize(("limit", "fits"), [(199, False), (200, True)])
 def test_a_side_is_broadcast_only_within_its_limit(spark, limit, fits):
     table, five_longs = spark.range(100), spark.range(5)
     assert narrowed_to(table, five_longs, "id", limit).count() == (5 if fits else 100)

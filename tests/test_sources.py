@@ -117,8 +117,9 @@ def test_kafka_is_given_the_right_options():
         "maxRecordsPerPartition": "1000000",
         "maxOffsetsPerTrigger": "500",
     }
-    topic.read(session, datetime.fromtimestamp(7, timezone.utc))
-    assert session.read.format().options.call_args.kwargs["startingTimestamp"] == "7000"
+    topic.read(session, *(datetime.fromtimestamp(at, timezone.utc) for at in (7, 8.0005)))
+    bounds = session.read.format().options.call_args.kwargs
+    assert (bounds["startingTimestamp"], bounds["endingTimestamp"]) == ("7000", "8001")
     topic.send(messages)
     sink = messages.select().write.format().options.call_args.kwargs
     assert sink == {**connection, "topic": "clicks"}

@@ -207,6 +207,19 @@ def test_an_unmatched_message_is_reported_until_its_partner_comes(spark, stage):
     assert run() == [(300_000_000, False)]
 
 
+def test_floods_of_one_uuid_are_matched_exactly(spark, tmp_path):
+    # Two made-up floods that just miss each other, and one message that reaches the first flood.
+    json, avro = to_json(Request()), to_avro(Request())
+    data_dir = write_dataset(
+        tmp_path,
+        json_topic=[message(json, MIDNIGHT + at % 2) for at in range(5_000)],
+        avro_topic=[message(avro, MIDNIGHT + at) for at in [301] + [302] * 3_000],
+    )
+    _, expected = run_sql(data_dir, topics.TOPIC_MATCH_STREAM_SQL)
+    assert Counter(row[-1] for row in expected) == {None: 2_500, 300_000_000: 2_500}
+    assert_same_rows(topics.topic_match_stream(spark, data_dir), expected)
+
+
 def test_a_late_request_joins_two_sessions_even_after_they_closed(spark, stage):
     def after(*seconds):
         requests = [Request(timestamp=MIDNIGHT + at) for at in seconds]
