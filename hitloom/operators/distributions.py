@@ -1,7 +1,7 @@
 """Exact statistics of sorted values, without sorting a group in one task.
 
-Both operators take two steps. A histogram over narrow value ranges, which tasks count before any
-shuffle, shows in which few ranges the answer must lie. Only the rows of those ranges are then
+Both operators take two steps. A histogram over about sqrt(n) value ranges, which tasks count before
+any shuffle, shows in which few ranges the answer must lie. Only the rows of those ranges are then
 sorted, each range by itself, with equal values folded into one row.
 
 The input is read several times, so pass a stored frame. Groups and values must not be null.
@@ -10,15 +10,13 @@ The input is read several times, so pass a stored frame. Groups and values must
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom.operators.joins import broadcast_if_small
+from hitloom.operators.ranges import pick_cuts, with_range
 from hitloom.sources.scratch import checkpointed
 
-_MAX_RANGES = 2**16
-
 Position = Callable[[Column], Column]
 
 
@@ -39,7 +37,7 @@ def order_statistics(
     ``positions`` maps the name of each result column to a function of the group's size. With
     ``weight``, a row stands for that many equal values.
     """
-    ranged = _with_range(rows, value)
+    ranged = with_range(rows, value, pick_cuts(rows, value, math.isqrt))
     size = (F.sum(weight) if weight else F.count("*")).alias("size")
     wanted = {name: position(F.col("n")) for name, position in positions.items()}
 
@@ -65,7 +63,7 @@ def greatest_gap(rows: DataFrame, group: Sequence[str], value: str, is_left: Col
 
     Returns the group, the sizes ``left_n`` and ``right_n``, and the statistic as ``distance``.
     """
-    ranged = _with_range(rows, value)
+    ranged = with_range(rows, value, pick_cuts(rows, value, math.isqrt))
     sizes = F.count_if(is_left).alias("left"), F.count_if(~is_left).alias("right")
 
     def gap(left_passed: Column | int, right_passed: Column | int) -> Column:
@@ -90,23 +88,6 @@ def greatest_gap(rows: DataFrame, group: Sequence[str], value: str, is_left: Col
     return gaps.groupBy(*group, "left_n", "right_n").agg(F.max("gap").alias("distance"))
 
 
-def _with_range(rows: DataFrame, value: str) -> DataFrame:
-    """Add ``range``, which rises with ``value`` and cuts n rows into about sqrt(n) parts.
-
-    As in Spark's own sort, the cuts are values picked at random. They only balance the work:
-    every row lands in a range, and any cuts give the same results.
-    """
-    total = rows.count()
-    fraction = min(math.isqrt(total), _MAX_RANGES) / max(total, 1)
-    # Adding zero turns -0.0 into 0.0, so that no cut can part the two.
-    number = (F.col(value).cast("double") + 0.0).alias("_number")
-    picked = rows.select(number).sample(fraction=fraction, seed=0).collect()
-    cuts = sorted({-math.inf, 0.0, math.inf, *(cut for (cut,) in picked if not math.isnan(cut))})
-    cutter = Bucketizer(splits=cuts, inputCol="_number", outputCol="range", handleInvalid="keep")
-    ranged = cutter.transform(rows.select("*", number))
-    return ranged.select(*rows.columns, F.col("range").cast("int"))
-
-
 def _accumulate(
     histogram: DataFrame, group: Sequence[str], size: str, before: str, total: str
 ) -> DataFrame:

@@ -4,43 +4,87 @@ One address, a gateway for instance, may send a third of all requests, so they a
 one by one. Time is divided into slots as long as the pause. No session can end inside a slot, so a
 client's requests in one slot are first folded into a *span*, in parallel. Only spans are lined up:
 with a pause of 30 minutes at most 48 per client and day, however heavy the traffic.
+
+Wrong clocks can scatter requests over millions of slots. Time is then also cut into *eras*, in each
+of which a client's spans are lined up separately.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom.functions.epochs import bucket_number
+from hitloom.operators.ranges import pick_cuts, with_range
+from hitloom.sources.scratch import stored
 
 PAUSE_SECONDS = 1_800
+SLOTS_PER_ERA = 20_000
 
 
 def to_spans(requests: DataFrame, pause: int, *aggregates: Column) -> DataFrame:
     """Per ``ip`` and slot: ``session_start``, ``session_end``, ``count`` and the ``aggregates``."""
-    timestamp = F.col("timestamp")
-    spans = requests.groupBy("ip", bucket_number(timestamp, pause).alias("_slot")).agg(
-        F.min(timestamp).alias("session_start"),
-        F.max(timestamp).alias("session_end"),
+    spans = requests.groupBy("ip", _slot(pause)).agg(
+        F.min("timestamp").alias("session_start"),
+        F.max("timestamp").alias("session_end"),
         F.count("*").alias("count"),
         *aggregates,
     )
     return spans.drop("_slot")
 
 
-def merge_spans(spans: DataFrame, pause: int, *aggregates: Column) -> DataFrame:
+def era_starts(requests: DataFrame, pause: int, slots_per_era: int = SLOTS_PER_ERA) -> list[float]:
+    """Times that cut the slots in use into eras; none if they all fit into one."""
+    slots = requests.select(_slot(pause)).distinct()
+    return [slot * pause for slot in pick_cuts(slots, "_slot", lambda n: n // slots_per_era)]
+
+
+def merge_spans(
+    spans: DataFrame, pause: int, *aggregates: Column, eras: Sequence[float] = ()
+) -> DataFrame:
     """Join spans that overlap or lie less than ``pause`` apart into sessions.
 
     Returns the columns of a span, the ``aggregates`` over each session's spans, and ``session_no``,
-    which numbers a client's sessions from 1. Sessions can be merged again with further spans.
+    which numbers a client's sessions from 1. Sessions can be merged again with further spans, but
+    with ``eras`` no two spans of a client may overlap.
     """
-    in_order = Window.partitionBy("ip").orderBy("session_start", "session_end")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    silence = F.try_subtract("session_start", F.max("session_end").over(earlier))
-    marked = spans.withColumn("_opens", F.when(silence < pause, 0).otherwise(1))
-    numbered = marked.withColumn("session_no", F.sum("_opens").over(so_far))
+    if eras:
+        ranged = with_range(spans, "session_start", eras)
+        numbered = _count_on_across_eras(stored(_number(ranged, pause, "ip", "range")), pause)
+    else:
+        numbered = _number(spans, pause, "ip")
     return numbered.groupBy("ip", "session_no").agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("count").alias("count"),
         *aggregates,
     )
+
+
+def _slot(pause: int) -> Column:
+    return bucket_number(F.col("timestamp"), pause).alias("_slot")
+
+
+def _number(spans: DataFrame, pause: int, *within: str) -> DataFrame:
+    in_order = Window.partitionBy(*within).orderBy("session_start", "session_end")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    silence = F.try_subtract("session_start", F.max("session_end").over(earlier))
+    marked = spans.withColumn("_opens", F.when(silence < pause, 0).otherwise(1))
+    return marked.withColumn("session_no", F.sum("_opens").over(so_far)).drop("_opens")
+
+
+def _count_on_across_eras(numbered: DataFrame, pause: int) -> DataFrame:
+    """Raise each era's session numbers by the sessions before; one that runs on keeps its own."""
+    eras = numbered.groupBy("ip", "range").agg(
+        F.min("session_start").alias("first"),
+        F.max("session_end").alias("last"),
+        F.max("session_no").alias("sessions"),
+    )
+    in_order = Window.partitionBy("ip").orderBy("range")
+    runs_on = F.try_subtract("first", F.lag("last").over(in_order)) < pause
+    opened = eras.withColumn("opened", F.col("sessions") - F.when(runs_on, 1).otherwise(0))
+    before = F.sum("opened").over(in_order) - F.col("sessions")
+    offsets = opened.select("ip", "range", before.alias("_before"))
+    raised = F.col("session_no") + F.col("_before")
+    return numbered.join(offsets, ["ip", "range"]).withColumn("session_no", raised)

@@ -92,13 +92,13 @@ def plain_vs_salted_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PLAIN_VS_SALTED_DRIFT_SQL = f"""
-SELECT family, field, plain_count, salted_count,
+SELECT family, field, plain_count::BIGINT AS plain_count, salted_count::BIGINT AS salted_count,
        max(abs(plain / plain_count - salted / salted_count)) AS distance
 FROM (SELECT family, field,
-             count(*) FILTER (dataset = 'plain') OVER whole AS plain_count,
-             count(*) FILTER (dataset = 'salted') OVER whole AS salted_count,
-             count(*) FILTER (dataset = 'plain') OVER (whole ORDER BY value) AS plain,
-             count(*) FILTER (dataset = 'salted') OVER (whole ORDER BY value) AS salted
+             sum((dataset = 'plain')::INT) OVER whole AS plain_count,
+             sum((dataset = 'salted')::INT) OVER whole AS salted_count,
+             sum((dataset = 'plain')::INT) OVER (whole ORDER BY value) AS plain,
+             sum((dataset = 'salted')::INT) OVER (whole ORDER BY value) AS salted
       FROM {_FIELD_VALUES} WINDOW whole AS (PARTITION BY family, field))
 WHERE plain_count > 0 AND salted_count > 0 GROUP BY ALL
 """

@@ -9,7 +9,7 @@ from hitloom.operators.dedupe import distinct_requests
 from hitloom.operators.joins import broadcast_if_small
 from hitloom.operators.ranking import top_per_group
 from hitloom.operators.rates import loads_per_second
-from hitloom.operators.sessions import PAUSE_SECONDS, merge_spans, to_spans
+from hitloom.operators.sessions import PAUSE_SECONDS, era_starts, merge_spans, to_spans
 from hitloom.sources.scratch import checkpointed
 
 RATE_LIMIT = 20
@@ -61,6 +61,7 @@ def sessions(requests: DataFrame, pause: int = PAUSE_SECONDS) -> DataFrame:
         F.sum("price_sum").alias("price_sum"),
         F.min_by("entry_origin", "session_start").alias("entry_origin"),
         F.max_by("exit_origin", "session_end").alias("exit_origin"),
+        eras=era_starts(requests, pause),
     )
 
 

@@ -1,10 +1,13 @@
 """Parquet tables with one folder per event day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitloom.sources.files import Location
 from hitloom.sources.tables import Table
 
+_SALTS = 16
+
 
 class DailyTable(Table):
     """A table in which a day can be read, or rewritten, without touching the others.
@@ -26,5 +29,7 @@ class DailyTable(Table):
         return self._scan(list(latest.values()))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-        rows.hint("rebalance", "event_day").write.partitionBy("event_day").parquet(folder)
+        # The salt spreads every day over some tasks, and rebalancing splits a large one further.
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+        balanced = salted.hint("rebalance", "event_day", "_salt").drop("_salt")
+        balanced.write.partitionBy("event_day").parquet(folder)

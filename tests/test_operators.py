@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from hitloom.operators.dedupe import distinct_requests
 from hitloom.operators.distributions import greatest_gap, order_statistics, percentile_position
 from hitloom.operators.joins import broadcast_if_small, narrowed_to, tiled_join
 from hitloom.operators.ranking import number_rows, with_rank, with_running_total
-from hitloom.operators.sessions import merge_spans, to_spans
+from hitloom.operators.sessions import era_starts, merge_spans, to_spans
 from hitloom.reports import clients, prices, topics
 from hitloom.session import default_settings
 from tests.support import (
@@ -146,6 +146,24 @@ def test_sessions_do_not_depend_on_how_requests_were_folded(spark, pause):
     assert_same_rows(merged.drop("session_no"), plain_sessions(visits, pause))
 
 
+@pytest.mark.parametrize("slots_per_era", [1, 10])
+def test_sessions_run_on_across_eras(spark, slots_per_era):
+    draw = random.Random(0)
+    visits = [(draw.choice("aaab"), draw.randrange(-900, 900)) for _ in range(600)]
+    visits += [("b", draw.randrange(-(2**63), 2**63)) for _ in range(50)]
+    ip, timestamp = zip(*visits)
+    requests = frame(spark, ip=ip, timestamp=timestamp)
+
+    eras = era_starts(requests, 7, slots_per_era)
+    assert len(eras) > 10 and not era_starts(requests, 7)
+    expected = [
+        (ip, number, *session[1:])
+        for ip, own in groupby(plain_sessions(visits, 7), key=lambda session: session[0])
+        for number, session in enumerate(own, 1)
+    ]
+    assert_same_rows(merge_spans(to_spans(requests, 7), 7, eras=eras), expected)
+
+
 @pytest.mark.parametrize(("limit", "fits"), [(199, False), (200, True)])
 def test_a_side_is_broadcast_only_within_its_limit(spark, limit, fits):
     table, five_longs = spark.range(100), spark.range(5)
