@@ -85,7 +85,7 @@ def _with_choice(rows: DataFrame, draws: Draws, choices: DataFrame, column: str)
     """Give every row the ``column`` of a uniformly drawn row of ``choices``."""
     numbered = number_rows(choices.select(column), [column], "_choice")
     size = numbered.count()
-    if not size:
+    if not size and not rows.isEmpty():
         raise ValueError(f"there is no usable {column} to draw from")
     drawn = rows.withColumn("_choice", draws.below(column, size) + 1)
     return drawn.join(broadcast_if_small(numbered), "_choice").drop("_choice")

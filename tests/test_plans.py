@@ -33,8 +33,7 @@ def test_plan_equals_its_sql(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", [name for name in PLANS if name != "salted_dataset_export"])
 def test_plan_without_requests_gives_no_rows(spark, tmp_path, name):
-    empty = write_dataset(tmp_path, agent_pool=[(1, "Chrome")], search_words=[(1, "word")])
-    assert rows_of(PLANS[name](spark, empty)) == []
+    assert rows_of(PLANS[name](spark, write_dataset(tmp_path))) == []
 
 
 def test_leaderboard_comes_in_position_order(spark, data_dir):
