@@ -2,12 +2,18 @@ import pytest
 
 from hitloom.cli import main
 from hitloom.sources.csv_files import read_csv_export
-from hitloom.streaming.counts import batch_counts
+from hitloom.streaming.counts import batch_counts, sliding_traffic
+from hitloom.streaming.first_seen import agent_alerts
 from hitloom.streaming.landing import landed_requests
+from hitloom.streaming.leaderboards import browser_board
 from hitloom.streaming.matching import match_table
-from tests.support import Request, write_dataset
+from hitloom.streaming.scoring import scored_records
+from hitloom.streaming.sessions import session_table
+from tests.plain_codecs import to_avro, to_csv
+from tests.support import Request, deliver, message, write_dataset
 
 LONG_AGENT = "Made-up agent " * 9 + "Chrome/1"
+STORED = [Request("a", user_agent=LONG_AGENT), Request("b")]
 
 
 @pytest.fixture
@@ -16,9 +22,10 @@ def hitloom(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr("hitloom.cli.build_session", lambda name: spark)
     write_dataset(
         tmp_path,
-        requests=[Request("a", user_agent=LONG_AGENT), Request("b")],
+        requests=STORED,
         agent_pool=[(1, LONG_AGENT)],
         search_words=[(1, "word")],
+        salted_csv=[(1, "made-up.csv", to_csv(Request())), (2, "made-up.csv", "cut,short")],
     )
 
     def run(line):
@@ -48,6 +55,7 @@ def test_from_the_producer_over_the_bridge_to_the_consumers(spark, tmp_path, hit
 def test_mistakes_are_reported(hitloom, capsys):
     hitloom("publish --requests @requests.parquet --topic @json")
     assert "2 messages are not valid avro" in hitloom("leaderboard --topic @json --checkpoint @c1")
+    assert "2 requests recovered" in hitloom("recover --quarantine @c1/invalid --output @rescued")
     mistakes = {
         "leaderboard --topic @json --checkpoint @c2 --strict": "invalid message (negative_length)",
         "export --requests @agent_pool.parquet --output @csv": "lacks the columns uuid",
@@ -58,6 +66,39 @@ def test_mistakes_are_reported(hitloom, capsys):
         assert complaint in capsys.readouterr().err.splitlines()[-1]
 
 
+@pytest.mark.parametrize(
+    ("line", "table", "rows"),
+    [
+        ("dedupe --topic @t", landed_requests, 2),
+        ("sessions --topic @t", session_table, 1),
+        ("new-agents --topic @t --known @salted_requests.parquet", agent_alerts, 1),
+        ("browser-leaderboard --topic @t", browser_board, 2),
+        ("sliding-traffic --requests @requests.parquet", sliding_traffic, 6),
+    ],
+)
+def test_further_streams(spark, tmp_path, hitloom, line, table, rows):
+    deliver(tmp_path / "t", [message(to_avro(request), request.timestamp) for request in STORED])
+    hitloom(f"{line} --checkpoint @c --output @output")
+    assert table(spark, f"{tmp_path}/output").read().count() == rows
+
+
+def test_loading_and_repairing(hitloom):
+    stored, log = "--requests @requests.parquet", "--topic @t"
+    split = "--output @good --quarantine @bad"
+    assert "1 rows accepted, 1" in hitloom(f"import-csv --records @salted_csv.parquet {split}")
+    assert "0 rows accepted, 2" in hitloom(f"validate {stored} {split}")
+    hitloom(f"generate --rows 3 --agents @agent_pool.parquet {log}")
+    assert "0 messages" in hitloom(f"republish {stored} {log} --target @repairs")
+    assert "2023-11-14" in hitloom(f"daily-counts {stored} {log} --output @daily")
+    assert "none" in hitloom(f"daily-counts {stored} {log} --output @daily")
+
+
+def test_training_and_scoring(spark, tmp_path, hitloom):
+    assert "accuracy" in hitloom("train --requests @requests.parquet --output @m")
+    hitloom("score --records @salted_csv.parquet --model @m/model --checkpoint @c --output @scores")
+    assert scored_records(spark, f"{tmp_path}/scores").read().count() == 1
+
+
 def test_exports(spark, hitloom):
     inputs = "--agents @agent_pool.parquet --words @search_words.parquet"
     folder = hitloom(f"export-salted {inputs} --rows 25 --output @salted").strip()
