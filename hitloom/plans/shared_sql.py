@@ -94,7 +94,9 @@ def json_requests(log: str) -> str:
             array_to_string([coalesce(kind, 'NULL') FOR kind IN json_type(body, [
                 'uuid', 'origin', 'ip', 'userAgent', 'timestamp', 'latitude', 'longitude', 'price'
             ])], ' '),
-            '(VARCHAR ){{3}}(VARCHAR|NULL) U?BIGINT( U?BIGINT| DOUBLE){{3}}'))"""
+            '(VARCHAR ){{3}}(VARCHAR|NULL) U?BIGINT( U?BIGINT| DOUBLE){{3}}')
+          AND NOT regexp_matches(
+              concat(body->>'latitude', body->>'longitude', body->>'price'), '(?i)inf|nan'))"""
 
 
 AVRO_REQUESTS, JSON_REQUESTS = avro_requests(AVRO_LOG), json_requests(JSON_LOG)

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from hitloom.functions.epochs import HOUR, floor_to
 from hitloom.operators.counts import busiest_first, count_by_user_agent
+from hitloom.operators.history import leaders_per_step
+from hitloom.operators.joins import broadcast_if_small
 from hitloom.operators.messages import arrival_seconds, decode_any_format
 from hitloom.operators.ranking import number_rows, top_per_group, with_rank
 from hitloom.sources.scratch import checkpointed
@@ -45,30 +47,19 @@ def leaderboard_across_topics(preferred: DataFrame, other: DataFrame) -> DataFra
 
 
 def leaderboard_history(messages: DataFrame, size: int = 20) -> DataFrame:
-    """The head of the all-time leaderboard after each hour in which decoded ``messages`` arrived.
-
-    Carrying every agent through every hour would cost agents times hours. But counts only grow: an
-    agent that trails ``size`` others in an hour in which it was active keeps trailing them until it
-    is active again. So only ``size`` agents per hour are carried, up to their next active hour.
-    """
+    """The head of the all-time leaderboard after each hour in which decoded ``messages`` came."""
     hour = floor_to(arrival_seconds(), HOUR).alias("hour_start")
     hourly = checkpointed(count_by_user_agent(messages, hour))
-    hours = number_rows(hourly.select("hour_start").distinct(), ["hour_start"], "snapshot")
+    hours = number_rows(hourly.select("hour_start").distinct(), ["hour_start"], "step")
 
-    career = Window.partitionBy("user_agent").orderBy("snapshot")
-    standings = hourly.join(hours, "hour_start").select(
-        "user_agent",
-        "snapshot",
-        F.sum("count").over(career).alias("count"),
-        F.coalesce(F.lead("snapshot").over(career) - 1, F.lit(hours.count())).alias("until"),
-    )
-    contenders = top_per_group(standings, ["snapshot"], busiest_first(), size).select(
-        "user_agent", "count", F.explode(F.sequence("snapshot", "until")).alias("snapshot")
+    career = Window.partitionBy("user_agent").orderBy("step")
+    standings = hourly.join(broadcast_if_small(hours), "hour_start").select(
+        "user_agent", "step", F.sum("count").over(career).alias("count")
     )
-    heads = top_per_group(contenders, ["snapshot"], busiest_first(), size)
+    heads = leaders_per_step(standings, hours.count(), size)
 
-    stayed = F.lag("snapshot").over(career) == F.col("snapshot") - 1
+    stayed = F.lag("step").over(career) == F.col("step") - 1
     moves = heads.withColumn("previous_position", F.when(stayed, F.lag("position").over(career)))
-    return moves.join(hours, "snapshot").select(
+    return moves.join(hours, "step").select(
         "hour_start", "position", "user_agent", "count", "previous_position"
     )

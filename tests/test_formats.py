@@ -172,6 +172,13 @@ def test_csv_agrees_with_a_plain_decoder_on_damaged_records(spark):
     assert_decodes_like(spark, csv, from_csv, list(mutations(originals, pieces, 20_000)))
 
 
+@pytest.mark.parametrize("codec", [avro, json, csv])
+def test_very_long_texts_survive_whole(spark, codec):
+    # The leading quote also sends the JSON payload through the second parse.
+    request = Request(origin="é" * 1_000_000, user_agent='"a\\,\n' * 200_000)
+    assert decoded(spark, codec, encoded(spark, codec, [request])) == [(None, request)]
+
+
 def test_csv_export_has_exact_records(spark, tmp_path):
     folder = export_csv(requests_frame(spark, KNOWN).coalesce(1), str(tmp_path))
     (part,) = Path(folder).glob("part-*")

@@ -61,6 +61,7 @@ def test_search_terms_agree_with_plain_parsing(spark):
     pieces = ["?", "&", "#", "q=", "Q=", "=", "a\n", "+", "%", "%2B", "%C3", "%A9", "%ED%A0", "é"]
     tails = ["".join(parts) for parts in itertools.product(pieces, repeat=4)]
     urls = [start + tail for start in ("", "http://s/?", "http://s/?q=") for tail in tails]
+    urls.append("http://s/?" + "x=1&" * 100_000 + "q=" + "%C3%A9" * 100_000)
     found = frame(spark, url=urls).select(search_term(F.col("url"))).toArrow().column(0).to_pylist()
     assert dict(zip(urls, found)) == {url: plain_search_term(url) for url in urls}
 

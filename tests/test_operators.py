@@ -1,7 +1,7 @@
 """The distributed operators against brute force."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -12,6 +12,7 @@ from hitloom.operators.components import connected_components
 from hitloom.operators.counts import busiest_first
 from hitloom.operators.dedupe import distinct_requests
 from hitloom.operators.distributions import greatest_gap, order_statistics, percentile_position
+from hitloom.operators.history import leaders_per_step
 from hitloom.operators.joins import broadcast_if_small, narrowed_to, tiled_join
 from hitloom.operators.ranking import number_rows, with_rank, with_running_total
 from hitloom.operators.sessions import era_starts, merge_spans, to_spans
@@ -59,6 +60,20 @@ def test_running_totals_carry_over_blocks(spark):
     assert_same_rows(found, [*expected, ("b", 7, 5, 5, 5, 7)])
 
 
+@pytest.mark.parametrize("block", [4, 256])
+def test_idle_agents_keep_their_place_among_the_leaders(spark, block):
+    draw, counts, standings, expected = random.Random(0), Counter(), [], []
+    for step in range(1, 65):
+        arrived = Counter(draw.choices([None, *"abcdefghijklmnop"], k=draw.choice([1, 1, 12])))
+        counts.update(arrived)
+        standings += [(agent, step, counts[agent]) for agent in arrived]
+        order = sorted(counts, key=lambda agent: (-counts[agent], agent or ""))
+        expected += [(agent, step, counts[agent], at) for at, agent in enumerate(order[:3], 1)]
+    agent, step, count = zip(*standings)
+    found = leaders_per_step(frame(spark, user_agent=agent, step=step, count=count), 64, 3, block)
+    assert_same_rows(found, expected)
+
+
 def samples(seed):
     draw = np.random.default_rng(seed)
     return {
