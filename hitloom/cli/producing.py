@@ -73,6 +73,8 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
         stream = stream_parquet(spark, args.requests, REQUEST_SCHEMA)
         schedule = Schedule(args.checkpoint, args.every)
         landing.start_publishing(stream, topic, schedule, args.wire_format).wait()
+    elif args.every is not None:
+        raise ValueError("a job that keeps running needs a checkpoint")
     else:
         requests = read_checked(spark, args.requests, REQUEST_SCHEMA)
         print(publish_requests(requests, topic, args.wire_format))

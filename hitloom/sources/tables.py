@@ -136,7 +136,18 @@ class Table:
         return f"{self._path}/commit={number}"
 
 
-class TotalsTable(Table):
+class _MergedOnRead(Table):
+    """A table whose reads merge its commits. It compacts itself before they become too many."""
+
+    max_commits = 256
+
+    def append(self, rows: DataFrame, label: str | None = None, note: dict | None = None) -> None:
+        super().append(rows, label, note)
+        if len(self.folders()) > self.max_commits:
+            self.compact()
+
+
+class TotalsTable(_MergedOnRead):
     """A table of aggregates, to which a writer appends increments.
 
     An update costs as much as the increment, however large the table is. ``merge`` folds the rows
@@ -154,7 +165,7 @@ class TotalsTable(Table):
         return self._merge(rows) if len(self.folders()) > 1 else rows
 
 
-class KeyedTable(Table):
+class KeyedTable(_MergedOnRead):
     """A table with one row per key, in which an appended row takes the place of an older one.
 
     Keys must not be null, and must be unique within each write.

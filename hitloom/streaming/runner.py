@@ -109,7 +109,11 @@ def with_quarantine(
     """
     if not intake.quarantine:
         return job
-    rejects = for_each_batch(envelopes, intake.set_aside, schedule.part("quarantine"))
+    try:
+        rejects = for_each_batch(envelopes, intake.set_aside, schedule.part("quarantine"))
+    except Exception:
+        job.stop()
+        raise
     return StreamJob(*job.queries, *rejects.queries)
 
 

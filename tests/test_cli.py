@@ -59,6 +59,7 @@ def test_mistakes_are_reported(hitloom, capsys):
     mistakes = {
         "leaderboard --topic @json --checkpoint @c2 --strict": "invalid message (negative_length)",
         "export --requests @agent_pool.parquet --output @csv": "lacks the columns uuid",
+        "publish --requests @requests.parquet --topic @json --every 5": "needs a checkpoint",
     }
     for line, complaint in mistakes.items():
         with pytest.raises(SystemExit, match="1"):

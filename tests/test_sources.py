@@ -74,6 +74,17 @@ def test_tables_merge_their_writes_and_compact_to_the_same_rows(spark, tmp_path)
         assert (len(table.folders()), table.note()) == (1, {"last": 3})
 
 
+def test_a_table_compacts_itself_and_still_knows_what_it_holds(spark, tmp_path):
+    def append(number):
+        table = KeyedTable(spark, str(tmp_path), "key string, amount bigint", ["key"])
+        table.max_commits = 2
+        table.append(frame(spark, key=["a"], amount=[number]), f"batch {number}")
+        assert len(table.folders()) <= 2
+        return rows_of(table.read())
+
+    assert [append(number) for number in (1, 2, 3, 1, 4)] == [[("a", n)] for n in (1, 2, 3, 3, 4)]
+
+
 def test_publishing_appends_at_new_positions(spark, tmp_path):
     topic = FileTopic(f"{tmp_path}/clicks")
     for uuids in ("abcdef", "uvwxyz"):

@@ -274,6 +274,16 @@ def test_a_strict_job_fails_at_an_invalid_message(stage, start):
         stage.run(start, Intake("avro", strict=True))
 
 
+def test_a_job_whose_quarantine_cannot_start_is_not_left_running(spark, stage):
+    stage.deliver_agents(["a"])
+    (stage.folder / "checkpoint").mkdir()
+    (stage.folder / "checkpoint" / "quarantine").write_text("a file where a folder must go")
+    intake, schedule = Intake("avro", stage.quarantine), Schedule(stage.schedule.checkpoint, 60)
+    with pytest.raises(Exception, match="quarantine"):
+        leaderboards.start_agent_leaderboard(stage.stream(), intake, stage.output, schedule)
+    assert not spark.streams.active
+
+
 def test_top_agents_stay_within_their_error_and_their_counters(spark, stage):
     draw, counters, truth = random.Random(0), 20, Counter()
     for frequent in ([], [None] * 300, ["steady"] * 10, ["sudden"] * 250):
