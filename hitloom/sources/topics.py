@@ -17,6 +17,7 @@ from hitloom.session import default_settings
 from hitloom.sources.datasets import stream_parquet
 from hitloom.sources.files import Location
 
+_KAFKA = "kafka"
 _LOG_APPEND_TIME = 1
 # Spark's increasing ids keep the row number within a task in their lower 33 bits.
 _ROWS_PER_TASK = 2**33
@@ -44,7 +45,7 @@ class KafkaTopic:
             options["startingOffsetsByTimestampStrategy"] = "latest"
         if end:
             options["endingTimestamp"] = str(math.ceil(end.timestamp() * 1000))
-        messages = spark.read.format("kafka").options(**options).load().toDF(*ENVELOPE_COLUMNS)
+        messages = spark.read.format(_KAFKA).options(**options).load().toDF(*ENVELOPE_COLUMNS)
         return _arrived_between(messages, start, end)
 
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -52,12 +53,12 @@ class KafkaTopic:
         options = self._source_options()
         if self.messages_per_trigger:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_trigger)
-        return spark.readStream.format("kafka").options(**options).load().toDF(*ENVELOPE_COLUMNS)
+        return spark.readStream.format(_KAFKA).options(**options).load().toDF(*ENVELOPE_COLUMNS)
 
     def send(self, messages: DataFrame) -> None:
         """Append ``key`` and ``value``. The brokers assign positions."""
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
-        messages.select("key", "value").write.format("kafka").options(**options).save()
+        messages.select("key", "value").write.format(_KAFKA).options(**options).save(mode="append")
 
     def _source_options(self) -> dict[str, str]:
         return {

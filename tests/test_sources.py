@@ -121,6 +121,7 @@ def test_kafka_is_given_the_right_options():
     session, messages = MagicMock(), MagicMock()
 
     topic.stream(session)
+    session.readStream.format.assert_called_with("kafka")
     assert session.readStream.format().options.call_args.kwargs == {
         **connection,
         "subscribe": "clicks",
