@@ -1,50 +1,47 @@
 """Connected components by randomised contraction.
 
-In each pass every node moves to whichever of itself and its neighbours has the least hash. The
-graph keeps its components and is expected to lose at least a quarter of its nodes, so chains of any
-length take a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020). Once the remaining edges are counted to be few, one task finishes them.
+In each pass every node moves to the node with the least hash within two steps of it. The graph keeps
+its components and is expected to lose a fixed share of its nodes, so chains of any length take a
+logarithmic number of passes, and a star of any size takes one (Łącki, Mirrokni and Włodarczyk,
+"Connected components at scale via local contractions", 2018). Passes run until no edge is left.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.sources.scratch import stored
-
-FINISH_BELOW_EDGES = 100_000
+from hitloom.operators.joins import salted_lookup
+from hitloom.sources.scratch import stored, temporary_tables
 
 
-def connected_components(edges: DataFrame, finish_below: int = FINISH_BELOW_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected ``edges`` (columns ``a`` and ``b``, not null).
 
     Returns ``node`` and ``label``. Two nodes have the same label exactly if they are connected,
     and a label is one of its component's nodes.
     """
-    moves = []
-    edges = stored(edges.select("a", "b"))
-    while edges.count() > finish_below:
-        move = stored(_move_to_least_hash(edges, salt=len(moves)))
-        edges = stored(_move_edges(edges, move))
-        moves.append(move)
+    with temporary_tables() as store:
+        moves = []
+        edges = store(edges.select("a", "b"))
+        while not edges.isEmpty():
+            moves.append(store(_move_to_least_hash(edges, salt=len(moves))))
+            edges = store(_move_edges(edges, moves[-1]))
 
-    labels = stored(_finish(edges))
-    for move in reversed(moves):
-        onward = labels.toDF("label", "final")
-        followed = move.join(onward, "label", "left")
-        labels = stored(followed.select("node", F.coalesce("final", "label").alias("label")))
-    return labels
+        labels = moves.pop() if moves else edges.toDF("node", "label")
+        for move in reversed(moves):
+            followed = salted_lookup(move, labels.toDF("label", "final"), ["label"], "node")
+            labels = followed.select("node", F.coalesce("final", "label").alias("label"))
+        return stored(labels)
 
 
 def _move_to_least_hash(edges: DataFrame, salt: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(salt), node)
+    def best(offers: DataFrame) -> DataFrame:
+        priority = F.xxhash64(F.lit(salt), "label")
+        to_both_ends = offers.select(F.explode(F.array("a", "b")).alias("node"), "label")
+        return to_both_ends.groupBy("node").agg(F.min_by("label", priority).alias("label"))
 
-    better_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("label"))
-    return offers.groupBy("node").agg(F.min_by("label", priority("label")).alias("label"))
+    arcs = edges.union(edges.select("b", "a"))
+    within_one_step = best(arcs.withColumn("label", F.col("a")))
+    return best(salted_lookup(arcs, within_one_step.toDF("a", "label"), ["a"], spread_by="b"))
 
 
 def _move_edges(edges: DataFrame, move: DataFrame) -> DataFrame:
@@ -52,25 +49,3 @@ def _move_edges(edges: DataFrame, move: DataFrame) -> DataFrame:
     moved = edges.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     return moved.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct()
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            kind = batch.schema.field("a").type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                least, greatest = sorted((root(a), root(b)))
-                parent[greatest] = least
-        if parent:
-            columns = [pa.array(list(nodes), kind) for nodes in (parent, map(root, parent))]
-            yield pa.record_batch(columns, names=["node", "label"])
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("node", "label").schema)

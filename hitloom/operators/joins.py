@@ -7,8 +7,9 @@ read more than once, so they should be cached, checkpointed or stored.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hitloom.sources.scratch import checkpointed
 
@@ -17,16 +18,44 @@ TILE_ROWS = 2_000
 
 # What a row costs in a hash table beyond its fields.
 _ROW_OVERHEAD_BYTES = 32
+_SLOT_BYTES = 8
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark flat ``rows`` for broadcast if they fit into ``limit`` bytes.
+    """Mark ``rows`` for broadcast if they fit into ``limit`` bytes.
 
     Beyond the limit they come back unmarked, for an ordinary shuffle join.
     """
     return F.broadcast(rows) if _size_in_bytes(rows) <= limit else rows
 
 
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    limit: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """As ``salted_lookup``, but ``rows`` stay in place if the table fits into ``limit`` bytes."""
+    if _size_in_bytes(table) <= limit:
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_lookup(rows, table, keys, spread_by)
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str
+) -> DataFrame:
+    """A left join with a ``table`` of one row per key, which spreads a hot key over all tasks.
+
+    ``spread_by`` must vary among the rows of a key. It salts them, and a row of the table is copied
+    only to the salts that ask for it.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    answers = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(answers, [*keys, "_salt"], "left").drop("_salt")
+
+
 def narrowed_to(
     table: DataFrame, increment: DataFrame, key: str, limit: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:
@@ -72,7 +101,21 @@ def tiled_join(
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    texts = (F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary"))
-    fixed = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
-    row_bytes = sum((F.coalesce(size, F.lit(0)) for size in texts), fixed)
+    row_bytes = _ROW_OVERHEAD_BYTES + _content_bytes(F.struct(*rows.columns), rows.schema)
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _content_bytes(value: Column, kind: T.DataType) -> Column:
+    """What a value takes beyond the slot that every field and element has."""
+    size = F.lit(0).cast("bigint")
+    if isinstance(kind, T.StringType | T.BinaryType):
+        size = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        for field in kind:
+            size += _SLOT_BYTES + _content_bytes(value[field.name], field.dataType)
+    elif isinstance(kind, T.ArrayType):
+        element = kind.elementType
+        size = F.aggregate(
+            value, size, lambda total, item: total + _SLOT_BYTES + _content_bytes(item, element)
+        )
+    return F.coalesce(size, F.lit(0))

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from hitloom.functions.epochs import BATCH_SECONDS, DAY, bucket_number
 from hitloom.operators.components import connected_components
 from hitloom.operators.dedupe import distinct_requests
-from hitloom.operators.joins import broadcast_if_small
+from hitloom.operators.joins import salted_lookup
 from hitloom.operators.ranking import top_per_group
 from hitloom.operators.rates import loads_per_second
 from hitloom.operators.sessions import PAUSE_SECONDS, era_starts, merge_spans, to_spans
-from hitloom.sources.scratch import checkpointed
 
 RATE_LIMIT = 20
 RARE_AGENT_IPS = 5
@@ -102,7 +101,7 @@ def linked_groups(requests: DataFrame, max_ips: int = RARE_AGENT_IPS) -> DataFra
 
     members = connected_components(links).withColumnRenamed("node", "ip")
     groups = members.groupBy("label").agg(F.min("ip").alias("least"), F.count("*").alias("size"))
-    linked = members.join(broadcast_if_small(checkpointed(groups)), "label")
+    linked = salted_lookup(members, groups, ["label"], spread_by="ip")
     everyone = addressed.select("ip").distinct()
     return everyone.join(linked, "ip", "left").select(
         "ip",

@@ -7,6 +7,7 @@ from hitloom.functions.browsers import browser_family
 from hitloom.functions.geo import grid_cell, on_the_map
 from hitloom.operators.components import connected_components
 from hitloom.operators.dedupe import distinct_requests
+from hitloom.operators.joins import salted_lookup
 from hitloom.sources.scratch import checkpointed
 
 _CELL = ("cell_lat", "cell_lon")
@@ -45,7 +46,7 @@ def hotspot_regions(requests: DataFrame, cells_per_degree: int = 4, busy: int =
         cells.select(F.col("node").alias("b")), "b", "left_semi"
     )
     labelled = cells.join(connected_components(touching), "node", "left").select(
-        *_CELL, "count", F.coalesce("label", "node").alias("region")
+        *_CELL, "count", "node", F.coalesce("label", "node").alias("region")
     )
     regions = labelled.groupBy("region").agg(
         F.min(F.struct(*_CELL))["cell_lat"].alias("region_lat"),
@@ -53,4 +54,4 @@ def hotspot_regions(requests: DataFrame, cells_per_degree: int = 4, busy: int =
         F.count("*").alias("region_cells"),
         F.sum("count").alias("region_count"),
     )
-    return labelled.join(regions, "region").drop("region")
+    return salted_lookup(labelled, regions, ["region"], spread_by="node").drop("region", "node")

@@ -20,6 +20,10 @@ class Location:
     def is_local(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 
+    def uri(self) -> str:
+        """The path with its file system's scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if the folder does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries())
@@ -28,11 +32,11 @@ class Location:
         """The number of names in this folder."""
         return len(self._entries())
 
-    def create(self, text: str = "") -> None:
+    def create(self, content: str | bytes = "") -> None:
         """Write a new file, and fail if it exists."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.session import default_settings, is_local
 from hitloom.sources.datasets import write_parquet
+from hitloom.sources.files import Location
+
+Store = Callable[[DataFrame], DataFrame]
 
 _SETTING = "spark.checkpoint.dir"
 _COMPRESS_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
@@ -34,6 +37,22 @@ def stored(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+@contextmanager
+def temporary_tables() -> Iterator[Store]:
+    """A function like ``stored``, whose tables are removed when the block ends."""
+    made = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        made.append(Location(rows.sparkSession, scratch_folder(rows.sparkSession, "rows")))
+        return write_parquet(rows, made[-1].path)
+
+    try:
+        yield store
+    finally:
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block. Lost parts are recomputed."""

@@ -13,7 +13,7 @@ from hitloom.operators.counts import busiest_first
 from hitloom.operators.dedupe import distinct_requests
 from hitloom.operators.distributions import greatest_gap, order_statistics, percentile_position
 from hitloom.operators.history import leaders_per_step
-from hitloom.operators.joins import broadcast_if_small, narrowed_to, tiled_join
+from hitloom.operators.joins import broadcast_if_small, lookup, narrowed_to, tiled_join
 from hitloom.operators.ranking import number_rows, with_rank, with_running_total
 from hitloom.operators.sessions import era_starts, merge_spans, to_spans
 from hitloom.reports import clients, prices, topics
@@ -120,22 +120,32 @@ def test_greatest_gap_is_exact(spark):
     assert_same_rows(greatest_gap(rows, ["group"], "value", F.col("is_left")), expected)
 
 
-@pytest.mark.parametrize("finish_below", [0, 100, 10_000])
-def test_components_of_chains_stars_and_cycles(spark, finish_below):
-    nodes = random.Random(0).sample(range(10_000), 700)
-    parts = nodes[:400], nodes[400:600], nodes[600:697], nodes[697:699], nodes[699:]
+def test_components_of_a_long_chain_a_giant_star_and_cycles(spark):
+    nodes = random.Random(0).sample(range(100_000), 9_000)
+    parts = nodes[:3_000], nodes[3_000:8_900], nodes[8_900:8_997], nodes[-3:-1], nodes[-1:]
     chain, star, cycle, pair, loop = parts
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star[1:])]
     edges += [*zip(cycle, cycle[1:] + cycle[:1]), pair, pair[::-1], loop * 2]
     a, b = zip(*edges)
 
     found = defaultdict(list)
-    for node, label in connected_components(frame(spark, a=a, b=b), finish_below).collect():
+    for node, label in connected_components(frame(spark, a=a, b=b)).collect():
         found[label].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, parts))
     assert all(label in members for label, members in found.items())
 
 
+@pytest.mark.parametrize("limit", [0, 2**20])
+def test_a_lookup_gives_the_same_rows_broadcast_or_salted(spark, limit):
+    keys = ["hot"] * 300 + ["rare", "unknown", None]
+    rows = frame(spark, key=keys, number=range(len(keys)))
+    table = frame(spark, key=["hot", "rare", "unused"], values=[[1, 2], [], None])
+    answers = {"hot": [1, 2], "rare": []}
+    found = lookup(rows, table, ["key"], "number", limit)
+    assert ("_salt" in physical_plan(found)) == (limit == 0)
+    assert_same_rows(found, [(key, at, answers.get(key)) for at, key in enumerate(keys)])
+
+
 def plain_sessions(visits, pause):
     """The sessions of (ip, timestamp) pairs, as (ip, start, end, count)."""
     sessions = []
