@@ -96,6 +96,7 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np
 
 class _Match(NamedTuple):
     weight: float
+    votes: int
     label: str
     start: int
     end: int
@@ -167,14 +168,15 @@ class _IndexedTemplate:
         if not len(starts):
             return
 
-        owners, starts = np.unique([owners, starts], axis=1)
+        (owners, starts), votes = np.unique([owners, starts], axis=1, return_counts=True)
         missed = np.zeros(len(starts))
         for offset, (term, weight) in enumerate(zip(self.terms, self.weights)):
             missed += weight * ~in_place(postings.of_term(term), offset)
         total = self.weights.sum()
-        for owner, start, score in zip(owners, starts - bounds[owners], 1 - missed / total):
-            if score >= self.min_score:
-                yield owner, _Match(score * total, self.label, start, start + len(self.terms), score)
+        for at in np.flatnonzero(1 - missed / total >= self.min_score):
+            start, found = starts[at] - bounds[owners[at]], total - missed[at]
+            end = start + len(self.terms)
+            yield owners[at], _Match(found, votes[at], self.label, start, end, found / total)
 
 
 @dataclass(frozen=True)
