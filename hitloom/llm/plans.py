@@ -1,18 +1,13 @@
 """Ready-made plans: each applies one operator to a whole corpus, with its settings for production.
 
-A corpus is a folder with ``documents.parquet`` and ``labels.parquet``. Where SQL can state a result,
-a DuckDB statement stands beside the plan, and the tests compare the two.
+A corpus is a folder with ``documents.parquet`` and ``labels.parquet``. Where SQL can state a
+result, a DuckDB statement stands beside the plan, and the tests compare the two.
 """
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.llm import exact_dedup, jaccard_join, quality, substring_dedup, token_records
-from hitloom.llm.batches import batch_column, from_lists
 from hitloom.llm.corpus import read_documents, read_labels
 from hitloom.llm.licenses import scan_licenses
 from hitloom.llm.mixing import ANY, Recipe, mix
@@ -96,20 +91,14 @@ def token_record_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path, encoder = scratch_folder(spark, "tokens"), LibraryEncoder(default_tokenizer_file())
     docs = read_documents(spark, data_dir)
     token_records.write_token_records(docs, path, encoder, END_OF_DOCUMENT)
-    return token_records.read_token_records(spark, path).select(
+    return token_records.read_token_records(spark, path, packed=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        batch_column(_crc32_of_ids, "token_ids", "bigint").alias("ids_crc32"),
+        (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 
-def _crc32_of_ids(lists: pa.Array) -> pa.Array:
-    ids, bounds = from_lists(lists)
-    ids = ids.astype("<u4")
-    return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)], pa.int64())
-
-
 def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for each document and epoch in the training recipe's mixture, with words as tokens."""
     docs = read_documents(spark, data_dir)

@@ -21,7 +21,7 @@ import struct
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +31,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitloom.llm import framing
-from hitloom.llm.batches import bounds_of, from_lists, pieces, to_lists
-from hitloom.llm.tokenization import PIECE_BYTES, ChunkEncoder
+from hitloom.llm.batches import PIECE_BYTES, bounds_of, from_lists, pieces, to_lists
+from hitloom.llm.tokenization import ChunkEncoder
 from hitloom.shipping import ship_package
 from hitloom.sources.files import Location
 from hitloom.sources.scratch import temporary_tables
 
+_Batches = Iterator[pa.RecordBatch]
+
 _PAYLOAD_HEAD = struct.Struct("<qHH")
 _INDEX_SCHEMA = (
     "doc_id bigint, shard string, offset bigint, length bigint, n_tokens bigint, start bigint"
 )
-_RECORD_SCHEMA = "doc_id bigint, start bigint, token_ids array<int>"
 
 
 def write_token_records(docs: DataFrame, path: str, encoder: ChunkEncoder, end_id: int) -> None:
@@ -73,24 +74,29 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_INDEX_SCHEMA).parquet(f"{path}/index")
 
 
-def read_token_records(spark: SparkSession, path: str) -> DataFrame:
+def read_token_records(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
     """``doc_id``, ``start`` and ``token_ids`` of every record, from a scan of each shard.
 
-    A shard that is damaged or has lost records fails the job.
+    The ids are an array, or if ``packed`` the bytes of little-endian 32-bit integers, which are far
+    cheaper to move. A shard that is damaged or has lost records fails the job.
     """
-    ship_package(spark)
     shards = read_index(spark, path).groupBy("shard")
     extents = shards.agg(F.min("start").alias("start"), F.sum("length").alias("size"))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    scan = partial(_scan_shards, _records_uri(spark, path))
-    return extents.repartitionByRange(tasks, "shard").mapInArrow(scan, _RECORD_SCHEMA)
+    return _read(extents.repartitionByRange(tasks, "shard"), _scan_shards, path, packed)
 
 
-def read_shuffled(spark: SparkSession, path: str, seed: int) -> DataFrame:
+def read_shuffled(spark: SparkSession, path: str, seed: int, packed: bool = False) -> DataFrame:
     """The same rows in a random order that ``seed`` fixes. Only the index is sorted."""
-    ship_package(spark)
     index = read_index(spark, path).orderBy(F.xxhash64(F.lit(seed), "start"))
-    return index.mapInArrow(partial(_fetch, _records_uri(spark, path)), _RECORD_SCHEMA)
+    return _read(index, _fetch, path, packed)
+
+
+def _read(wanted: DataFrame, reader: Callable, path: str, packed: bool) -> DataFrame:
+    ship_package(wanted.sparkSession)
+    schema = f"doc_id bigint, start bigint, token_ids {'binary' if packed else 'array<int>'}"
+    uri = _records_uri(wanted.sparkSession, path)
+    return wanted.mapInArrow(partial(reader, uri, packed), schema)
 
 
 def _records_uri(spark: SparkSession, path: str) -> str:
@@ -98,8 +104,8 @@ def _records_uri(spark: SparkSession, path: str) -> str:
 
 
 def _write_shard(
-    uri: str, encode: Callable, end_id: int, id_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    uri: str, encode: Callable, end_id: int, id_bytes: int, batches: _Batches
+) -> _Batches:
     """Write a partition, and yield its index entries with ``start`` counted within the shard."""
     if (first := next(batches, None)) is None:
         return
@@ -110,7 +116,7 @@ def _write_shard(
 
     offset = start = 0
     with files.open_output_stream(unfinished) as stream:
-        for piece in (part for batch in chain([first], batches) for part in pieces(batch, PIECE_BYTES)):
+        for piece in chain.from_iterable(map(pieces, chain([first], batches))):
             ids, bounds = from_lists(encode(piece["text"]))
             ids = np.insert(ids, bounds[1:], end_id).astype(f"<u{id_bytes}")
             bounds += np.arange(len(bounds))
@@ -132,7 +138,7 @@ def _write_shard(
     files.move(unfinished, f"{folder}/{shard}")
 
 
-def _scan_shards(uri: str, extents: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan_shards(uri: str, packed: bool, extents: _Batches) -> _Batches:
     files, folder = FileSystem.from_uri(uri)
     for extent in chain.from_iterable(batch.to_pylist() for batch in extents):
         name, start = f"{folder}/{extent['shard']}", extent["start"]
@@ -140,13 +146,12 @@ def _scan_shards(uri: str, extents: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             raise framing.CorruptRecord(f"{name} does not have the size that the index states")
         with files.open_input_stream(name, buffer_size=PIECE_BYTES) as stream:
             for frames in _in_pieces(framing.split_frames(stream)):
-                doc_ids, ids = _from_frames(frames)
-                bounds = start + ids.offsets.to_numpy().astype(np.int64)
-                yield pa.record_batch({"doc_id": doc_ids, "start": bounds[:-1], "token_ids": ids})
-                start = bounds[-1]
+                doc_ids, sequences = _from_frames(frames)
+                *starts, start = start + bounds_of(list(map(len, sequences)))
+                yield _to_rows(doc_ids, starts, sequences, packed)
 
 
-def _fetch(uri: str, index: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fetch(uri: str, packed: bool, index: _Batches) -> _Batches:
     files, folder = FileSystem.from_uri(uri)
 
     def read(entry: dict) -> bytes:
@@ -154,11 +159,10 @@ def _fetch(uri: str, index: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             return shard.read_at(entry["length"], entry["offset"])
 
     for entries in index:
-        starts = entries["start"]
+        starts = iter(entries["start"].to_pylist())
         for frames in _in_pieces(map(read, entries.to_pylist())):
-            doc_ids, ids = _from_frames(frames)
-            yield pa.record_batch({"doc_id": doc_ids, "start": starts[: len(ids)], "token_ids": ids})
-            starts = starts[len(ids) :]
+            doc_ids, sequences = _from_frames(frames)
+            yield _to_rows(doc_ids, list(islice(starts, len(frames))), sequences, packed)
 
 
 def _in_pieces(frames: Iterable[bytes]) -> Iterator[list[bytes]]:
@@ -179,11 +183,19 @@ def _to_payloads(doc_ids: list[int | None], ids: np.ndarray, bounds: np.ndarray)
     ]
 
 
-def _from_frames(frames: list[bytes]) -> tuple[pa.Array, pa.Array]:
+def _from_frames(frames: list[bytes]) -> tuple[list[int | None], list[np.ndarray]]:
     doc_ids, sequences = [], []
     for payload in framing.unframe(frames):
         doc_id, has_id, id_bytes = _PAYLOAD_HEAD.unpack_from(payload)
         doc_ids.append(doc_id if has_id else None)
         sequences.append(np.frombuffer(payload, f"<u{id_bytes}", offset=_PAYLOAD_HEAD.size))
-    ids = np.concatenate(sequences).astype(np.int32)
-    return pa.array(doc_ids, pa.int64()), to_lists(ids, bounds_of(list(map(len, sequences))))
+    return doc_ids, sequences
+
+
+def _to_rows(doc_ids: list, starts: list, sequences: list, packed: bool) -> pa.RecordBatch:
+    if packed:
+        ids = pa.array([sequence.astype("<u4").tobytes() for sequence in sequences])
+    else:
+        ids = to_lists(np.concatenate(sequences).astype("i4"), bounds_of(list(map(len, sequences))))
+    columns = [pa.array(doc_ids, pa.int64()), pa.array(starts, pa.int64()), ids]
+    return pa.record_batch(columns, names=["doc_id", "start", "token_ids"])
