@@ -1,20 +1,20 @@
 """Encoding texts to token ids and back, for BPE vocabularies that mark the ends of words.
 
 Such a tokenizer drops white space and never lets a token span it. A text can therefore be cut into
-*chunks* that are encoded on their own, and as most chunks recur, each worker encodes them only once.
+*chunks* that are encoded on their own, and as most chunks recur, each worker encodes them only
+once. It recognizes them by a 64-bit hash.
 
-A null text has no tokens, and a null list of ids decodes to the empty text. The spelling of a special
-token in a text becomes that token, and decoding keeps it. Ill-formed UTF-8 is read as U+FFFD.
+A null text has no tokens, and a null list of ids decodes to the empty text. The spelling of a
+special token in a text becomes that token, and decoding keeps it. Ill-formed UTF-8 is read as
+U+FFFD.
 """
 
 import json
 import os
 import re
-import string
-from array import array
 from collections.abc import Callable
-from functools import cached_property, partial
-from itertools import pairwise
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,14 +25,8 @@ from tokenizers import Tokenizer
 
 from hitloom.llm.batches import batch_column, bounds_of, from_lists, to_lists
 from hitloom.llm.bpe_automaton import TokenAutomaton
-from hitloom.llm.words import WHITE_SPACE, Texts
-
-# Larger pieces than usual repeat more of their chunks, which saves visits to the cache.
-PIECE_BYTES = 2**21
-
-_CACHE_ENTRIES = 2**20
-_CACHED_CHUNK_BYTES = 48
-_CHUNKS_AT_ONCE = 8_192
+from hitloom.llm.chunk_cache import SLOTS, ChunkCache, Encoded
+from hitloom.llm.words import WHITE_SPACE, Texts, Words
 
 # The normalizer and the word pattern under which cutting into chunks changes nothing.
 _NORMALIZERS = [
@@ -46,108 +40,94 @@ _TRAILING_MARKS = b'.,;:!?")#$%&*'
 
 
 class ChunkEncoder:
-    """A function from a batch of texts to lists of ids. Subclasses encode the unseen chunks."""
+    """A function from a batch of texts to lists of ids.
+
+    It normalizes and splits the unseen chunks as the tokenizer says. Subclasses encode the words.
+    """
 
-    def __init__(self, tokenizer_file: str):
-        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._cache: dict[bytes, bytes] = {}
-        self.n_tokens = len(_labels(_parse(self._definition)))
+    def __init__(self, tokenizer_file: str, cache_slots: int = SLOTS):
+        definition, library = _read_definition(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+        self.n_tokens = library.get_vocab_size()
+        self._cache = ChunkCache(cache_slots)
+        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        longest_first = sorted(self._special, key=len, reverse=True)
+        self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._prepare(definition["model"], library)
 
     def __call__(self, batch: pa.Array) -> pa.Array:
         texts = Texts.of(batch)
-        after_letter = texts.holds(string.ascii_letters.encode())[:-1]
-        words = texts.split(cuts=np.flatnonzero(after_letter & texts.holds(_TRAILING_MARKS)[1:]) + 1)
-        layout = bounds_of(words.lengths), texts.data.translate(None, WHITE_SPACE)
-        buffers = [None, *map(pa.py_buffer, layout)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(words), buffers).dictionary_encode()
-
-        known = pa.array(self._look_up(chunks.dictionary.to_pylist()), pa.large_binary())
-        packed = Texts.of(known.take(chunks.indices))
-        return to_lists(np.frombuffer(packed.data, np.int32), packed.bounds[words.bounds] // 4)
+        marks = np.flatnonzero(texts.holds(_TRAILING_MARKS))
+        before = np.frombuffer(texts.data, "S1")[marks - 1]
+        chunks = texts.split(cuts=marks[np.strings.isalpha(before)])
+        ids, bounds = self._cache.look_up(chunks.hashes, partial(self._encode_chunks, chunks))
+        return to_lists(ids, bounds[chunks.bounds])
 
     def shared(self) -> Callable[[pa.Array], pa.Array]:
-        """This function as a broadcast, so that all tasks of a worker use one copy and its cache."""
+        """This function as a broadcast, so that a worker's tasks use one copy and its cache."""
         copy = SparkSession.active().sparkContext.broadcast(self)
         return lambda texts: copy.value(texts)
 
-    def _encode(self, chunks: list[str]) -> list[bytes]:
-        """The ids of each chunk, packed as 32-bit integers."""
+    def _prepare(self, model: dict, library: Tokenizer) -> None:
         raise NotImplementedError
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        cache = self._cache
-        found = list(map(cache.get, chunks))
-        unseen = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(unseen), _CHUNKS_AT_ONCE):
-            some = unseen[first : first + _CHUNKS_AT_ONCE]
-            encoded = self._encode([chunks[at].decode(errors="replace") for at in some])
-            for at, ids in zip(some, encoded):
-                found[at] = ids
-                if len(chunks[at]) <= _CACHED_CHUNK_BYTES:
-                    cache[chunks[at]] = ids
-        if len(cache) > _CACHE_ENTRIES:
-            # Frequent chunks turn up early, so the latest ones make room.
-            while len(cache) > _CACHE_ENTRIES * 3 // 4:
-                cache.popitem()
-        return found
+    def _encode_words(self, words: list[str]) -> Encoded:
+        raise NotImplementedError
 
+    def _encode_chunks(self, chunks: Words, chosen: np.ndarray) -> Encoded:
+        spans = zip(chunks.starts[chosen].tolist(), chunks.lengths[chosen].tolist())
+        words = [self._split(chunks.data[start : start + length]) for start, length in spans]
+        ids, bounds = self._encode_words(list(chain.from_iterable(words)))
+        return ids, bounds[bounds_of(list(map(len, words)))]
 
-class AutomatonEncoder(ChunkEncoder):
-    """Encodes by a ``TokenAutomaton``. The tokenizers library only normalizes and splits words."""
+    def _split(self, chunk: bytes) -> list[str]:
+        """A chunk's special tokens, and its words in the vocabulary's spelling of bytes."""
+        if chunk.isalpha():
+            return [chunk.lower().decode()]
+        words = []
+        for part in self._around_special.split(chunk.decode(errors="replace")):
+            if part in self._special:
+                words.append(part)
+            else:
+                found = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part))
+                words += [word for word, _ in found]
+        return words
+
+    def _each_word(self, words: list[str], to_ids: Callable[[str], list[int]]) -> Encoded:
+        """Apply ``to_ids`` to all words but the special tokens, which stand for themselves."""
+        ids, bounds, special = [], [0], self._special
+        for word in words:
+            ids += [special[word]] if word in special else to_ids(word)
+            bounds.append(len(ids))
+        return np.array(ids, np.int64), np.array(bounds)
 
-    def __init__(self, tokenizer_file: str):
-        super().__init__(tokenizer_file)
-        library, definition = Tokenizer.from_str(self._definition), json.loads(self._definition)
-        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
-        self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-        model = definition["model"]
+class AutomatonEncoder(ChunkEncoder):
+    """Encodes words by a ``TokenAutomaton``."""
+
+    def _prepare(self, model: dict, library: Tokenizer) -> None:
         ids, suffix = model["vocab"], model["end_of_word_suffix"]
         self._inner = {letter: token for letter, token in ids.items() if len(letter) == 1}
         self._final = {letter: ids[letter + suffix] for letter in self._inner}
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]]
         self._automaton = TokenAutomaton.compile(self.n_tokens, merges)
 
-    def _encode(self, chunks: list[str]) -> list[bytes]:
-        symbols, word_bounds, chunk_bounds = [], [0], [0]
-        for chunk in chunks:
-            for word in self._spell_words(chunk):
-                symbols += word
-                word_bounds.append(len(symbols))
-            chunk_bounds.append(len(word_bounds) - 1)
-        tokens, bounds = self._automaton.encode(np.array(symbols, np.int64), np.array(word_bounds))
-        packed = tokens.astype(np.int32).tobytes()
-        return [packed[start:end] for start, end in pairwise((4 * bounds[chunk_bounds]).tolist())]
-
-    def _spell_words(self, chunk: str) -> list[list[int]]:
-        """The words of a chunk in base tokens; a special token is a word by itself."""
-        words = []
-        for part in self._around_special.split(chunk):
-            if part in self._special:
-                words.append([self._special[part]])
-                continue
-            for word, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(part)):
-                words.append([*map(self._inner.get, word[:-1]), self._final[word[-1]]])
-        return words
+    def _encode_words(self, words: list[str]) -> Encoded:
+        def in_base_tokens(word: str) -> list[int]:
+            return [*map(self._inner.get, word[:-1]), self._final[word[-1]]]
+
+        return self._automaton.encode(*self._each_word(words, in_base_tokens))
 
 
 class LibraryEncoder(ChunkEncoder):
-    """Encodes by the tokenizers library."""
+    """Encodes words by the model of the tokenizers library."""
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark has given this task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def _prepare(self, model: dict, library: Tokenizer) -> None:
+        self._model = library.model
 
-    def _encode(self, chunks: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+    def _encode_words(self, words: list[str]) -> Encoded:
+        tokenize = self._model.tokenize
+        return self._each_word(words, lambda word: [token.id for token in tokenize(word)])
 
 
 def default_tokenizer_file() -> str:
@@ -157,12 +137,12 @@ def default_tokenizer_file() -> str:
 
 def encode(text: Column | str, encoder: ChunkEncoder) -> Column:
     """The ids of each whole text, without truncation, padding or added special tokens."""
-    return batch_column(encoder.shared(), text, "array<int>", PIECE_BYTES)
+    return batch_column(encoder.shared(), text, "array<int>")
 
 
 def decode(ids: Column | str, tokenizer_file: str) -> Column:
     """The labels of the arcs that ``ids`` take, joined by spaces. Unknown ids are passed over."""
-    labels = pa.array(_labels(_parse(Path(tokenizer_file).read_text(encoding="utf-8"))))
+    labels = pa.array(_labels(_read_definition(tokenizer_file)))
     return batch_column(partial(_emit_labels, labels), ids, "string")
 
 
@@ -172,8 +152,8 @@ def _emit_labels(labels: pa.Array, lists: pa.Array) -> pa.Array:
     return pc.binary_join(to_lists(labels.take(ids[known]), bounds_of(known)[bounds]), " ")
 
 
-def _parse(text: str) -> dict:
-    definition = json.loads(text)
+def _read_definition(tokenizer_file: str) -> dict:
+    definition = json.loads(Path(tokenizer_file).read_bytes())
     splitters = (definition["pre_tokenizer"] or {}).get("pretokenizers", [{}])
     special = "".join(token["content"] for token in definition["added_tokens"]).encode()
     if not (

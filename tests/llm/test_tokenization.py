@@ -77,9 +77,9 @@ def test_any_text_encodes_as_in_the_library(encoder, library, texts):
     assert encoder(pa.array(texts)).to_pylist() == library_ids(library, texts)
 
 
-def test_a_full_cache_changes_nothing(encoder, library, monkeypatch):
-    monkeypatch.setattr(tokenization, "_CACHE_ENTRIES", 50)
-    for texts in ([prose(80, 0)], [prose(200, 0)], [prose(200, 0)]):
+def test_a_full_cache_changes_nothing(library):
+    encoder = LibraryEncoder(default_tokenizer_file(), cache_slots=128)
+    for texts in ([prose(size, size % 4)] for size in [*range(40), 500, 3]):
         assert encoder(pa.array(texts)).to_pylist() == library_ids(library, texts)
 
 
