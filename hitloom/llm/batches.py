@@ -1,4 +1,4 @@
-"""Running NumPy code over Spark columns in pieces of bounded size, and helpers for ragged arrays."""
+"""Running NumPy code over columns in pieces of bounded size, and helpers for ragged arrays."""
 
 from collections.abc import Callable, Iterator
 

@@ -85,8 +85,9 @@ def to_fragments(seeds: Iterable[tuple[int, int]], max_step: int) -> list[Fragme
 def score_chains(fragments: Sequence[Fragment], seed_words: int) -> list[tuple[float, int]]:
     """For each fragment, in order of start, the best chain's score and previous fragment, or -1.
 
-    The cost of a gap is a sum of one term for each of its ends. So the best predecessor is a maximum
-    over the fragments that end earlier in both texts: by a sweep in one, and by the tree in the other.
+    The cost of a gap is a sum of one term for each of its ends. So the best predecessor is a
+    maximum over the fragments that end earlier in both texts: by a sweep in one, and by the tree in
+    the other.
     """
     source_ends = sorted(fragment.source_last for fragment in fragments)
     waiting = deque(sorted(enumerate(fragments), key=lambda numbered: numbered[1].last))
@@ -140,7 +141,7 @@ def align(
             *_, row = _edit_rows(words[last.end : start], source[last.source_end : source_start])
             if row[-1] <= _MAX_GAP_EDITS:
                 opening = found.pop()._replace(edits=last.edits + row[-1])
-        edits = opening.edits + np.count_nonzero(words[start:end] != source[source_start:source_end])
+        edits = opening.edits + (words[start:end] != source[source_start:source_end]).sum()
         found.append(opening._replace(end=end, source_end=source_end, edits=edits))
     return [_extend(words, source, alignment) for alignment in found]
 

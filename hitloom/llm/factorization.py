@@ -1,8 +1,8 @@
 """A second-order factorization machine over binary features (Rendle, 2010).
 
-The log-odds are a bias, a weight for each feature present, and for each pair of features present the
-dot product of their factor vectors. The pairs add up in linear time, as half of the squared sum of
-the vectors less the sum of their squares.
+The log-odds are a bias, a weight for each feature present, and for each pair of features present
+the dot product of their factor vectors. The pairs add up in linear time, as half of the squared sum
+of the vectors less the sum of their squares.
 """
 
 from dataclasses import dataclass

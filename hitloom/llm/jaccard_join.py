@@ -70,8 +70,7 @@ def similar_pairs(
 def components(
     docs: DataFrame, similarity: Similarity = Similarity(), part_documents: int = PART_DOCUMENTS
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, and ``component_id``, the least id it is linked to,
-    directly or through others.
+    """For every row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it can reach.
 
     Each part of a group is first compared in itself and with the group's least member, which takes
     linear work and connects most near copies. In groups of several parts, the members that remain
@@ -89,7 +88,8 @@ def components(
     least = labels.groupBy("label").agg(F.min("node").alias("least"))
     named = salted_lookup(labels, least, ["label"], "node").select("node", "least")
     rows = salted_lookup(found.classes, named.toDF("class_id", "least"), ["class_id"], "doc_id")
-    return rows.select("doc_id", "n_shingles", F.coalesce("least", "class_id").alias("component_id"))
+    component_id = F.coalesce("least", "class_id").alias("component_id")
+    return rows.select("doc_id", "n_shingles", component_id)
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -124,7 +124,9 @@ def _classes(profiles: DataFrame) -> DataFrame:
 def _groups(profiles: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Pairs of ``group`` and ``doc_id``, such that linked documents have a group in common."""
     postings = profiles.select("doc_id", F.explode("keys").alias("key"))
-    keys = postings.groupBy("key").agg(F.count("*").alias("holders"), F.min("doc_id").alias("group"))
+    keys = postings.groupBy("key").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("group")
+    )
     # With the shared keys stored, the join is a plain one, whose hot keys Spark can split.
     shared = postings.join(store(keys.where(F.col("holders") > 1)), "key")
 
@@ -157,7 +159,7 @@ def _around_largest_component(members: DataFrame, labels: DataFrame) -> DataFram
 
 
 def _deal_into_tiles(members: DataFrame) -> DataFrame:
-    """Cut a group's core and its other members into parts, and pair all parts but two of the core."""
+    """Cut a group's core and its other members into parts; pair all parts but two of the core."""
     core, outer, inner = F.col("core"), F.col("outer"), F.col("inner")
     parts = members.groupBy("group").agg(
         F.ceil(F.sum(F.when(~core, F.col("load")))).alias("outer"),
@@ -167,7 +169,7 @@ def _deal_into_tiles(members: DataFrame) -> DataFrame:
     own = F.when(core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     met = F.sequence(F.lit(0), F.when(core, outer).otherwise(outer + inner) - 1)
     unsettled = salted_lookup(members, parts, ["group"], "doc_id").where(outer.isNotNull())
-    dealt = unsettled.select("group", "doc_id", "label", own.alias("own"), F.explode(met).alias("met"))
+    dealt = unsettled.withColumn("own", own).withColumn("met", F.explode(met))
     return dealt.where(F.col("own") != F.col("met")).select(
         "group",
         F.least("own", "met").alias("first"),

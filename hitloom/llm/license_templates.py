@@ -82,8 +82,9 @@ _GNU_LICENSES = {
     "agpl-3.0": ("GNU Affero General Public License", "3"),
 }
 _GNU_NOTICE = """
-free software: you can redistribute it and/or modify it under the terms of the {} as published by the
-Free Software Foundation, either version {} of the License, or (at your option) any later version.
+free software: you can redistribute it and/or modify it under the terms of the {}
+as published by the Free Software Foundation, either version {} of the License,
+or (at your option) any later version.
 """
 _GNU = tuple(
     Template(label, form.format(name, version), (name, f"version {version}"))

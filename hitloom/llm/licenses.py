@@ -1,8 +1,8 @@
 """Finding licence notices through a positional index of rare words.
 
 One pass over the corpus gives every word of the templates its inverse document frequency (IDF). A
-template's *anchors* are its rarest words, as many as it takes for no match to lack them all. A second
-pass, which shuffles nothing, then scans each text:
+template's *anchors* are its rarest words, as many as it takes for no match to lack them all. A
+second pass, which shuffles nothing, then scans each text:
 
 1. Each occurrence of an anchor, less the anchor's offset, says where the template would start.
 2. The template's key phrases must stand word for word near their offsets from that start.
@@ -40,8 +40,8 @@ def scan_licenses(
 ) -> DataFrame:
     """For every row, its ``doc_id``, ``n_words`` and what it says about licences.
 
-    - ``n_base``, ``first_word``, ``last_word``, ``base_labels``: how often base phrases occur, where
-      the first and the last one start (or null), and their labels
+    - ``n_base``, ``first_word``, ``last_word``, ``base_labels``: how often base phrases occur,
+      where the first and the last one start (or null), and their labels
     - ``labels``: those together with the labels of matching templates, sorted and comma-joined
     - ``score``: that of the best matching template, or 0
     - ``matches``: the ``label``, starting ``word`` and ``score`` of each

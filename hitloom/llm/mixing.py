@@ -1,9 +1,9 @@
 """Mixing sources to target weights by hierarchical budgeting.
 
-Documents hang in a tree of domains, languages and sources. The token budget flows down the tree, each
-node sharing its own among its children by weight. A child that cannot fill its share, even in
-``max_epochs`` passes over its documents, gets what it can take, and the rest goes to its siblings. A
-shortage thus reaches an ancestor's siblings only when the ancestor's whole subtree is used up.
+Documents hang in a tree of domains, languages and sources. The token budget flows down the tree,
+each node sharing its own among its children by weight. A child that cannot fill its share, even in
+``max_epochs`` passes over its documents, gets what it can take, and the rest goes to its siblings.
+A shortage thus reaches an ancestor's siblings only when the ancestor's whole subtree is used up.
 
 A leaf reads its documents in epochs, each in its own seeded order, and stops at the first document
 with which it reaches its budget. Documents stay whole, so a leaf overshoots by less than one.
@@ -148,8 +148,8 @@ def _place_in_last_epoch(recipe: Recipe) -> Column:
 def _cuts(sized: DataFrame, leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """For each leaf with an incomplete epoch, the last place that it takes, as ``cut``.
 
-    The order of n documents is divided into the root of n ranges. Only their sums, and the documents
-    of the one range in which the budget runs out, are ever sorted.
+    The order of n documents is divided into the root of n ranges. Only their sums, and the
+    documents of the one range in which the budget runs out, are ever sorted.
     """
     rest = F.col("rest")
     placed = lookup(sized, leaves, LEVELS, "doc_id").where(rest > 0)

@@ -76,7 +76,7 @@ def chains(shared: pa.Array, matching: Matching) -> pa.Array:
 
 
 def excerpts(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """A row for each of the ``spans`` of each ``text``, with a 32-bit hash for each of its words."""
+    """A row for each of the ``spans`` of each ``text``, with a 32-bit hash per word."""
     words = _split(docs["text"])
     spans, owners = docs["spans"].flatten(), pc.list_parent_indices(docs["spans"])
     starts, sizes = _word_ranges(words, docs["spans"])
@@ -84,7 +84,7 @@ def excerpts(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     seams = np.flatnonzero(np.diff(np.cumsum(sizes) // _EXCERPT_WORDS_AT_ONCE)) + 1
     hashes = words.hashes.astype(np.uint32)
     for some in np.split(np.arange(len(spans)), seams):
-        cut = [hashes[start : start + size].tobytes() for start, size in zip(starts[some], sizes[some])]
+        cut = [hashes[start:][:size].tobytes() for start, size in zip(starts[some], sizes[some])]
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"].take(owners.take(some)),

@@ -14,8 +14,9 @@ strata. So with probability ``1 - error``, no stratum loses more than the share
 documents that pass the base rules, given that labelled documents were drawn at random.
 
 Strata with too few labels form one pool. Where no filter passes, as without any labels, only the
-base rules apply. A null stratum is the stratum ``""``. Null labels are ignored. Labelled copies of a
-text count once, as good if any label says so. Every row is judged by its own text, whatever its id.
+base rules apply. A null stratum is the stratum ``""``. Null labels are ignored. Labelled copies of
+a text count once, as good if any label says so. Every row is judged by its own text, whatever its
+id.
 """
 
 import math

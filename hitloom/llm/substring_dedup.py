@@ -11,8 +11,8 @@ The last step makes one thing certain: no run of ``min_words`` stays intact in t
 passage with edits is found if the seeds that it still shares with one source span enough of it.
 
 Words lie between ASCII white space, with A to Z in lower case. Repeats within one document stay. A
-null text has no words and stays null. Rows without an id take no part. Rows that repeat an id are one
-document, and should repeat its text; the same word positions are removed from each.
+null text has no words and stays null. Rows without an id take no part. Rows that repeat an id are
+one document, and should repeat its text; the same word positions are removed from each.
 """
 
 from collections.abc import Iterator
@@ -135,7 +135,8 @@ def _exact_rest(
 
     seeds = remaining.groupBy("doc_id").agg(F.collect_set("seed").alias("seeds"))
     removed = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    requested = docs.join(broadcast_if_small(store(seeds.join(removed, "doc_id", "left"))), "doc_id")
+    requests = store(seeds.join(removed, "doc_id", "left"))
+    requested = docs.join(broadcast_if_small(requests), "doc_id")
     reseed = partial(batches.whole_passage_seeds, matching=matching)
     runs = batch_column(reseed, F.struct("text", "seeds", "spans"), batches.SEEDS)
     repeats = _match_first(store(requested.select("doc_id", runs.alias("seeds"))), store)

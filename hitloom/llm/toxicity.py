@@ -2,12 +2,12 @@
 
 A text's *terms* are its words and their first four and six bytes, which stand in for stems in any
 language, hashed to 32 bits. Only whether a term occurs counts, so an insult is not diluted by the
-length of the text around it. Unlike a sum of weights, the machine can learn that two terms are toxic
-together and harmless apart, such as an insult and the name of a group.
+length of the text around it. Unlike a sum of weights, the machine can learn that two terms are
+toxic together and harmless apart, such as an insult and the name of a group.
 
 A score depends on nothing but the text. A null or empty text has no terms and gets the score of the
-bias. Null labels are ignored, and a text with conflicting labels counts as toxic. Without any label,
-every text scores 1/3.
+bias. Null labels are ignored, and a text with conflicting labels counts as toxic. Without any
+label, every text scores 1/3.
 """
 
 from dataclasses import dataclass

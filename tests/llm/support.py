@@ -44,7 +44,8 @@ def split(text):
 
 def made_up_words(count, seed):
     draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghiklmnoprstu", k=draw.randint(3, 7))) for _ in range(count)]
+    letters = "abcdefghiklmnoprstu"
+    return ["".join(draw.choices(letters, k=draw.randint(3, 7))) for _ in range(count)]
 
 
 def prose(count, seed):

@@ -16,9 +16,9 @@ DIGESTS = pytest.mark.parametrize("digest", [sha256, F.length], ids=["sha256", "
 
 def groups():
     found = defaultdict(list)
-    for row in ROWS:
+    for row in sorted(ROWS, key=lambda row: -1 if row[0] is None else row[0]):
         found[row[1] or ""].append(row)
-    return [sorted(rows, key=lambda row: -1 if row[0] is None else row[0]) for rows in found.values()]
+    return found.values()
 
 
 @DIGESTS

@@ -17,7 +17,10 @@ TOKENS = {("en", "blog"): 1_000, ("en", "wiki"): 50, ("fr", "blog"): 1_000, ("en
     "settings, budgets",
     [
         # The wiki's shortage goes to the English blog, and French keeps its quarter of the web.
-        ({"weights": {("web",): 8, (ANY, "en"): 3}, "budget_share": 900 / 2_150}, [550, 50, 200, 100]),
+        (
+            {"weights": {("web",): 8, (ANY, "en"): 3}, "budget_share": 900 / 2_150},
+            [550, 50, 200, 100],
+        ),
         # Books cannot fill their half in two epochs, so the web takes the rest.
         ({"budget_share": 1_000 / 2_150, "max_epochs": 2}, [300, 100, 400, 200]),
         # All of English on the web is used up before French gains.
@@ -39,7 +42,7 @@ def test_each_leaf_takes_the_prefix_of_its_epochs_that_reaches_its_budget(spark)
     rows += [rows[0], (None, "no id", "en", "hot"), (999, "", "de", "empty")]
     docs = with_clashing_columns(documents(spark, rows))
 
-    budgets = {row.source: row.budget for row in leaf_budgets(docs, recipe, F.length("text")).collect()}
+    budgets = dict(rows_of(leaf_budgets(docs, recipe, F.length("text")).select("source", "budget")))
     assert sum(budgets.values()) == sum(len(text or "") for _, text, *_ in rows)
     places = (F.shiftrightunsigned(F.xxhash64(F.lit(7), F.lit(n), "doc_id"), 1) for n in range(3))
     queue, expected = defaultdict(list), []

@@ -28,7 +28,8 @@ from tests.support import assert_same_rows, rows_of, stored_rows
 
 @pytest.fixture(scope="module")
 def texts(sample_dir):
-    return dict(sorted((row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")))
+    rows = stored_rows(sample_dir, "documents")
+    return dict(sorted((row["doc_id"], row["text"]) for row in rows))
 
 
 @pytest.fixture(scope="module")
@@ -46,8 +47,9 @@ def tokenized(texts):
 
 def test_licenses(spark, sample_dir, texts):
     found = by_id(plans.document_licenses(spark, sample_dir))
-    assert {at: row[1:6] for at, row in found.items()} == {at: plain_base(texts[at]) for at in texts}
-    assert all(("cc-by-nc-4.0" in found[at].labels) == ("CC BY-NC 4.0" in texts[at]) for at in texts)
+    for doc_id, text in texts.items():
+        assert found[doc_id][1:6] == plain_base(text)
+        assert ("cc-by-nc-4.0" in found[doc_id].labels) == ("CC BY-NC 4.0" in text)
 
 
 def test_toxicity_is_accurate_on_held_out_documents(spark, sample_dir, texts, labels):
@@ -100,7 +102,8 @@ def test_the_mixture_comes_close_to_its_weights(spark, sample_dir):
 def test_quality_verdicts_follow_the_labels(spark, sample_dir, texts, labels):
     found = by_id(plans.quality_verdicts(spark, sample_dir))
     assert all(found[at][1:7] == plain_counts(text) for at, text in texts.items())
-    assert all(found[at].kept == labels[at]["quality"] for at in labels if not found[at].base_failed)
+    for doc_id, label in labels.items():
+        assert found[doc_id].kept == (label["quality"] and not found[doc_id].base_failed)
 
 
 def test_no_passage_stays_in_two_documents(spark, sample_dir, texts):

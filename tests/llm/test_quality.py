@@ -41,7 +41,8 @@ def test_counts_and_base_rules_without_any_label(spark):
     draw = random.Random(0)
     texts = ["".join(draw.choices("aab# \n", k=draw.randrange(60))) for _ in range(200)]
     half_repeated = f"{prose(25, 1)} {prose(25, 1)} {prose(50, 2)}"
-    texts += [*ODD_TEXTS, prose(49, 0), prose(50, 0), half_repeated, half_repeated.rsplit(" ", 1)[0]]
+    texts += [*ODD_TEXTS, prose(49, 0), prose(50, 0)]
+    texts += [half_repeated, half_repeated.rsplit(" ", 1)[0]]
     rows = [*enumerate(texts), (None, prose(60, 3)), (0, prose(60, 4))]
     labels = spark.createDataFrame([(1, None)], "doc_id bigint, quality int")
 

@@ -20,14 +20,15 @@ def test_the_machine_equals_its_sum_over_pairs():
     machine = FactorizationMachine(*(draw.normal(size=shape) for shape in [(1, 1), (6, 1), (6, 3)]))
     present = draw.random((20, 6)) < 0.5
     pairs = np.triu(machine.vectors @ machine.vectors.T, 1)
-    log_odds = [machine.bias[0, 0] + row @ machine.weights[:, 0] + row @ pairs @ row for row in present]
+    log_odds = [machine.bias[0, 0] + row @ (machine.weights[:, 0] + pairs @ row) for row in present]
     assert machine.predict(present) == pytest.approx(1 / (1 + np.exp(-np.array(log_odds))))
 
 
 def test_pairs_are_learned_that_no_sum_of_weights_can_tell(spark):
     # Each word is a slur for one group and harmless beside the other.
     draw = random.Random(0)
-    pairs = [(draw.choice(["zorbish", "quaxy"]), draw.choice(["elves", "gnomes"])) for _ in range(600)]
+    words, groups = ["zorbish", "quaxy"], ["elves", "gnomes"]
+    pairs = [(draw.choice(words), draw.choice(groups)) for _ in range(600)]
     toxic = [pair in {("zorbish", "elves"), ("quaxy", "gnomes")} for pair in pairs]
     rows = [(at, f"{word} {prose(15, at)} {group}!") for at, (word, group) in enumerate(pairs)]
     docs, labels = documents(spark, rows), frame(spark, doc_id=range(400), toxic=toxic[:400])
