@@ -1,39 +1,30 @@
 """Putting requests and topic logs into their long-term form."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.epochs import event_day
 from hitloom.operators.dedupe import distinct_requests, last_message
 from hitloom.operators.messages import original_envelope, with_message_prefix
-from hitloom.schema import ENVELOPE_COLUMNS, REQUEST_SCHEMA
-from hitloom.sources.daily_tables import DailyTable
+from hitloom.schema import ENVELOPE_COLUMNS
 from hitloom.sources.datasets import write_parquet
-
-
-def archive_table(spark: SparkSession, path: str) -> DailyTable:
-    """Requests by event day. Those with an implausible time are under ``undated``."""
-    return DailyTable(spark, path, REQUEST_SCHEMA)
+from hitloom.sources.outputs import replace_days
 
 
 def archive_requests(requests: DataFrame, path: str) -> DataFrame:
     """Write each request once under its day, in place of what the archive held for that day.
 
-    Returns a manifest of these days, with the written figures taken from the archive itself.
+    Requests with an implausible time go under ``undated``. Returns a manifest of the days brought,
+    with the written figures taken from the archive itself.
     """
     day = event_day(F.col("timestamp")).alias("event_day")
-    archive = archive_table(requests.sparkSession, path)
-    archive.append(distinct_requests(requests).select("*", day))
+    archive = replace_days(distinct_requests(requests).select("*", day), path)
 
     brought = requests.groupBy(day).agg(F.count("*").alias("rows_in"))
-    written = (
-        archive.read()
-        .groupBy("event_day")
-        .agg(
-            F.count("*").alias("rows_written"),
-            F.min("timestamp").alias("first_timestamp"),
-            F.max("timestamp").alias("last_timestamp"),
-        )
+    written = archive.groupBy("event_day").agg(
+        F.count("*").alias("rows_written"),
+        F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp"),
     )
     return brought.join(written, "event_day")
 

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.formats import csv
@@ -11,7 +11,6 @@ from hitloom.functions.epochs import BATCH_SECONDS, floor_to
 from hitloom.operators.joins import broadcast_if_small
 from hitloom.operators.messages import LOG_ORDER, decode_any_format, decode_messages, ingest
 from hitloom.schema import (
-    CSV_RECORD_SCHEMA,
     ENVELOPE_COLUMNS,
     LATITUDE_RANGE,
     LONGITUDE_RANGE,
@@ -19,6 +18,7 @@ from hitloom.schema import (
     REQUEST_SCHEMA,
     TIMESTAMP_RANGE,
 )
+from hitloom.sources.outputs import replace_parquet
 from hitloom.sources.scratch import cached, checkpointed
 from hitloom.sources.tables import Table
 
@@ -27,11 +27,6 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _ADDRESS = rf"\A(?:{_OCTET}(?:\.{_OCTET}){{3}}|(?:[0-9a-fA-F]*+:){{2}}[0-9a-fA-F:]*+)\z"
 
 
-def backfill_table(spark: SparkSession, path: str) -> Table:
-    """The requests that ``backfill_strictly`` has loaded, each with its arrival batch."""
-    return Table(spark, path, f"batch_start bigint, {REQUEST_SCHEMA}")
-
-
 def backfill_strictly(
     envelopes: DataFrame, output: str, wire_format: str = "avro", seconds: int = BATCH_SECONDS
 ) -> DataFrame:
@@ -51,10 +46,9 @@ def backfill_strictly(
 
     clean = broadcast_if_small(verdicts.where(F.col("bad").isNull()).select("batch_start"))
     requests = ingest(batched.join(clean, "batch_start", "left_semi"), wire_format, strict=True)
-    table = backfill_table(envelopes.sparkSession, output)
-    table.replace(requests.select("batch_start", *REQUEST_COLUMNS))
+    loaded = replace_parquet(requests.select("batch_start", *REQUEST_COLUMNS), output)
 
-    return verdicts.join(table.read().groupBy("batch_start").count(), "batch_start", "left").select(
+    return verdicts.join(loaded.groupBy("batch_start").count(), "batch_start", "left").select(
         "batch_start",
         "messages",
         F.when(F.col("bad").isNull(), "loaded").otherwise("failed").alias("status"),
@@ -81,20 +75,18 @@ def recover_misrouted(rejects: DataFrame, output: str) -> Table:
     return table
 
 
-def import_csv_records(records: DataFrame, output: str, quarantine: str) -> tuple[Table, Table]:
+def import_csv_records(
+    records: DataFrame, output: str, quarantine: str
+) -> tuple[DataFrame, DataFrame]:
     """Parse raw CSV records into a request table, and keep the broken ones as they came.
 
     Both tables are replaced and returned. Each row names the record and file that it came from.
     """
-    spark = records.sparkSession
-    imported = Table(spark, output, f"record_id bigint, file_name string, {REQUEST_SCHEMA}")
-    rejected = Table(spark, quarantine, f"{CSV_RECORD_SCHEMA}, error string")
     broken = F.col("error").isNotNull()
     decoded = csv.decode(records, F.col("csv_text"))
     with cached(decoded.withColumn("csv_text", F.when(broken, F.col("csv_text")))) as parsed:
-        imported.replace(parsed.where(~broken).drop("csv_text", "error"))
-        rejected.replace(parsed.where(broken).drop(*REQUEST_COLUMNS))
-    return imported, rejected
+        imported = replace_parquet(parsed.where(~broken).drop("csv_text", "error"), output)
+        return imported, replace_parquet(parsed.where(broken).drop(*REQUEST_COLUMNS), quarantine)
 
 
 def validity_rules() -> dict[str, Column]:
@@ -111,18 +103,17 @@ def validity_rules() -> dict[str, Column]:
     }
 
 
-def split_by_validity(requests: DataFrame, output: str, quarantine: str) -> tuple[Table, Table]:
+def split_by_validity(
+    requests: DataFrame, output: str, quarantine: str
+) -> tuple[DataFrame, DataFrame]:
     """Write clean requests to one table, and the others with the ``rules`` they break to another.
 
     Both tables are replaced and returned. Nothing is shuffled, and repeated rows stay. The input is
     read twice, which is cheaper than holding all of it.
     """
-    spark, rules = requests.sparkSession, validity_rules()
-    clean = Table(spark, output, REQUEST_SCHEMA)
-    rejected = Table(spark, quarantine, f"{REQUEST_SCHEMA}, rules array<string>")
+    rules = validity_rules()
     keeps_all = reduce(and_, rules.values())
     broken = F.array(*(F.when(holds, None).otherwise(name) for name, holds in rules.items()))
     rejects = requests.where(~keeps_all.eqNullSafe(True))
-    clean.replace(requests.where(keeps_all))
-    rejected.replace(rejects.withColumn("rules", F.array_compact(broken)))
-    return clean, rejected
+    clean = replace_parquet(requests.where(keeps_all), output)
+    return clean, replace_parquet(rejects.withColumn("rules", F.array_compact(broken)), quarantine)

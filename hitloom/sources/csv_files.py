@@ -5,40 +5,28 @@ from pyspark.sql import functions as F
 
 from hitloom.formats import csv
 from hitloom.schema import REQUEST_COLUMNS, REQUEST_SCHEMA
-from hitloom.sources.tables import Table
+from hitloom.sources.outputs import replace_files
 
 # Files with quoted line breaks cannot be split among readers, so each is kept to about 150 MB.
 _RECORDS_PER_FILE = 1_000_000
 
 
-class _CsvExport(Table):
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, REQUEST_SCHEMA)
+def export_csv(requests: DataFrame, path: str) -> None:
+    """Write one record per request to ``<path>/part-*.csv``, in place of an earlier export."""
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def write(folder: str) -> None:
         # Told to close records with CRLF, Spark's CSV writer would also turn every LF inside a
-        # field into CRLF. The text writer leaves them alone; it names its files part-*.txt.
-        writer = rows.select(csv.encode()).write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
+        # field into CRLF. The text writer leaves them alone.
+        writer = requests.select(csv.encode()).write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
         writer.text(folder, lineSep=csv.RECORD_END)
 
-
-def export_csv(requests: DataFrame, path: str) -> str:
-    """Write one record per request, and return the folder below ``path`` that holds the files.
-
-    The new export takes the place of an earlier one at ``path`` in the moment it is complete.
-    """
-    export = _CsvExport(requests.sparkSession, path)
-    export.replace(requests)
-    return export.folders()[0]
+    replace_files(requests.sparkSession, path, write, ".csv")
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """The requests of the export at ``path``, or of a plain folder of such CSV files.
-
-    A record that cannot be read fails the job.
-    """
+    """The requests in a folder of such CSV files. A record that cannot be read fails the job."""
     reader = spark.read.schema(REQUEST_SCHEMA).options(**csv.PARSER_OPTIONS)
-    parsed = reader.csv(_CsvExport(spark, path).folders() or path, multiLine=True, mode="FAILFAST")
+    parsed = reader.csv(path, multiLine=True, mode="FAILFAST")
     return parsed.select(
         *(csv.restore_empty_text(name, F.col(name)).alias(name) for name in REQUEST_COLUMNS)
     )

@@ -1,13 +1,11 @@
 """Parquet tables with one folder per event day."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hitloom.sources.files import Location
+from hitloom.sources.outputs import DAY_FOLDER, write_by_day
 from hitloom.sources.tables import Table
 
-_SALTS = 16
-
 
 class DailyTable(Table):
     """A table in which a day can be read, or rewritten, without touching the others.
@@ -24,12 +22,9 @@ class DailyTable(Table):
             name: f"{folder}/{name}"
             for folder in self.folders()
             for name in Location(self._spark, folder).names()
-            if name.startswith("event_day=")
+            if name.startswith(DAY_FOLDER)
         }
         return self._scan(list(latest.values()))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        # The salt spreads every day over some tasks, and rebalancing splits a large one further.
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
-        balanced = salted.hint("rebalance", "event_day", "_salt").drop("_salt")
-        balanced.write.partitionBy("event_day").parquet(folder)
+        write_by_day(rows, folder)

@@ -7,10 +7,13 @@ class Location:
     """A file or folder, which need not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self._spark, self.path = spark, path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self.path}/{name}")
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -47,6 +50,12 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder to a path that is still free."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise RuntimeError(f"cannot move {self.path} to {target.path}")
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
 
