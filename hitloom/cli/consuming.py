@@ -39,16 +39,16 @@ _CONSUMER = (
 )
 
 
-@command("leaderboard", *_CONSUMER, AVRO, OUTPUT_OR_PRINT)
+@command("leaderboard", *_CONSUMER, AVRO, OUTPUT_OR_PRINT, SHOW)
 def _leaderboard(spark: SparkSession, args: Namespace) -> None:
     """Keep the all-time leaderboard of user agents."""
-    _consume(spark, args, leaderboards.start_agent_leaderboard, args.output)
+    _consume(spark, args, leaderboards.start_agent_leaderboard, args.output, args.show)
 
 
-@command("browser-leaderboard", *_CONSUMER, AVRO, OUTPUT_OR_PRINT)
+@command("browser-leaderboard", *_CONSUMER, AVRO, OUTPUT_OR_PRINT, SHOW)
 def _browser_leaderboard(spark: SparkSession, args: Namespace) -> None:
     """Keep the all-time leaderboard of browsers."""
-    _consume(spark, args, leaderboards.start_browser_leaderboard, args.output)
+    _consume(spark, args, leaderboards.start_browser_leaderboard, args.output, args.show)
 
 
 @command("top-agents", *_CONSUMER, AVRO, OUTPUT, SHOW)

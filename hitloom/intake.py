@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hitloom.operators.messages import decode_messages, ingest, original_envelope, valid_messages
 from hitloom.schema import ENVELOPE_SCHEMA
 from hitloom.sources.scratch import cached
-from hitloom.sources.tables import Table
+from hitloom.sources.tables import Label, Table
 
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:
@@ -37,7 +37,7 @@ class Intake:
         """The valid messages with the request ``fields``. This alone quarantines nothing."""
         return ingest(envelopes, self.wire_format, fields, self.strict)
 
-    def set_aside(self, envelopes: DataFrame, label: str | None = None) -> None:
+    def set_aside(self, envelopes: DataFrame, label: Label | None = None) -> None:
         """Quarantine the invalid messages of a batch."""
         self._keep_invalid(decode_messages(envelopes, self.wire_format, fields=[]), label)
 
@@ -46,7 +46,7 @@ class Intake:
         self,
         envelopes: DataFrame,
         fields: Sequence[str],
-        label: str | None = None,
+        label: Label | None = None,
         reused: bool = False,
     ) -> Iterator[DataFrame]:
         """Decode a batch once: quarantine its invalid messages and yield the valid ones.
@@ -65,7 +65,7 @@ class Intake:
                 self._keep_invalid(decoded, label)
             yield valid_messages(decoded, self.strict).drop(*raw_if_invalid)
 
-    def _keep_invalid(self, decoded: DataFrame, label: str | None) -> None:
+    def _keep_invalid(self, decoded: DataFrame, label: Label | None) -> None:
         self._table = self._table or quarantine_table(decoded.sparkSession, self.quarantine)
         invalid = decoded.where(F.col("error").isNotNull()).select(*original_envelope(), "error")
         if label is None and self._table.exists():

@@ -10,7 +10,7 @@ from hitloom.operators.joins import narrowed_to
 from hitloom.operators.messages import ingest
 from hitloom.sources.daily_tables import DailyTable
 from hitloom.sources.scratch import stored
-from hitloom.sources.tables import Table
+from hitloom.sources.tables import Label, Table
 
 
 def agent_totals(spark: SparkSession, path: str) -> Table:
@@ -33,7 +33,7 @@ def merge_instalment(batch_counts: DataFrame, path: str, name: str) -> None:
             F.max("last_batch").alias("last_batch"),
         )
     )
-    totals.replace(merged, name)
+    totals.replace(merged, Label(name))
 
 
 class DailyAgentCounts:
@@ -56,7 +56,7 @@ class DailyAgentCounts:
         """Count the stored ``requests``. Once that has been done, it does nothing."""
         dated = distinct_requests(requests, _day_start(), "user_agent")
         counts = count_by_user_agent(dated, "day_start")
-        self._counts.append(_with_added(counts, F.lit(0).cast("bigint")), "start")
+        self._counts.append(_with_added(counts, F.lit(0).cast("bigint")), Label("start"))
 
     def refresh(self, requests: DataFrame, envelopes: DataFrame, wire_format: str) -> list[str]:
         """Add a topic's requests that are neither stored nor counted; returns the days rewritten.

@@ -41,6 +41,6 @@ def merge_messages(envelopes: DataFrame, intake: Intake, path: str) -> DataFrame
         changes = changed.select(
             *REQUEST_COLUMNS, change.alias("change"), F.lit(name).alias("merged_by")
         )
-        table.append(changes, name)
+        table.append(changes)
     outcome = F.when(F.col("merged_by") == name, F.col("change")).otherwise("unchanged")
     return table.read().select(*REQUEST_COLUMNS, outcome.alias("outcome"))

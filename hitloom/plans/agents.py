@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hitloom.intake import Intake
 from hitloom.jobs import summaries
-from hitloom.operators.counts import counts_per_arrival_batch, windowed_counts
-from hitloom.operators.messages import WIRE_FORMATS
+from hitloom.operators.counts import counts_per_arrival_batch, order_by_count, windowed_counts
+from hitloom.operators.messages import LOG_ORDER, WIRE_FORMATS
 from hitloom.plans.shared_sql import (
     ANY_REQUESTS,
     AVRO_REQUESTS,
@@ -28,7 +28,7 @@ def agent_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, "leaderboard")
     stream, intake = stream_table(spark, data_dir, "avro_topic"), Intake("avro", run.quarantine)
     leaderboards.start_agent_leaderboard(stream, intake, run.output, run.schedule).wait()
-    return leaderboards.agent_board(spark, run.output).read()
+    return order_by_count(leaderboards.agent_board(spark, run.output).read())
 
 
 AGENT_LEADERBOARD_STREAM_SQL = f"""
@@ -207,7 +207,7 @@ def new_agents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = stream_table(spark, data_dir, "avro_topic")
     known = read_table(spark, data_dir, "agent_pool")
     first_seen.start_agent_alerts(stream, Intake("avro"), run.output, run.schedule, known).wait()
-    return first_seen.agent_alerts(spark, run.output).read()
+    return first_seen.agent_alerts(spark, run.output).read().drop(*LOG_ORDER)
 
 
 NEW_AGENTS_STREAM_SQL = f"""

@@ -1,124 +1,126 @@
-"""Output tables that a job can change safely although it may be retried or interrupted.
+"""Tables for streams and incremental merges, which must write each piece of work exactly once.
 
 Every write goes to a new folder and counts only once its marker exists::
 
     <path>/commit=7/part-*.parquet
-    <path>/_commits/0000000007.append.<label>
+    <path>/_commits/0000000007
 
-Readers thus see all of a write or none of it, and nothing is overwritten. The label names the work
-that was written, such as a micro-batch, and work that was written before is not written again.
-
-A table has one writer at a time. A ``Table`` object sees the commits that existed when it was
-created, and those it has made since.
+Only the latest marker matters. It tells which folders count, and how far each stream has come, so
+neither its size nor the cost of a write grows with the number of writes. A table has one writer at
+a time, which removes what it has itself written and superseded, and leaves alone what it found.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.sources.files import Location
 
-_APPEND = "append"
-_REPLACE = "replace"
 
+class Label(NamedTuple):
+    """Names a piece of work. The pieces of one name, such as a stream's, come in rising numbers."""
 
-@dataclass(frozen=True)
-class _Commit:
-    number: int
-    mode: str
-    label: str
+    name: str
+    number: int = 0
 
-    @classmethod
-    def from_marker(cls, name: str) -> "_Commit":
-        number, mode, label = name.split(".", 2)
-        return cls(int(number), mode, unquote(label))
 
-    @property
-    def marker(self) -> str:
-        return f"{self.number:010d}.{self.mode}.{quote(self.label, safe='')}"
+class _Marker(NamedTuple):
+    first: int
+    last: int
+    abandoned: list[int]
+    labels: dict[str, int]
+    note: dict
 
 
 class Table:
-    """A table whose rows are those of its last ``replace`` and of every ``append`` since."""
+    """A table whose rows are those of its last ``replace`` and of every ``append`` since.
+
+    The object sees the writes that existed when it was created, and those it has made since.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark, self._path, self._schema = spark, path, schema
         self._markers = Location(spark, f"{path}/_commits")
-        self._commits = [_Commit.from_marker(name) for name in self._markers.names()]
-        self._labels = {commit.label for commit in self._commits}
-        self._written_here: set[str] = set()
+        self._latest = self._markers.names()[-1:]
+        self._state = _Marker(0, -1, [], {}, {})
+        if self._latest:
+            self._state = _Marker(**json.loads((self._markers / self._latest[0]).read_text()))
+        self._own_folders: set[str] = set()
+        self._own_markers: list[Location] = []
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return bool(self._commits)
+        return bool(self._latest)
 
-    def has(self, label: str) -> bool:
-        """Whether the work of that name has been written."""
-        return label in self._labels
+    def has(self, label: Label | None) -> bool:
+        """Whether that work has been written."""
+        return label is not None and label.number <= self._state.labels.get(label.name, -1)
+
+    def note(self) -> dict:
+        """The small dictionary that was saved with the latest write."""
+        return self._state.note
 
     def folders(self) -> list[str]:
         """The folders that hold the table's rows, oldest first. Others are no longer needed."""
-        replaced = (at for at, commit in enumerate(self._commits) if commit.mode == _REPLACE)
-        return [self._folder(commit.number) for commit in self._commits[max(replaced, default=0) :]]
+        first, last, abandoned, *_ = self._state
+        return [self._folder(at) for at in range(first, last + 1) if at not in abandoned]
 
     def read(self) -> DataFrame:
         return self._scan(self.folders())
 
-    def read_writes(self, start: int) -> DataFrame:
+    def read_writes(self, start: int = 0) -> DataFrame:
         """The rows in ``folders()[start:]``, as they were written."""
         return self._scan(self.folders()[start:])
 
-    def append(self, rows: DataFrame, label: str | None = None, note: dict | None = None) -> None:
+    def append(self, rows: DataFrame, label: Label | None = None, note: dict | None = None) -> None:
         """Add ``rows``, unless work with this ``label`` has been written before."""
-        if label not in self._labels:
-            self._commit(rows, _APPEND, label, note)
+        if not self.has(label):
+            self._commit(rows, label, note, replacing=False)
 
-    def replace(self, rows: DataFrame, label: str | None = None, note: dict | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, label: Label | None = None, note: dict | None = None
+    ) -> None:
         """Make ``rows`` the whole table, unless work with this ``label`` has been written before.
 
-        The contents replaced last stay on disk for readers that are still at work. Older ones are
-        removed if this object wrote them, so an endless stream of snapshots takes bounded space.
+        The contents replaced last stay on disk for readers that are still at work.
         """
-        if label in self._labels:
+        if self.has(label):
             return
-        outdated = self._written_here.difference(self.folders())
-        self._commit(rows, _REPLACE, label, note)
+        outdated = self._own_folders.difference(self.folders())
+        self._commit(rows, label, note, replacing=True)
         for folder in outdated:
             Location(self._spark, folder).remove()
-        self._written_here -= outdated
+        self._own_folders -= outdated
 
-    def compact(self) -> None:
-        """Rewrite the table as one commit, which makes reading it cheap again."""
-        if len(self.folders()) > 1:
-            self.replace(self.read(), note=self.note())
-
-    def note(self) -> dict:
-        """The small dictionary that was saved with the latest write."""
-        if not self._commits:
-            return {}
-        saved = Location(self._spark, f"{self._folder(self._commits[-1].number)}/_note.json")
-        return json.loads(saved.read_text()) if saved.exists() else {}
-
-    def _commit(self, rows: DataFrame, mode: str, label: str | None, note: dict | None) -> None:
-        number = self._commits[-1].number + 1 if self._commits else 0
+    def _commit(self, rows: DataFrame, label: Label | None, note: dict | None, replacing: bool):
+        first, last, abandoned, labels, _ = self._state
+        number = last + 1
         # An interrupted write leaves a folder without a marker. It is passed over and never read.
         while Location(self._spark, self._folder(number)).exists():
-            number += 1
-        commit, folder = _Commit(number, mode, label or uuid.uuid4().hex), self._folder(number)
-        self._write(rows, folder)
-        if note:
-            Location(self._spark, f"{folder}/_note.json").create(json.dumps(note))
-        if self._markers.count() != len(self._commits):
+            abandoned, number = [*abandoned, number], number + 1
+        self._write(rows, self._folder(number))
+
+        if replacing:
+            first, abandoned = number, []
+        labels = labels | ({label.name: label.number} if label else {})
+        self._mark(_Marker(first, number, abandoned, labels, note or {}))
+        self._own_folders.add(self._folder(number))
+
+    def _mark(self, state: _Marker) -> None:
+        draft = Location(self._spark, f"{self._folder(state.last)}/_marker-{uuid.uuid4().hex}")
+        draft.create(json.dumps(state._asdict()))
+        if self._markers.names()[-1:] != self._latest:
             raise RuntimeError(f"another writer has changed the table at {self._path}")
-        Location(self._spark, f"{self._path}/_commits/{commit.marker}").create()
-        self._commits.append(commit)
-        self._labels.add(commit.label)
-        self._written_here.add(folder)
+        name = f"{state.last:010d}"
+        draft.move_to(self._markers / name)
+        self._state, self._latest = state, [name]
+        self._own_markers.append(self._markers / name)
+        if len(self._own_markers) > 2:
+            self._own_markers.pop(0).remove()
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
@@ -129,29 +131,29 @@ class Table:
         if folders:
             rows = self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
         else:
-            rows = self._spark.createDataFrame([], schema)
+            rows = self._spark.createDataFrame([], schema).limit(0)
         return rows if numbered else rows.drop("commit")
 
     def _folder(self, number: int) -> str:
         return f"{self._path}/commit={number}"
 
 
-class _MergedOnRead(Table):
-    """A table whose reads merge its commits. It compacts itself before they become too many."""
+class _SelfCompacting(Table):
+    """A table whose reads merge its commits. It rewrites them as one before they are too many."""
 
     max_commits = 256
 
-    def append(self, rows: DataFrame, label: str | None = None, note: dict | None = None) -> None:
+    def append(self, rows: DataFrame, label: Label | None = None, note: dict | None = None) -> None:
         super().append(rows, label, note)
         if len(self.folders()) > self.max_commits:
-            self.compact()
+            self.replace(self.read(), note=self.note())
 
 
-class TotalsTable(_MergedOnRead):
-    """A table of aggregates, to which a writer appends increments.
+class MergedTable(_SelfCompacting):
+    """A table to which a writer appends increments, such as counts to be added up.
 
     An update costs as much as the increment, however large the table is. ``merge`` folds the rows
-    of several commits into one per key; each commit by itself must have one row per key already.
+    of several commits; it must leave those of a single commit as they are.
     """
 
     def __init__(
@@ -165,7 +167,7 @@ class TotalsTable(_MergedOnRead):
         return self._merge(rows) if len(self.folders()) > 1 else rows
 
 
-class KeyedTable(_MergedOnRead):
+class KeyedTable(_SelfCompacting):
     """A table with one row per key, in which an appended row takes the place of an older one.
 
     Keys must not be null, and must be unique within each write.
@@ -173,51 +175,38 @@ class KeyedTable(_MergedOnRead):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         super().__init__(spark, path, schema)
-        self._key = list(key)
+        self.key = list(key)
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The latest row of each key among the written rows that ``narrow`` lets pass."""
         folders = self.folders()
-        base = self._scan(folders[:1])
+        base = narrow(self._scan(folders[:1]))
         if len(folders) <= 1:
             return base
-        changes = self._scan(folders[1:], numbered=len(folders) > 2)
+        changes = narrow(self._scan(folders[1:], numbered=len(folders) > 2))
         # Only the changes are grouped. The first commit, which holds the bulk, is just filtered.
-        kept = base.join(changes, self._key, "left_anti")
+        kept = base.join(changes, self.key, "left_anti")
         if len(folders) > 2:
             newest = F.max_by(F.struct(*base.columns), "commit").alias("row")
-            changes = changes.groupBy(self._key).agg(newest).select("row.*")
+            changes = changes.groupBy(self.key).agg(newest).select("row.*")
         return changes.unionByName(kept)
 
 
-class SettlingTable(Table):
-    """A table of rows that are final and of rows that may still change, which are marked ``open``.
-
-    Each append adds its final rows for good and takes the place of all open ones. A stream can
-    thus revise its recent results without touching the history.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, f"{schema}, open boolean")
-
-    def read(self) -> DataFrame:
-        earlier, latest = self.folders()[:-1], self.read_writes(-1)
-        return latest.unionByName(self._scan(earlier).where(~F.col("open"))) if earlier else latest
-
-    def read_open(self) -> DataFrame:
-        return self.read_writes(-1).where(F.col("open"))
-
-
 class Console:
-    """Stands in for a table and prints the first rows of every write, with whole cells."""
+    """Stands in for a table, and prints every row of a write, or the ``first`` of a sorted one."""
 
-    def __init__(self, rows: int = 20):
-        self._rows = rows
+    def __init__(self, first: int | None = None):
+        self._first = first
 
-    def has(self, label: str) -> bool:
+    def has(self, label: Label | None) -> bool:
         return False
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        rows.show(self._rows, truncate=False)
+    def append(self, rows: DataFrame, label: Label | None = None) -> None:
+        if self._first is not None:
+            rows.show(self._first, truncate=False)
+            return
+        for row in rows.toLocalIterator():
+            print(json.dumps(row.asDict(), ensure_ascii=False))
 
     replace = append
 

@@ -5,6 +5,7 @@ is given.
 """
 
 import math
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from urllib.parse import parse_qsl, urlsplit
@@ -16,6 +17,7 @@ from hitloom.schema import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from hitloom.session import default_settings
 from hitloom.sources.datasets import stream_parquet
 from hitloom.sources.files import Location
+from hitloom.sources.tables import Label
 
 _KAFKA = "kafka"
 _LOG_APPEND_TIME = 1
@@ -55,8 +57,8 @@ class KafkaTopic:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_trigger)
         return spark.readStream.format(_KAFKA).options(**options).load().toDF(*ENVELOPE_COLUMNS)
 
-    def send(self, messages: DataFrame) -> None:
-        """Append ``key`` and ``value``. The brokers assign positions."""
+    def send(self, messages: DataFrame, label: Label | None = None) -> None:
+        """Append ``key`` and ``value``. The brokers assign positions, and know no labels."""
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
         messages.select("key", "value").write.format(_KAFKA).options(**options).save(mode="append")
 
@@ -92,12 +94,29 @@ class FileTopic:
         """All messages from the earliest on, as their files appear."""
         return stream_parquet(spark, self.path, ENVELOPE_SCHEMA, self.files_per_trigger)
 
-    def send(self, messages: DataFrame) -> None:
+    def send(self, messages: DataFrame, label: Label | None = None) -> None:
         """Append messages, filling in the envelope columns that they don't bring.
 
         Each writing task is a partition, and each call has its own range of offsets above those
         of earlier calls. Positions are thus unique and ascending without a shuffle.
+
+        Messages with a ``label`` are written aside and then moved in, so sending them again only
+        completes what an interruption has left undone.
         """
+        if label is None:
+            self._write(messages, self.path)
+            return
+        topic = Location(messages.sparkSession, self.path)
+        batch = topic / "_batches" / f"{label.name}-{label.number}"
+        if not batch.exists():
+            draft = topic / "_batches" / f"unfinished-{uuid.uuid4().hex}"
+            self._write(messages, draft.path)
+            draft.move_to(batch)
+        for name in batch.names():
+            if name.startswith("part-"):
+                (batch / name).move_to(topic / name)
+
+    def _write(self, messages: DataFrame, folder: str) -> None:
         spark = messages.sparkSession
         first_offset = self._claim_number(spark) * _ROWS_PER_TASK
         defaults = {
@@ -111,7 +130,7 @@ class FileTopic:
         envelopes = messages.withColumns(absent).select(*ENVELOPE_COLUMNS)
         # Spark's default encoding of timestamps has no statistics to skip files by.
         with default_settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
-            envelopes.write.mode("append").parquet(self.path)
+            envelopes.write.mode("append").parquet(folder)
 
     def _claim_number(self, spark: SparkSession) -> int:
         number = Location(spark, f"{self.path}/_sends").count()

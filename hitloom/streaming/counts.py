@@ -14,7 +14,7 @@ from hitloom.intake import Intake
 from hitloom.operators.counts import counts_per_arrival_batch, merge_counts
 from hitloom.operators.messages import arrival_seconds
 from hitloom.schema import REQUEST_COLUMNS
-from hitloom.sources.tables import Console, KeyedTable, TotalsTable
+from hitloom.sources.tables import Console, KeyedTable, Label, MergedTable
 from hitloom.streaming.landing import LANDED_COLUMNS, landed_requests
 from hitloom.streaming.runner import Schedule, StreamJob, for_each_batch, write_batches
 
@@ -22,10 +22,10 @@ ALLOWED_LATENESS = 600
 SLIDING_WINDOW = 900
 
 
-def batch_counts(spark: SparkSession, path: str) -> TotalsTable:
+def batch_counts(spark: SparkSession, path: str) -> MergedTable:
     """Agent counts per arrival batch."""
     schema = "batch_start bigint, user_agent string, count bigint"
-    return TotalsTable(spark, path, schema, lambda rows: merge_counts(rows, "batch_start"))
+    return MergedTable(spark, path, schema, lambda rows: merge_counts(rows, "batch_start"))
 
 
 def start_batch_counts(
@@ -35,25 +35,25 @@ def start_batch_counts(
     schedule: Schedule,
     seconds: int = BATCH_SECONDS,
 ) -> StreamJob:
-    """Count raw agents afresh for every ``seconds`` of arrivals. Without ``output``, print them.
+    """Count raw agents afresh for every ``seconds`` of arrivals. Without ``output``, print all.
 
     Batches follow the envelopes' timestamps, not the triggers, so working off a backlog gives the
     same batches as keeping up with the topic.
     """
     sink = batch_counts(envelopes.sparkSession, output) if output else Console()
 
-    def advance(batch: DataFrame, label: str) -> None:
+    def advance(batch: DataFrame, label: Label) -> None:
         with intake.receive(batch, ["user_agent"], label) as messages:
             sink.append(counts_per_arrival_batch(messages, seconds), label)
 
     return for_each_batch(envelopes, advance, schedule)
 
 
-def window_counts(spark: SparkSession, path: str) -> TotalsTable:
+def window_counts(spark: SparkSession, path: str) -> MergedTable:
     """Agent counts per window of event time, apart for messages on time and late."""
     schema = "window_start bigint, user_agent string, count bigint, late_count bigint"
     amounts = ["count", "late_count"]
-    return TotalsTable(
+    return MergedTable(
         spark, path, schema, lambda rows: merge_counts(rows, "window_start", amounts=amounts)
     )
 
@@ -78,7 +78,7 @@ def start_window_counts(
     window_start = floor_to("timestamp", seconds)
     late = arrival_seconds() - seconds - lateness >= window_start
 
-    def advance(batch: DataFrame, label: str) -> None:
+    def advance(batch: DataFrame, label: Label) -> None:
         with intake.receive(batch, REQUEST_COLUMNS, label, reused=True) as messages:
             late_requests.append(messages.where(late).select(*LANDED_COLUMNS), label)
             increments = messages.groupBy(window_start.alias("window_start"), "user_agent").agg(

@@ -1,4 +1,10 @@
-"""Streams that pass on each key once: requests without resends, and agents when they are new."""
+"""Streams that pass on each key once: requests without resends, and agents when they are new.
+
+A key is written in the micro-batch that first brings it. Micro-batches need not follow log order
+across partitions, so a later one may bring an earlier message; that one then takes over the key's
+row. The result is thus the same for any split. All that a job must remember is each key and its
+position in the log, and it reads those columns from its own output.
+"""
 
 from collections.abc import Sequence
 
@@ -7,52 +13,68 @@ from pyspark.sql import functions as F
 
 from hitloom.intake import Intake
 from hitloom.operators.dedupe import first_message
-from hitloom.operators.messages import arrival_seconds
-from hitloom.schema import REQUEST_COLUMNS
-from hitloom.sources.tables import Table
-from hitloom.streaming.landing import LANDED_COLUMNS, landed_requests
-from hitloom.streaming.runner import Schedule, StreamJob, with_quarantine, write_batches
+from hitloom.operators.joins import narrowed_to
+from hitloom.operators.messages import LOG_ORDER, arrival_seconds
+from hitloom.schema import REQUEST_COLUMNS, REQUEST_SCHEMA
+from hitloom.sources.scratch import cached
+from hitloom.sources.tables import KeyedTable, Label
+from hitloom.streaming.runner import Schedule, StreamJob, for_each_batch
 
+_POSITION = "msg_partition int, msg_offset bigint, msg_timestamp timestamp_ltz"
 
-def first_arrivals(messages: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The ``columns`` of each key's first message in log order, as a stream for update mode.
 
-    ``dropDuplicates`` alone would keep an arbitrary one of the repeats in a micro-batch, and would
-    send all copies of a hot key to one task. So each micro-batch is first reduced to its earliest
-    message per key. The watermark is on the trigger's own time and only frees that step's state;
-    what stays is the keys.
-    """
-    stamped = messages.withColumn("_trigger", F.current_timestamp())
-    expiring = stamped.withWatermark("_trigger", "10 minutes")
-    earliest = first_message(expiring, [key, "_trigger"], columns)
-    return earliest.drop("_trigger").dropDuplicates([key])
+def unique_requests(spark: SparkSession, path: str) -> KeyedTable:
+    """One request per uuid, with the position and arrival time of its first valid message."""
+    return KeyedTable(spark, path, f"{REQUEST_SCHEMA}, {_POSITION}", ["uuid"])
 
 
 def start_dedupe(
     envelopes: DataFrame, intake: Intake, output: str, schedule: Schedule
 ) -> StreamJob:
     """Land each uuid once, from its first valid message, however much later it is resent."""
-    rest = [name for name in LANDED_COLUMNS if name != "uuid"]
-    firsts = first_arrivals(intake.requests(envelopes, REQUEST_COLUMNS), "uuid", rest)
-    table = landed_requests(envelopes.sparkSession, output)
-    job = write_batches(firsts, table, schedule.part("seen"), mode="update")
-    return with_quarantine(job, envelopes, intake, schedule)
+    table = unique_requests(envelopes.sparkSession, output)
+    content = [name for name in REQUEST_COLUMNS if name != "uuid"]
+
+    def advance(batch: DataFrame, label: Label) -> None:
+        with intake.receive(batch, REQUEST_COLUMNS, label) as messages:
+            _write_if_first(_earliest(messages, "uuid", content), table, label)
+
+    return for_each_batch(envelopes, advance, schedule)
 
 
-def agent_alerts(spark: SparkSession, path: str) -> Table:
-    """Unknown agents, each with the arrival second and the request of its first message."""
-    return Table(spark, path, "user_agent string, first_seen bigint, uuid string, ip string")
+def agent_alerts(spark: SparkSession, path: str) -> KeyedTable:
+    """Unknown agents, each with the arrival second, request and position of its first message."""
+    schema = f"user_agent string, first_seen bigint, uuid string, ip string, {_POSITION}"
+    return KeyedTable(spark, path, schema, ["user_agent"])
 
 
 def start_agent_alerts(
     envelopes: DataFrame, intake: Intake, output: str, schedule: Schedule, known: DataFrame
 ) -> StreamJob:
     """Raise one alert for each agent that is not among ``known.user_agent``, at first sight."""
-    messages = intake.requests(envelopes, ["user_agent", "uuid", "ip"])
-    named = messages.where(F.col("user_agent").isNotNull())
-    dated = named.withColumn("first_seen", arrival_seconds())
-    firsts = first_arrivals(dated, "user_agent", ["first_seen", "uuid", "ip"])
-    unknown = firsts.join(known, "user_agent", "left_anti")
     table = agent_alerts(envelopes.sparkSession, output)
-    job = write_batches(unknown, table, schedule.part("seen"), mode="update")
-    return with_quarantine(job, envelopes, intake, schedule)
+
+    def advance(batch: DataFrame, label: Label) -> None:
+        with intake.receive(batch, ["user_agent", "uuid", "ip"], label) as messages:
+            named = messages.where(F.col("user_agent").isNotNull())
+            firsts = _earliest(named, "user_agent", ["uuid", "ip"])
+            unknown = firsts.join(known, "user_agent", "left_anti")
+            _write_if_first(unknown.withColumn("first_seen", arrival_seconds()), table, label)
+
+    return for_each_batch(envelopes, advance, schedule)
+
+
+def _earliest(messages: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    return first_message(messages, [key], [*columns, *LOG_ORDER])
+
+
+def _write_if_first(candidates: DataFrame, table: KeyedTable, label: Label) -> None:
+    if not table.exists():
+        table.append(candidates, label)
+        return
+    (key,), position = table.key, F.struct(*LOG_ORDER)
+    with cached(candidates):
+        seen = narrowed_to(table.read_writes(), candidates, key)
+        seen = seen.select(F.col(key).alias("seen_key"), position.alias("seen_at"))
+        preceded = (F.col("seen_key") == F.col(key)) & (F.col("seen_at") <= position)
+        table.append(candidates.join(seen, preceded, "left_anti"), label)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hitloom.intake import Intake
 from hitloom.operators.messages import to_messages
 from hitloom.schema import REQUEST_COLUMNS, REQUEST_SCHEMA
-from hitloom.sources.tables import Table
+from hitloom.sources.tables import Label, Table
 from hitloom.sources.topics import Topic
 from hitloom.streaming.runner import Schedule, StreamJob, for_each_batch
 
@@ -24,7 +24,7 @@ def start_ingest(
     """Append the request of every valid message to a table, exactly once per message."""
     table = landed_requests(envelopes.sparkSession, output)
 
-    def land(batch: DataFrame, label: str) -> None:
+    def land(batch: DataFrame, label: Label) -> None:
         with intake.receive(batch, REQUEST_COLUMNS, label) as messages:
             table.append(messages.select(*LANDED_COLUMNS), label)
 
@@ -36,10 +36,10 @@ def start_publishing(
 ) -> StreamJob:
     """Send a stream of requests to a topic, keyed by uuid.
 
-    As with any Kafka producer, delivery is at least once: a batch that was interrupted is resent.
+    A batch that was interrupted is resent. Kafka may then hold it twice, a file topic does not.
     """
     messages = to_messages(requests, wire_format)
-    return for_each_batch(messages, lambda batch, _: topic.send(batch), schedule)
+    return for_each_batch(messages, topic.send, schedule)
 
 
 def start_bridge(
@@ -49,15 +49,16 @@ def start_bridge(
     schedule: Schedule,
     wire_format: str = "avro",
 ) -> StreamJob:
-    """Resend every valid message in ``wire_format``, keyed by its request's uuid, at least once.
+    """Resend every valid message in ``wire_format``, keyed by its request's uuid.
 
-    A file topic keeps each message's position and arrival time, so it can be traced to its source.
+    Kafka gets each at least once. A file topic gets it exactly once and keeps its position and
+    arrival time, so it can be traced to its source.
     """
     traced = ("partition", "offset", "timestamp", "timestamptype")
     source = [F.col(f"msg_{name}").alias(name) for name in traced]
 
-    def resend(batch: DataFrame, label: str) -> None:
+    def resend(batch: DataFrame, label: Label) -> None:
         with intake.receive(batch, REQUEST_COLUMNS, label) as messages:
-            topic.send(to_messages(messages, wire_format, *source))
+            topic.send(to_messages(messages, wire_format, *source), label)
 
     return for_each_batch(envelopes, resend, schedule)

@@ -1,9 +1,11 @@
 """All-time leaderboards of a topic.
 
-The exact ones keep one counter per key in Spark's state store and emit all of them on every
-trigger. Where the keys are too many for that, ``start_top_agents`` keeps the head alone.
+The exact ones add each micro-batch's counts to totals in their checkpoint, and emit all of them on
+every trigger. Where the keys are too many for that, ``start_top_agents`` keeps the head alone.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,16 +20,11 @@ from hitloom.operators.counts import (
 from hitloom.operators.ranking import with_rank
 from hitloom.operators.salting import normalize_browser
 from hitloom.sources.scratch import cached
-from hitloom.sources.tables import Console, Sink, Table
+from hitloom.sources.tables import Console, Label, Sink, Table
 from hitloom.sources.topics import Topic
-from hitloom.streaming.runner import (
-    Schedule,
-    StreamJob,
-    for_each_batch,
-    with_quarantine,
-    write_snapshots,
-)
+from hitloom.streaming.runner import Schedule, StreamJob, for_each_batch
 
+PRINTED_LEADERS = 20
 TOP_AGENT_COUNTERS = 1_000
 
 
@@ -37,12 +34,19 @@ def agent_board(spark: SparkSession, path: str) -> Table:
 
 
 def start_agent_leaderboard(
-    envelopes: DataFrame, intake: Intake, output: str | None, schedule: Schedule
+    envelopes: DataFrame,
+    intake: Intake,
+    output: str | None,
+    schedule: Schedule,
+    printed: int = PRINTED_LEADERS,
 ) -> StreamJob:
-    """Rank raw agents by their valid messages so far. Without ``output``, print the snapshots."""
-    counts = count_by_user_agent(intake.requests(envelopes, ["user_agent"]))
-    sink = agent_board(envelopes.sparkSession, output) if output else Console()
-    return _start_board(counts, ["user_agent", "count", "rank"], sink, envelopes, intake, schedule)
+    """Rank raw agents by their valid messages so far. Without ``output``, print the leaders."""
+    sink = agent_board(envelopes.sparkSession, output) if output else Console(printed)
+
+    def ranked(totals: DataFrame) -> DataFrame:
+        return order_by_count(with_rank(totals).drop("share"))
+
+    return _start_board(envelopes, intake, sink, schedule, count_by_user_agent, ranked)
 
 
 def publish_and_rank(
@@ -65,29 +69,40 @@ def browser_board(spark: SparkSession, path: str) -> Table:
 
 
 def start_browser_leaderboard(
-    envelopes: DataFrame, intake: Intake, output: str | None, schedule: Schedule
+    envelopes: DataFrame,
+    intake: Intake,
+    output: str | None,
+    schedule: Schedule,
+    printed: int = PRINTED_LEADERS,
 ) -> StreamJob:
     """Like the agent leaderboard, with all agents of a recognized browser counted together."""
-    requests = normalize_browser(intake.requests(envelopes, ["user_agent"]))
-    counts = count_by_user_agent(requests).withColumnRenamed("user_agent", "browser")
-    sink = browser_board(envelopes.sparkSession, output) if output else Console()
-    columns = ["browser", "count", "share", "rank"]
-    return _start_board(counts, columns, sink, envelopes, intake, schedule)
+    sink = browser_board(envelopes.sparkSession, output) if output else Console(printed)
+
+    def count(requests: DataFrame) -> DataFrame:
+        return count_by_user_agent(normalize_browser(requests))
+
+    def ranked(totals: DataFrame) -> DataFrame:
+        return order_by_count(with_rank(totals)).withColumnRenamed("user_agent", "browser")
+
+    return _start_board(envelopes, intake, sink, schedule, count, ranked)
 
 
 def _start_board(
-    counts: DataFrame,
-    columns: list[str],
-    sink: Sink,
     envelopes: DataFrame,
     intake: Intake,
+    sink: Sink,
     schedule: Schedule,
+    count: Callable[[DataFrame], DataFrame],
+    ranked: Callable[[DataFrame], DataFrame],
 ) -> StreamJob:
-    def ranked(snapshot: DataFrame) -> DataFrame:
-        return order_by_count(with_rank(snapshot).select(*columns), key=columns[0])
+    totals = _counts(envelopes.sparkSession, f"{schedule.checkpoint}/totals")
 
-    board = write_snapshots(counts, sink, schedule.part("counts"), ranked)
-    return with_quarantine(board, envelopes, intake, schedule)
+    def advance(batch: DataFrame, label: Label) -> None:
+        with intake.receive(batch, ["user_agent"], label) as requests:
+            totals.replace(_added_to(totals, count(requests)), label)
+        sink.replace(ranked(totals.read()), label)
+
+    return for_each_batch(envelopes, advance, schedule)
 
 
 def start_top_agents(
@@ -103,16 +118,15 @@ def start_top_agents(
     2012). Each batch is counted exactly and added to the summary; the largest counters are kept and
     lowered by the least of them. No agent is undercounted by more than total / ``counters``.
     """
-    summary = _summary(envelopes.sparkSession, output)
+    summary = _counts(envelopes.sparkSession, output)
 
-    def advance(batch: DataFrame, label: str) -> None:
+    def advance(batch: DataFrame, label: Label) -> None:
         with (
             intake.receive(batch, ["user_agent"], label) as requests,
             cached(count_by_user_agent(requests)) as counts,
         ):
             total = summary.note().get("total", 0) + (counts.agg(F.sum("count")).first()[0] or 0)
-            merged = merge_counts(counts.union(summary.read())) if summary.exists() else counts
-            kept = merged.orderBy(*busiest_first()).limit(counters)
+            kept = _added_to(summary, counts).orderBy(*busiest_first()).limit(counters)
             all_kept = Window.partitionBy()
             is_full = F.count("*").over(all_kept) == counters
             cut = F.when(is_full, F.min("count").over(all_kept)).otherwise(0)
@@ -124,7 +138,7 @@ def start_top_agents(
 
 def read_top_agents(spark: SparkSession, path: str, share: float = 0.01) -> DataFrame:
     """Every agent that may hold ``share`` of all messages, with a lower bound of its count."""
-    summary = _summary(spark, path)
+    summary = _counts(spark, path)
     note = summary.note()
     total = note.get("total", 0)
     undercount = total // note.get("counters", 1)
@@ -136,5 +150,9 @@ def read_top_agents(spark: SparkSession, path: str, share: float = 0.01) -> Data
     )
 
 
-def _summary(spark: SparkSession, path: str) -> Table:
+def _counts(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, "user_agent string, count bigint")
+
+
+def _added_to(totals: Table, counts: DataFrame) -> DataFrame:
+    return merge_counts(counts.union(totals.read())) if totals.exists() else counts

@@ -1,36 +1,43 @@
 """Confirming, live, that each message of the JSON topic also shows up in the Avro topic.
 
 Spark's stream-stream outer join holds back an unmatched row until later data moves the watermark,
-so the last messages of a stream would never be reported. This job reports them at once, as *open*
-rows that a later match replaces.
+so the last messages of a stream would never be reported. This job reports them at once, in rows
+that a later match supersedes.
 
-The *horizon* is the arrival time that both topics have passed. Only messages near or beyond it can
-still find a partner, and only those are carried from one micro-batch to the next.
+Past arrivals are kept in folders by time. A micro-batch reads only the folders that it can reach,
+and writes only its own messages and pairs, however late it is or how long a topic has been silent.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitloom.functions.epochs import BATCH_SECONDS, bucket_number
-from hitloom.operators.joins import tiled_join
+from hitloom.functions.epochs import BATCH_SECONDS, HOUR, bucket_number
+from hitloom.operators.joins import narrowed_to, tiled_join
 from hitloom.operators.messages import ingest
+from hitloom.sources.files import Location
 from hitloom.sources.scratch import cached
-from hitloom.sources.tables import SettlingTable
+from hitloom.sources.tables import Label, MergedTable
 from hitloom.streaming.runner import Schedule, StreamJob, for_each_batch
 
 _MICROS = 1_000_000
-_SIDES = ("json", "avro")
+_PERIOD_MICROS = 6 * HOUR * _MICROS
 _JOIN_KEY = ["uuid", "slot"]
-_BEFORE_ALL_TIME = -(2**62)
+_JSON_POSITION = ["json_partition", "json_offset"]
 
 
-def match_table(spark: SparkSession, path: str) -> SettlingTable:
-    """Matching pairs, and JSON messages without a partner, ``open`` while one may still come."""
+def match_table(spark: SparkSession, path: str) -> MergedTable:
+    """Matching pairs, and the JSON messages that have no partner so far."""
+
+    def without_superseded(rows: DataFrame) -> DataFrame:
+        pairs, lone = rows.where(F.isnotnull("lag_micros")), rows.where(F.isnull("lag_micros"))
+        matched = pairs.select(_JSON_POSITION).distinct()
+        return pairs.unionByName(lone.join(matched, _JSON_POSITION, "left_anti"))
+
     schema = (
         "json_partition int, json_offset bigint, avro_partition int, avro_offset bigint, "
         "uuid string, lag_micros bigint"
     )
-    return SettlingTable(spark, path, schema)
+    return MergedTable(spark, path, schema, without_superseded)
 
 
 def start_matching(
@@ -39,47 +46,44 @@ def start_matching(
     output: str,
     schedule: Schedule,
     tolerance: int = BATCH_SECONDS,
-    disorder: int = BATCH_SECONDS,
 ) -> StreamJob:
-    """Pair the messages of the same uuid that arrive at most ``tolerance`` seconds apart.
+    """Pair the messages of the same uuid that arrive at most ``tolerance`` seconds apart."""
+    matches, reach = match_table(json_envelopes.sparkSession, output), tolerance * _MICROS
+    past = f"{schedule.checkpoint}/arrivals"
 
-    Each topic is expected in order of arrival, give or take ``disorder`` seconds. A micro-batch
-    from behind the horizon is still matched exactly, at the cost of matching everything again.
-    """
-    spark, reach = json_envelopes.sparkSession, tolerance * _MICROS
-    matches = match_table(spark, output)
-    seen = SettlingTable(
-        spark,
-        f"{schedule.checkpoint}/arrivals",
-        "side string, uuid string, partition int, offset bigint, micros bigint",
-    )
-
-    def horizon_at(progress: dict[str, int]) -> int:
-        return min(progress.values()) - disorder * _MICROS
-
-    def advance(batch: DataFrame, label: str) -> None:
+    def advance(batch: DataFrame, label: Label) -> None:
         with cached(batch):
-            spans = batch.groupBy("side").agg(F.min("micros"), F.max("micros")).collect()
-            before = dict.fromkeys(_SIDES, _BEFORE_ALL_TIME) | seen.note()
-            progress = before | {side: max(last, before[side]) for side, _, last in spans}
-            in_order = all(first >= horizon_at(before) for _, first, _ in spans)
-
             pool = batch.withColumn("fresh", F.lit(True))
-            if seen.exists():
-                carried = (seen.read_open() if in_order else seen.read()).drop("open")
-                pool = pool.unionByName(carried.withColumn("fresh", F.lit(not in_order)))
-            write = SettlingTable.append if in_order else SettlingTable.replace
+            if label.number:
+                earlier = _earlier_arrivals(past, batch, label.number, reach)
+                pool = pool.unionByName(earlier.withColumn("fresh", F.lit(False)))
             json, avro = _in_slots(pool, reach)
-            # Matches go first: until the arrivals are written too, a retry finds the same pool.
             with cached(json):
-                write(matches, _match(json, avro, reach, horizon_at(progress)), label)
-            # Avro messages stay for as long as a partner of theirs does, to show that it has one.
-            kept_for = F.when(F.col("side") == "json", reach).otherwise(2 * reach)
-            is_open = F.col("micros") + kept_for >= horizon_at(progress)
-            write(seen, pool.drop("fresh").withColumn("open", is_open), label, progress)
+                matches.append(_match(json, avro, reach), label)
+
+            marks = {"batch": F.lit(label.number).cast("long"), "period": _period(F.col("micros"))}
+            batch.withColumns(marks).write.partitionBy("period").parquet(past, mode="append")
 
     arrivals = _arrivals(json_envelopes, "json").unionByName(_arrivals(avro_envelopes, "avro"))
-    return for_each_batch(arrivals, advance, schedule.part("progress"))
+    return for_each_batch(arrivals, advance, schedule)
+
+
+def _period(micros: Column) -> Column:
+    return bucket_number(micros, _PERIOD_MICROS)
+
+
+def _earlier_arrivals(past: str, batch: DataFrame, number: int, reach: int) -> DataFrame:
+    """Those messages of the micro-batches before ``number`` that might match one of ``batch``."""
+    spark, micros = batch.sparkSession, F.col("micros")
+    periods = F.explode(F.sequence(_period(micros - reach), _period(micros + reach)))
+    # Four rows for each day on which the batch's messages arrived.
+    reached = (f"{past}/period={row[0]}" for row in batch.select(periods).distinct().collect())
+    if not (folders := [folder for folder in reached if Location(spark, folder).exists()]):
+        return batch.limit(0)
+    stored = spark.read.schema(f"{batch.schema.toDDL()}, batch bigint").parquet(*folders)
+    earlier = stored.where(F.col("batch") < number).select(batch.columns)
+    # A micro-batch that was retried has stored its messages twice.
+    return narrowed_to(earlier, batch, "uuid").distinct()
 
 
 def _arrivals(envelopes: DataFrame, wire_format: str) -> DataFrame:
@@ -121,18 +125,13 @@ def _in_slots(pool: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
     return json.join(covered, _JOIN_KEY, "left").select(*json.columns, has_partner), avro
 
 
-def _match(json: DataFrame, avro: DataFrame, reach: int, horizon: int) -> DataFrame:
-    """The pairs with a fresh member, and the JSON messages without any partner."""
+def _match(json: DataFrame, avro: DataFrame, reach: int) -> DataFrame:
+    """The pairs with a fresh member, and the fresh JSON messages without any partner."""
     lag = F.col("avro_micros") - F.col("json_micros")
     is_new_pair = lag.between(-reach, reach) & (F.col("json_fresh") | F.col("avro_fresh"))
     neighbours = tiled_join(json.where(F.col("has_partner")), avro, _JOIN_KEY)
     pairs = neighbours.where(is_new_pair).select(
-        *("json_partition", "json_offset", "avro_partition", "avro_offset", "uuid"),
-        lag.alias("lag_micros"),
-        F.lit(False).alias("open"),
-    )
-    may_find_one = F.col("json_micros") + reach >= horizon
-    unmatched = json.where(~F.col("has_partner")).select(
-        "json_partition", "json_offset", "uuid", may_find_one.alias("open")
+        *_JSON_POSITION, "avro_partition", "avro_offset", "uuid", lag.alias("lag_micros")
     )
-    return pairs.unionByName(unmatched, allowMissingColumns=True)
+    lone = json.where(F.col("json_fresh") & ~F.col("has_partner")).select(*_JSON_POSITION, "uuid")
+    return pairs.unionByName(lone, allowMissingColumns=True)

@@ -2,16 +2,14 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hitloom.intake import Intake
 from hitloom.session import default_settings, is_local
 from hitloom.sources.files import Location
-from hitloom.sources.scratch import cached
-from hitloom.sources.tables import Sink
+from hitloom.sources.tables import Label, Sink
 
 _SETTINGS = {
     # No job here emits anything in a batch without input.
@@ -45,34 +43,27 @@ class Schedule:
     checkpoint: str
     every: int | None = None
 
-    def part(self, name: str) -> "Schedule":
-        """The schedule for one of several queries of a job."""
-        return replace(self, checkpoint=f"{self.checkpoint}/{name}")
-
 
+@dataclass(frozen=True)
 class StreamJob:
-    """One or more streaming queries that run and stop together."""
+    """A running job. Each is one streaming query, which reads its source once."""
 
-    def __init__(self, *queries: StreamingQuery):
-        self.queries = queries
+    query: StreamingQuery
 
     def wait(self) -> None:
-        """Block until the job ends. If one query fails, stop the others and raise its error."""
+        """Block until the job ends, and raise its error if it fails. An interrupt stops it."""
         try:
-            running = self.queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(timeout=1)]
+            self.query.awaitTermination()
         finally:
             self.stop()
 
     def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
+        self.query.stop()
 
 
 def for_each_batch(
     stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, Label], None],
     schedule: Schedule,
     mode: str = "append",
 ) -> StreamJob:
@@ -87,7 +78,7 @@ def for_each_batch(
 
     def labelled(batch: DataFrame, number: int) -> None:
         # The query's id survives restarts, and differs from that of any other checkpoint.
-        handle(batch, f"{started.result().id}-{number}")
+        handle(batch, Label(started.result().id, number))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(labelled)
     if schedule.every is None:
@@ -100,55 +91,25 @@ def for_each_batch(
     return StreamJob(started.result())
 
 
-def with_quarantine(
-    job: StreamJob, envelopes: DataFrame, intake: Intake, schedule: Schedule
-) -> StreamJob:
-    """Add the intake's quarantine, if it has one, to a job as a query of its own.
-
-    Stateful queries need this: they have no side output for the messages that they skip.
-    """
-    if not intake.quarantine:
-        return job
-    try:
-        rejects = for_each_batch(envelopes, intake.set_aside, schedule.part("quarantine"))
-    except Exception:
-        job.stop()
-        raise
-    return StreamJob(*job.queries, *rejects.queries)
-
-
 def write_batches(
-    stream: DataFrame,
-    sink: Sink,
-    schedule: Schedule,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-    mode: str = "append",
+    stream: DataFrame, sink: Sink, schedule: Schedule, mode: str = "append"
 ) -> StreamJob:
-    """Write every micro-batch to ``sink`` once, after passing it through ``finish``.
+    """Write every micro-batch to ``sink`` once.
 
     In complete mode each batch replaces the sink's contents; otherwise it is appended.
     """
     write = sink.replace if mode == "complete" else sink.append
 
-    def handle(batch: DataFrame, label: str) -> None:
+    def handle(batch: DataFrame, label: Label) -> None:
         if sink.has(label):
             # The output is there, but state is saved only by running the batch to its end.
             batch.write.format("noop").mode("append").save()
-        elif finish:
-            # However often ``finish`` reads the batch, its stateful operators must run once.
-            with cached(batch):
-                write(finish(batch), label)
         else:
             write(batch, label)
 
     return for_each_batch(stream, handle, schedule, mode)
 
 
-def write_snapshots(
-    aggregate: DataFrame,
-    sink: Sink,
-    schedule: Schedule,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-) -> StreamJob:
+def write_snapshots(aggregate: DataFrame, sink: Sink, schedule: Schedule) -> StreamJob:
     """Replace the contents of ``sink`` by the whole running ``aggregate`` on every trigger."""
-    return write_batches(aggregate, sink, schedule, finish, "complete")
+    return write_batches(aggregate, sink, schedule, "complete")

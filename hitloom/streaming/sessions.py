@@ -2,26 +2,36 @@
 
 Spark's ``session_window`` shows a session only once it has closed, which here takes a day, and it
 sends all requests of one address to one task. This job keeps its state in the output table instead.
-A micro-batch merges its own spans with the sessions that are still open, and closes those that end
-before the *horizon*: the time that no request arriving from now on can reach.
+A micro-batch, however late, is merged with the sessions of its own addresses and its own stretch of
+time, and writes only the sessions that it changes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitloom.functions.epochs import DAY, HOUR
+from hitloom.functions.epochs import DAY
 from hitloom.intake import Intake
+from hitloom.operators.joins import narrowed_to
 from hitloom.operators.messages import arrival_seconds
 from hitloom.operators.sessions import PAUSE_SECONDS, merge_spans, to_spans
 from hitloom.sources.scratch import cached
-from hitloom.sources.tables import SettlingTable
+from hitloom.sources.tables import KeyedTable, Label
 from hitloom.streaming.runner import Schedule, StreamJob, for_each_batch
 
 
-def session_table(spark: SparkSession, path: str) -> SettlingTable:
-    """All sessions so far. Those that a late request could still change are ``open``."""
+class _SessionTable(KeyedTable):
+    """A session that has become part of one with an earlier start is written with a count of 0."""
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        return super().read(narrow).where(F.col("count") > 0)
+
+
+def session_table(spark: SparkSession, path: str) -> KeyedTable:
+    """All sessions so far."""
     schema = "ip string, session_start bigint, session_end bigint, count bigint"
-    return SettlingTable(spark, path, schema)
+    return _SessionTable(spark, path, schema, ["ip", "session_start"])
 
 
 def start_sessions(
@@ -31,37 +41,42 @@ def start_sessions(
     schedule: Schedule,
     pause: int = PAUSE_SECONDS,
     max_clock_error: int = DAY,
-    disorder: int = HOUR,
 ) -> StreamJob:
-    """Keep the sessions of the requests dated within ``max_clock_error`` seconds of their arrival.
-
-    Micro-batches are expected in order of arrival, give or take ``disorder`` seconds. One that
-    reaches back behind the horizon is still counted exactly, at the cost of rewriting the table.
-    """
+    """Keep the sessions of the requests dated within ``max_clock_error`` seconds of arrival."""
     table = session_table(envelopes.sparkSession, output)
     arrival = arrival_seconds()
     plausible = F.col("timestamp").between(arrival - max_clock_error, arrival + max_clock_error)
 
-    def advance(batch: DataFrame, label: str) -> None:
+    def advance(batch: DataFrame, label: Label) -> None:
         with intake.receive(batch, ["ip", "timestamp"], label) as messages:
-            spans = to_spans(messages.where(plausible), pause, F.max(arrival).alias("arrival"))
+            spans = to_spans(messages.where(plausible), pause)
+            if not table.exists():
+                table.append(merge_spans(spans, pause).drop("session_no"), label)
+                return
             with cached(spans):
-                absorb(spans, label)
-
-    def absorb(spans: DataFrame, label: str) -> None:
-        earliest, now = spans.agg(F.min("session_start"), F.max("arrival")).first()
-        if now is None:
-            return
-        horizon = now - disorder - max_clock_error - pause
-        spans, write = spans.drop("arrival"), table.append
-        if table.exists():
-            closed_before = table.note()["horizon"]
-            known = table.read_open()
-            if earliest - pause < closed_before:
-                known, write = table.read(), table.replace
-            spans, horizon = spans.unionByName(known.drop("open")), max(horizon, closed_before)
-        sessions = merge_spans(spans, pause).drop("session_no")
-        is_open = F.col("session_end") >= horizon
-        write(sessions.withColumn("open", is_open), label, {"horizon": horizon})
+                table.append(_changes(spans, _within_reach(table, spans, pause), pause), label)
 
     return for_each_batch(envelopes, advance, schedule)
+
+
+def _within_reach(table: KeyedTable, spans: DataFrame, pause: int) -> DataFrame:
+    """The stored sessions that ``spans`` might touch. Parquet's statistics skip all other times."""
+    earliest, latest = map(F.lit, spans.agg(F.min("session_start"), F.max("session_end")).first())
+    # A session's end never falls, so this cannot hide a row and show one that it has superseded.
+    near = (F.col("session_end") > earliest - pause) & (F.col("session_start") < latest + pause)
+    return table.read(lambda rows: narrowed_to(rows.where(near), spans, "ip"))
+
+
+def _changes(spans: DataFrame, known: DataFrame, pause: int) -> DataFrame:
+    """The sessions that hold any of ``spans``, and with a count of 0 those that went into them."""
+    earlier = known.withColumn("known_start", F.col("session_start"))
+    merged = merge_spans(
+        spans.unionByName(earlier, allowMissingColumns=True),
+        pause,
+        F.bool_or(F.isnull("known_start")).alias("changed"),
+        F.collect_list("known_start").alias("known_starts"),
+    )
+    starts = F.explode(F.array_union(F.array("session_start"), "known_starts"))
+    count = F.when(F.col("start") == F.col("session_start"), F.col("count")).otherwise(0)
+    rows = merged.where("changed").withColumn("start", starts)
+    return rows.select("ip", "start", "session_end", count).toDF(*spans.columns)

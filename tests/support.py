@@ -105,16 +105,21 @@ class Crash(Exception):
     """A failure that a test brings about."""
 
 
-def crash_before_marker(table_path):
-    """Inside this context, writes to one table fail between their files and their marker."""
-    create = Location.create
+def crash_before_moving_to(prefix):
+    """Inside this context, moving a file to a path with that beginning fails."""
+    move_to = Location.move_to
 
-    def create_or_crash(location, text=""):
-        if location.path.startswith(f"{table_path}/_commits/"):
+    def move_or_crash(location, target):
+        if target.path.startswith(prefix):
             raise Crash
-        create(location, text)
+        move_to(location, target)
+
+    return patch.object(Location, "move_to", move_or_crash)
 
-    return patch.object(Location, "create", create_or_crash)
+
+def crash_before_marker(table_path):
+    """Inside this context, writes to one table fail between their files and their marker."""
+    return crash_before_moving_to(f"{table_path}/_commits/")
 
 
 def rows_of(result):

@@ -108,7 +108,7 @@ def test_a_bounded_read_asks_for_its_range_and_keeps_to_it(spark, given_options)
 def test_a_stream_feeds_the_leaderboard(spark, tmp_path, given_options):
     schedule = Schedule(f"{tmp_path}/checkpoint", every=1)
     job = start_agent_leaderboard(TOPIC.stream(spark), Intake("json"), f"{tmp_path}/out", schedule)
-    job.queries[0].processAllAvailable()
+    job.query.processAllAvailable()
     job.stop()
     assert rows_of(agent_board(spark, f"{tmp_path}/out").read()) == [("Opera", 3, 1)]
     assert given_options() == {**SUBSCRIPTION, "maxoffsetspertrigger": "500"}

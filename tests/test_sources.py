@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from hitloom.jobs.publish import publish_requests
 from hitloom.session import default_settings
+from hitloom.sources.outputs import replace_parquet
 from hitloom.sources.scratch import scratch_folder, stored
-from hitloom.sources.tables import KeyedTable, SettlingTable, Table, TotalsTable
+from hitloom.sources.tables import KeyedTable, Label, MergedTable, Table
 from hitloom.sources.topics import FileTopic, KafkaTopic, open_topic, read_topic_text
 from tests.support import MIDNIGHT, Request, deliver, frame, message, requests_frame, rows_of
 
@@ -21,29 +22,46 @@ def ids(spark, path):
 
 def test_labelled_work_is_written_once(spark, tmp_path):
     for label in ["a/b.c", "other", "a/b.c"]:
-        Table(spark, str(tmp_path), "id bigint").append(spark.range(2), label)
+        Table(spark, str(tmp_path), "id bigint").append(spark.range(2), Label(label))
     assert ids(spark, tmp_path) == [0, 0, 1, 1]
 
 
 def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint")
     table.replace(spark.range(2))
+    second = Label("second")
     with pytest.raises(PySparkException):
-        table.replace(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()), "second")
+        table.replace(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()), second)
     assert ids(spark, tmp_path) == [0, 1]
 
     spark.range(50, 60).write.parquet(f"{tmp_path}/commit=2")
     assert ids(spark, tmp_path) == [0, 1]
-    table.replace(spark.range(3), "second")
+    table.replace(spark.range(3), second)
     assert ids(spark, tmp_path) == [0, 1, 2]
 
 
-def test_a_writer_removes_only_its_own_outdated_snapshots(spark, tmp_path):
-    Table(spark, str(tmp_path), "id bigint").replace(spark.range(1))
-    table = Table(spark, str(tmp_path), "id bigint")
-    for size in range(4):
-        table.replace(spark.range(size))
-    assert {path.name for path in tmp_path.glob("commit=*")} == {"commit=0", "commit=3", "commit=4"}
+def test_a_run_leaves_two_snapshots_and_markers_however_many_it_writes(spark, tmp_path):
+    for run in (range(1), range(1, 13)):
+        table = Table(spark, str(tmp_path), "id bigint")
+        for number in run:
+            table.replace(spark.range(number, numPartitions=1), Label("stream", number))
+    folders, markers = tmp_path.glob("commit=*"), list(tmp_path.glob("_commits/0*"))
+    assert {folder.name for folder in folders} == {"commit=0", "commit=11", "commit=12"}
+    assert {int(marker.name) for marker in markers} == {0, 11, 12}
+    assert all(marker.stat().st_size < 100 for marker in markers)
+    reopened = Table(spark, str(tmp_path), "id bigint")
+    assert reopened.has(Label("stream", 5)) and not reopened.has(Label("stream", 13))
+
+
+def test_a_plain_output_survives_a_failed_rerun_and_spares_foreign_files(spark, tmp_path):
+    replace_parquet(spark.range(2), str(tmp_path))
+    with pytest.raises(PySparkException):
+        replace_parquet(spark.range(9).where("assert_true(id < 8) IS NULL"), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+
+    (tmp_path / "notes.txt").write_text("somebody's own")
+    with pytest.raises(ValueError, match="notes.txt"):
+        replace_parquet(spark.range(3), str(tmp_path))
 
 
 def test_a_second_writer_is_noticed(spark, tmp_path):
@@ -61,24 +79,24 @@ def test_tables_merge_their_writes_and_compact_to_the_same_rows(spark, tmp_path)
     schema = "key string, amount bigint"
     expected = {
         KeyedTable(spark, f"{tmp_path}/keyed", schema, ["key"]): [("a", 1), ("b", 3), ("c", 2)],
-        TotalsTable(spark, f"{tmp_path}/totals", schema, add_up): [("a", 1), ("b", 6), ("c", 2)],
-        SettlingTable(spark, f"{tmp_path}/settling", schema): [("a", 1), ("b", 3), ("c", 2)],
+        MergedTable(spark, f"{tmp_path}/totals", schema, add_up): [("a", 1), ("b", 6), ("c", 2)],
     }
     for table, rows in expected.items():
         for amount, keys in enumerate(["ab", "bc", "b"], 1):
             written = frame(spark, key=list(keys), amount=[amount] * len(keys))
-            table.append(written.withColumn("open", F.col("key") == "b"), note={"last": amount})
-        assert sorted(rows_of(table.read().drop("open"))) == rows
-        table.compact()
-        assert sorted(rows_of(table.read().drop("open"))) == rows
-        assert (len(table.folders()), table.note()) == (1, {"last": 3})
+            table.append(written, note={"last": amount})
+        assert sorted(rows_of(table.read())) == rows
+        table.max_commits = 3
+        table.append(written.limit(0), note={"last": 4})
+        assert sorted(rows_of(table.read())) == rows
+        assert (len(table.folders()), table.note()) == (1, {"last": 4})
 
 
 def test_a_table_compacts_itself_and_still_knows_what_it_holds(spark, tmp_path):
     def append(number):
         table = KeyedTable(spark, str(tmp_path), "key string, amount bigint", ["key"])
         table.max_commits = 2
-        table.append(frame(spark, key=["a"], amount=[number]), f"batch {number}")
+        table.append(frame(spark, key=["a"], amount=[number]), Label("batch", number))
         assert len(table.folders()) <= 2
         return rows_of(table.read())
 

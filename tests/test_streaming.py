@@ -12,9 +12,10 @@ from hitloom.intake import Intake, quarantine_table
 from hitloom.plans import agents, clients, ingesting, topics, traffic
 from hitloom.schema import REQUEST_SCHEMA
 from hitloom.sources.datasets import read_table, stream_parquet
+from hitloom.sources.tables import Table
 from hitloom.sources.topics import FileTopic, read_topic_stream
 from hitloom.streaming import counts, first_seen, landing, leaderboards, matching, sessions
-from hitloom.streaming.runner import Schedule
+from hitloom.streaming.runner import Schedule, write_snapshots
 from tests.odd_data import odd_tables
 from tests.plain_codecs import from_avro, from_json, to_avro, to_json
 from tests.support import (
@@ -23,6 +24,7 @@ from tests.support import (
     Request,
     assert_same_rows,
     crash_before_marker,
+    crash_before_moving_to,
     deliver,
     message,
     rows_of,
@@ -76,6 +78,10 @@ def pieces(rows, *shares):
     return [rows[start:end] for start, end in pairwise(cuts)]
 
 
+def rows_written(spark, table):
+    return [spark.read.parquet(folder).count() for folder in table.folders()]
+
+
 def run_roughly(stage, deliver_piece, run):
     """Deliver three pieces, with a crash before one batch's output and a replay after it."""
     deliver_piece(0)
@@ -124,7 +130,7 @@ CONSUMERS = {
     "dedupe": (
         "json",
         first_seen.start_dedupe,
-        landing.landed_requests,
+        first_seen.unique_requests,
         ingesting.DEDUPE_REQUESTS_STREAM_SQL,
     ),
     "alerts": (
@@ -162,6 +168,26 @@ def test_splits_crashes_and_replays_change_nothing(spark, stage, odd_dir, name):
         assert landing.landed_requests(spark, late).read().count() == sum(r[3] for r in expected)
 
 
+@pytest.mark.parametrize("name", ["dedupe", "alerts"])
+def test_first_messages_do_not_depend_on_which_partition_comes_first(spark, stage, odd_dir, name):
+    wire_format, start, table, statement = CONSUMERS[name]
+    for partition in (2, 0, 1):
+        stage.deliver([row for row in TABLES[f"{wire_format}_topic"] if row[3] == partition])
+    more = [read_table(spark, odd_dir, "agent_pool")] if name == "alerts" else []
+    stage.run(start, Intake(wire_format), *more)
+    columns, expected = run_sql(odd_dir, statement)
+    assert_same_rows(table(spark, stage.output).read().select(columns), expected)
+
+
+def test_any_running_aggregate_can_be_kept_as_a_snapshot(spark, stage):
+    for uuids in ("aab", "bc"):
+        deliver(stage.folder / "requests", map(Request, uuids), REQUESTS)
+    requests = stream_parquet(spark, f"{stage.folder}/requests", REQUEST_SCHEMA, 1)
+    table = Table(spark, stage.output, "uuid string, count bigint")
+    write_snapshots(requests.groupBy("uuid").count(), table, stage.schedule).wait()
+    assert_same_rows(table.read(), [("a", 2), ("b", 2), ("c", 1)])
+
+
 def test_sliding_windows_survive_splits_crashes_and_replays(spark, stage, odd_dir):
     def run():
         stream = stream_parquet(spark, f"{stage.folder}/requests", REQUEST_SCHEMA)
@@ -181,30 +207,36 @@ def test_matching_survives_splits_crashes_and_replays(spark, stage, odd_dir, ord
 
     def run():
         streams = stage.stream("json"), stage.stream("avro")
-        matching.start_matching(*streams, stage.output, stage.schedule, disorder=0).wait()
+        matching.start_matching(*streams, stage.output, stage.schedule).wait()
 
     run_roughly(stage, deliver_piece, run)
     _, expected = run_sql(odd_dir, topics.TOPIC_MATCH_STREAM_SQL)
     table = matching.match_table(spark, stage.output)
-    assert_same_rows(table.read().drop("open"), expected)
-    assert len(table.folders()) == (3 if order == (0, 1, 2) else 1)
+    assert_same_rows(table.read(), expected)
+    assert len(table.folders()) == 3
 
 
-def test_an_unmatched_message_is_reported_until_its_partner_comes(spark, stage):
+def test_while_a_topic_is_silent_each_trigger_writes_its_own_messages_only(spark, stage):
     def run():
         streams = stage.stream("json"), stage.stream("avro")
         matching.start_matching(*streams, stage.output, stage.schedule).wait()
-        matches = matching.match_table(spark, stage.output).read()
-        return rows_of(matches.select("lag_micros", "open"))
+        return matching.match_table(spark, stage.output)
 
-    stage.deliver([message(to_json(Request()))], "json")
     stage.deliver([], "avro")
-    assert run() == [(None, True)]
-    stage.deliver([message(to_avro(Request()), MIDNIGHT + 300)], "avro")
-    with crash_before_marker(f"{stage.schedule.checkpoint}/arrivals"):
-        with pytest.raises(StreamingQueryException, match="Crash"):
-            run()
-    assert run() == [(300_000_000, False)]
+    for day in range(3):
+        sent = (Request(f"{day}-{number}") for number in range(100))
+        stage.deliver([message(to_json(one), MIDNIGHT + day * 86_400) for one in sent], "json")
+    assert rows_written(spark, run()) == [100, 100, 100]
+    arrivals = stage.folder / "checkpoint" / "arrivals"
+    assert spark.read.parquet(str(arrivals)).count() == 300
+
+    # A late partner needs nothing but the arrivals of its own time.
+    for period in sorted(arrivals.glob("period=*"))[1:]:
+        (period / "part-damaged.parquet").write_text("not to be read")
+    stage.deliver([message(to_avro(Request("0-7")), MIDNIGHT - 300)], "avro")
+    table = run()
+    assert rows_written(spark, table) == [100, 100, 100, 1]
+    assert Counter(rows_of(table.read().select("lag_micros"))) == {(None,): 299, (-300_000_000,): 1}
 
 
 def test_floods_of_one_uuid_are_matched_exactly(spark, tmp_path):
@@ -220,28 +252,33 @@ def test_floods_of_one_uuid_are_matched_exactly(spark, tmp_path):
     assert_same_rows(topics.topic_match_stream(spark, data_dir), expected)
 
 
-def test_a_late_request_joins_two_sessions_even_after_they_closed(spark, stage):
-    def after(*seconds):
-        requests = [Request(timestamp=MIDNIGHT + at) for at in seconds]
+def test_only_changed_sessions_are_written_and_a_late_request_joins_two(spark, stage):
+    def visits(addresses, *seconds):
+        requests = [Request(ip=ip, timestamp=MIDNIGHT + at) for ip in addresses for at in seconds]
         stage.deliver([message(to_avro(request), request.timestamp) for request in requests])
-        stage.run(sessions.start_sessions, Intake("avro"))
-        found = sessions.session_table(spark, stage.output).read().orderBy("session_start")
-        return rows_of(found.select("count", "open"))
 
-    assert after(0, 3_000) == [(1, True), (1, True)]
-    assert after(200_000) == [(1, False), (1, False), (1, True)]
-    assert after(1_500) == [(3, False), (1, True)]
+    visits([f"early {number}" for number in range(50)], 0, 3_000)
+    visits([f"later {number}" for number in range(100)], 3_100)
+    visits(["early 0"], 200_000)
+    visits(["early 0"], 1_500)
+    visits([])
+    stage.run(sessions.start_sessions, Intake("avro"))
+
+    table = sessions.session_table(spark, stage.output)
+    assert rows_written(spark, table) == [100, 100, 1, 2, 0]
+    found = table.read().where("ip = 'early 0'").selectExpr("session_end - session_start", "count")
+    assert_same_rows(found, [(3_000, 3), (0, 1)])
 
 
 def test_leaderboard_resumes_with_the_new_messages_only(spark, stage):
     def run():
         job = leaderboards.start_agent_leaderboard(
-            stage.stream(), Intake("avro"), stage.output, stage.schedule
+            stage.stream(), Intake("avro", stage.quarantine), stage.output, stage.schedule
         )
         job.wait()
         board = leaderboards.agent_board(spark, stage.output)
         in_file_order = [rows_of(spark.read.parquet(f)) for f in sorted(board.read().inputFiles())]
-        return sum(p.numInputRows for p in job.queries[0].recentProgress), sum(in_file_order, [])
+        return sum(p.numInputRows for p in job.query.recentProgress), sum(in_file_order, [])
 
     stage.deliver_agents(["Chrome", "Chrome", None, "Firefox"])
     stage.deliver_agents([None, None, "Opera", ""])
@@ -256,7 +293,7 @@ def test_a_scheduled_job_keeps_running_until_stopped(spark, stage):
     stage.deliver_agents(["a"])
     schedule = Schedule(stage.schedule.checkpoint, every=1)
     job = counts.start_batch_counts(stage.stream(), Intake("avro"), stage.output, schedule, 60)
-    job.queries[0].processAllAvailable()
+    job.query.processAllAvailable()
     stage.deliver([message(to_avro(Request(user_agent="a")), MIDNIGHT + at) for at in (59, 60)])
     deadline = time.monotonic() + 60
     while len(counts.batch_counts(spark, stage.output).folders()) < 2:
@@ -274,16 +311,6 @@ def test_a_strict_job_fails_at_an_invalid_message(stage, start):
         stage.run(start, Intake("avro", strict=True))
 
 
-def test_a_job_whose_quarantine_cannot_start_is_not_left_running(spark, stage):
-    stage.deliver_agents(["a"])
-    (stage.folder / "checkpoint").mkdir()
-    (stage.folder / "checkpoint" / "quarantine").write_text("a file where a folder must go")
-    intake, schedule = Intake("avro", stage.quarantine), Schedule(stage.schedule.checkpoint, 60)
-    with pytest.raises(Exception, match="quarantine"):
-        leaderboards.start_agent_leaderboard(stage.stream(), intake, stage.output, schedule)
-    assert not spark.streams.active
-
-
 def test_top_agents_stay_within_their_error_and_their_counters(spark, stage):
     draw, counters, truth = random.Random(0), 20, Counter()
     for frequent in ([], [None] * 300, ["steady"] * 10, ["sudden"] * 250):
@@ -307,8 +334,23 @@ def test_publishing_and_bridging_resume_without_loss(spark, stage):
     for uuids in ("ab", "cd"):
         deliver(stage.folder / "requests", map(Request, uuids), REQUESTS)
         requests = stream_parquet(spark, f"{stage.folder}/requests", REQUEST_SCHEMA)
-        landing.start_publishing(requests, json_topic, stage.schedule.part("a"), "json").wait()
-        bridging = stage.schedule.part("b")
+        landing.start_publishing(requests, json_topic, stage.schedule, "json").wait()
+        bridging = Schedule(f"{stage.folder}/bridging")
         landing.start_bridge(json_topic.stream(spark), Intake("json"), avro_topic, bridging).wait()
     expected = [(uuid.encode(), to_avro(Request(uuid))) for uuid in "abcd"]
     assert_same_rows(avro_topic.read(spark).select("key", "value"), expected)
+
+
+def test_a_bridge_that_stops_during_or_after_a_send_repeats_no_position(spark, stage):
+    def run():
+        landing.start_bridge(stage.stream(), Intake("json"), target, stage.schedule).wait()
+
+    target = FileTopic(stage.output)
+    stage.deliver([message(to_json(Request()), offset=offset) for offset in range(3)])
+    with crash_before_moving_to(f"{stage.output}/part-"):
+        with pytest.raises(StreamingQueryException, match="Crash"):
+            run()
+    run()
+    stage.forget_last_commit()
+    run()
+    assert_same_rows(target.read(spark).select("offset"), [(0,), (1,), (2,)])
