@@ -6,12 +6,12 @@ any cluster, however the work is split or retried.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom.functions.draws import Draws
 from hitloom.functions.urls import search_url
-from hitloom.operators.joins import broadcast_if_small
+from hitloom.operators.joins import BROADCAST_LIMIT_BYTES, measure
 from hitloom.operators.ranking import number_rows
 from hitloom.operators.salting import normalize_browser, with_salted_latitude, with_salted_price
 from hitloom.schema import LATITUDE_RANGE, LONGITUDE_RANGE, REQUEST_COLUMNS
@@ -83,9 +83,14 @@ def _common_fields(recipe: Recipe, draws: Draws, agent_pool: DataFrame) -> DataF
 
 def _with_choice(rows: DataFrame, draws: Draws, choices: DataFrame, column: str) -> DataFrame:
     """Give every row the ``column`` of a uniformly drawn row of ``choices``."""
-    numbered = number_rows(choices.select(column), [column], "_choice")
-    size = numbered.count()
-    if not size and not rows.isEmpty():
+    pool = choices.select(column)
+    size = measure(pool)
+    if not size.rows and not rows.isEmpty():
         raise ValueError(f"there is no usable {column} to draw from")
-    drawn = rows.withColumn("_choice", draws.below(column, size) + 1)
-    return drawn.join(broadcast_if_small(numbered), "_choice").drop("_choice")
+    if size.bytes <= BROADCAST_LIMIT_BYTES:
+        number = F.row_number().over(Window.orderBy(column))
+        numbered = F.broadcast(pool.withColumn("_choice", number.cast("bigint")))
+    else:
+        numbered = number_rows(pool, [column], "_choice")
+    drawn = rows.withColumn("_choice", draws.below(column, size.rows) + 1)
+    return drawn.join(numbered, "_choice").drop("_choice")

@@ -1,9 +1,12 @@
 """Connected components by randomised contraction.
 
-In each pass every node moves to the node with the least hash within two steps of it. The graph keeps
-its components and is expected to lose a fixed share of its nodes, so chains of any length take a
-logarithmic number of passes, and a star of any size takes one (Łącki, Mirrokni and Włodarczyk,
-"Connected components at scale via local contractions", 2018). Passes run until no edge is left.
+In each pass every node moves to the node with the least hash within two steps of it. The graph
+keeps its components and is expected to lose a fixed share of its nodes, so chains of any length
+take a logarithmic number of passes, and a star of any size takes one (Łącki, Mirrokni and
+Włodarczyk, "Connected components at scale via local contractions", 2018). Passes run until no edge
+is left.
+
+A giant component's label is salted. Joins on a node are plain, so adaptive execution splits a hub.
 """
 
 from pyspark.sql import DataFrame
@@ -41,11 +44,10 @@ def _move_to_least_hash(edges: DataFrame, salt: int) -> DataFrame:
 
     arcs = edges.union(edges.select("b", "a"))
     within_one_step = best(arcs.withColumn("label", F.col("a")))
-    return best(salted_lookup(arcs, within_one_step.toDF("a", "label"), ["a"], spread_by="b"))
+    return best(arcs.join(within_one_step.toDF("a", "label"), "a"))
 
 
 def _move_edges(edges: DataFrame, move: DataFrame) -> DataFrame:
-    """Move both ends of every edge. Both joins are plain, so adaptive execution can split a hub."""
     moved = edges.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     return moved.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct()

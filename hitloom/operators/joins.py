@@ -6,6 +6,7 @@ read more than once, so they should be cached, checkpointed or stored.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,23 @@ _ROW_OVERHEAD_BYTES = 32
 _SLOT_BYTES = 8
 
 
+class Size(NamedTuple):
+    rows: int
+    bytes: int
+
+
+def measure(rows: DataFrame) -> Size:
+    """The number of ``rows``, and about what they would take as a broadcast."""
+    row_bytes = _ROW_OVERHEAD_BYTES + _content_bytes(F.struct(*rows.columns), rows.schema)
+    return Size(*rows.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first())
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark ``rows`` for broadcast if they fit into ``limit`` bytes.
 
     Beyond the limit they come back unmarked, for an ordinary shuffle join.
     """
-    return F.broadcast(rows) if _size_in_bytes(rows) <= limit else rows
+    return F.broadcast(rows) if measure(rows).bytes <= limit else rows
 
 
 def lookup(
@@ -35,25 +47,32 @@ def lookup(
     keys: Sequence[str],
     spread_by: Column | str,
     limit: int = BROADCAST_LIMIT_BYTES,
+    asked_by: DataFrame | None = None,
 ) -> DataFrame:
     """As ``salted_lookup``, but ``rows`` stay in place if the table fits into ``limit`` bytes."""
-    if _size_in_bytes(table) <= limit:
+    if measure(table).bytes <= limit:
         return rows.join(F.broadcast(table), list(keys), "left")
-    return salted_lookup(rows, table, keys, spread_by)
+    return salted_lookup(rows, table, keys, spread_by, asked_by)
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    asked_by: DataFrame | None = None,
 ) -> DataFrame:
     """A left join with a ``table`` of one row per key, which spreads a hot key over all tasks.
 
     ``spread_by`` must vary among the rows of a key. It salts them, and a row of the table is copied
-    only to the salts that ask for it.
+    only to the salts that ask for it. Finding those reads the rows a second time; ``asked_by`` may
+    give the same rows in a form that is cheaper to read, such as before other lookups.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    answers = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(answers, [*keys, "_salt"], "left").drop("_salt")
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(salts)).alias("_salt")
+    questions = (rows if asked_by is None else asked_by).select(*keys, salt).distinct()
+    answers = questions.join(table, list(keys))
+    return rows.select("*", salt).join(answers, [*keys, "_salt"], "left").drop("_salt")
 
 
 def narrowed_to(
@@ -65,7 +84,7 @@ def narrowed_to(
     whole, and the join gives the same result.
     """
     hashes = increment.select(F.xxhash64(key).alias("_hash"))
-    if _size_in_bytes(hashes) > limit:
+    if measure(hashes).bytes > limit:
         return table
     return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
 
@@ -100,11 +119,6 @@ def tiled_join(
     return left.join(right, [*keys, "_left", "_right"]).drop("_left", "_right")
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    row_bytes = _ROW_OVERHEAD_BYTES + _content_bytes(F.struct(*rows.columns), rows.schema)
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
-
-
 def _content_bytes(value: Column, kind: T.DataType) -> Column:
     """What a value takes beyond the slot that every field and element has."""
     size = F.lit(0).cast("bigint")

@@ -21,7 +21,7 @@ def with_rank(counts: DataFrame) -> DataFrame:
     """Add ``rank``, 1 plus the number of rows with a greater ``count``, and ``share`` of the sum.
 
     Only the distinct counts are ranked. Distinct counts of N requests are at most sqrt(2N), under
-    1.5 million for a trillion requests, which bounds both the window and the broadcast.
+    1.5 million for a trillion requests, which bounds the window.
     """
     greater = Window.orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1)
     everything = greater.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -31,7 +31,7 @@ def with_rank(counts: DataFrame) -> DataFrame:
         (F.coalesce(F.sum("tied").over(greater), F.lit(0)) + 1).alias("rank"),
         (F.col("count") / F.sum(F.col("count") * F.col("tied")).over(everything)).alias("share"),
     )
-    return counts.join(F.broadcast(ranks), "count").select(*counts.columns, "share", "rank")
+    return counts.join(ranks, "count").select(*counts.columns, "share", "rank")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

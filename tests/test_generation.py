@@ -58,11 +58,14 @@ def test_plain_requests(spark, sample_dir):
     assert_mean(found.price == 0, 1 / 40)
 
 
-def test_salted_export(spark, sample_dir):
-    found = producing.salted_dataset_export(spark, sample_dir).toArrow().to_pandas()
+@pytest.mark.parametrize("exported", [True, False], ids=["exported", "as many as stored"])
+def test_salted_requests(spark, sample_dir, exported):
+    plan = producing.salted_dataset_export if exported else producing.generate_salted_requests
+    found = plan(spark, sample_dir).toArrow().to_pandas()
+    size = 100_000 if exported else len(stored_rows(sample_dir, "salted_requests"))
     words = {row["word"] for row in stored_rows(sample_dir, "search_words")}
 
-    assert len(found) == found.uuid.nunique() == found.timestamp.nunique() == 100_000
+    assert len(found) == found.uuid.nunique() == found.timestamp.nunique() == size
     assert {unquote_plus(url.removeprefix(SEARCH)) for url in found.origin} == words - {""}
     assert_mean(found.user_agent.isna(), 0.5)
     families = found.user_agent.where(found.user_agent.isin(BANDS), "other")
