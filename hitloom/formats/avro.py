@@ -1,12 +1,12 @@
 """Requests as bare Avro records: no container header, no registry prefix, no byte left over.
 
-The record has the strings ``uuid``, ``origin`` and ``ip``, the union ``[null, string]``
-``userAgent``, the long ``timestamp`` and the doubles ``latitude``, ``longitude`` and ``price``.
+Such a record does not describe itself; other consumers need ``WRITER_SCHEMA`` to read it.
 
 Spark's ``from_avro`` needs a separate package, and it accepts trailing bytes and ill-formed text,
 which would let damaged messages through. Both directions are therefore Arrow functions.
 """
 
+import json
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -16,12 +16,30 @@ from pyspark.sql import functions as F
 
 from hitloom.formats import avro_batches
 from hitloom.formats.common import evaluated_once
-from hitloom.schema import REQUEST_COLUMNS, REQUEST_TYPES
+from hitloom.schema import REQUEST_COLUMNS, REQUEST_TYPES, REQUIRED_COLUMNS, WIRE_NAMES
 
 # The batch functions travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(avro_batches)
 
 
+def _field(column: str) -> dict:
+    kind = {"bigint": "long"}.get(REQUEST_TYPES[column], REQUEST_TYPES[column])
+    if column in REQUIRED_COLUMNS:
+        return {"name": WIRE_NAMES[column], "type": kind}
+    return {"name": WIRE_NAMES[column], "type": ["null", kind], "default": None}
+
+
+WRITER_SCHEMA = json.dumps(
+    {
+        "type": "record",
+        "name": "Request",
+        "namespace": "hitloom",
+        "fields": [_field(column) for column in REQUEST_COLUMNS],
+    },
+    indent=2,
+)
+
+
 def encode() -> Column:
     """The row's request as Avro bytes."""
 
@@ -45,3 +63,14 @@ def decode(rows: DataFrame, payload: Column, fields: Sequence[str] = REQUEST_COL
 
     decoded = rows.withColumn("_record", evaluated_once(decode_avro(payload)))
     return decoded.select(*rows.columns, "_record.*")
+
+
+def field_sizes(payload: Column) -> Column:
+    """For each column, whether it is ``present`` and its ``bytes``; none in an invalid payload."""
+    sizes = (f"{name} struct<present: boolean, bytes: bigint>" for name in REQUEST_COLUMNS)
+
+    @F.arrow_udf(", ".join(sizes))
+    def measure_avro(values: pa.Array) -> pa.Array:
+        return avro_batches.measure_batch(values)
+
+    return measure_avro(payload)

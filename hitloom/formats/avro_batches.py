@@ -4,7 +4,7 @@ This is the part that runs in Python workers. It steps through the eight fields,
 records: each step handles that field of every record with a few array operations.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +22,46 @@ TRAILING_BYTES = "trailing_bytes"
 _BYTES = pa.large_binary()
 _DOUBLES_SIZE = 8 * len(DOUBLE_COLUMNS)
 
+# The well-formed byte sequences of UTF-8, by RFC 3629.
+_UTF8 = (
+    r"\A(?:[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]"
+    r"|(?:\xE0[\xA0-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]|\xED[\x80-\x9F])[\x80-\xBF]"
+    r"|(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]{2})*\z"
+)
+
 
 def decode_batch(values: pa.Array, fields: Sequence[str]) -> pa.StructArray:
     """Check all eight fields of every value, and return ``error`` and the wanted ``fields``."""
     reader = _Reader(values)
-    columns = {name: reader.strings() for name in ("uuid", "origin", "ip")}
-    branch = reader.longs()
-    reader.reject((branch != 0) & (branch != 1), BAD_UNION_BRANCH)
-    columns["user_agent"] = reader.strings(present=branch == 1)
-    columns["timestamp"] = pa.array(reader.longs())
-    columns.update(zip(DOUBLE_COLUMNS, map(pa.array, reader.closing_doubles().T)))
-
+    columns = {name: column for name, column, _ in _read_fields(reader)}
     valid = pa.array(reader.valid)
     decoded = [pc.if_else(valid, columns[name], None) for name in fields]
     errors = pa.array(reader.errors, pa.string())
     return pa.StructArray.from_arrays([errors, *decoded], names=["error", *fields])
 
 
+def measure_batch(values: pa.Array) -> pa.StructArray:
+    """For each field of every valid value, whether it is not null and how many bytes it takes."""
+    reader = _Reader(values)
+    names, columns, ends = zip(*_read_fields(reader))
+    sizes = np.diff([reader.starts, *ends], axis=0) * reader.valid
+    present = (pc.and_(column.is_valid(), reader.valid) for column in columns)
+    fields = [pc.make_struct(*two, field_names=["present", "bytes"]) for two in zip(present, sizes)]
+    return pa.StructArray.from_arrays(fields, names)
+
+
+def _read_fields(reader: "_Reader") -> Iterator[tuple[str, pa.Array, np.ndarray]]:
+    """The name of each field, its values, and where they end."""
+    for name in ("uuid", "origin", "ip"):
+        yield name, reader.strings(), reader.tell()
+    branch = reader.longs()
+    reader.reject((branch != 0) & (branch != 1), BAD_UNION_BRANCH)
+    yield "user_agent", reader.strings(present=branch == 1), reader.tell()
+    yield "timestamp", pa.array(reader.longs()), reader.tell()
+    for count, (name, doubles) in enumerate(zip(DOUBLE_COLUMNS, reader.closing_doubles().T), 1):
+        yield name, pa.array(doubles), reader.tell() + 8 * count
+
+
 def encode_batch(requests: pa.StructArray) -> pa.Array:
     """Encode every request, with lengths and longs in their shortest form."""
     agent = requests.field("user_agent")
@@ -60,12 +83,15 @@ class _Reader:
         _, offsets, data = values.buffers()
         bounds = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
         self._data = np.frombuffer(data or b"", np.uint8)
-        self._position, self._end = bounds[:-1].copy(), bounds[1:]
+        self.starts, self._position, self._end = bounds[:-1], bounds[:-1].copy(), bounds[1:]
         self.valid = np.ones(len(values), bool)
         self.errors = np.full(len(values), None)
         self.reject(values.is_null().to_numpy(zero_copy_only=False), MISSING)
         self.reject(self._position == self._end, EMPTY)
 
+    def tell(self) -> np.ndarray:
+        return self._position.copy()
+
     def reject(self, failed: np.ndarray, error: str) -> None:
         """Give ``error`` to those of the ``failed`` values that have none yet."""
         self.errors[failed & self.valid] = error
@@ -102,9 +128,9 @@ class _Reader:
         try:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
-            well_formed = np.array([_is_utf8(text) for text in texts.to_pylist()])
-            self.reject(~well_formed, BAD_UTF8)
-            return texts.take(pa.array(np.arange(len(texts)), mask=~well_formed)).cast(pa.string())
+            ill_formed = ~pc.match_substring_regex(texts, _UTF8).fill_null(True).to_numpy(False)
+            self.reject(ill_formed, BAD_UTF8)
+            return texts.take(pa.array(np.arange(len(texts)), mask=ill_formed)).cast(pa.string())
 
     def closing_doubles(self) -> np.ndarray:
         """Read the little-endian doubles that must fill the rest of each value."""
@@ -116,10 +142,6 @@ class _Reader:
         return raw.view("<f8")
 
 
-def _is_utf8(text: bytes | None) -> bool:
-    return text is None or text.isascii() or text.decode(errors="ignore").encode() == text
-
-
 def _encode_longs(numbers: np.ndarray) -> pa.Array:
     zigzag = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)
     bits = max(int(zigzag.max(initial=0)).bit_length(), 1)

@@ -21,11 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.formats.common import BAD_UTF8, EMPTY, MALFORMED, MISSING, evaluated_once, with_verdict
-from hitloom.schema import REQUEST_COLUMNS, REQUEST_TYPES, REQUIRED_COLUMNS, TEXT_COLUMNS
+from hitloom.schema import (
+    REQUEST_COLUMNS,
+    REQUEST_TYPES,
+    REQUIRED_COLUMNS,
+    TEXT_COLUMNS,
+    WIRE_NAMES,
+)
 
 BAD_MEMBER = "bad_member"
 
-_MEMBER_NAMES = {name: name for name in REQUEST_COLUMNS} | {"user_agent": "userAgent"}
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -40,14 +45,14 @@ _MARK = "s"
 
 def encode() -> Column:
     """The row's request as JSON bytes. A null agent is left out."""
-    members = F.struct(*(F.col(name).alias(member) for name, member in _MEMBER_NAMES.items()))
+    members = F.struct(*(F.col(name).alias(member) for name, member in WIRE_NAMES.items()))
     return F.to_json(members, {"ignoreNullFields": "true"}).cast("binary")
 
 
 def decode(rows: DataFrame, payload: Column, fields: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
     """Add ``error`` and ``fields``, read from the bytes in ``payload``."""
     text, seal = payload.cast("string"), F.xxhash64(payload).cast("string")
-    value = {name: F.col(f"_record.{member}") for name, member in _MEMBER_NAMES.items()}
+    value = {name: F.col(f"_record.{member}") for name, member in WIRE_NAMES.items()}
     incomplete = reduce(or_, (value[name].isNull() for name in REQUIRED_COLUMNS))
     doubtful = F.col("_record._corrupt").isNotNull() | reduce(
         or_, (value[name].rlike(_OTHER_VALUE) for name in TEXT_COLUMNS)
@@ -86,13 +91,13 @@ def _sealed(text: Column, seal: Column) -> Column:
 
 
 def _parse(sealed: Column | str, types: dict[str, str], mark: str = "") -> Column:
-    members = ", ".join(f"{mark}{_MEMBER_NAMES[name]} {kind}" for name, kind in types.items())
+    members = ", ".join(f"{mark}{WIRE_NAMES[name]} {kind}" for name, kind in types.items())
     return F.from_json(sealed, f"{members}, {mark}_seal string, _corrupt string", _STANDARD_JSON)
 
 
 def _rightly_typed(texts: str) -> Column:
     def has_type(name: str, kind: str) -> Column:
-        text = F.col(f"{texts}.{_MARK}{_MEMBER_NAMES[name]}")
+        text = F.col(f"{texts}.{_MARK}{WIRE_NAMES[name]}")
         if kind == "string":
             return text.isNull() | text.startswith(_MARK)
         # A number beyond the range of doubles is read as "Infinity", with the quotes.

@@ -15,6 +15,9 @@ TEXT_COLUMNS = tuple(name for name, kind in REQUEST_TYPES.items() if kind == "st
 DOUBLE_COLUMNS = tuple(name for name, kind in REQUEST_TYPES.items() if kind == "double")
 REQUIRED_COLUMNS = tuple(name for name in REQUEST_COLUMNS if name != "user_agent")
 
+# The name of each column in JSON and Avro.
+WIRE_NAMES = {name: "userAgent" if name == "user_agent" else name for name in REQUEST_COLUMNS}
+
 # A request's timestamp is in epoch seconds, by the sender's clock.
 REQUEST_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in REQUEST_TYPES.items())
 

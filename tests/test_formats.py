@@ -4,8 +4,8 @@ import csv as standard_csv
 import itertools
 import math
 import random
-from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -166,6 +166,25 @@ def test_json_agrees_with_a_plain_decoder_on_damaged_objects(spark):
     assert_decodes_like(spark, json, from_json, list(mutations(originals, pieces, 20_000)))
 
 
+def test_json_beyond_the_limits_of_the_parser_is_malformed(spark):
+    def with_member(name, value):
+        return JSON[:-1] + f',"{name}":{value}}}'.encode()
+
+    def sized(depth, digits, letters):
+        nested = with_member("x", "[" * depth + "]" * depth)
+        return [nested, with_member("x", "1" * digits), with_member("x" * letters, 0)]
+
+    found = decoded(spark, json, sized(999, 1_000, 50_000) + sized(1_200, 1_200, 60_000))
+    assert [error for error, _ in found] == [None] * 3 + ["malformed"] * 3
+
+
+def test_avro_tells_well_formed_text_as_python_does():
+    edges = b"\x00\x7f\x80\x8f\x90\x9f\xa0\xbf\xc1\xc2\xe0\xec\xed\xf0\xf4\xf5"
+    values = [b"\x08" + bytes(text) + AVRO[2:] for text in itertools.product(edges, repeat=4)]
+    found = avro_batches.decode_batch(pa.array(values), []).field("error").is_null()
+    assert found.to_pylist() == [from_avro(value) is not None for value in values]
+
+
 def test_csv_agrees_with_a_plain_decoder_on_damaged_records(spark):
     originals = [*map(to_csv, KNOWN), '"a","","i","","1","1.5","-2","1e3"']
     pieces = ["", *'",\r\n\\ \x00#-+.e1d', '""', "\r\n", "NaN", "e999", "9" * 19, "١"]
@@ -180,8 +199,8 @@ def test_very_long_texts_survive_whole(spark, codec):
 
 
 def test_csv_export_has_exact_records(spark, tmp_path):
-    folder = export_csv(requests_frame(spark, KNOWN).coalesce(1), str(tmp_path))
-    (part,) = Path(folder).glob("part-*")
+    export_csv(requests_frame(spark, KNOWN).coalesce(1), str(tmp_path))
+    (part,) = tmp_path.glob("*.csv")
     assert part.read_bytes().decode() == (
         "a,o,1.2.3.4,Chrome,1500000000,1.5,-2.25,10.0\r\n"
         "b,,,,0,0.0,0.0,0.0\r\n"
@@ -193,11 +212,11 @@ def test_csv_export_has_exact_records(spark, tmp_path):
 def test_csv_export_keeps_every_short_text_of_awkward_characters(spark, tmp_path):
     texts = map("".join, itertools.product(["\ufeff", "", *'a ",\n\r\\#\x00\t\x85'], repeat=3))
     requests = [Request(t, t, t, t or None, at, price=math.pi / 1e9) for at, t in enumerate(texts)]
-    folder = export_csv(requests_frame(spark, requests), str(tmp_path))
+    export_csv(requests_frame(spark, requests), str(tmp_path))
     assert set(rows_of(read_csv_export(spark, str(tmp_path)))) == set(requests)
 
     agents = {}
-    for part in Path(folder).glob("part-*"):
+    for part in tmp_path.glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as lines:
             agents.update((int(record[4]), record[3]) for record in standard_csv.reader(lines))
     assert agents == {request.timestamp: request.uuid for request in requests}
@@ -205,9 +224,11 @@ def test_csv_export_keeps_every_short_text_of_awkward_characters(spark, tmp_path
 
 def test_csv_export_replaces_an_earlier_one(spark, tmp_path):
     export_csv(requests_frame(spark, KNOWN), str(tmp_path))
-    folder = export_csv(requests_frame(spark, KNOWN[:1]), str(tmp_path))
+    export_csv(requests_frame(spark, KNOWN[:1]), str(tmp_path))
     assert rows_of(read_csv_export(spark, str(tmp_path))) == KNOWN[:1]
-    assert rows_of(read_csv_export(spark, folder)) == KNOWN[:1]
+    assert spark.read.csv(str(tmp_path)).count() == 1
+    lines = (line for part in tmp_path.glob("*.csv") for line in part.read_text().splitlines())
+    assert [record[0] for record in standard_csv.reader(lines)] == ["a"]
 
 
 @pytest.mark.parametrize(("wire_format", "good"), [("avro", AVRO), ("json", JSON)])
