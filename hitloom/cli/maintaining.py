@@ -2,7 +2,7 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.cli.commands import (
     AVRO,
@@ -17,13 +17,15 @@ from hitloom.cli.commands import (
     option,
 )
 from hitloom.intake import Intake, quarantine_table
-from hitloom.jobs import archive, load, upsert
+from hitloom.jobs import archive, load, upsert, versions
 from hitloom.jobs.summaries import DailyAgentCounts
+from hitloom.jobs.warehouse import Warehouse
 from hitloom.schema import CSV_RECORD_SCHEMA, REQUEST_SCHEMA
 from hitloom.sources.datasets import read_checked
-from hitloom.sources.tables import Table
 from hitloom.sources.topics import open_topic
 
+_LOAD_NUMBER = option("--load", "number to mark the new facts with", type=int)
+
 
 @command("backfill", TOPIC, AVRO, OUTPUT, INTERVAL, SHOW)
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -84,5 +86,26 @@ def _compact_log(spark: SparkSession, args: Namespace) -> None:
     archive.compact_log(open_topic(args.topic).read(spark), args.output)
 
 
-def _print_split(accepted: Table, rejected: Table) -> None:
-    print(f"{accepted.read().count()} rows accepted, {rejected.read().count()} rejected")
+@command("history", TOPIC, AVRO, OUTPUT)
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Write every version of every request, with the time in which it held."""
+    log = open_topic(args.topic).read(spark)
+    versions.write_history(log, args.wire_format, args.output).groupBy("ended_by").count().show()
+
+
+@command("warehouse-requests", REQUESTS, OUTPUT, _LOAD_NUMBER)
+def _warehouse_requests(spark: SparkSession, args: Namespace) -> None:
+    """Load stored requests into a star schema."""
+    requests = read_checked(spark, args.requests, REQUEST_SCHEMA)
+    Warehouse(spark, args.output).load_requests(requests, args.load)
+
+
+@command("warehouse-topic", TOPIC, JSON, OUTPUT, QUARANTINE, _LOAD_NUMBER)
+def _warehouse_topic(spark: SparkSession, args: Namespace) -> None:
+    """Load the requests of a topic into a star schema."""
+    log, intake = open_topic(args.topic).read(spark), Intake(args.wire_format, args.quarantine)
+    Warehouse(spark, args.output).load_messages(log, intake, args.load)
+
+
+def _print_split(accepted: DataFrame, rejected: DataFrame) -> None:
+    print(f"{accepted.count()} rows accepted, {rejected.count()} rejected")

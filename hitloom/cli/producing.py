@@ -5,7 +5,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from hitloom.cli.commands import ADDRESS, EVERY, JSON, OUTPUT, REQUESTS, TOPIC, command, option
-from hitloom.jobs import generate
+from hitloom.jobs import generate, writer_schema
 from hitloom.jobs.publish import publish_requests, republish_lost
 from hitloom.schema import REQUEST_SCHEMA
 from hitloom.sources.csv_files import export_csv
@@ -49,13 +49,13 @@ def _export_salted(spark: SparkSession, args: Namespace) -> None:
     recipe = generate.Recipe(args.rows, args.seed, args.host)
     agents = read_checked(spark, args.agents, "user_agent string")
     words = read_checked(spark, args.words, "word string")
-    print(export_csv(generate.generate_salted_requests(recipe, agents, words), args.output))
+    export_csv(generate.generate_salted_requests(recipe, agents, words), args.output)
 
 
 @command("export", REQUESTS, OUTPUT)
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export stored requests as CSV."""
-    print(export_csv(read_checked(spark, args.requests, REQUEST_SCHEMA), args.output))
+    export_csv(read_checked(spark, args.requests, REQUEST_SCHEMA), args.output)
 
 
 @command(
@@ -86,3 +86,10 @@ def _republish(spark: SparkSession, args: Namespace) -> None:
     requests = read_checked(spark, args.requests, REQUEST_SCHEMA)
     log = open_topic(args.topic).read(spark)
     print(republish_lost(requests, log, open_topic(args.target), args.wire_format))
+
+
+@command("publish-schema", TOPIC, option("--file", "file to write the schema to"))
+def _publish_schema(spark: SparkSession, args: Namespace) -> None:
+    """Write the Avro schema for other consumers, and show each field's size on a topic."""
+    writer_schema.publish_schema(spark, args.file)
+    writer_schema.field_usage(open_topic(args.topic).read(spark), args.file).show()

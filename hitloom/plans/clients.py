@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitloom.intake import Intake
 from hitloom.models.unusual_clients import score_clients
+from hitloom.operators import filling
 from hitloom.plans.shared_sql import AVRO_REQUESTS, floored
 from hitloom.plans.wiring import Run
 from hitloom.reports import clients
@@ -50,7 +51,7 @@ def client_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, "sessions")
     stream = stream_table(spark, data_dir, "avro_topic")
     start_sessions(stream, Intake("avro"), run.output, run.schedule).wait()
-    return session_table(spark, run.output).read().drop("open")
+    return session_table(spark, run.output).read()
 
 
 CLIENT_SESSIONS_STREAM_SQL = f"""
@@ -97,6 +98,40 @@ SELECT ip, min(other) AS group_ip, count(*) AS group_size FROM reached GROUP BY
 """
 
 
+def client_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group clients by the day they first came, and follow their visits and spending."""
+    return clients.retention_cohorts(read_table(spark, data_dir, "requests"))
+
+
+CLIENT_RETENTION_COHORTS_SQL = """
+WITH dated AS (SELECT *, timestamp // 86400 AS day, min(day) OVER (PARTITION BY ip) AS first_day
+               FROM (SELECT DISTINCT * FROM requests WHERE timestamp BETWEEN 1 AND 4102444799)),
+     cohorts AS (SELECT first_day, count(DISTINCT ip) AS cohort_size FROM dated GROUP BY ALL)
+SELECT first_day * 86400 AS cohort_start, (day - first_day)::INT AS days_since, cohort_size,
+       count(DISTINCT ip) AS active_clients, active_clients / cohort_size AS retention,
+       count(*) AS count, sum(price) AS price_sum
+FROM dated JOIN cohorts USING (first_day) GROUP BY first_day, day, cohort_size
+"""
+
+
+def fill_missing_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each request without an agent the one that its client showed nearest in time."""
+    return filling.fill_missing_agents(read_table(spark, data_dir, "requests"))
+
+
+FILL_MISSING_AGENTS_SQL = """
+WITH once AS (SELECT DISTINCT uuid, ip, timestamp, user_agent FROM requests),
+     stated AS (FROM once WHERE user_agent IS NOT NULL)
+SELECT *, 'stated' AS status, NULL::VARCHAR AS donor_uuid FROM stated
+UNION ALL
+SELECT r.uuid, r.ip, r.timestamp, d.user_agent, if(d.uuid IS NULL, 'unknown', 'filled'), d.uuid
+FROM (FROM once WHERE user_agent IS NULL) AS r
+LEFT JOIN stated AS d ON d.ip = r.ip AND abs(d.timestamp::HUGEINT - r.timestamp) < 1800
+QUALIFY row_number() OVER (
+    PARTITION BY r.uuid ORDER BY abs(d.timestamp - r.timestamp), d.timestamp, d.uuid) = 1
+"""
+
+
 def unusual_client_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what normal clients look like, and score each address for automated traffic."""
     return score_clients(read_table(spark, data_dir, "requests"), Run(spark, "baseline").output)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitloom.intake import Intake, quarantine_table
-from hitloom.jobs import archive, load, upsert
+from hitloom.jobs import archive, load, upsert, versions
+from hitloom.jobs.warehouse import Warehouse
 from hitloom.plans.shared_sql import (
     AVRO_LOG,
     AVRO_REQUESTS,
@@ -21,7 +22,7 @@ from hitloom.plans.wiring import Run, hexadecimal, position
 from hitloom.schema import REQUEST_COLUMNS
 from hitloom.sources.datasets import read_table, stream_table
 from hitloom.sources.topics import FileTopic
-from hitloom.streaming.first_seen import start_dedupe
+from hitloom.streaming.first_seen import start_dedupe, unique_requests
 from hitloom.streaming.landing import landed_requests, start_bridge, start_ingest
 
 
@@ -87,7 +88,7 @@ def import_salted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, "import")
     records = read_table(spark, data_dir, "salted_csv")
     imported, rejected = load.import_csv_records(records, run.output, run.quarantine)
-    return _with_rejects(imported.read(), rejected.read().select("record_id", "file_name"))
+    return _with_rejects(imported, rejected.select("record_id", "file_name"))
 
 
 IMPORT_SALTED_CSV_SQL = f"""
@@ -111,7 +112,7 @@ def dedupe_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, "dedupe")
     stream = stream_table(spark, data_dir, "json_topic")
     start_dedupe(stream, Intake("json"), run.output, run.schedule).wait()
-    return landed_requests(spark, run.output).read()
+    return unique_requests(spark, run.output).read().drop("msg_timestamp")
 
 
 DEDUPE_REQUESTS_STREAM_SQL = f"""
@@ -140,12 +141,42 @@ UNION ALL SELECT *, 'unchanged' FROM stored ANTI JOIN latest USING (uuid)
 """
 
 
+def request_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the Avro topic's corrections and deletion markers into a history of versions."""
+    log = read_table(spark, data_dir, "avro_topic")
+    return versions.write_history(log, "avro", Run(spark, "history").output)
+
+
+REQUEST_CHANGE_HISTORY_SQL = f"""
+WITH events AS (
+         SELECT {FIELDS}, {EARLIEST_FIRST}, struct_pack({FIELDS}) AS content FROM {AVRO_REQUESTS}
+         UNION ALL BY NAME
+         SELECT try(decode(key)) AS uuid, {EARLIEST_FIRST} FROM {AVRO_LOG} WHERE value IS NULL),
+     changes AS (FROM events QUALIFY content IS DISTINCT FROM
+                     lag(content) OVER (PARTITION BY uuid ORDER BY {EARLIEST_FIRST}))
+SELECT {FIELDS}, count(content) OVER history AS version, micros AS valid_from,
+       lead(micros) OVER history AS valid_to,
+       lead(if(content IS NULL, 'deletion', 'correction')) OVER history AS ended_by
+FROM changes WINDOW history AS (PARTITION BY uuid ORDER BY {EARLIEST_FIRST})
+QUALIFY content IS NOT NULL
+"""
+
+
+def load_request_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored requests into a star schema, then what is new in the JSON topic."""
+    run = Run(spark, "warehouse")
+    warehouse, intake = Warehouse(spark, run.output), Intake("json", run.quarantine)
+    warehouse.load_requests(read_table(spark, data_dir, "requests"), load_no=1)
+    warehouse.load_messages(read_table(spark, data_dir, "json_topic"), intake, load_no=2)
+    return warehouse.read()
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stored requests into clean and rejected ones, and list the rules they break."""
     run = Run(spark, "validate")
     requests = read_table(spark, data_dir, "requests")
     _, rejected = load.split_by_validity(requests, run.output, run.quarantine)
-    breaches = rejected.read().select("uuid", F.explode("rules").alias("rule"))
+    breaches = rejected.select("uuid", F.explode("rules").alias("rule"))
     return breaches.groupBy("uuid", "rule").agg(F.count("*").alias("copies"))
 
 

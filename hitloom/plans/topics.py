@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hitloom.jobs import writer_schema
 from hitloom.operators.messages import WIRE_FORMATS, decode_messages
 from hitloom.plans.shared_sql import (
     ANY_REQUESTS,
@@ -25,6 +26,13 @@ def topic_text_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_topic_text(spark, FileTopic(table_path(data_dir, "json_topic")))
 
 
+def publish_avro_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the Avro schema to a file, and show how much of the topic each of its fields takes."""
+    path = f"{Run(spark, 'schema').output}/request.avsc"
+    writer_schema.publish_schema(spark, path)
+    return writer_schema.field_usage(read_table(spark, data_dir, "avro_topic"), path)
+
+
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's cumulative message rate at every 1,000th message."""
     return topics.throughput(_both_logs(spark, data_dir))

@@ -84,6 +84,11 @@ def search_term_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.term_leaderboard(read_table(spark, data_dir, "salted_requests"))
 
 
+def related_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest for every search word the five whose audiences overlap most with its own."""
+    return searches.related_terms(read_table(spark, data_dir, "salted_requests"))
+
+
 def geo_grid_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the requests on a one-degree grid, with each cell's mean price and leading family."""
     return geography.grid_traffic(read_table(spark, data_dir, "requests"))

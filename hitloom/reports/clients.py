@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitloom.functions.epochs import BATCH_SECONDS, DAY, bucket_number
+from hitloom.functions.epochs import BATCH_SECONDS, DAY, bucket_number, floor_to
 from hitloom.operators.components import connected_components
 from hitloom.operators.dedupe import distinct_requests
 from hitloom.operators.joins import salted_lookup
 from hitloom.operators.ranking import top_per_group
 from hitloom.operators.rates import loads_per_second
 from hitloom.operators.sessions import PAUSE_SECONDS, era_starts, merge_spans, to_spans
+from hitloom.schema import TIMESTAMP_RANGE
 
 RATE_LIMIT = 20
 RARE_AGENT_IPS = 5
@@ -108,3 +109,32 @@ def linked_groups(requests: DataFrame, max_ips: int = RARE_AGENT_IPS) -> DataFra
         F.coalesce("least", "ip").alias("group_ip"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
     )
+
+
+def retention_cohorts(requests: DataFrame) -> DataFrame:
+    """Group clients by their first day, and follow how many return and what they spend each day.
+
+    Each uuid counts once, and requests with an implausible time play no part.
+    """
+    dated = requests.where(F.col("timestamp").between(*TIMESTAMP_RANGE))
+    once = distinct_requests(dated, "ip", floor_to("timestamp", DAY).alias("day"), "price")
+    visits = once.groupBy("ip", "day").agg(F.count("*").alias("count"), F.sum("price").alias("sum"))
+
+    # Both windows see one row per day at most.
+    cohorts = visits.withColumn("cohort_start", F.min("day").over(Window.partitionBy("ip")))
+    days_since = ((F.col("day") - F.col("cohort_start")) / DAY).cast("int").alias("days_since")
+    days = cohorts.groupBy("cohort_start", days_since).agg(
+        F.count("*").alias("active_clients"),
+        F.sum("count").alias("count"),
+        F.sum("sum").alias("price_sum"),
+    )
+    cohort_size = F.max("active_clients").over(Window.partitionBy("cohort_start"))
+    return days.select(
+        "cohort_start",
+        "days_since",
+        cohort_size.alias("cohort_size"),
+        "active_clients",
+        (F.col("active_clients") / cohort_size).alias("retention"),
+        "count",
+        "price_sum",
+    )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitloom.functions.urls import search_term
-from hitloom.operators.ranking import with_rank
-from hitloom.sources.scratch import checkpointed
+from hitloom.operators.joins import lookup, salted_lookup, tiled_join
+from hitloom.operators.ranking import top_per_group, with_rank
+from hitloom.sources.scratch import checkpointed, stored
 
 
 def term_leaderboard(requests: DataFrame) -> DataFrame:
@@ -19,3 +20,38 @@ def term_leaderboard(requests: DataFrame) -> DataFrame:
         F.avg("price").alias("mean_price"),
     )
     return with_rank(checkpointed(terms)).drop("share")
+
+
+def related_terms(requests: DataFrame, size: int = 5) -> DataFrame:
+    """For each term, the ``size`` terms whose audiences of clients are most like its own.
+
+    ``similarity`` is the Jaccard index of two audiences, which must share at least two clients. So
+    a term can leave out its busiest client, such as a gateway that searches for everything, and
+    still meet all its related terms. That client is then looked up for the pairs that were found.
+    """
+    searched = requests.select(search_term(F.col("origin")).alias("term"), "ip")
+    searches = stored(searched.where(F.col("term") != "").distinct())
+    breadths = searches.groupBy("ip").agg(F.count("*").alias("breadth"))
+    audiences = stored(
+        salted_lookup(searches, breadths, ["ip"], "term")
+        .groupBy("term")
+        .agg(F.max(F.struct("breadth", "ip")).alias("busiest"), F.count("*").alias("clients"))
+    )
+
+    others = lookup(searches, audiences, ["term"], "ip").where(F.col("ip") != F.col("busiest.ip"))
+    others = stored(others.select("ip", F.struct("busiest", "term", "clients").alias("a")))
+    met = tiled_join(others, others.toDF("ip", "b"), ["ip"]).where(F.col("a") < F.col("b"))
+
+    # Of two terms' busiest clients only the less busy one, that of a, can be in both audiences.
+    in_both = (F.col("term") == F.col("b.term")) & (F.col("ip") == F.col("a.busiest.ip"))
+    shared = F.col("count") + F.isnotnull("ip").cast("int")
+    pairs = met.groupBy("a", "b").count().join(searches, in_both, "left").where(shared >= 2)
+    both_ways = F.array(F.array("a.term", "b.term"), F.array("b.term", "a.term"))
+    related = pairs.withColumn("terms", F.explode(both_ways)).select(
+        F.col("terms")[0].alias("term"),
+        F.col("terms")[1].alias("related_term"),
+        shared.alias("shared_clients"),
+        (shared / (F.col("a.clients") + F.col("b.clients") - shared)).alias("similarity"),
+    )
+    best = top_per_group(related, ["term"], [F.desc("similarity"), "related_term"], size)
+    return best.select("term", "position", "related_term", "shared_clients", "similarity")

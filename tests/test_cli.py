@@ -3,7 +3,7 @@ import pytest
 from hitloom.cli import main
 from hitloom.sources.csv_files import read_csv_export
 from hitloom.streaming.counts import batch_counts, sliding_traffic
-from hitloom.streaming.first_seen import agent_alerts
+from hitloom.streaming.first_seen import agent_alerts, unique_requests
 from hitloom.streaming.landing import landed_requests
 from hitloom.streaming.leaderboards import browser_board
 from hitloom.streaming.matching import match_table
@@ -70,7 +70,7 @@ def test_mistakes_are_reported(hitloom, capsys):
 @pytest.mark.parametrize(
     ("line", "table", "rows"),
     [
-        ("dedupe --topic @t", landed_requests, 2),
+        ("dedupe --topic @t", unique_requests, 2),
         ("sessions --topic @t", session_table, 1),
         ("new-agents --topic @t --known @salted_requests.parquet", agent_alerts, 1),
         ("browser-leaderboard --topic @t", browser_board, 2),
@@ -100,12 +100,19 @@ def test_training_and_scoring(spark, tmp_path, hitloom):
     assert scored_records(spark, f"{tmp_path}/scores").read().count() == 1
 
 
-def test_exports(spark, hitloom):
+def test_exports(spark, tmp_path, hitloom):
     inputs = "--agents @agent_pool.parquet --words @search_words.parquet"
-    folder = hitloom(f"export-salted {inputs} --rows 25 --output @salted").strip()
-    assert {row.user_agent for row in read_csv_export(spark, folder).collect()} == {None, "Chrome"}
-    folder = hitloom("export --requests @requests.parquet --output @plain").strip()
-    assert read_csv_export(spark, folder).count() == 2
+    hitloom(f"export-salted {inputs} --rows 25 --output @salted")
+    salted = read_csv_export(spark, f"{tmp_path}/salted")
+    assert {row.user_agent for row in salted.collect()} == {None, "Chrome"}
+    hitloom("export --requests @requests.parquet --output @plain")
+    assert read_csv_export(spark, f"{tmp_path}/plain").count() == 2
+
+
+def test_every_count_of_a_batch_is_printed_and_as_many_leaders_as_asked(tmp_path, hitloom):
+    deliver(tmp_path / "t", [message(to_avro(Request(user_agent=f"bot {n}"))) for n in range(45)])
+    assert hitloom("batch-counts --topic @t --checkpoint @c1").count("bot ") == 45
+    assert hitloom("leaderboard --topic @t --checkpoint @c2 --show 30").count("bot ") == 30
 
 
 def test_jobs_on_stored_requests(spark, tmp_path, hitloom):
@@ -117,6 +124,8 @@ def test_jobs_on_stored_requests(spark, tmp_path, hitloom):
     hitloom("compact-log --topic @t --output @compacted")
     assert spark.read.parquet(f"{tmp_path}/compacted").count() == 2
     assert "inserted" in hitloom("upsert --topic @t --output @latest --quarantine @bad")
+    assert "ended_by" in hitloom("history --topic @t --output @history")
+    assert "null|string" in hitloom("publish-schema --topic @t --file @request.avsc")
     assert "failed" not in hitloom("backfill --topic @t --output @loaded")
     assert "2024-03-14" in hitloom(f"archive {stored} --output @archive")
     assert LONG_AGENT in hitloom("run --plan agent_leaderboard --data @")

@@ -1,13 +1,16 @@
 """Batch jobs that are repeated, or interrupted and run again."""
 
+import json
+
 import pytest
 
 from hitloom.intake import Intake, quarantine_table
-from hitloom.jobs import archive, load, summaries, upsert
+from hitloom.jobs import archive, load, summaries, upsert, versions, writer_schema
 from hitloom.jobs.publish import lost_requests, republish_lost
+from hitloom.jobs.warehouse import DIMENSIONS, Warehouse
 from hitloom.sources.topics import FileTopic
 from tests.odd_data import odd_log, odd_requests
-from tests.plain_codecs import to_avro, to_json
+from tests.plain_codecs import to_avro, to_csv, to_json
 from tests.support import (
     MIDNIGHT,
     Crash,
@@ -80,7 +83,7 @@ def test_archiving_replaces_the_days_it_brings_and_keeps_the_others(spark, tmp_p
     manifest = archive.archive_requests(requests_frame(spark, [Request("d")] * 2), str(tmp_path))
 
     assert rows_of(manifest) == [("2024-03-14", 2, 1, MIDNIGHT, MIDNIGHT)]
-    table = archive.archive_table(spark, str(tmp_path)).read()
+    table = spark.read.parquet(str(tmp_path))
     expected = [("d", "2024-03-14"), ("b", "2024-03-15"), ("c", "undated")]
     assert_same_rows(table.select("uuid", "event_day"), expected)
 
@@ -109,15 +112,16 @@ def test_a_strict_backfill_loads_clean_batches_once(spark, tmp_path):
         report = load.backfill_strictly(log, str(tmp_path))
     expected = [(MIDNIGHT, 2, "failed", 0, 0, 299), (MIDNIGHT + 300, 1, "loaded", 1, None, None)]
     assert_same_rows(report, expected)
-    loaded = load.backfill_table(spark, str(tmp_path)).read()
+    loaded = spark.read.parquet(str(tmp_path))
     assert rows_of(loaded) == [(MIDNIGHT + 300, *Request("b"))]
 
 
 def test_clean_and_rejected_requests_together_are_the_input(spark, tmp_path):
     requests = [*odd_requests(300, seed=1), Request(price=None)]
     outputs = f"{tmp_path}/clean", f"{tmp_path}/rejected"
-    tables = load.split_by_validity(requests_frame(spark, requests), *outputs)
-    clean, rejected = (table.read() for table in tables)
+    for _ in range(2):
+        load.split_by_validity(requests_frame(spark, requests), *outputs)
+    clean, rejected = map(spark.read.parquet, outputs)
     assert not clean.isEmpty()
     assert_same_rows(clean.union(rejected.where("size(rules) > 0").drop("rules")), requests)
 
@@ -127,3 +131,83 @@ def test_a_misrouted_message_is_recovered_once(spark, tmp_path):
     load.recover_misrouted(log_frame(spark, rejects[:2]), str(tmp_path))
     table = load.recover_misrouted(log_frame(spark, rejects), str(tmp_path))
     assert_same_rows(table.read().select("uuid"), [("a",), ("b",)])
+
+
+def test_a_second_import_takes_the_place_of_the_first(spark, tmp_path):
+    outputs = f"{tmp_path}/imported", f"{tmp_path}/broken"
+    for record_ids in ([1, 2], [3, 4]):
+        texts = [to_csv(Request()), "cut,short"]
+        records = frame(spark, record_id=record_ids, file_name=["a", "b"], csv_text=texts)
+        load.import_csv_records(records, *outputs)
+    found = [rows_of(spark.read.parquet(path).select("record_id")) for path in outputs]
+    assert found == [[(3,)], [(4,)]]
+
+
+@pytest.mark.parametrize("block_events", [1, 3])
+def test_versions_do_not_depend_on_where_blocks_end(spark, tmp_path, block_events):
+    old, new = Request("a"), Request("a", user_agent="")
+    values = [None, old, old, new, new, new, None, None, new, old, old]
+    log = [message(v and to_avro(v), at, key=b"a", offset=at) for at, v in enumerate(values)]
+    log += [message(b"junk", 4, key=b"a"), message(to_avro(Request("b")), 1, key=b"a")]
+    versions.write_history(log_frame(spark, log), "avro", str(tmp_path), block_events)
+    expected = [
+        (*old, 1, 1_000_000, 3_000_000, "correction"),
+        (*new, 2, 3_000_000, 6_000_000, "deletion"),
+        (*new, 3, 8_000_000, 9_000_000, "correction"),
+        (*old, 4, 9_000_000, None, None),
+        (*Request("b"), 1, 1_000_000, None, None),
+    ]
+    assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
+
+
+def test_warehouse_keys_outlast_further_interrupted_and_repeated_loads(spark, tmp_path):
+    path, intake = f"{tmp_path}/star", Intake("json", f"{tmp_path}/bad")
+    stored = [Request("a"), Request("b", user_agent=""), Request("c", ip="")]
+    sent = [Request("d", user_agent="new"), Request("e", origin="new")]
+    resent = [Request("a", ip="unused"), Request("d", ip="unused")]
+    log = log_frame(spark, map(message, [*map(to_json, sent + resent), b"junk"]))
+
+    Warehouse(spark, path).load_requests(requests_frame(spark, stored * 2), 1)
+    after_first = set(rows_of(Warehouse(spark, path).read()))
+    with crash_before_marker(f"{path}/facts"), pytest.raises(Crash):
+        Warehouse(spark, path).load_messages(log, intake, 2)
+    warehouse = Warehouse(spark, path)
+    for _ in range(2):
+        warehouse.load_messages(log, intake, 2)
+
+    facts = warehouse.read().collect()
+    assert after_first < set(map(tuple, facts))
+    assert sorted(fact[:9] for fact in facts) == [(*r, 1 + (r in sent)) for r in stored + sent]
+    for name, column in DIMENSIONS.items():
+        used = {(fact[f"{name}_key"], fact[column]) for fact in facts}
+        assert_same_rows(warehouse.dimensions[name].read(), used)
+        assert len(used) == len(dict(used)) == len({text for _, text in used})
+    assert quarantine_table(spark, intake.quarantine).read().count() == 1
+
+    warehouse.dimensions["client"].append(warehouse.dimensions["client"].read())
+    with pytest.raises(RuntimeError, match="client key"):
+        warehouse.check(warehouse.facts.read())
+
+
+def test_the_schema_is_published_and_fields_are_measured_as_sent(spark, tmp_path):
+    path = tmp_path / "request.avsc"
+    for _ in range(2):
+        writer_schema.publish_schema(spark, str(path))
+    assert json.loads(path.read_text())["name"] == "Request"
+
+    plain = to_avro(Request("ab", "x" * 64, "", None, 63))
+    # The first length is padded to two bytes, which is valid although no encoder here does it.
+    padded = b"\x84\x00" + to_avro(Request("ab", "é", "i", "", 64))[1:]
+    log = log_frame(spark, map(message, [plain, padded, plain[:-1], None]))
+    assert rows_of(writer_schema.field_usage(log, str(path))) == [
+        (1, "uuid", "uuid", "string", 2, 3 + 4),
+        (2, "origin", "origin", "string", 2, 66 + 3),
+        (3, "ip", "ip", "string", 2, 1 + 2),
+        (4, "userAgent", "user_agent", "null|string", 1, 1 + 2),
+        (5, "timestamp", "timestamp", "long", 2, 1 + 2),
+        (6, "latitude", "latitude", "double", 2, 16),
+        (7, "longitude", "longitude", "double", 2, 16),
+        (8, "price", "price", "double", 2, 16),
+    ]
+    unused = writer_schema.field_usage(log_frame(spark, []), str(path))
+    assert rows_of(unused.select("present", "encoded_bytes")) == [(0, 0)] * 8

@@ -14,6 +14,7 @@ from tests.support import Request, assert_same_rows, rows_of, run_sql, stored_ro
 from tests.test_functions import plain_search_term
 
 WITH_SQL = [name for name, plan in PLANS.items() if equivalent_sql(plan)]
+OF_FIXED_SIZE = {"salted_dataset_export", "publish_avro_schema"}
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
@@ -31,7 +32,7 @@ def test_plan_equals_its_sql(spark, data_dir, name):
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", [name for name in PLANS if name != "salted_dataset_export"])
+@pytest.mark.parametrize("name", [name for name in PLANS if name not in OF_FIXED_SIZE])
 def test_plan_without_requests_gives_no_rows(spark, tmp_path, name):
     assert rows_of(PLANS[name](spark, write_dataset(tmp_path))) == []
 
@@ -41,6 +42,44 @@ def test_leaderboard_comes_in_position_order(spark, data_dir):
     assert positions == list(range(1, len(positions) + 1))
 
 
+def test_the_streamed_leaderboard_comes_busiest_first(spark, data_dir):
+    counts = [row["count"] for row in PLANS["agent_leaderboard_stream"](spark, data_dir).collect()]
+    assert counts == sorted(counts, reverse=True)
+
+
+def test_the_warehouse_holds_each_request_as_first_loaded(spark, data_dir):
+    expected = {row["uuid"]: (*Request(**row), 1) for row in stored_rows(data_dir, "requests")}
+    log = stored_rows(data_dir, "json_topic")
+    for row in sorted(log, key=lambda row: (row["timestamp"], row["partition"], row["offset"])):
+        if request := from_json(row["value"]):
+            expected.setdefault(request.uuid, (*request, 2))
+    facts = PLANS["load_request_warehouse"](spark, data_dir)
+    assert_same_rows(facts.select(*Request._fields, "load_no"), expected.values())
+
+
+def test_field_sizes_add_up_to_the_valid_values(spark, data_dir):
+    values = [row["value"] for row in stored_rows(data_dir, "avro_topic")]
+    fields = PLANS["publish_avro_schema"](spark, data_dir).collect()
+    assert sum(field.encoded_bytes for field in fields) == sum(map(len, filter(from_avro, values)))
+
+
+def test_related_searches_equal_comparing_all_audiences(spark, data_dir):
+    audiences, expected = defaultdict(set), []
+    for row in stored_rows(data_dir, "salted_requests"):
+        if term := plain_search_term(row["origin"]):
+            audiences[term].add(row["ip"])
+    for term, own in audiences.items():
+        ranked = sorted(
+            (-len(own & theirs) / len(own | theirs), other.encode(), len(own & theirs))
+            for other, theirs in audiences.items()
+            if other != term and len(own & theirs) >= 2
+        )
+        for position, (negated, other, shared) in enumerate(ranked[:5], start=1):
+            expected.append((term, position, other.decode(), shared, -negated))
+    assert expected
+    assert_same_rows(PLANS["related_searches"](spark, data_dir), expected)
+
+
 def test_published_json_holds_exactly_the_stored_requests(spark, data_dir):
     published = rows_of(PLANS["publish_requests_json"](spark, data_dir))
     stored = Counter(Request(**row) for row in stored_rows(data_dir, "requests"))
