@@ -66,7 +66,9 @@ def test_salted_requests(spark, sample_dir, exported):
     words = {row["word"] for row in stored_rows(sample_dir, "search_words")}
 
     assert len(found) == found.uuid.nunique() == found.timestamp.nunique() == size
-    assert {unquote_plus(url.removeprefix(SEARCH)) for url in found.origin} == words - {""}
+    searched = {unquote_plus(url.removeprefix(SEARCH)) for url in found.origin}
+    # Only the export is large enough to draw every word.
+    assert searched == words - {""} if exported else searched <= words - {""}
     assert_mean(found.user_agent.isna(), 0.5)
     families = found.user_agent.where(found.user_agent.isin(BANDS), "other")
     for family, rows in found.groupby(families):
