@@ -17,6 +17,9 @@ from hitloom.sources.scratch import checkpointed
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 TILE_ROWS = 2_000
 
+_SALTED_KEYS = 10_000
+_SALTS_PER_TASK = 8
+
 # What a row costs in a hash table beyond its fields.
 _ROW_OVERHEAD_BYTES = 32
 _SLOT_BYTES = 8
@@ -68,13 +71,38 @@ def salted_lookup(
     only to the salts that ask for it. Finding those reads the rows a second time; ``asked_by`` may
     give the same rows in a form that is cheaper to read, such as before other lookups.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(salts)).alias("_salt")
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(_shuffle_tasks(rows))).alias("_salt")
     questions = (rows if asked_by is None else asked_by).select(*keys, salt).distinct()
     answers = questions.join(table, list(keys))
     return rows.select("*", salt).join(answers, [*keys, "_salt"], "left").drop("_salt")
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    counts: DataFrame,
+    spread_by: Column | str,
+    salt_rows: int = TILE_ROWS,
+) -> DataFrame:
+    """An inner join with a ``table`` of one row per key, for ``rows`` too many to read twice.
+
+    ``counts`` has the key columns and the ``count`` of rows with each key. The hottest keys get a
+    salt for every ``salt_rows``, and no other key can hold more than a 10,000th of the rows.
+    """
+    keys, count = counts.drop("count").columns, F.col("count")
+    hottest = counts.where(count > salt_rows).orderBy(count.desc(), *keys).limit(_SALTED_KEYS)
+    wanted = F.least(F.ceil(count / salt_rows), F.lit(_SALTS_PER_TASK * _shuffle_tasks(rows)))
+    hot = F.broadcast(hottest.select(*keys, wanted.alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, keys, "left").select(*side.columns, salt.alias("_salt"))
+
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    return spread.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
 def narrowed_to(
     table: DataFrame, increment: DataFrame, key: str, limit: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:
@@ -119,6 +147,10 @@ def tiled_join(
     return left.join(right, [*keys, "_left", "_right"]).drop("_left", "_right")
 
 
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _content_bytes(value: Column, kind: T.DataType) -> Column:
     """What a value takes beyond the slot that every field and element has."""
     size = F.lit(0).cast("bigint")

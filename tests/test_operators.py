@@ -13,7 +13,7 @@ from hitloom.operators.counts import busiest_first
 from hitloom.operators.dedupe import distinct_requests
 from hitloom.operators.distributions import greatest_gap, order_statistics, percentile_position
 from hitloom.operators.history import leaders_per_step
-from hitloom.operators.joins import broadcast_if_small, lookup, narrowed_to, tiled_join
+from hitloom.operators.joins import broadcast_if_small, lookup, narrowed_to, salted_join, tiled_join
 from hitloom.operators.ranking import number_rows, with_rank, with_running_total
 from hitloom.operators.sessions import era_starts, merge_spans, to_spans
 from hitloom.reports import clients, prices, topics
@@ -146,6 +146,17 @@ def test_a_lookup_gives_the_same_rows_broadcast_or_salted(spark, limit):
     assert_same_rows(found, [(key, at, answers.get(key)) for at, key in enumerate(keys)])
 
 
+def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark):
+    keys = ["hot"] * 600 + ["rare", "unknown", None]
+    rows = frame(spark, key=keys, number=range(len(keys))).repartition("key")
+    table = frame(spark, key=["hot", "rare", "unused"], value=[3, 4, 6])
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = salted_join(rows, table, rows.groupBy("key").count(), "number", salt_rows=10)
+        found = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert sorted(row[:3] for row in found) == [(k, at, len(k)) for at, k in enumerate(keys[:601])]
+    assert len({task for key, *_, task in found if key == "hot"}) > 1
+
+
 def plain_sessions(visits, pause):
     """The sessions of (ip, timestamp) pairs, as (ip, start, end, count)."""
     sessions = []
