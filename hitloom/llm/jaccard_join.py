@@ -26,7 +26,7 @@ from hitloom.llm.batches import batch_column
 from hitloom.llm.corpus import with_ids, without_ids
 from hitloom.llm.parity_sketches import BANDS, LINK_SCHEMA, PROFILE_SCHEMA, Similarity
 from hitloom.operators.components import connected_components
-from hitloom.operators.joins import salted_lookup
+from hitloom.operators.joins import salted_join, salted_lookup
 from hitloom.sources.scratch import Store, stored, temporary_tables
 
 # A tile is two parts of a group. A part holds about so many documents or shingles at most.
@@ -124,15 +124,13 @@ def _classes(profiles: DataFrame) -> DataFrame:
 def _groups(profiles: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Pairs of ``group`` and ``doc_id``, such that linked documents have a group in common."""
     postings = profiles.select("doc_id", F.explode("keys").alias("key"))
-    keys = postings.groupBy("key").agg(
-        F.count("*").alias("holders"), F.min("doc_id").alias("group")
-    )
-    # With the shared keys stored, the join is a plain one, whose hot keys Spark can split.
-    shared = postings.join(store(keys.where(F.col("holders") > 1)), "key")
+    keys = postings.groupBy("key").agg(F.count("*").alias("count"), F.min("doc_id").alias("group"))
+    keys = store(keys.where(F.col("count") > 1))
+    shared = salted_join(postings, keys, keys.drop("group"), spread_by="doc_id")
 
     # The rarest key that a linked pair shares has enough commoner ones to survive on both sides.
     band = F.col("key").bitwiseAND(BANDS - 1).cast("int")
-    commonest_first = Window.partitionBy("doc_id", band).orderBy(F.desc("holders"), "key")
+    commonest_first = Window.partitionBy("doc_id", band).orderBy(F.desc("count"), "key")
     spare = F.get(F.lit([similarity.spare_keys(number) for number in range(BANDS)]), band)
     needed = shared.withColumn("needed", F.row_number().over(commonest_first) > spare)
     return needed.where("needed").select("group", "doc_id").distinct()

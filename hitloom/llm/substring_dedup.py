@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hitloom.llm import passage_batches as batches
 from hitloom.llm.batches import batch_column, pieces
 from hitloom.llm.passage_batches import Matching
-from hitloom.operators.joins import broadcast_if_small
+from hitloom.operators.joins import broadcast_if_small, salted_join
 from hitloom.sources.scratch import Store, stored, temporary_tables
 
 # An excerpt reaches this far beyond its chain, and is rounded so that many chains can share it.
@@ -76,10 +76,11 @@ def _match_first(seeded: DataFrame, store: Store) -> DataFrame:
         F.min("doc_id").alias("source_id"),
         F.max("doc_id").alias("last_id"),
         F.min_by("first_position", "doc_id").alias("source_position"),
+        F.count("*").alias("count"),
     )
-    # With the shared seeds stored, the join is a plain one, whose hot keys Spark can split.
     shared = store(firsts.where(F.col("source_id") < F.col("last_id")).drop("last_id"))
-    matches = seeds.drop("first_position").join(shared, "seed")
+    counts = shared.select("seed", "count")
+    matches = salted_join(seeds.drop("first_position"), shared.drop("count"), counts, "doc_id")
     return matches.where(F.col("source_id") < F.col("doc_id"))
 
 
@@ -115,8 +116,8 @@ def _align(chains: DataFrame, docs: DataFrame, matching: Matching, store: Store)
     excerpts = store(requested.mapInArrow(cut, batches.EXCERPTS))
     excerpts = excerpts.select("doc_id", F.struct("start", "end"), F.struct("start", "words"))
 
-    # Both joins are plain, so adaptive execution can split a much copied excerpt.
-    pairs = chains.join(excerpts.toDF("source_id", "source", "theirs"), ["source_id", "source"])
+    sources = excerpts.toDF("source_id", "source", "theirs")
+    pairs = salted_join(chains, sources, chains.groupBy("source_id", "source").count(), "doc_id")
     pairs = pairs.join(excerpts.toDF("doc_id", "own", "ours"), ["doc_id", "own"])
     texts = F.struct("chain", F.col("ours").alias("own"), F.col("theirs").alias("source"))
     passages = batch_column(partial(batches.alignments, matching=matching), texts, batches.PASSAGES)
