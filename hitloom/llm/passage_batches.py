@@ -115,12 +115,9 @@ def alignments(pairs: pa.Array, matching: Matching) -> pa.Array:
 
 
 def whole_passage_seeds(docs: pa.Array, matching: Matching) -> pa.Array:
-    """As seeds, all runs of ``min_words`` outside ``spans`` whose least hash is among ``seeds``."""
+    """As seeds, all runs of ``min_words`` in each ``text`` whose least hash is in its ``seeds``."""
     words, width = _split(docs.field("text")), matching.min_words
-    removed_before = bounds_of(_covered(words, docs.field("spans")))
     starts = words.run_starts(width)
-    starts = starts[removed_before[starts + width] == removed_before[starts]]
-
     hashes = words.run_hashes(matching.seed_words)
     least = sliding(hashes, width - matching.seed_words + 1, np.minimum)[starts]
     listed, bounds = from_lists(docs.field("seeds"))

@@ -5,10 +5,12 @@
 2. The matches of a document with one source are chained by position alone; see ``chaining``.
 3. Only the words around long chains are fetched from both documents, and aligned.
 4. A seed's first occurrence may lie in a third document that holds too little of the passage. So
-   around the seeds that remain, whole runs of ``min_words`` are joined in the same way.
+   where a shared seed is not deep inside a passage, the runs of ``min_words`` around all its
+   occurrences are joined as well.
 
-The last step makes one thing certain: no run of ``min_words`` stays intact in two documents. A
-passage with edits is found if the seeds that it still shares with one source span enough of it.
+The last step makes one thing certain: every run of ``min_words`` that an earlier document has is
+found whole. A passage with edits is found if the seeds that it still shares with one source span
+enough of it.
 
 Words lie between ASCII white space, with A to Z in lower case. Repeats within one document stay. A
 null text has no words and stays null. Rows without an id take no part. Rows that repeat an id are
@@ -80,7 +82,7 @@ def _match_first(seeded: DataFrame, store: Store) -> DataFrame:
     )
     shared = store(firsts.where(F.col("source_id") < F.col("last_id")).drop("last_id"))
     counts = shared.select("seed", "count")
-    matches = salted_join(seeds.drop("first_position"), shared.drop("count"), counts, "doc_id")
+    matches = salted_join(seeds.drop("first_position"), shared, counts, spread_by="doc_id")
     return matches.where(F.col("source_id") < F.col("doc_id"))
 
 
@@ -127,19 +129,24 @@ def _align(chains: DataFrame, docs: DataFrame, matching: Matching, store: Store)
 def _exact_rest(
     docs: DataFrame, matches: DataFrame, passages: DataFrame, matching: Matching, store: Store
 ) -> DataFrame:
-    """The exact repeats of ``min_words`` that ``passages`` leave intact on both sides."""
-    spans = passages.select("doc_id", "start", "end")
-    start, end = matches.position, matches.position + matches.reach + matching.seed_words
-    inside = (matches.doc_id == spans.doc_id) & (spans.start <= start) & (end <= spans.end)
-    holders = F.explode(F.array("doc_id", "source_id")).alias("doc_id")
-    remaining = matches.join(spans, inside, "left_anti").select(holders, "seed")
-
-    seeds = remaining.groupBy("doc_id").agg(F.collect_set("seed").alias("seeds"))
-    removed = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    requests = store(seeds.join(removed, "doc_id", "left"))
+    """The exact repeats of ``min_words`` or more that none of ``passages`` holds whole.
+
+    A run is seeded by its least hash, so all its holders are among the holders of that seed.
+    """
+    surroundings = {
+        "start": F.greatest(F.col("position") + matching.seed_words - matching.min_words, F.lit(0)),
+        "end": F.col("position") + F.col("reach") + matching.min_words,
+    }
+    exposed = _not_inside(matches.withColumns(surroundings), passages)
+    seeds = store(exposed.select("seed", "count").distinct())
+    holders = matches.select("seed", "doc_id", "source_id")
+    holders = salted_join(holders, seeds.select("seed"), seeds, spread_by="doc_id")
+    holders = holders.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"), "seed")
+
+    requests = store(holders.groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")))
     requested = docs.join(broadcast_if_small(requests), "doc_id")
     reseed = partial(batches.whole_passage_seeds, matching=matching)
-    runs = batch_column(reseed, F.struct("text", "seeds", "spans"), batches.SEEDS)
+    runs = batch_column(reseed, F.struct("text", "seeds"), batches.SEEDS)
     repeats = _match_first(store(requested.select("doc_id", runs.alias("seeds"))), store)
 
     in_order = Window.partitionBy("doc_id", "source_id").orderBy("position")
@@ -150,4 +157,10 @@ def _exact_rest(
         F.min("source_position").alias("source_start"),
         (F.max("source_position") + matching.min_words).alias("source_end"),
     )
-    return merged.drop("stretch").withColumn("identity", F.lit(1.0))
+    return _not_inside(merged.drop("stretch"), passages).withColumn("identity", F.lit(1.0))
+
+
+def _not_inside(spans: DataFrame, passages: DataFrame) -> DataFrame:
+    outer = passages.select("doc_id", "start", "end").toDF("outer_id", "outer_start", "outer_end")
+    inside = (F.col("outer_start") <= F.col("start")) & (F.col("end") <= F.col("outer_end"))
+    return spans.join(outer, (F.col("outer_id") == F.col("doc_id")) & inside, "left_anti")

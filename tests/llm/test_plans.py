@@ -22,7 +22,7 @@ from tests.llm.support import DOCUMENTS, by_id
 from tests.llm.test_jaccard_join import plain_components
 from tests.llm.test_licenses import plain_base
 from tests.llm.test_quality import plain_counts
-from tests.llm.test_substring_dedup import runs_in_two_documents
+from tests.llm.test_substring_dedup import repeated_words
 from tests.support import assert_same_rows, rows_of, stored_rows
 
 
@@ -108,8 +108,9 @@ def test_quality_verdicts_follow_the_labels(spark, sample_dir, texts, labels):
 
 def test_no_passage_stays_in_two_documents(spark, sample_dir, texts):
     found = by_id(plans.documents_without_repeats(spark, sample_dir))
-    assert runs_in_two_documents(texts.values())
-    assert not runs_in_two_documents(row.text for row in found.values())
+    repeated = Counter(doc_id for doc_id, _ in repeated_words(texts.items()))
+    assert repeated and all(found[at].n_removed_words >= count for at, count in repeated.items())
+    assert not repeated_words((at, row.text) for at, row in found.items())
     assert all((found[at].text == texts[at]) == (not found[at].source_ids) for at in texts)
 
 

@@ -1,7 +1,6 @@
 """Chains against a quadratic search, and passages planted in made-up texts."""
 
 import random
-from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -48,13 +47,15 @@ def around(doc_id, words):
     return " ".join([prose(30, doc_id), *words, prose(30, f"after {doc_id}")])
 
 
-def runs_in_two_documents(texts, width=50):
-    holders = defaultdict(set)
-    for number, text in enumerate(texts):
+def repeated_words(texts, width=50):
+    """The id and position of every word in a run that a document with a lesser id has too."""
+    first_holder, repeated = {}, set()
+    for doc_id, text in sorted(texts):
         words = split(ascii_lower(text))
-        for at in range(len(words) - width + 1):
-            holders[hash(tuple(words[at : at + width]))].add(number)
-    return sum(len(numbers) > 1 for numbers in holders.values())
+        for start in range(len(words) - width + 1):
+            if first_holder.setdefault(hash(tuple(words[start : start + width])), doc_id) != doc_id:
+                repeated.update((doc_id, at) for at in range(start, start + width))
+    return repeated
 
 
 @pytest.fixture(scope="module")
@@ -91,8 +92,22 @@ def test_later_copies_are_cut_out_and_all_else_stays(result):
         assert rows[doc_id].text == around(doc_id, [])
         assert rows[doc_id].n_removed_words == len(PLANTED[doc_id]) == rows[doc_id].n_words - 60
     assert (rows[122].source_ids, rows[122].spans) == ([120], "spans")
-    assert rows.pop(None).n_removed_words == 0
-    assert not runs_in_two_documents(row.text for row in rows.values())
+    assert rows[None].n_removed_words == 0
+
+
+def test_no_exactly_repeated_word_is_missed_in_a_tangle_of_excerpts(spark):
+    draw, texts = random.Random(0), [made_up_words(400, 0), ["la", "di"] * 40]
+    for number in range(150):
+        words = []
+        for earlier in draw.choices(texts, k=4):
+            start = draw.randrange(len(earlier))
+            words += earlier[start : start + draw.randint(10, 120)] + [f"own{number}"] * (start % 2)
+        texts.append(words)
+    rows = list(zip(draw.sample(range(999), len(texts)), map(" ".join, texts)))
+    passages = find_passages(documents(spark, rows)).collect()
+    found = {(one.doc_id, at) for one in passages for at in range(one.start, one.end)}
+    assert set() < repeated_words(rows) <= found
+    assert all(one.source_id < one.doc_id and one.end - one.start >= 50 for one in passages)
 
 
 def test_the_tree_finds_the_same_chains_as_trying_every_predecessor():
