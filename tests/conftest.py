@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from hitloom.operators import joins
 from hitloom.session import build_session
 
 
@@ -28,3 +29,9 @@ def sample_dir():
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def too_large_to_broadcast(monkeypatch):
+    """Make every measured side of a join take the way that it would take on a large data set."""
+    monkeypatch.setattr(joins, "measure", lambda rows: joins.Size(rows=2**40, bytes=2**50))

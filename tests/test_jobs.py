@@ -160,6 +160,7 @@ def test_versions_do_not_depend_on_where_blocks_end(spark, tmp_path, block_event
     assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
 
 
+@pytest.mark.usefixtures("too_large_to_broadcast")
 def test_warehouse_keys_outlast_further_interrupted_and_repeated_loads(spark, tmp_path):
     path, intake = f"{tmp_path}/star", Intake("json", f"{tmp_path}/bad")
     stored = [Request("a"), Request("b", user_agent=""), Request("c", ip="")]
