@@ -38,13 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row: ``doc_id``, ``token_ids``, ``n_tokens``, and the ids ``decoded`` again."""
-    tokenizer = tokenization.default_tokenizer_file()
-    ids = tokenization.encode("text", tokenization.AutomatonEncoder(tokenizer))
-    return docs.select("doc_id", ids.alias("token_ids")).select(
-        "*",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        tokenization.decode("token_ids", tokenizer).alias("decoded"),
-    )
+    both = tokenization.round_trip("text", tokenization.default_tokenizer_file())
+    encoded = docs.select("doc_id", both.alias("both")).select("doc_id", "both.*")
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 STAGES = [

@@ -14,6 +14,7 @@ SLOTS = 2**22
 
 _MAX_LOAD = 0.7
 _MAX_IDS_PER_SLOT = 3
+_ENCODED_AT_ONCE = 4_096
 
 
 class ChunkCache:
@@ -30,12 +31,15 @@ class ChunkCache:
         if crowded or len(self._ids) > _MAX_IDS_PER_SLOT * size:
             self._clear(max(self._usual_slots, 2 * len(hashes)))
 
+        # Until all claimed slots are filled the table counts as full, so an error discards it.
+        used, self._used = self._used, len(self._keys)
         slots, unseen = self._claim_slots(np.maximum(hashes, 1))
-        ids, bounds = encode(unseen)
-        self._spans[slots[unseen], 0] = len(self._ids) + bounds[:-1]
-        self._spans[slots[unseen], 1] = np.diff(bounds)
-        self._ids.frombytes(ids.astype(np.int32).tobytes())
-        self._used += len(unseen)
+        for some in np.array_split(unseen, len(unseen) // _ENCODED_AT_ONCE + 1):
+            ids, bounds = encode(some)
+            self._spans[slots[some], 0] = len(self._ids) + bounds[:-1]
+            self._spans[slots[some], 1] = np.diff(bounds)
+            self._ids.frombytes(ids.astype(np.int32).tobytes())
+        self._used = used + len(unseen)
 
         starts, sizes = self._spans.take(slots, axis=0).T
         return np.frombuffer(self._ids, np.int32).take(ranges(starts, sizes)), bounds_of(sizes)

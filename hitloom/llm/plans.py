@@ -12,13 +12,7 @@ from hitloom.llm.corpus import read_documents, read_labels
 from hitloom.llm.licenses import scan_licenses
 from hitloom.llm.mixing import ANY, Recipe, mix
 from hitloom.llm.parity_sketches import Similarity
-from hitloom.llm.tokenization import (
-    AutomatonEncoder,
-    LibraryEncoder,
-    decode,
-    default_tokenizer_file,
-    encode,
-)
+from hitloom.llm.tokenization import LibraryEncoder, default_tokenizer_file, round_trip
 from hitloom.llm.toxicity import ToxicityModel
 from hitloom.llm.words import word_count
 from hitloom.sources.scratch import scratch_folder, stored
@@ -61,14 +55,14 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenization_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; returns digests of both."""
-    tokenizer = default_tokenizer_file()
-    docs = read_documents(spark, data_dir)
-    encoded = docs.select("doc_id", encode("text", AutomatonEncoder(tokenizer)).alias("ids"))
+    both = round_trip("text", default_tokenizer_file()).alias("both")
+    ids = F.col("both.token_ids")
+    encoded = read_documents(spark, data_dir).select("doc_id", both)
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
 
 

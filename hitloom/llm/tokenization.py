@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from hitloom.llm.batches import batch_column, bounds_of, from_lists, to_lists
+from hitloom.llm.batches import batch_column, bounds_of, from_lists, to_lists, to_structs
 from hitloom.llm.bpe_automaton import TokenAutomaton
 from hitloom.llm.chunk_cache import SLOTS, ChunkCache, Encoded
 from hitloom.llm.words import WHITE_SPACE, Texts, Words
@@ -142,11 +142,24 @@ def encode(text: Column | str, encoder: ChunkEncoder) -> Column:
 
 def decode(ids: Column | str, tokenizer_file: str) -> Column:
     """The labels of the arcs that ``ids`` take, joined by spaces. Unknown ids are passed over."""
-    labels = pa.array(_labels(_read_definition(tokenizer_file)))
-    return batch_column(partial(_emit_labels, labels), ids, "string")
+    return batch_column(partial(_emit, _labels(tokenizer_file)), ids, "string")
 
 
-def _emit_labels(labels: pa.Array, lists: pa.Array) -> pa.Array:
+def round_trip(text: Column | str, tokenizer_file: str) -> Column:
+    """A struct of the ``token_ids`` that the automaton finds, and of them ``decoded`` again.
+
+    It needs one Python worker per task, where ``decode`` after ``encode`` would need two.
+    """
+    to_ids, labels = AutomatonEncoder(tokenizer_file).shared(), _labels(tokenizer_file)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = to_ids(texts)
+        return to_structs(token_ids=ids, decoded=_emit(labels, ids))
+
+    return batch_column(both, text, "token_ids array<int>, decoded string")
+
+
+def _emit(labels: pa.Array, lists: pa.Array) -> pa.Array:
     ids, bounds = from_lists(lists)
     known = (ids >= 0) & (ids < len(labels))
     return pc.binary_join(to_lists(labels.take(ids[known]), bounds_of(known)[bounds]), " ")
@@ -167,8 +180,9 @@ def _read_definition(tokenizer_file: str) -> dict:
     return definition
 
 
-def _labels(definition: dict) -> list[str]:
+def _labels(tokenizer_file: str) -> pa.Array:
     """The spelling of every token, by id."""
+    definition = _read_definition(tokenizer_file)
     added = {token["content"]: token["id"] for token in definition["added_tokens"]}
     ids = definition["model"]["vocab"] | added
-    return sorted(ids, key=ids.get)
+    return pa.array(sorted(ids, key=ids.get))
