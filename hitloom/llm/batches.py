@@ -11,6 +11,19 @@ from hitloom.shipping import ship_package
 
 PIECE_BYTES = 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and send them small batches from now on.
+
+    Spark's default batch of texts is held several times over on either side. A size that the
+    session's owner has chosen is left as it is.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 3 * PIECE_BYTES)
+
 
 def batch_column(
     compute: Callable[[pa.Array], pa.Array],
@@ -22,7 +35,7 @@ def batch_column(
 
     Memory follows ``piece_bytes`` or the largest single value, not the size of Spark's batches.
     """
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     @F.arrow_udf(returns)
     def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

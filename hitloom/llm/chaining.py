@@ -138,9 +138,9 @@ def align(
             last = found[-1]
             overlap = max(0, last.end - start, last.source_end - source_start)
             start, source_start = start + overlap, source_start + overlap
-            *_, row = _edit_rows(words[last.end : start], source[last.source_end : source_start])
-            if row[-1] <= _MAX_GAP_EDITS:
-                opening = found.pop()._replace(edits=last.edits + row[-1])
+            gap = _distance(words[last.end : start], source[last.source_end : source_start])
+            if gap <= _MAX_GAP_EDITS:
+                opening = found.pop()._replace(edits=last.edits + gap)
         edits = opening.edits + (words[start:end] != source[source_start:source_end]).sum()
         found.append(opening._replace(end=end, source_end=source_end, edits=edits))
     return [_extend(words, source, alignment) for alignment in found]
@@ -160,7 +160,7 @@ def _extend(words: np.ndarray, source: np.ndarray, core: Alignment) -> Alignment
 
 def _common_opening(words: np.ndarray, source: np.ndarray) -> Alignment:
     """The best scoring alignment of a prefix of each text."""
-    same = int(np.append(words[: len(source)] == source[: len(words)], False).argmin())
+    same = _equal_words(words, source)
     best, best_score = Alignment(0, same, 0, same, 0), 0.0
     for taken, row in enumerate(_edit_rows(words[same:], source[same:])):
         scores = (taken + np.arange(len(row))) / 2 - _EDIT_PENALTY * row
@@ -172,6 +172,21 @@ def _common_opening(words: np.ndarray, source: np.ndarray) -> Alignment:
     return best
 
 
+def _equal_words(words: np.ndarray, source: np.ndarray) -> int:
+    """How many words two texts have in common at their start."""
+    (unequal,) = (words[: len(source)] != source[: len(words)]).nonzero()
+    return int(unequal[0]) if len(unequal) else min(len(words), len(source))
+
+
+def _distance(words: np.ndarray, source: np.ndarray) -> int:
+    """The edit distance, which equal words at either end and reading backwards leave unchanged."""
+    for _ in range(2):
+        same = _equal_words(words, source)
+        words, source = words[same:][::-1], source[same:][::-1]
+    *_, row = _edit_rows(words, source)
+    return int(row[-1])
+
+
 def _edit_rows(words: np.ndarray, source: np.ndarray) -> Iterator[np.ndarray]:
     """For each prefix of ``words``, its edit distance to every prefix of ``source``."""
     row = lengths = np.arange(len(source) + 1)

@@ -10,7 +10,7 @@ from hitloom.llm.batches import bounds_of, ranges
 # The ids of several chunks or words, one after the other, and the bounds between them.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-SLOTS = 2**22
+SLOTS = 2**21
 
 _MAX_LOAD = 0.7
 _MAX_IDS_PER_SLOT = 3

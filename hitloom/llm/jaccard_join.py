@@ -26,7 +26,7 @@ from hitloom.llm.batches import batch_column
 from hitloom.llm.corpus import with_ids, without_ids
 from hitloom.llm.parity_sketches import BANDS, LINK_SCHEMA, PROFILE_SCHEMA, Similarity
 from hitloom.operators.components import connected_components
-from hitloom.operators.joins import salted_join, salted_lookup
+from hitloom.operators.joins import lookup, salted_join
 from hitloom.sources.scratch import Store, stored, temporary_tables
 
 # A tile is two parts of a group. A part holds about so many documents or shingles at most.
@@ -86,8 +86,8 @@ def components(
         labels = connected_components(labels.toDF("a", "b").union(further.select("a", "b")))
 
     least = labels.groupBy("label").agg(F.min("node").alias("least"))
-    named = salted_lookup(labels, least, ["label"], "node").select("node", "least")
-    rows = salted_lookup(found.classes, named.toDF("class_id", "least"), ["class_id"], "doc_id")
+    named = stored(lookup(labels, least, ["label"], "node").select("node", "least"))
+    rows = lookup(found.classes, named.toDF("class_id", "least"), ["class_id"], "doc_id")
     component_id = F.coalesce("least", "class_id").alias("component_id")
     return rows.select("doc_id", "n_shingles", component_id)
 
@@ -114,11 +114,10 @@ def _candidates(docs: DataFrame, similarity: Similarity, part_documents: int) ->
 
 def _classes(profiles: DataFrame) -> DataFrame:
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    least = profiles.groupBy("digest").agg(F.min("doc_id").alias("least"))
-    class_id = F.when(linkable, F.col("least")).otherwise(F.col("doc_id"))
-    return salted_lookup(profiles, least, ["digest"], "doc_id").select(
-        "doc_id", "n_shingles", class_id.alias("class_id")
-    )
+    sets = profiles.groupBy("digest").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+    repeated = sets.where(F.col("n") > 1).drop("n")
+    class_id = F.coalesce(F.when(linkable, F.col("least")), "doc_id").alias("class_id")
+    return lookup(profiles, repeated, ["digest"], "doc_id").select("doc_id", "n_shingles", class_id)
 
 
 def _groups(profiles: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
@@ -143,7 +142,7 @@ def _with_loads(groups: DataFrame, classes: DataFrame, part_documents: int) -> D
     sizes = members.groupBy("group").agg(
         F.count("*").alias("size"), F.min("doc_id").alias("pivot"), F.sum("load").alias("parts")
     )
-    return salted_lookup(members, sizes, ["group"], "doc_id").where(F.col("size") > 1).drop("size")
+    return lookup(members, sizes, ["group"], "doc_id").where(F.col("size") > 1).drop("size")
 
 
 def _around_largest_component(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -152,7 +151,7 @@ def _around_largest_component(members: DataFrame, labels: DataFrame) -> DataFram
     labelled = labelled.withColumn("label", F.coalesce("label", "doc_id"))
     sizes = labelled.groupBy("group", "label").count()
     largest = sizes.groupBy("group").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    marked = salted_lookup(labelled, largest, ["group"], "doc_id")
+    marked = lookup(labelled, largest, ["group"], "doc_id")
     return stored(marked.withColumn("core", F.col("label") == F.col("main")))
 
 
@@ -166,7 +165,7 @@ def _deal_into_tiles(members: DataFrame) -> DataFrame:
     draw = F.xxhash64("group", "doc_id")
     own = F.when(core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     met = F.sequence(F.lit(0), F.when(core, outer).otherwise(outer + inner) - 1)
-    unsettled = salted_lookup(members, parts, ["group"], "doc_id").where(outer.isNotNull())
+    unsettled = lookup(members, parts, ["group"], "doc_id").where(outer.isNotNull())
     dealt = unsettled.withColumn("own", own).withColumn("met", F.explode(met))
     return dealt.where(F.col("own") != F.col("met")).select(
         "group",

@@ -31,9 +31,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitloom.llm import framing
-from hitloom.llm.batches import PIECE_BYTES, bounds_of, from_lists, pieces, to_lists
+from hitloom.llm.batches import (
+    PIECE_BYTES,
+    bounds_of,
+    from_lists,
+    pieces,
+    prepare_workers,
+    to_lists,
+)
 from hitloom.llm.tokenization import ChunkEncoder
-from hitloom.shipping import ship_package
 from hitloom.sources.files import Location
 from hitloom.sources.scratch import temporary_tables
 
@@ -54,7 +60,7 @@ def write_token_records(docs: DataFrame, path: str, encoder: ChunkEncoder, end_i
     spark = docs.sparkSession
     if Location(spark, path).exists():
         raise FileExistsError(path)
-    ship_package(spark)
+    prepare_workers(spark)
     id_bytes = 2 if max(encoder.n_tokens - 1, end_id) < 2**16 else 4
     write = partial(_write_shard, _records_uri(spark, path), encoder.shared(), end_id, id_bytes)
 
@@ -93,7 +99,7 @@ def read_shuffled(spark: SparkSession, path: str, seed: int, packed: bool = Fals
 
 
 def _read(wanted: DataFrame, reader: Callable, path: str, packed: bool) -> DataFrame:
-    ship_package(wanted.sparkSession)
+    prepare_workers(wanted.sparkSession)
     schema = f"doc_id bigint, start bigint, token_ids {'binary' if packed else 'array<int>'}"
     uri = _records_uri(wanted.sparkSession, path)
     return wanted.mapInArrow(partial(reader, uri, packed), schema)
