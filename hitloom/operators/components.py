@@ -6,14 +6,14 @@ take a logarithmic number of passes, and a star of any size takes one (Łącki,
 Włodarczyk, "Connected components at scale via local contractions", 2018). Passes run until no edge
 is left.
 
-A giant component's label is salted. Joins on a node are plain, so adaptive execution splits a hub.
+Every join is salted, so neither a hub nor a giant component's label lands in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitloom.operators.joins import salted_lookup
-from hitloom.sources.scratch import stored, temporary_tables
+from hitloom.operators.joins import salted_join, salted_lookup
+from hitloom.sources.scratch import Store, stored, temporary_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,8 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         moves = []
         edges = store(edges.select("a", "b"))
         while not edges.isEmpty():
-            moves.append(store(_move_to_least_hash(edges, salt=len(moves))))
-            edges = store(_move_edges(edges, moves[-1]))
+            move = _move_to_least_hash(edges, len(moves), store)
+            edges = store(_move_edges(edges, move))
+            moves.append(move.drop("count"))
 
         labels = moves.pop() if moves else edges.toDF("node", "label")
         for move in reversed(moves):
@@ -36,18 +37,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return stored(labels)
 
 
-def _move_to_least_hash(edges: DataFrame, salt: int) -> DataFrame:
+def _move_to_least_hash(edges: DataFrame, seed: int, store: Store) -> DataFrame:
+    """For each ``node``, the ``label`` that it moves to and the ``count`` of its edges."""
+
     def best(offers: DataFrame) -> DataFrame:
-        priority = F.xxhash64(F.lit(salt), "label")
+        least = F.min_by("label", F.xxhash64(F.lit(seed), "label")).alias("label")
         to_both_ends = offers.select(F.explode(F.array("a", "b")).alias("node"), "label")
-        return to_both_ends.groupBy("node").agg(F.min_by("label", priority).alias("label"))
+        return store(to_both_ends.groupBy("node").agg(least, (F.count("*") / 2).alias("count")))
 
     arcs = edges.union(edges.select("b", "a"))
     within_one_step = best(arcs.withColumn("label", F.col("a")))
-    return best(arcs.join(within_one_step.toDF("a", "label"), "a"))
+    return best(_with_label(arcs, "a", within_one_step, "label"))
 
 
 def _move_edges(edges: DataFrame, move: DataFrame) -> DataFrame:
-    moved = edges.join(move.toDF("a", "new_a"), "a").join(move.toDF("b", "new_b"), "b")
+    moved = _with_label(_with_label(edges, "a", move, "new_a"), "b", move, "new_b")
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     return moved.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct()
+
+
+def _with_label(edges: DataFrame, end: str, labels: DataFrame, name: str) -> DataFrame:
+    """Add the label of one ``end`` of each edge, as the column ``name``."""
+    labels = labels.toDF(end, name, "count")
+    return salted_join(edges, labels.drop("count"), labels.drop(name), F.struct("a", "b"))
