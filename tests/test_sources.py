@@ -160,9 +160,10 @@ def test_scratch_space_is_the_shared_folder(spark):
     assert all(shared in path for path in stored(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     cluster = MagicMock()
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "rows")
