@@ -18,9 +18,8 @@ from hitloom.schema import (
     REQUEST_SCHEMA,
     TIMESTAMP_RANGE,
 )
-from hitloom.sources.outputs import replace_parquet
+from hitloom.sources.outputs import GrowingFolder, replace_parquet
 from hitloom.sources.scratch import cached, checkpointed
-from hitloom.sources.tables import Table
 
 _UUID = r"\A[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
@@ -58,7 +57,7 @@ def backfill_strictly(
     )
 
 
-def recover_misrouted(rejects: DataFrame, output: str) -> Table:
+def recover_misrouted(rejects: DataFrame, output: str) -> GrowingFolder:
     """Land the quarantined messages that are sound requests in the other wire format.
 
     They come from producers that write to the wrong topic. A message that was recovered before is
@@ -66,7 +65,7 @@ def recover_misrouted(rejects: DataFrame, output: str) -> Table:
     """
     origin = ["msg_topic", "msg_partition", "msg_offset"]
     schema = "msg_topic string, msg_partition int, msg_offset bigint, wire_format string"
-    table = Table(rejects.sparkSession, output, f"{schema}, {REQUEST_SCHEMA}")
+    table = GrowingFolder(rejects.sparkSession, output, f"{schema}, {REQUEST_SCHEMA}")
     decoded = decode_any_format(rejects.select(*ENVELOPE_COLUMNS))
     found = decoded.where(F.col("wire_format").isNotNull())
     if table.exists():

@@ -9,8 +9,8 @@ from hitloom.intake import Intake
 from hitloom.operators.dedupe import distinct_requests, first_message
 from hitloom.operators.joins import lookup, narrowed_to
 from hitloom.schema import REQUEST_COLUMNS, REQUEST_TYPES
+from hitloom.sources.outputs import GrowingFolder
 from hitloom.sources.scratch import temporary_tables
-from hitloom.sources.tables import Table
 
 # The request column that each dimension takes over.
 DIMENSIONS = {"agent": "user_agent", "client": "ip", "origin": "origin"}
@@ -27,14 +27,15 @@ class Warehouse:
     """A table of ``facts``, one per uuid, and ``dimensions`` of their agents, clients and origins.
 
     A dimension has a member for each distinct text, and one for null. A load adds its new members
-    first and its new facts last, so it can be repeated, also after it was interrupted.
+    first and its new facts last, so it can be repeated, also after it was interrupted. All four
+    tables are plain folders of Parquet files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = ", ".join(f"{name} {kind}" for name, kind in _FACT_TYPES.items())
-        self.facts = Table(spark, f"{path}/facts", schema)
+        self.facts = GrowingFolder(spark, f"{path}/facts", schema)
         self.dimensions = {
-            name: Table(spark, f"{path}/{name}s", f"{name}_key bigint, {column} string")
+            name: GrowingFolder(spark, f"{path}/{name}s", f"{name}_key bigint, {column} string")
             for name, column in DIMENSIONS.items()
         }
 
@@ -80,8 +81,8 @@ class Warehouse:
             for name in DIMENSIONS:
                 members = self._with_new_members(name, new)
                 facts = lookup(facts, members, [f"{name}_text"], "uuid", asked_by=new)
-            self.facts.append(facts.select(*_FACT_TYPES))
-        self.check(self.facts.read_writes(-1))
+            added = self.facts.append(facts.select(*_FACT_TYPES))
+        self.check(added)
 
     def _with_new_members(self, name: str, requests: DataFrame) -> DataFrame:
         dimension, key, text = self.dimensions[name], f"{name}_key", f"{name}_text"

@@ -1,4 +1,4 @@
-"""Outputs of batch jobs: plain folders that any tool can read, and that a rerun replaces.
+"""Outputs of batch jobs: plain folders that any tool can read, and a rerun replaces or extends.
 
 New files are written to a hidden subfolder and moved in once they are complete, so a job that fails
 while it computes leaves the earlier output as it was. The files that they replace are not deleted
@@ -55,6 +55,35 @@ def write_by_day(rows: DataFrame, folder: str) -> None:
     balanced.write.partitionBy("event_day").parquet(folder)
 
 
+class GrowingFolder:
+    """Parquet files to which one writer at a time adds.
+
+    An interrupted append may have added some of its rows, so a job should add only what is lacking.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._folder, self._schema = spark, Location(spark, path), schema
+
+    def exists(self) -> bool:
+        return self._folder.exists()
+
+    def read(self) -> DataFrame:
+        return self._scan([self._folder.path] if self.exists() else [])
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows``, and return them as read from their new files."""
+        _own_names(self._folder, "part-", ".parquet")
+        incoming = _staged(self._spark, self._folder.path, rows.write.parquet)
+        parts = [name for name in incoming.names() if name != _COMPLETE]
+        for name in parts:
+            (incoming / name).move_to(self._folder / name)
+        incoming.remove()
+        return self._scan([f"{self._folder.path}/{name}" for name in parts])
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+
 def _own_names(folder: Location, prefix: str, suffix: str) -> list[str]:
     """What an earlier run has written. A folder that holds anything else is refused."""
     names = [name for name in folder.names() if not name.startswith(("_", "."))]

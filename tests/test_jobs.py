@@ -17,6 +17,7 @@ from tests.support import (
     Request,
     assert_same_rows,
     crash_before_marker,
+    crash_before_moving_to,
     frame,
     log_frame,
     message,
@@ -131,6 +132,7 @@ def test_a_misrouted_message_is_recovered_once(spark, tmp_path):
     load.recover_misrouted(log_frame(spark, rejects[:2]), str(tmp_path))
     table = load.recover_misrouted(log_frame(spark, rejects), str(tmp_path))
     assert_same_rows(table.read().select("uuid"), [("a",), ("b",)])
+    assert_same_rows(spark.read.parquet(str(tmp_path)), rows_of(table.read()))
 
 
 def test_a_second_import_takes_the_place_of_the_first(spark, tmp_path):
@@ -170,8 +172,9 @@ def test_warehouse_keys_outlast_further_interrupted_and_repeated_loads(spark, tm
 
     Warehouse(spark, path).load_requests(requests_frame(spark, stored * 2), 1)
     after_first = set(rows_of(Warehouse(spark, path).read()))
-    with crash_before_marker(f"{path}/facts"), pytest.raises(Crash):
-        Warehouse(spark, path).load_messages(log, intake, 2)
+    for table in ("origins", "facts"):
+        with crash_before_moving_to(f"{path}/{table}/part-"), pytest.raises(Crash):
+            Warehouse(spark, path).load_messages(log, intake, 2)
     warehouse = Warehouse(spark, path)
     for _ in range(2):
         warehouse.load_messages(log, intake, 2)
@@ -182,7 +185,9 @@ def test_warehouse_keys_outlast_further_interrupted_and_repeated_loads(spark, tm
     for name, column in DIMENSIONS.items():
         used = {(fact[f"{name}_key"], fact[column]) for fact in facts}
         assert_same_rows(warehouse.dimensions[name].read(), used)
+        assert_same_rows(spark.read.parquet(f"{path}/{name}s"), used)
         assert len(used) == len(dict(used)) == len({text for _, text in used})
+    assert spark.read.parquet(f"{path}/facts").count() == len(facts)
     assert quarantine_table(spark, intake.quarantine).read().count() == 1
 
     warehouse.dimensions["client"].append(warehouse.dimensions["client"].read())

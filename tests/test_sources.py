@@ -9,11 +9,21 @@ from pyspark.sql import functions as F
 
 from hitloom.jobs.publish import publish_requests
 from hitloom.session import default_settings
-from hitloom.sources.outputs import replace_parquet
+from hitloom.sources.outputs import GrowingFolder, replace_parquet
 from hitloom.sources.scratch import scratch_folder, stored
 from hitloom.sources.tables import KeyedTable, Label, MergedTable, Table
 from hitloom.sources.topics import FileTopic, KafkaTopic, open_topic, read_topic_text
-from tests.support import MIDNIGHT, Request, deliver, frame, message, requests_frame, rows_of
+from tests.support import (
+    MIDNIGHT,
+    Crash,
+    Request,
+    crash_before_moving_to,
+    deliver,
+    frame,
+    message,
+    requests_frame,
+    rows_of,
+)
 
 
 def ids(spark, path):
@@ -64,6 +74,20 @@ def test_a_plain_output_survives_a_failed_rerun_and_spares_foreign_files(spark,
         replace_parquet(spark.range(3), str(tmp_path))
 
 
+def test_an_append_that_stopped_halfway_is_completed_by_adding_what_is_lacking(spark, tmp_path):
+    path, rows = f"{tmp_path}/numbers", spark.range(4, numPartitions=2)
+    folder = GrowingFolder(spark, path, "id bigint")
+    assert not folder.exists() and folder.read().isEmpty()
+    with crash_before_moving_to(f"{path}/part-00001"), pytest.raises(Crash):
+        folder.append(rows)
+
+    added = folder.append(rows.join(folder.read(), "id", "left_anti"))
+    assert sorted(rows_of(added)) == [(2,), (3,)]
+    assert sorted(rows_of(spark.read.parquet(path))) == rows_of(rows)
+    with pytest.raises(ValueError, match="numbers"):
+        GrowingFolder(spark, str(tmp_path), "id bigint").append(rows)
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     first, second = (Table(spark, str(tmp_path), "id bigint") for _ in range(2))
     first.append(spark.range(1))
