@@ -83,7 +83,7 @@ def components(
 
     if not (divided := found.members.where(F.col("parts") > 1)).isEmpty():
         further = found.links(_around_largest_component(divided, labels), spanning=True)
-        labels = connected_components(labels.toDF("a", "b").union(further.select("a", "b")))
+        labels = _merged(labels, connected_components(further))
 
     least = labels.groupBy("label").agg(F.min("node").alias("least"))
     named = stored(lookup(labels, least, ["label"], "node").select("node", "least"))
@@ -155,6 +155,13 @@ def _around_largest_component(members: DataFrame, labels: DataFrame) -> DataFram
     return stored(marked.withColumn("core", F.col("label") == F.col("main")))
 
 
+def _merged(labels: DataFrame, merges: DataFrame) -> DataFrame:
+    """Apply ``merges``, whose nodes are labels, or documents that had no label so far."""
+    followed = lookup(labels, merges.toDF("label", "merged"), ["label"], "node")
+    relabelled = followed.select("node", F.coalesce("merged", "label").alias("label"))
+    return stored(relabelled.union(merges).distinct())
+
+
 def _deal_into_tiles(members: DataFrame) -> DataFrame:
     """Cut a group's core and its other members into parts; pair all parts but two of the core."""
     core, outer, inner = F.col("core"), F.col("outer"), F.col("inner")

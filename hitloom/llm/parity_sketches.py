@@ -151,8 +151,10 @@ def link_tile(tile: pa.Table, similarity: Similarity, spanning: bool) -> pa.Tabl
     """The links among a tile's documents (``text``, ``label``), as pairs of their labels.
 
     Documents with the same label are not compared. If ``spanning``, each link found merges two
-    labels, so the result is a forest however many of the documents are alike.
+    labels, so the result is a forest however many of the documents are alike. Taking the least
+    labels first keeps its trees flat, which lets components be found in few passes.
     """
+    tile = tile.sort_by("label")
     sets = ShingleSets.of(tile["text"].combine_chunks(), similarity.shingle_words)
     links = list(_links(sets, tile["label"].to_numpy().copy(), similarity.percent, spanning))
     kinds = {"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()}

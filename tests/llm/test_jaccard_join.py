@@ -93,3 +93,18 @@ def test_sets_at_the_threshold_share_more_keys_than_they_may_ignore(percent):
 def test_a_tile_of_near_copies_yields_a_tree_and_not_all_pairs():
     tile = pa.table({"text": [f"{prose(200, 0)} {n}" for n in range(100)], "label": range(100)})
     assert len(parity_sketches.link_tile(tile, Similarity(), spanning=True)) == 99
+
+
+def test_near_copies_are_tied_to_the_least_in_whatever_order_they_arrive():
+    texts = [f"{prose(200, 0)} {n}" for n in range(20)]
+    tile = pa.table({"text": texts, "label": range(20, 0, -1)})
+    links = parity_sketches.link_tile(tile, Similarity(), spanning=True)
+    assert links["a"].to_pylist() == [1] * 19
+
+
+@pytest.mark.usefixtures("too_large_to_broadcast")
+def test_families_that_just_miss_each_other_are_gathered_from_all_parts_of_their_group(spark):
+    rows = [(at, f"{prose(200, 0)} {prose(30, 1 + at % 12)} {at}") for at in range(48)]
+    expected = plain_components(rows, Similarity())
+    assert {component_id for *_, component_id in expected} == set(range(12))
+    assert_same_rows(jaccard_join.components(documents(spark, rows), part_documents=6), expected)
