@@ -6,7 +6,10 @@
 3. That certainty lets each document ignore its most common keys, which come from boilerplate.
 4. The holders of a key are candidates of each other. All keys with the same least holder make up
    one *group*, so that long near copies meet a few times and not once per key.
-5. Groups are cut into tiles of bounded size. A task filters a tile's pairs by Hamming distance and
+5. Texts that are mostly boilerplate crowd into one group without being linked. A crowded group is
+   joined again on the finest sketch, a cell per shingle, which sets apart all that have enough
+   words of their own.
+6. Groups are cut into tiles of bounded size. A task filters a tile's pairs by Hamming distance and
    verifies the rest on the sets themselves. No pair leaves a task unverified.
 
 Words lie between ASCII white space, with A to Z in lower case. A text of fewer words than a shingle
@@ -18,7 +21,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom.llm import parity_sketches
@@ -53,6 +56,18 @@ class _Candidates:
         tiles = _deal_into_tiles(members).join(self.texts, "doc_id").drop("doc_id")
         return tiles.groupBy("group", "first", "second").applyInArrow(link_tile, LINK_SCHEMA)
 
+    def thinned(self, members: DataFrame) -> DataFrame:
+        """Mark the ``core`` of each group, and split those with more than a part outside it."""
+        members, is_crowded = _around_largest_component(members), F.col("outside") > 1
+        if (crowded := members.where(is_crowded)).isEmpty():
+            return members
+        with temporary_tables() as store:
+            groups = _finest_groups(with_ids(self.texts, crowded), self.similarity, store)
+            documents = crowded.select("doc_id", "load", "label").dropDuplicates(["doc_id"])
+            split = _around_largest_component(store(groups.join(documents, "doc_id")))
+        # New names keep the new groups apart from old ones with the same least holder.
+        return members.where(~is_crowded).union(split.withColumn("group", F.xxhash64("group")))
+
 
 def similar_pairs(
     docs: DataFrame, similarity: Similarity = Similarity(), part_documents: int = PART_DOCUMENTS
@@ -62,8 +77,7 @@ def similar_pairs(
     Many near copies of one text have quadratically many links; ``components`` avoids them.
     """
     found = _candidates(docs, similarity, part_documents)
-    is_pivot = F.col("doc_id") == F.col("pivot")
-    members = found.members.withColumns({"label": F.col("doc_id"), "core": is_pivot})
+    members = found.thinned(found.members.withColumn("label", F.col("doc_id")))
     return found.links(members, spanning=False).distinct(), found.classes
 
 
@@ -74,7 +88,7 @@ def components(
 
     Each part of a group is first compared in itself and with the group's least member, which takes
     linear work and connects most near copies. In groups of several parts, the members that remain
-    outside the largest component are then compared with all others.
+    outside the largest component are then compared with all others that they may be linked with.
     """
     found = _candidates(docs, similarity, part_documents)
     is_pivot = F.col("doc_id") == F.col("pivot")
@@ -82,7 +96,9 @@ def components(
     labels = connected_components(found.links(members, spanning=True))
 
     if not (divided := found.members.where(F.col("parts") > 1)).isEmpty():
-        further = found.links(_around_largest_component(divided, labels), spanning=True)
+        labelled = divided.join(labels.toDF("doc_id", "label"), "doc_id", "left")
+        labelled = labelled.withColumn("label", F.coalesce("label", "doc_id"))
+        further = found.links(found.thinned(labelled), spanning=True)
         labels = _merged(labels, connected_components(further))
 
     least = labels.groupBy("label").agg(F.min("node").alias("least"))
@@ -107,7 +123,7 @@ def _candidates(docs: DataFrame, similarity: Similarity, part_documents: int) ->
         classes = stored(_classes(profiles.drop("keys")))
         represented = classes.where(F.col("doc_id") != F.col("class_id"))
         taking_part = without_ids(profiles.where(F.col("doc_id").isNotNull()), represented)
-        groups = store(_groups(taking_part, similarity, store))
+        groups = store(_sketch_groups(taking_part, similarity, store))
         members = stored(_with_loads(groups, classes, part_documents))
     return _Candidates(similarity, classes, members, stored(with_ids(docs, members)))
 
@@ -120,17 +136,32 @@ def _classes(profiles: DataFrame) -> DataFrame:
     return lookup(profiles, repeated, ["digest"], "doc_id").select("doc_id", "n_shingles", class_id)
 
 
-def _groups(profiles: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Pairs of ``group`` and ``doc_id``, such that linked documents have a group in common."""
-    postings = profiles.select("doc_id", F.explode("keys").alias("key"))
+def _sketch_groups(profiles: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    band = F.col("key").bitwiseAND(BANDS - 1).cast("int")
+    spare = F.get(F.lit([similarity.spare_keys(number) for number in range(BANDS)]), band)
+    return _groups(profiles.select("doc_id", F.explode("keys").alias("key")), spare, store, band)
+
+
+def _finest_groups(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    cells = partial(parity_sketches.finest_keys, similarity=similarity)
+    keys = store(texts.select("doc_id", batch_column(cells, "text", "array<bigint>").alias("keys")))
+    # Linked sets share at least ``percent`` of the shingles of either.
+    spare = F.ceil(F.size("keys").cast("bigint") * similarity.percent / 100) - 1
+    postings = keys.withColumn("spare", spare).withColumn("key", F.explode("keys")).drop("keys")
+    return _groups(postings, F.col("spare"), store)
+
+
+def _groups(postings: DataFrame, spare: Column, store: Store, *band: Column) -> DataFrame:
+    """Pairs of ``group`` and ``doc_id``, such that linked documents have a group in common.
+
+    In one ``band``, linked documents must share more of their keys than either has to ``spare``.
+    """
     keys = postings.groupBy("key").agg(F.count("*").alias("count"), F.min("doc_id").alias("group"))
     keys = store(keys.where(F.col("count") > 1))
     shared = salted_join(postings, keys, keys.drop("group"), spread_by="doc_id")
 
     # The rarest key that a linked pair shares has enough commoner ones to survive on both sides.
-    band = F.col("key").bitwiseAND(BANDS - 1).cast("int")
-    commonest_first = Window.partitionBy("doc_id", band).orderBy(F.desc("count"), "key")
-    spare = F.get(F.lit([similarity.spare_keys(number) for number in range(BANDS)]), band)
+    commonest_first = Window.partitionBy("doc_id", *band).orderBy(F.desc("count"), "key")
     needed = shared.withColumn("needed", F.row_number().over(commonest_first) > spare)
     return needed.where("needed").select("group", "doc_id").distinct()
 
@@ -145,13 +176,16 @@ def _with_loads(groups: DataFrame, classes: DataFrame, part_documents: int) -> D
     return lookup(members, sizes, ["group"], "doc_id").where(F.col("size") > 1).drop("size")
 
 
-def _around_largest_component(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add each member's ``label``, and make the most frequent label the ``core`` of its group."""
-    labelled = members.join(labels.toDF("doc_id", "label"), "doc_id", "left")
-    labelled = labelled.withColumn("label", F.coalesce("label", "doc_id"))
-    sizes = labelled.groupBy("group", "label").count()
-    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    marked = lookup(labelled, largest, ["group"], "doc_id")
+def _around_largest_component(members: DataFrame) -> DataFrame:
+    """Make the ``label`` with the greatest load a group's ``core``; add the load ``outside`` it."""
+    members = members.select("group", "doc_id", "load", "label")
+    loads = members.groupBy("group", "label").agg(F.sum("load").alias("load"))
+    largest = loads.groupBy("group").agg(
+        F.max(F.struct("load", "label"))["label"].alias("main"),
+        (F.sum("load") - F.max("load")).alias("outside"),
+    )
+    # Sums of fractions may round differently on a retry, but a group's members must all agree.
+    marked = lookup(members, stored(largest), ["group"], "doc_id")
     return stored(marked.withColumn("core", F.col("label") == F.col("main")))
 
 

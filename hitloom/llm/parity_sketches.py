@@ -147,6 +147,12 @@ def _keys_in_band(
     return keys << BAND_BITS | band, chosen[rows]
 
 
+def finest_keys(texts: pa.Array, similarity: Similarity) -> pa.Array:
+    """For each text, the filled cells of a sketch so wide that every shingle has its own."""
+    sets = ShingleSets.of(texts, similarity.shingle_words)
+    return to_lists(sets.hashes.view(np.int64), sets.bounds)
+
+
 def link_tile(tile: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:
     """The links among a tile's documents (``text``, ``label``), as pairs of their labels.
 

@@ -74,6 +74,23 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert_same_rows(pairs, plain_links({one: sets[one] for one in class_ids.values()}, 80))
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # With 22 words of its own a page is exactly at the threshold to the bare template.
+    rows = [(at, f"{prose(92, 0)} {prose(23 if at % 50 else 22, at)}") for at in range(1, 400)]
+    rows += [(400, prose(92, 0)), (401, f"{rows[0][1]} more")]
+    deal, dealt = jaccard_join._deal_into_tiles, []
+
+    def deal_and_count(members):
+        dealt.append(deal(members).count())
+        return deal(members)
+
+    monkeypatch.setattr(jaccard_join, "_deal_into_tiles", deal_and_count)
+    pairs, _ = jaccard_join.similar_pairs(documents(spark, rows), part_documents=8)
+    expected = list(plain_links({doc_id: shingles(text, 5) for doc_id, text in rows}, 80))
+    assert_same_rows(pairs, expected)
+    assert len(expected) == 8 and sum(dealt) < len(rows)
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90, 100])
 def test_sets_at_the_threshold_share_more_keys_than_they_may_ignore(percent):
     similarity = Similarity(1, percent)
