@@ -117,8 +117,10 @@ def _share_out(nodes: DataFrame, parent: Sequence[str], name: str) -> DataFrame:
     """
     capacity, weight = F.col("capacity"), F.col("weight")
     siblings = Window.partitionBy(*parent).orderBy(capacity / weight, name)
+    # Spark sums a growing frame in one pass, but a shrinking one afresh for every row.
+    backwards = Window.partitionBy(*parent).orderBy(F.desc(capacity / weight), F.desc(name))
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    before, onward = siblings.rowsBetween(first, -1), siblings.rowsBetween(0, last)
+    before, onward = siblings.rowsBetween(first, -1), backwards.rowsBetween(first, 0)
 
     def sum_before(amount: str) -> Column:
         return F.coalesce(F.sum(amount).over(before), F.lit(0))

@@ -35,6 +35,14 @@ def test_shortages_go_to_siblings_before_ancestors(spark, settings, budgets):
     assert_same_rows(found.select("lang", "source", "budget"), expected)
 
 
+def test_a_hundred_thousand_sibling_sources_share_their_budget_exactly(spark):
+    hosts = spark.range(100_000).selectExpr("id AS doc_id", "'en' AS lang", "string(id) AS source")
+    tokens = F.when(F.col("doc_id") % 2 == 0, 10).otherwise(90)
+    found = leaf_budgets(hosts, Recipe(budget_share=0.5), tokens)
+    expected = [(10, 10, 50_000), (90, 40, 50_000)]
+    assert_same_rows(found.groupBy("tokens", "budget").count(), expected)
+
+
 @pytest.mark.usefixtures("too_large_to_broadcast")
 def test_each_leaf_takes_the_prefix_of_its_epochs_that_reaches_its_budget(spark):
     draw, recipe = random.Random(0), Recipe(max_epochs=2.5, seed=7)
