@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from hitloom.llm.binomial import upper_bound
 from hitloom.llm.text_counts import text_counts
+from hitloom.operators.joins import narrowed_to
 from hitloom.sources.scratch import stored, temporary_tables
 
 MIN_WORDS = 50
@@ -119,8 +120,14 @@ def assess(
 def calibrate(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()
 ) -> Calibration:
-    """Learn and certify cutoffs from all labelled documents."""
-    return _calibrate(_measure(docs, stratum).drop("row"), labels, guarantee)
+    """Learn and certify cutoffs from all labelled documents.
+
+    Where the labelled ids are few enough to broadcast, no other text is measured.
+    """
+    doc_id = F.col("doc_id").cast("bigint")
+    texts = docs.select(doc_id, "text", F.col(stratum).alias("stratum"))
+    labelled = narrowed_to(texts, labels.select(doc_id), "doc_id")
+    return _calibrate(_measure(labelled, "stratum").drop("row"), labels, guarantee)
 
 
 def drop_low_quality(docs: DataFrame, calibration: Calibration, stratum: str = "lang") -> DataFrame:

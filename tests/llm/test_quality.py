@@ -78,6 +78,13 @@ def test_each_stratum_gets_the_strictest_cutoff_that_its_holdout_certifies(label
     assert set(by_id(kept)) == {at for at, kind in enumerate(kinds) if kind[1] in (0, 1, 40)}
 
 
+def test_the_calibration_depends_neither_on_the_join_nor_on_the_type_of_the_ids(labelled, request):
+    _, docs, labels = labelled
+    narrowed = quality.calibrate(docs, labels.selectExpr("int(doc_id) AS doc_id", "quality"))
+    request.getfixturevalue("too_large_to_broadcast")
+    assert narrowed.proposal and narrowed == quality.calibrate(docs, labels)
+
+
 def test_too_few_labels_certify_nothing(labelled):
     _, docs, labels = labelled
     judged = quality.assess(docs, labels, guarantee=quality.Guarantee(risk=0.001))
