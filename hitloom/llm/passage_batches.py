@@ -44,11 +44,29 @@ class Matching:
     def __post_init__(self):
         if min(self.seed_words, self.window) < 1 or self.seed_words + self.window > self.min_words:
             raise ValueError("a window of seeds must be shorter than a passage")
+        if not 1 / self.min_words <= self.min_identity <= 1:
+            raise ValueError("the identity must lie between one word of a passage and all")
+
+    @property
+    def end_words(self) -> int:
+        """So many equal words in a row are in every passage, however its edits are spread."""
+        stretches = self.min_words * (1 - self.min_identity) + 1
+        return max(1, min(self.seed_words, int(self.min_words / stretches)))
+
+    @property
+    def piece_words(self) -> int:
+        """Up to this length passages are searched for directly; longer ones are chained."""
+        return 2 * self.min_words
+
+    @property
+    def source_words(self) -> int:
+        """The most words that the source of ``piece_words`` can have."""
+        return round(self.piece_words / self.min_identity)
 
 
 def seeds(texts: pa.Array, matching: Matching) -> pa.Array:
     """Each text's seeds. One that recurs within a window is listed once, with its ``reach``."""
-    words, offsets = _split(texts), np.arange(matching.window)
+    words, offsets = split_words(texts), np.arange(matching.window)
     hashes = words.run_hashes(matching.seed_words)
     windows = words.run_starts(matching.seed_words + matching.window - 1)
     least = sliding(hashes, matching.window, np.minimum)[windows]
@@ -77,9 +95,9 @@ def chains(shared: pa.Array, matching: Matching) -> pa.Array:
 
 def excerpts(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """A row for each of the ``spans`` of each ``text``, with a 32-bit hash per word."""
-    words = _split(docs["text"])
+    words = split_words(docs["text"])
     spans, owners = docs["spans"].flatten(), pc.list_parent_indices(docs["spans"])
-    starts, sizes = _word_ranges(words, docs["spans"])
+    starts, sizes = word_ranges(words, docs["spans"])
     # A much copied text may have far more words in excerpts than it has itself.
     seams = np.flatnonzero(np.diff(np.cumsum(sizes) // _EXCERPT_WORDS_AT_ONCE)) + 1
     hashes = words.hashes.astype(np.uint32)
@@ -116,7 +134,7 @@ def alignments(pairs: pa.Array, matching: Matching) -> pa.Array:
 
 def whole_passage_seeds(docs: pa.Array, matching: Matching) -> pa.Array:
     """As seeds, all runs of ``min_words`` in each ``text`` whose least hash is in its ``seeds``."""
-    words, width = _split(docs.field("text")), matching.min_words
+    words, width = split_words(docs.field("text")), matching.min_words
     starts = words.run_starts(width)
     hashes = words.run_hashes(matching.seed_words)
     least = sliding(hashes, width - matching.seed_words + 1, np.minimum)[starts]
@@ -130,7 +148,7 @@ def remainders(docs: pa.Array) -> pa.Array:
     """Each ``text`` without the words in its ``spans`` and the white space that follows them."""
     texts = Texts.of(docs.field("text"))
     words = texts.split()
-    covered = _covered(words, docs.field("spans"))
+    covered = covered_words(words, docs.field("spans"))
     following = np.append(words.starts, len(texts.data))[1:]
     sizes = (np.minimum(following, texts.bounds[words.owners + 1]) - words.starts) * covered
 
@@ -144,7 +162,7 @@ def remainders(docs: pa.Array) -> pa.Array:
     )
 
 
-def _split(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array) -> Words:
     return Texts.of(texts).lower().split()
 
 
@@ -161,7 +179,7 @@ def _to_seeds(words: Words, hashes: np.ndarray, starts: np.ndarray, reach: np.nd
     return to_lists(found, np.searchsorted(starts, words.bounds))
 
 
-def _word_ranges(words: Words, spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_ranges(words: Words, spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The start among all words, and the size, of each span, cut off at the end of its text."""
     flat, owners = spans.flatten(), pc.list_parent_indices(spans).to_numpy()
     start, end = (
@@ -170,7 +188,7 @@ def _word_ranges(words: Words, spans: pa.Array) -> tuple[np.ndarray, np.ndarray]
     return words.bounds[owners] + start, end - start
 
 
-def _covered(words: Words, spans: pa.Array) -> np.ndarray:
-    starts, sizes = _word_ranges(words, spans)
+def covered_words(words: Words, spans: pa.Array) -> np.ndarray:
+    starts, sizes = word_ranges(words, spans)
     opened, closed = (np.bincount(at, minlength=len(words) + 1) for at in (starts, starts + sizes))
     return np.cumsum(opened - closed)[:-1] > 0

@@ -7,17 +7,23 @@
 4. A seed's first occurrence may lie in a third document that holds too little of the passage. So
    where a shared seed is not deep inside a passage, the runs of ``min_words`` around all its
    occurrences are joined as well.
+5. That settles most copies cheaply. For the words that are left, every run of four words is a seed,
+   and is compared with all its earlier holders; see ``passage_search``. The pieces found are kept,
+   and also chained and extended as in steps 2 and 3.
 
-The last step makes one thing certain: every run of ``min_words`` that an earlier document has is
-found whole. A passage with edits is found if the seeds that it still shares with one source span
-enough of it.
+Two things are thus certain, here for the default ``Matching``. Every run of 50 words that an
+earlier document has is found whole. And every word is found of each passage of 50 to 100 words
+that has an identity of 0.8, and begins and ends with four unedited words. Fewer do not outweigh
+the edit before them, so they are no part of a passage. Longer passages are found through their
+seeds in step 1 or through any such piece of them.
 
 Words lie between ASCII white space, with A to Z in lower case. Repeats within one document stay. A
 null text has no words and stays null. Rows without an id take no part. Rows that repeat an id are
 one document, and should repeat its text; the same word positions are removed from each.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
 
 import pyarrow as pa
@@ -25,15 +31,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitloom.llm import passage_batches as batches
+from hitloom.llm import passage_search as search
 from hitloom.llm.batches import batch_column, pieces
 from hitloom.llm.passage_batches import Matching
-from hitloom.operators.joins import broadcast_if_small, salted_join
+from hitloom.operators.joins import TILE_ROWS, broadcast_if_small, salted_join
 from hitloom.sources.scratch import Store, stored, temporary_tables
 
 # An excerpt reaches this far beyond its chain, and is rounded so that many chains can share it.
 _MARGIN_WORDS = 48
 _ROUNDING_WORDS = 32
 
+# The seeds of about so much text are sorted at once.
+_BUCKET_BYTES = 2**22
+
 
 def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """A row for each passage: ``doc_id``, ``source_id``, the ``start`` and ``end`` of its words
@@ -42,11 +52,17 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
     Passages of one document may overlap.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
-    with temporary_tables() as store:
-        seeds = batch_column(partial(batches.seeds, matching=matching), "text", batches.SEEDS)
-        matches = store(_match_first(docs.select("doc_id", seeds.alias("seeds")), store))
-        aligned = store(_align(store(_chain(matches, matching)), docs, matching, store))
-        return stored(aligned.unionByName(_exact_rest(docs, matches, aligned, matching, store)))
+    seeds = batch_column(partial(batches.seeds, matching=matching), "text", batches.SEEDS)
+    with temporary_tables() as keep:
+        with temporary_tables() as store:
+            matches = store(_match_first(docs.select("doc_id", seeds.alias("seeds")), store))
+            aligned = keep(_align(store(_chain(matches, matching)), docs, matching, store))
+            exact = keep(_exact_rest(docs, matches, aligned, matching, store))
+        ends = keep(_possible_ends(docs, aligned, exact, matching, keep))
+        short = keep(_match_all(docs, ends, matching, keep))
+        edited = _outermost(short.unionByName(_join_pieces(short, docs, matching, keep)))
+        found = aligned.unionByName(exact)
+        return stored(found.unionByName(_not_inside(edited, found)))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -107,15 +123,10 @@ def _chain(matches: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _align(chains: DataFrame, docs: DataFrame, matching: Matching, store: Store) -> DataFrame:
-    def cut(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in requests:
-            for piece in pieces(batch):
-                yield from batches.excerpts(piece)
-
     wanted = chains.select("doc_id", "own").union(chains.select("source_id", "source"))
     requests = store(wanted.groupBy("doc_id").agg(F.collect_set("own").alias("spans")))
     requested = docs.join(broadcast_if_small(requests), "doc_id")
-    excerpts = store(requested.mapInArrow(cut, batches.EXCERPTS))
+    excerpts = store(_map_texts(requested, batches.excerpts, batches.EXCERPTS))
     excerpts = excerpts.select("doc_id", F.struct("start", "end"), F.struct("start", "words"))
 
     sources = excerpts.toDF("source_id", "source", "theirs")
@@ -160,6 +171,100 @@ def _exact_rest(
     return _not_inside(merged.drop("stretch"), passages).withColumn("identity", F.lit(1.0))
 
 
+def _possible_ends(
+    docs: DataFrame, aligned: DataFrame, exact: DataFrame, matching: Matching, store: Store
+) -> DataFrame:
+    """Where a piece with words outside the passages found so far, or its source, may end."""
+    span = F.struct("start", "end")
+    found = aligned.withColumn("copy", F.when(F.col("identity") == 1, span))
+    found = found.unionByName(exact, allowMissingColumns=True).groupBy("doc_id")
+    found = found.agg(F.collect_set(span).alias("spans"), F.collect_set("copy").alias("copies"))
+    marked = docs.join(broadcast_if_small(store(found)), "doc_id", "left")
+
+    buckets = _total(docs, F.octet_length("text")) // _BUCKET_BYTES + 1
+    pack = partial(search.parcels, matching=matching, buckets=buckets)
+    parcels = _map_texts(marked, pack, search.PARCELS)
+    shared = parcels.groupBy("bucket").applyInArrow(search.shared_seeds, search.SHARED)
+    seeds = F.collect_list(F.struct(*shared.drop("doc_id").columns)).alias("seeds")
+    ends = batch_column(partial(search.rarer_ends, matching=matching), "seeds", search.ENDS)
+    by_text = shared.repartition("doc_id").groupBy("doc_id").agg(seeds)
+    return by_text.select("doc_id", F.inline(ends))
+
+
+def _match_all(docs: DataFrame, ends: DataFrame, matching: Matching, store: Store) -> DataFrame:
+    """The pieces that each of the ``ends`` with a ``reach`` shares with any earlier holder.
+
+    Those that ask for a frequent seed, and those that hold it, are salted into parts. Every two
+    parts meet in a tile of their own.
+    """
+    keys, asks = ["seed", "backward"], F.col("reach") > 0
+    groups = ends.groupBy(keys).agg(
+        F.count("*").alias("count"),
+        F.min("doc_id").alias("first_id"),
+        F.max(F.when(asks, F.col("doc_id"))).alias("last_id"),
+        F.ceil(F.count_if(asks) / TILE_ROWS).alias("asking_parts"),
+        F.ceil(F.count("*") / TILE_ROWS).alias("holding_parts"),
+    )
+    groups = store(groups.where(F.col("first_id") < F.col("last_id")))
+    ends = salted_join(ends, groups, groups.select(*keys, "count"), spread_by="doc_id")
+    ends = ends.where(F.col("doc_id") <= F.col("last_id"))
+
+    asking, holding = F.col("asking_parts"), F.col("holding_parts")
+    listed = F.collect_list(F.struct(*keys, "position", "reach", asking, holding)).alias("ends")
+    requested = docs.join(broadcast_if_small(store(ends.groupBy("doc_id").agg(listed))), "doc_id")
+    windows = _map_texts(requested, partial(search.windows, matching=matching), search.WINDOWS)
+
+    row, column = (F.pmod(F.xxhash64("doc_id", "position"), parts) for parts in (asking, holding))
+    as_holder = F.sequence(column, asking * holding - 1, holding)
+    as_both = F.array_union(as_holder, F.sequence(row * holding, (row + 1) * holding - 1))
+    cells = F.explode(F.when(asks, as_both).otherwise(as_holder))
+    windows = windows.select("doc_id", "words", "outside", "end.*").withColumn("cell", cells)
+    tiles = windows.select(
+        *("doc_id", "position", "backward", "words", "outside"),
+        F.xxhash64(*keys, "cell").alias("tile"),
+        F.when(F.floor(F.col("cell") / holding) == row, F.col("reach")).otherwise(0).alias("reach"),
+        (F.col("cell") % holding == column).alias("holds"),
+    )
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        return search.longest_pieces(bucket, matching)
+
+    buckets = _total(groups, F.col("count") * asking) // TILE_ROWS + 1
+    dealt = tiles.withColumn("bucket", F.pmod("tile", F.lit(buckets)))
+    return dealt.groupBy("bucket").applyInArrow(compare, search.PIECES)
+
+
+def _join_pieces(short: DataFrame, docs: DataFrame, matching: Matching, store: Store) -> DataFrame:
+    """The passages along chains of the seeds at either end of the ``short`` ones."""
+    firsts = short.select("doc_id", "source_id", "start", "source_start")
+    last_seeds = (F.col(end) - matching.end_words for end in ("end", "source_end"))
+    matches = firsts.union(short.select("doc_id", "source_id", *last_seeds))
+    matches = matches.toDF("doc_id", "source_id", "position", "source_position")
+    dense = replace(matching, seed_words=matching.end_words, window=1)
+    return _align(store(_chain(matches, dense)), docs, dense, store)
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Without those that lie inside another of the same document."""
+    order = "start", F.desc("end"), F.desc("identity"), "source_id", "source_start", "source_end"
+    before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    reached = passages.withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0)))
+    return reached.where(F.col("end") > F.col("reached")).drop("reached")
+
+
+def _map_texts(docs: DataFrame, compute: Callable, returns: str) -> DataFrame:
+    def in_pieces(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in requests:
+            for piece in pieces(batch):
+                yield from compute(piece)
+
+    return docs.mapInArrow(in_pieces, returns)
+
+
+def _total(rows: DataFrame, amount: Column) -> int:
+    return rows.agg(F.sum(amount)).first()[0] or 0
+
+
 def _not_inside(spans: DataFrame, passages: DataFrame) -> DataFrame:
     outer = passages.select("doc_id", "start", "end").toDF("outer_id", "outer_start", "outer_end")
     inside = (F.col("outer_start") <= F.col("start")) & (F.col("end") <= F.col("outer_end"))

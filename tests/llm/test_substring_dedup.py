@@ -111,6 +111,57 @@ def test_no_exactly_repeated_word_is_missed_in_a_tangle_of_excerpts(spark):
     assert all(one.source_id < one.doc_id and one.end - one.start >= 50 for one in passages)
 
 
+def words_in_pieces(words, source):
+    """By aligning from every four words that both texts have to every later four."""
+    ends = [
+        (at, there)
+        for at in range(len(words) - 3)
+        for there in range(len(source) - 3)
+        if words[at : at + 4] == source[there : there + 4]
+    ]
+    found = set()
+    for start, source_start in ends:
+        rest = np.array(source[source_start:])
+        edits = list(chaining._edit_rows(words[start : start + 100], rest))
+        for last, source_last in ends:
+            size, source_size = last + 4 - start, source_last + 4 - source_start
+            if 50 <= size <= 100 and source_size > 0:
+                if 5 * edits[size][source_size] <= max(size, source_size):
+                    found.update(range(start, start + size))
+    return found
+
+
+def test_edited_passages_are_found_wherever_a_full_alignment_finds_them(spark):
+    # The passages and the damage to their copies are made up for the test.
+    draw, copies = random.Random(0), []
+    for size, every in [(60, 10), (60, 15), (100, 10), (54, 5), (99, 5), (304, 5)]:
+        words = made_up_words(size, f"{size} {every}")
+        copies.append((words, [w if (at + 1) % every else "x" for at, w in enumerate(words)]))
+    for number in range(200):
+        words = made_up_words(draw.randint(50, 100), f"passage {number}")
+        copy = [[word] for word in words]
+        for at in draw.sample(range(len(words)), round(len(words) * draw.uniform(0.05, 0.2))):
+            copy[at] = draw.choice([["x"], ["x"], [], ["x", words[at]]])
+        copies.append((words, sum(copy, [])))
+    texts = [around(at, words) for at, words in enumerate(sum(copies, ()))]
+
+    passages = find_passages(documents(spark, enumerate(texts))).collect()
+    found = {(one.doc_id, at) for one in passages for at in range(one.start, one.end)}
+    expected = {
+        (doc_id, at)
+        for doc_id in range(1, len(texts), 2)
+        for at in words_in_pieces(split(texts[doc_id]), split(texts[doc_id - 1]))
+    }
+    missed, wanted = ({doc_id for doc_id, _ in words} for words in (expected - found, expected))
+    assert len(wanted) > 180 and not missed, f"{len(missed)} of {len(wanted)} missed"
+    assert (11, 30, 334) in {(one.doc_id, one.start, one.end) for one in passages}
+    for one in passages:
+        words = np.array(split(texts[one.doc_id])[one.start : one.end])
+        source = np.array(split(texts[one.source_id])[one.source_start : one.source_end])
+        assert len(words) >= 50 and one.source_id == one.doc_id - 1
+        assert 5 * chaining._distance(words, source) <= max(len(words), len(source))
+
+
 def test_the_tree_finds_the_same_chains_as_trying_every_predecessor():
     draw = random.Random(0)
     for _ in range(50):
