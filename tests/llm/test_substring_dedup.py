@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from hitloom.llm import chaining
+from hitloom.llm import chaining, substring_dedup
 from hitloom.llm.chaining import GAP_COST, Fragment
 from hitloom.llm.substring_dedup import find_passages, remove_passages
 from tests.llm.support import (
@@ -162,6 +162,18 @@ def test_edited_passages_are_found_wherever_a_full_alignment_finds_them(spark):
         assert 5 * chaining._distance(words, source) <= max(len(words), len(source))
 
 
+@pytest.mark.usefixtures("too_large_to_broadcast")
+def test_an_edited_copy_is_found_although_other_texts_had_its_parts_first(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "TILE_ROWS", 3, raising=False)
+    planted = {130: SHADOWED[:45], 131: SHADOWED[15:], 132: SHADOWED}
+    # Each copy has another word changed, made up for the test.
+    for doc_id, at in zip(range(133, 140), [30, 20, 23, 26, 33, 36, 39]):
+        planted[doc_id] = [*SHADOWED[:at], "changed", *SHADOWED[at + 1 :]]
+    docs = documents(spark, [(at, around(at, words)) for at, words in planted.items()])
+    found = [(p.doc_id, p.start, p.end, p.source_id) for p in find_passages(docs).collect()]
+    assert sorted(found) == [(doc_id, 30, 90, 132) for doc_id in range(133, 140)]
+
+
 def test_the_tree_finds_the_same_chains_as_trying_every_predecessor():
     draw = random.Random(0)
     for _ in range(50):
