@@ -1,6 +1,7 @@
 """Chains against a quadratic search, and passages planted in made-up texts."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -174,6 +175,68 @@ def test_an_edited_copy_is_found_although_other_texts_had_its_parts_first(spark,
     assert sorted(found) == [(doc_id, 30, 90, 132) for doc_id in range(133, 140)]
 
 
+def near_copies(count):
+    """Texts around one passage, each with other words changed. They are made up for the test."""
+    draw, passage, rows = random.Random(0), made_up_words(96, "g"), []
+    for doc_id in range(count):
+        changed = draw.sample(range(4, 92, 5), 9)
+        words = [f"x{doc_id}" if at in changed else word for at, word in enumerate(passage)]
+        rows.append((doc_id, around(doc_id, words)))
+    return rows
+
+
+def test_overlapping_windows_travel_once_and_in_passes_that_lose_nothing(spark, monkeypatch):
+    rows, sent, map_texts = near_copies(24), [], substring_dedup._map_texts
+
+    def measured(docs, compute, returns):
+        result = map_texts(docs, compute, returns)
+        if "outside" in result.columns:
+            sent.append(sum(len(row.words) // 4 for row in result.collect()))
+        return result
+
+    def found_words():
+        passages = find_passages(documents(spark, rows)).collect()
+        return {(one.doc_id, at) for one in passages for at in range(one.start, one.end)}
+
+    monkeypatch.setattr(substring_dedup, "_map_texts", measured)
+    monkeypatch.setattr(substring_dedup, "TILE_ROWS", 12)
+    monkeypatch.setattr(substring_dedup, "_PASS_BYTES", 2**16, raising=False)
+    assert found_words() == {(doc_id, at) for doc_id in range(1, 24) for at in range(30, 126)}
+    assert len(sent) > 1 and max(sent) < 6 * sum(len(split(text)) for _, text in rows)
+
+
+def test_no_shuffle_files_are_left_behind(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before, settings = shuffle_files(), spark.conf.getAll
+    assert find_passages(documents(spark, near_copies(3))).collect()
+    assert not shuffle_files() - before
+    assert not [key for key in spark.conf.getAll.keys() - settings.keys() if "shuffle" in key]
+
+
+def test_an_opening_is_the_best_that_a_full_table_of_distances_gives():
+    draw = random.Random(0)
+    for _ in range(2000):
+        kinds, damage = draw.choice([2, 3, 50]), draw.uniform(0, 0.5)
+        source = [draw.randrange(kinds) for _ in range(draw.randrange(80))]
+        choices = ([[word], [], [draw.randrange(kinds)], [-1, word]] for word in source)
+        words = sum((draw.choice(x) if draw.random() < damage else x[0] for x in choices), [])
+        words, source = (np.array(x[: draw.randrange(160)], int) for x in (words, source))
+
+        best, best_score = (0, 0, 0, 0, 0), 0
+        for taken, row in enumerate(chaining._edit_rows(words, source)):
+            scores = (taken + np.arange(len(row))) / 2 - 4 * row
+            at = scores.argmax()
+            if scores[at] > best_score:
+                best, best_score = (0, taken, 0, at, row[at]), scores[at]
+            elif scores[at] < best_score - 16:
+                break
+        assert chaining._common_opening(words, source) == best
+
+
 def test_the_tree_finds_the_same_chains_as_trying_every_predecessor():
     draw = random.Random(0)
     for _ in range(50):
